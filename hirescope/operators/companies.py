@@ -128,3 +128,70 @@ def company_lookup(companies: DataFrame, signals: DataFrame, postings: DataFrame
                     .alias("top_skills"),
                     F.when(has, F.slice("top_roles", 1, roles_shown)).otherwise(_empty_list())
                     .alias("top_roles")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+_LATEST_SIGNALS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY period DESC) AS r
+  FROM company_signals WHERE window_days = 90) WHERE r = 1
+"""
+
+COMPANY_MONTHLY_TREND_SQL = """
+SELECT company_id, CAST(date_trunc('month', CAST(posted_at AS TIMESTAMP)) AS DATE) AS month,
+       CAST(COUNT(*) AS BIGINT) AS postings
+FROM job_postings
+WHERE company_id IS NOT NULL AND posted_at >= TIMESTAMP '2026-01-01 00:00:00'
+GROUP BY ALL
+"""
+
+COMPANY_DIRECTORY_SQL = """
+WITH counts AS (
+  SELECT company_id, COUNT(*) AS live_postings FROM job_postings
+  WHERE is_active AND source_platform <> 'seed' AND company_id IS NOT NULL GROUP BY 1),
+q AS (SELECT c.company_id, c.company_name, n.live_postings
+      FROM counts n JOIN companies c USING (company_id)),
+ranked AS (SELECT *, row_number() OVER (ORDER BY live_postings DESC, company_name, company_id) AS rank,
+                  COUNT(*) OVER () AS total_companies FROM q),
+sig AS (""" + _LATEST_SIGNALS_SQL + """)
+SELECT CAST(rank AS INTEGER) AS rank, r.company_id, r.company_name,
+       CAST(live_postings AS BIGINT) AS live_postings, s.hiring_velocity_score, s.top_skills,
+       s.period AS signal_period, CAST(total_companies AS BIGINT) AS total_companies
+FROM ranked r LEFT JOIN sig s USING (company_id) WHERE rank <= 50
+"""
+
+COMPANY_PROFILE_SQL = """
+WITH sig AS (""" + _LATEST_SIGNALS_SQL + """),
+raw AS (SELECT company_id, COUNT(*) AS n FROM job_postings
+        WHERE company_id IS NOT NULL AND posted_at >= TIMESTAMP '2026-04-02 00:00:00' GROUP BY 1)
+SELECT c.company_id, c.company_name,
+       CASE WHEN s.company_id IS NOT NULL THEN 'snapshot' ELSE 'raw' END AS source,
+       CAST(CASE WHEN s.company_id IS NOT NULL THEN s.total_postings ELSE COALESCE(raw.n, 0) END
+            AS BIGINT) AS total_postings,
+       CAST(CASE WHEN s.company_id IS NOT NULL THEN s.active_postings ELSE 0 END AS BIGINT)
+         AS active_postings,
+       CASE WHEN s.company_id IS NOT NULL THEN s.hiring_velocity_score ELSE 0.0 END
+         AS hiring_velocity_score,
+       CASE WHEN s.company_id IS NOT NULL THEN s.top_skills ELSE []::VARCHAR[] END AS top_skills,
+       CASE WHEN s.company_id IS NOT NULL THEN s.top_roles ELSE []::VARCHAR[] END AS top_roles,
+       s.median_salary_min, s.median_salary_max, 'USD' AS currency
+FROM companies c LEFT JOIN sig s USING (company_id) LEFT JOIN raw USING (company_id)
+"""
+
+COMPANY_LOOKUP_SQL = """
+WITH chosen AS (
+  SELECT company_id, company_name, industry FROM companies
+  WHERE lower(company_name) LIKE '%brightlane%' ORDER BY company_name, company_id LIMIT 1),
+sig AS (""" + _LATEST_SIGNALS_SQL + """),
+raw AS (SELECT company_id, COUNT(*) AS n FROM job_postings
+        WHERE posted_at >= TIMESTAMP '2026-04-02 00:00:00' GROUP BY 1)
+SELECT c.company_id, c.company_name, c.industry,
+       CASE WHEN s.company_id IS NOT NULL THEN 'snapshot' ELSE 'raw' END AS source,
+       CAST(CASE WHEN s.company_id IS NOT NULL THEN s.total_postings ELSE COALESCE(raw.n, 0) END
+            AS BIGINT) AS total_postings,
+       CAST(s.active_postings AS BIGINT) AS active_postings, s.hiring_velocity_score,
+       CASE WHEN s.company_id IS NOT NULL THEN s.top_skills[1:8] ELSE []::VARCHAR[] END AS top_skills,
+       CASE WHEN s.company_id IS NOT NULL THEN s.top_roles[1:5] ELSE []::VARCHAR[] END AS top_roles
+FROM chosen c LEFT JOIN sig s USING (company_id) LEFT JOIN raw USING (company_id)
+"""

@@ -181,3 +181,109 @@ def job_summary(postings: DataFrame, companies: DataFrame, as_of=DEFAULT_AS_OF,
         out = out.unionByName(p)
     return (ranked(out, ["dimension"], order)
             .select("dimension", "rank", "label", F.col("postings").cast("long").alias("postings")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+WEEKLY_VOLUME_SQL = """
+SELECT CAST(date_trunc('week', CAST(posted_at AS TIMESTAMP)) AS DATE) AS week_start,
+       CAST(COUNT(*) AS BIGINT) AS postings
+FROM job_postings
+WHERE source_platform <> 'seed' AND posted_at >= TIMESTAMP '2026-04-02 00:00:00'
+GROUP BY 1
+"""
+
+STREAM_WEEKLY_VOLUME_SQL = """
+SELECT CAST(date_trunc('week', CAST(posted_at AS TIMESTAMP)) AS DATE) AS week_start,
+       CAST(COUNT(*) AS BIGINT) AS postings
+FROM job_postings
+WHERE source_platform <> 'seed' AND posted_at IS NOT NULL
+GROUP BY 1
+"""
+
+_SCOPED_KPIS_SQL = """
+WITH base AS (SELECT * FROM job_postings WHERE source_platform <> 'seed' {where}),
+scoped AS ({scopes}),
+main AS (
+  SELECT scope, COUNT(*) AS total, COUNT(*) FILTER (WHERE is_active) AS active,
+         COUNT(DISTINCT CASE WHEN is_active THEN company_id END) AS companies,
+         COUNT(DISTINCT CASE WHEN title_family <> 'Other' THEN title_family END) AS families,
+         MAX(posted_at) AS last_posted_at, COUNT(salary_min) AS with_salary
+  FROM scoped GROUP BY scope),
+sk AS (
+  SELECT s.scope, COUNT(DISTINCT k.skill_name) AS unique_skills
+  FROM scoped s JOIN job_skills k ON k.job_id = s.job_id GROUP BY s.scope),
+famc AS (
+  SELECT scope, title_family, COUNT(*) AS n FROM scoped
+  WHERE title_family IS NOT NULL AND title_family <> 'Other' GROUP BY ALL),
+fam AS (
+  SELECT scope, title_family AS top_family FROM (
+    SELECT *, row_number() OVER (PARTITION BY scope ORDER BY n DESC, title_family) AS r
+    FROM famc) WHERE r = 1),
+src AS (
+  SELECT scope, string_agg(source_platform || '=' || n, ';' ORDER BY source_platform) AS sources
+  FROM (SELECT scope, source_platform, COUNT(*) AS n FROM scoped GROUP BY ALL) GROUP BY scope),
+mods AS (
+  SELECT scope, string_agg(work_modality || '=' || n, ';' ORDER BY work_modality) AS modalities
+  FROM (SELECT scope, work_modality, COUNT(*) AS n FROM scoped
+        WHERE is_active AND work_modality IS NOT NULL AND work_modality <> 'unspecified'
+        GROUP BY ALL) GROUP BY scope)
+SELECT main.scope, CAST(total AS BIGINT) AS total, CAST(active AS BIGINT) AS active,
+       CAST(COALESCE(unique_skills, 0) AS BIGINT) AS unique_skills,
+       CAST(companies AS BIGINT) AS companies, CAST(families AS BIGINT) AS families,
+       top_family, last_posted_at, COALESCE(sources, '') AS sources,
+       CASE WHEN total = 0 THEN 0.0
+            ELSE CAST((2000 * with_salary + total) // (2 * total) AS DOUBLE) / 10 END
+         AS salary_coverage_pct,
+       COALESCE(modalities, '') AS modalities
+FROM main LEFT JOIN sk USING (scope) LEFT JOIN fam USING (scope)
+     LEFT JOIN src USING (scope) LEFT JOIN mods USING (scope)
+"""
+
+MARKET_STATS_BY_COUNTRY_SQL = """
+SELECT scope AS country, total, active, unique_skills, companies, families, top_family,
+       salary_coverage_pct
+FROM (""" + _SCOPED_KPIS_SQL.format(
+    where="",
+    scopes="SELECT location_country AS scope, * FROM base WHERE location_country IS NOT NULL "
+           "UNION ALL SELECT 'ALL' AS scope, * FROM base") + ")"
+
+MARKET_STATS_SQL = """
+SELECT COALESCE(k.total, 0) AS total, COALESCE(k.active, 0) AS active,
+       COALESCE(k.unique_skills, 0) AS unique_skills, COALESCE(k.companies, 0) AS companies,
+       COALESCE(k.families, 0) AS families, k.top_family, k.last_posted_at,
+       COALESCE(k.sources, '') AS sources, COALESCE(k.salary_coverage_pct, 0.0) AS salary_coverage_pct,
+       COALESCE(k.modalities, '') AS modalities
+FROM (SELECT 'ALL' AS scope) a LEFT JOIN (""" + _SCOPED_KPIS_SQL.format(
+    where="", scopes="SELECT 'ALL' AS scope, * FROM base") + ") k USING (scope)"
+
+MARKET_OVERVIEW_SQL = """
+SELECT 'US' AS scope, COALESCE(k.total, 0) AS total, COALESCE(k.active, 0) AS active,
+       COALESCE(k.unique_skills, 0) AS unique_skills, COALESCE(k.companies, 0) AS companies,
+       k.top_family, COALESCE(k.sources, '') AS sources,
+       COALESCE(k.salary_coverage_pct, 0.0) AS salary_coverage_pct
+FROM (SELECT 'US' AS scope) a LEFT JOIN (""" + _SCOPED_KPIS_SQL.format(
+    where="AND location_country = 'US'", scopes="SELECT 'US' AS scope, * FROM base") + \
+    ") k USING (scope)"
+
+JOB_SUMMARY_SQL = """
+WITH pop AS (
+  SELECT p.*, c.company_name FROM job_postings p
+  LEFT JOIN companies c ON c.company_id = p.company_id
+  WHERE p.is_active AND p.source_platform <> 'seed'
+    AND p.posted_at >= TIMESTAMP '2026-06-01 00:00:00'),
+dims AS (
+  SELECT 'total' AS dimension, 'all' AS label, COUNT(*) AS postings FROM pop
+  UNION ALL SELECT 'modality', work_modality, COUNT(*) FROM pop GROUP BY 2
+  UNION ALL SELECT 'seniority', COALESCE(seniority_level, 'unspecified'), COUNT(*) FROM pop GROUP BY 2
+  UNION ALL SELECT 'family', title_family, COUNT(*) FROM pop
+            WHERE title_family IS NOT NULL AND title_family <> 'Other' GROUP BY 2
+  UNION ALL SELECT 'company', company_name, COUNT(*) FROM pop
+            WHERE company_name IS NOT NULL GROUP BY 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY dimension ORDER BY postings DESC, label)
+                 AS INTEGER) AS rank FROM dims)
+SELECT dimension, rank, label, CAST(postings AS BIGINT) AS postings FROM ranked
+WHERE dimension IN ('total', 'modality') OR (dimension = 'seniority' AND rank <= 6)
+   OR (dimension = 'family' AND rank <= 8) OR (dimension = 'company' AND rank <= 10)
+"""

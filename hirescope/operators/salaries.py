@@ -129,3 +129,62 @@ def approx_salary_percentiles(postings: DataFrame, accuracy: int = 10000) -> Dat
             .select("title_family", "location_country", F.col("n").cast("long").alias("n"),
                     F.col("q")[0].cast("int").alias("p10"), F.col("q")[1].cast("int").alias("p50"),
                     F.col("q")[2].cast("int").alias("p90")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+def _pct(expr: str) -> str:
+    return f"CAST(round(round({expr}, 4), 0) AS INTEGER)"
+
+
+SALARY_BENCHMARK_SQL = f"""
+SELECT title_family, CAST(COUNT(*) AS BIGINT) AS sample_size,
+       {_pct("quantile_cont(salary_min, 0.1)")} AS p10,
+       {_pct("quantile_cont(salary_min, 0.25)")} AS p25,
+       {_pct("quantile_cont(salary_min, 0.5)")} AS p50,
+       {_pct("quantile_cont(salary_max, 0.75)")} AS p75,
+       {_pct("quantile_cont(salary_max, 0.9)")} AS p90, 'USD' AS currency
+FROM job_postings
+WHERE title_family = 'Software Engineering' AND salary_min IS NOT NULL
+  AND posted_at >= TIMESTAMP '2026-04-02 00:00:00'
+GROUP BY 1 HAVING COUNT(*) >= 10
+"""
+
+SALARY_BY_SENIORITY_SQL = f"""
+WITH g AS (
+  SELECT COALESCE(seniority_level, 'unspecified') AS seniority, COUNT(*) AS n,
+         MIN(salary_min) AS lowest,
+         quantile_cont(salary_min, 0.25) AS q25, quantile_cont(salary_min, 0.5) AS q50,
+         quantile_cont(salary_max, 0.75) AS q75
+  FROM job_postings
+  WHERE title_family = 'Data Engineering' AND location_country = 'US'
+    AND salary_min IS NOT NULL AND posted_at >= TIMESTAMP '2026-04-02 00:00:00'
+  GROUP BY 1 HAVING COUNT(*) >= 3)
+SELECT CAST(row_number() OVER (ORDER BY lowest, seniority) AS INTEGER) AS rank, seniority,
+       CAST(n AS BIGINT) AS sample_size, {_pct("q25")} AS p25, {_pct("q50")} AS median,
+       {_pct("q75")} AS p75, 'USD' AS currency
+FROM g
+"""
+
+SALARY_BENCHMARK_GRID_SQL = f"""
+WITH pop AS (
+  SELECT * FROM job_postings
+  WHERE title_family IN ('Data Engineering', 'Data Science', 'ML Engineering',
+                         'Software Engineering', 'Product Management')
+    AND salary_min IS NOT NULL AND posted_at >= TIMESTAMP '2026-04-02 00:00:00'),
+levels AS (
+  SELECT title_family, seniority_level AS seniority, location_country AS country, salary_min,
+         salary_max FROM pop WHERE seniority_level IS NOT NULL AND location_country IS NOT NULL
+  UNION ALL SELECT title_family, seniority_level, 'GLOBAL', salary_min, salary_max FROM pop
+            WHERE seniority_level IS NOT NULL
+  UNION ALL SELECT title_family, 'ALL', location_country, salary_min, salary_max FROM pop
+            WHERE location_country IS NOT NULL
+  UNION ALL SELECT title_family, 'ALL', 'GLOBAL', salary_min, salary_max FROM pop)
+SELECT title_family, seniority, country, CAST(COUNT(*) AS BIGINT) AS sample_size,
+       {_pct("quantile_cont(salary_min, 0.1)")} AS p10,
+       {_pct("quantile_cont(salary_min, 0.25)")} AS p25,
+       {_pct("quantile_cont(salary_min, 0.5)")} AS p50,
+       {_pct("quantile_cont(salary_max, 0.75)")} AS p75,
+       {_pct("quantile_cont(salary_max, 0.9)")} AS p90
+FROM levels GROUP BY ALL HAVING COUNT(*) >= 10
+"""

@@ -165,3 +165,92 @@ def job_search_page(postings: DataFrame, companies: DataFrame, skills: DataFrame
                        companies, skills, extra=("page_rank", "total_count"))
     return details.select("page_rank", "job_id", "title_raw", "posted_at", "total_count",
                           *[dst for _, dst in COMPANY_FIELDS], *SALARY_FIELDS, "skills")
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+_LIVE = "is_active AND source_platform <> 'seed'"
+
+SEARCH_POSTINGS_SQL = f"""
+SELECT job_id, title_raw, location_country, work_modality, salary_min, posted_at
+FROM job_postings
+WHERE {_LIVE}
+  AND (COALESCE(contains(lower(title_raw), 'engineer'), false)
+       OR COALESCE(contains(lower(description_cleaned), 'engineer'), false))
+  AND location_country = 'US' AND work_modality = 'remote' AND salary_min >= 100000
+  AND posted_at >= TIMESTAMP '2026-01-01 00:00:00'
+"""
+
+POSTINGS_WITH_ALL_SKILLS_SQL = f"""
+SELECT p.job_id, CAST(COUNT(DISTINCT s.skill_name) AS BIGINT) AS skill_count
+FROM job_postings p JOIN job_skills s ON s.job_id = p.job_id
+WHERE {_LIVE.replace('is_active', 'p.is_active').replace('source_platform', 'p.source_platform')}
+  AND s.skill_name IN ('SQL', 'Python', 'Apache Spark')
+GROUP BY 1 HAVING COUNT(DISTINCT s.skill_name) = 3
+"""
+
+PAGE_POSTINGS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY salary_min DESC NULLS LAST,
+                                          posted_at DESC NULLS FIRST, job_id) - 20 AS INTEGER)
+           AS page_rank,
+         job_id, salary_min, posted_at, CAST(COUNT(*) OVER () AS BIGINT) AS total_count
+  FROM job_postings WHERE {_LIVE})
+WHERE page_rank BETWEEN 1 AND 20
+"""
+
+KEYSET_PAGE_POSTINGS_SQL = f"""
+WITH page AS (
+  SELECT job_id, posted_at FROM job_postings
+  WHERE {_LIVE} AND posted_at IS NOT NULL
+    AND (posted_at < TIMESTAMP '2026-06-01 00:00:00'
+         OR (posted_at = TIMESTAMP '2026-06-01 00:00:00' AND job_id < '8'))
+  ORDER BY posted_at DESC, job_id DESC LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY posted_at DESC, job_id DESC) AS INTEGER) AS page_rank,
+       job_id, posted_at, (COUNT(*) OVER ()) = 20 AS has_next
+FROM page
+"""
+
+_DETAILS_SELECT = """
+  p.job_id, p.title_raw, p.title_family, p.seniority_level, p.work_modality, p.posted_at,
+  c.company_id, c.company_name, c.domain AS company_domain, c.industry AS company_industry,
+  c.company_stage, p.location_raw, p.location_city, p.location_country,
+  CASE WHEN p.salary_min IS NOT NULL OR p.salary_max IS NOT NULL THEN p.salary_min END AS salary_min,
+  CASE WHEN p.salary_min IS NOT NULL OR p.salary_max IS NOT NULL THEN p.salary_max END AS salary_max,
+  CASE WHEN p.salary_min IS NOT NULL OR p.salary_max IS NOT NULL THEN p.salary_currency END
+    AS salary_currency,
+  CASE WHEN p.salary_min IS NOT NULL OR p.salary_max IS NOT NULL THEN p.salary_source END
+    AS salary_source,
+  COALESCE(k.skills, []::VARCHAR[]) AS skills
+"""
+
+POSTING_DETAILS_SQL = f"""
+SELECT {_DETAILS_SELECT}
+FROM job_postings p LEFT JOIN companies c ON c.company_id = p.company_id
+LEFT JOIN (SELECT job_id, list_sort(list(skill_name)) AS skills FROM job_skills GROUP BY 1) k
+  ON k.job_id = p.job_id
+"""
+
+JOB_SEARCH_PAGE_SQL = f"""
+WITH m AS (
+  SELECT p.* FROM job_postings p
+  WHERE p.is_active AND p.source_platform <> 'seed'
+    AND (COALESCE(contains(lower(p.title_raw), 'data'), false)
+         OR COALESCE(contains(lower(p.description_cleaned), 'data'), false))
+    AND EXISTS (SELECT 1 FROM job_skills s WHERE s.job_id = p.job_id AND s.skill_name = 'SQL')),
+r AS (SELECT *, row_number() OVER (ORDER BY posted_at DESC NULLS FIRST, job_id) AS page_rank,
+             COUNT(*) OVER () AS total_count FROM m)
+SELECT CAST(p.page_rank AS INTEGER) AS page_rank, p.job_id, p.title_raw, p.posted_at,
+       CAST(p.total_count AS BIGINT) AS total_count,
+       c.company_id, c.company_name, c.domain AS company_domain, c.industry AS company_industry,
+       c.company_stage,
+       CASE WHEN p.salary_min IS NOT NULL OR p.salary_max IS NOT NULL THEN p.salary_min END,
+       CASE WHEN p.salary_min IS NOT NULL OR p.salary_max IS NOT NULL THEN p.salary_max END,
+       CASE WHEN p.salary_min IS NOT NULL OR p.salary_max IS NOT NULL THEN p.salary_currency END,
+       CASE WHEN p.salary_min IS NOT NULL OR p.salary_max IS NOT NULL THEN p.salary_source END,
+       COALESCE(k.skills, []::VARCHAR[]) AS skills
+FROM r p LEFT JOIN companies c ON c.company_id = p.company_id
+LEFT JOIN (SELECT job_id, list_sort(list(skill_name)) AS skills FROM job_skills GROUP BY 1) k
+  ON k.job_id = p.job_id
+WHERE p.page_rank <= 20
+"""

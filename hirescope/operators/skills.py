@@ -181,3 +181,98 @@ def approx_skill_reach(postings: DataFrame, skills: DataFrame, rsd: float = 0.01
     return (live.join(skills.select("job_id", "skill_name"), "job_id")
             .groupBy("skill_name", "location_country")
             .agg(F.approx_count_distinct("job_id", rsd).cast("double").alias("approx_postings")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+_CATEGORY_SQL = "SELECT skill_name, min(skill_category) AS skill_category FROM skill_aliases GROUP BY 1"
+
+
+def _round_sql(expr: str, places: int) -> str:
+    return f"CAST(round(CAST({expr} AS DECIMAL(38, 18)), {places}) AS DOUBLE)"
+
+
+TOP_SKILLS_IN_FAMILY_SQL = f"""
+WITH r AS (SELECT * FROM skill_trends WHERE title_family = 'Data Engineering'
+           AND window_days = 30 AND location_country IS NOT NULL),
+latest AS (SELECT location_country, max(period) AS p FROM r GROUP BY 1),
+cur AS (SELECT r.* FROM r JOIN latest l ON r.location_country = l.location_country
+        AND r.period = l.p),
+rk AS (SELECT *, row_number() OVER (PARTITION BY location_country
+                                    ORDER BY posting_share DESC NULLS LAST, skill_name) AS rank
+       FROM cur),
+cat AS ({_CATEGORY_SQL})
+SELECT location_country, CAST(rank AS INTEGER) AS rank, skill_name, cat.skill_category,
+       posting_count, {_round_sql("posting_share", 4)} AS posting_share,
+       {_round_sql("mom_change", 4)} AS mom_change,
+       CAST(period - 30 AS DATE) AS period_start, period AS period_end
+FROM rk LEFT JOIN cat USING (skill_name) WHERE rank <= 25
+"""
+
+_SUMMED_US_30 = """
+r AS (SELECT * FROM skill_trends WHERE location_country = 'US' AND window_days = 30),
+cur AS (SELECT * FROM r WHERE period = (SELECT max(period) FROM r)),
+s AS (SELECT skill_name, SUM(posting_count) AS c, max(period) AS period FROM cur GROUP BY 1),
+rk AS (SELECT *, row_number() OVER (ORDER BY c DESC, skill_name) AS rank FROM s)
+"""
+
+TOP_SKILLS_OVERALL_SQL = f"""
+WITH {_SUMMED_US_30},
+d AS (SELECT COUNT(*) AS n FROM job_postings WHERE is_active),
+cat AS ({_CATEGORY_SQL})
+SELECT CAST(rank AS INTEGER) AS rank, rk.skill_name, cat.skill_category,
+       CAST(c AS BIGINT) AS posting_count,
+       CASE WHEN d.n = 0 THEN NULL
+            ELSE CAST((c * 20000 + d.n) // (2 * d.n) AS DOUBLE) / 10000 END AS posting_share,
+       CAST(NULL AS DOUBLE) AS mom_change, CAST(NULL AS DOUBLE) AS yoy_change, period
+FROM rk CROSS JOIN d LEFT JOIN cat ON cat.skill_name = rk.skill_name WHERE rank <= 25
+"""
+
+SKILL_DEMAND_SQL = f"""
+WITH {_SUMMED_US_30},
+d AS (SELECT COUNT(*) AS n FROM job_postings
+      WHERE is_active AND source_platform <> 'seed' AND location_country = 'US'),
+cat AS ({_CATEGORY_SQL})
+SELECT CAST(rank AS INTEGER) AS rank, rk.skill_name,
+       COALESCE(cat.skill_category, 'other') AS category, CAST(c AS BIGINT) AS posting_count,
+       CASE WHEN d.n = 0 THEN NULL
+            ELSE CAST((c * 20000 + d.n) // (2 * d.n) AS DOUBLE) / 100 END AS share_pct,
+       CAST(NULL AS DOUBLE) AS mom_pct
+FROM rk CROSS JOIN d LEFT JOIN cat ON cat.skill_name = rk.skill_name WHERE rank <= 15
+"""
+
+_MOMENTUM_CTE = """
+r7 AS (SELECT * FROM skill_trends WHERE location_country = 'US' AND window_days = 7),
+c7 AS (SELECT skill_name, SUM(posting_count) AS c FROM r7
+       WHERE period = (SELECT max(period) FROM r7) GROUP BY 1),
+r30 AS (SELECT * FROM skill_trends WHERE location_country = 'US' AND window_days = 30),
+c30 AS (SELECT skill_name, SUM(posting_count) AS c FROM r30
+        WHERE period = (SELECT max(period) FROM r30) GROUP BY 1),
+m AS (SELECT skill_name, CAST(c7.c AS BIGINT) AS count_7, CAST(c30.c AS BIGINT) AS count_30,
+             CAST((30 * c7.c * 200 + 7 * c30.c) // (14 * c30.c) AS DOUBLE) / 100 AS momentum
+      FROM c7 JOIN c30 USING (skill_name) WHERE c30.c >= 3)
+"""
+
+SKILL_MOMENTUM_SQL = f"WITH {_MOMENTUM_CTE} SELECT * FROM m"
+
+SKILL_MOVERS_SQL = f"""
+WITH {_MOMENTUM_CTE},
+rs AS (SELECT skill_name, momentum,
+              row_number() OVER (ORDER BY momentum DESC, skill_name) AS r
+       FROM m WHERE momentum > 1.1),
+ra AS (SELECT skill_name, momentum,
+              row_number() OVER (ORDER BY momentum DESC, skill_name) AS r FROM m),
+ds AS (SELECT skill_name, momentum,
+              row_number() OVER (ORDER BY momentum, skill_name) AS r
+       FROM m WHERE momentum < 0.9),
+da AS (SELECT skill_name, momentum,
+              row_number() OVER (ORDER BY momentum, skill_name) AS r FROM m)
+SELECT 'rising' AS direction, CAST(r AS INTEGER) AS rank, skill_name, momentum FROM rs
+WHERE r <= 8 AND (SELECT least(COUNT(*), 8) FROM rs) >= 3
+UNION ALL SELECT 'rising', CAST(r AS INTEGER), skill_name, momentum FROM ra
+WHERE r <= 8 AND (SELECT least(COUNT(*), 8) FROM rs) < 3
+UNION ALL SELECT 'declining', CAST(r AS INTEGER), skill_name, momentum FROM ds
+WHERE r <= 8 AND (SELECT least(COUNT(*), 8) FROM ds) >= 3
+UNION ALL SELECT 'declining', CAST(r AS INTEGER), skill_name, momentum FROM da
+WHERE r <= 8 AND (SELECT least(COUNT(*), 8) FROM ds) < 3
+"""

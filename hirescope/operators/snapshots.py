@@ -165,3 +165,90 @@ def company_top_roles(postings: DataFrame, period=DEFAULT_PERIOD, windows=SIGNAL
     return (groups.join(lists, ["company_id", "window_days"], "left")
             .select("company_id", F.col("window_days").cast("int").alias("window_days"),
                     F.coalesce("top_roles", F.array().cast("array<string>")).alias("top_roles")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+SKILL_TRENDS_SNAPSHOT_SQL = """
+WITH w AS (SELECT unnest([7, 30, 90, 365]) AS window_days),
+live AS (SELECT p.job_id, p.title_family, p.location_country, w.window_days
+         FROM job_postings p CROSS JOIN w
+         WHERE p.is_active AND p.source_platform <> 'seed'
+           AND p.posted_at >= CAST(DATE '2026-07-01' - w.window_days AS TIMESTAMP)),
+tot AS (SELECT window_days, COUNT(*) AS n FROM live GROUP BY 1),
+c AS (SELECT s.skill_name, l.title_family, l.location_country, l.window_days,
+             COUNT(DISTINCT l.job_id) AS c
+      FROM live l JOIN job_skills s ON s.job_id = l.job_id GROUP BY ALL)
+SELECT skill_name, title_family, location_country, DATE '2026-07-01' AS period,
+       CAST(window_days AS INTEGER) AS window_days, CAST(c AS BIGINT) AS posting_count,
+       CAST((c * 2000000 + n) // (2 * n) AS DOUBLE) / 1000000 AS posting_share
+FROM c JOIN tot USING (window_days)
+"""
+
+
+def _change_sql(lo: int, hi: int, target: int, name: str) -> str:
+    return f"""
+WITH cur AS (SELECT * FROM skill_trends WHERE period = (SELECT max(period) FROM skill_trends)),
+cand AS (
+  SELECT c.trend_id, c.posting_share - h.posting_share AS d,
+         row_number() OVER (PARTITION BY c.trend_id
+                            ORDER BY abs((c.period - h.period) - {target}), c.period - h.period) AS r
+  FROM cur c JOIN skill_trends h
+    ON h.skill_name = c.skill_name AND h.window_days = c.window_days
+   AND h.title_family IS NOT DISTINCT FROM c.title_family
+   AND h.location_country IS NOT DISTINCT FROM c.location_country
+   AND (c.period - h.period) BETWEEN {lo} AND {hi})
+SELECT c.skill_name, c.title_family, c.location_country, c.window_days, c.period, x.d AS {name}
+FROM cur c LEFT JOIN (SELECT * FROM cand WHERE r = 1) x USING (trend_id)
+"""
+
+
+SKILL_MOM_CHANGE_SQL = _change_sql(20, 40, 30, "mom_change")
+SKILL_YOY_CHANGE_SQL = _change_sql(335, 395, 365, "yoy_change")
+
+_SIGNAL_POP_SQL = """
+w AS (SELECT unnest([30, 90, 365]) AS window_days),
+pop AS (SELECT p.*, w.window_days FROM job_postings p CROSS JOIN w
+        WHERE p.company_id IS NOT NULL AND p.source_platform <> 'seed'
+          AND p.posted_at >= CAST(DATE '2026-07-01' - w.window_days AS TIMESTAMP))
+"""
+
+COMPANY_SIGNALS_SNAPSHOT_SQL = f"""
+WITH {_SIGNAL_POP_SQL}
+SELECT company_id, DATE '2026-07-01' AS period, CAST(window_days AS INTEGER) AS window_days,
+       CAST(COUNT(*) AS BIGINT) AS total_postings,
+       CAST(COUNT(*) FILTER (WHERE is_active) AS BIGINT) AS active_postings,
+       least(100.0, CAST((COUNT(*) * 3000 + window_days) // (2 * window_days) AS DOUBLE) / 10)
+         AS hiring_velocity_score,
+       CAST(trunc(quantile_cont(salary_min, 0.5)) AS INTEGER) AS median_salary_min,
+       CAST(trunc(quantile_cont(salary_max, 0.5)) AS INTEGER) AS median_salary_max
+FROM pop GROUP BY company_id, window_days
+"""
+
+COMPANY_TOP_SKILLS_SQL = f"""
+WITH {_SIGNAL_POP_SQL},
+cnt AS (SELECT p.company_id, p.window_days, s.skill_name, COUNT(*) AS n
+        FROM pop p JOIN job_skills s ON s.job_id = p.job_id GROUP BY ALL),
+rk AS (SELECT *, row_number() OVER (PARTITION BY company_id, window_days
+                                    ORDER BY n DESC, skill_name) AS r FROM cnt),
+lists AS (SELECT company_id, window_days, list(skill_name ORDER BY r) AS top_skills
+          FROM rk WHERE r <= 10 GROUP BY ALL)
+SELECT g.company_id, CAST(g.window_days AS INTEGER) AS window_days,
+       COALESCE(l.top_skills, []::VARCHAR[]) AS top_skills
+FROM (SELECT DISTINCT company_id, window_days FROM pop) g
+LEFT JOIN lists l USING (company_id, window_days)
+"""
+
+COMPANY_TOP_ROLES_SQL = f"""
+WITH {_SIGNAL_POP_SQL},
+cnt AS (SELECT company_id, window_days, title_family, COUNT(*) AS n FROM pop
+        WHERE title_family IS NOT NULL GROUP BY ALL),
+rk AS (SELECT *, row_number() OVER (PARTITION BY company_id, window_days
+                                    ORDER BY n DESC, title_family) AS r FROM cnt),
+lists AS (SELECT company_id, window_days, list(title_family ORDER BY r) AS top_roles
+          FROM rk WHERE r <= 5 GROUP BY ALL)
+SELECT g.company_id, CAST(g.window_days AS INTEGER) AS window_days,
+       COALESCE(l.top_roles, []::VARCHAR[]) AS top_roles
+FROM (SELECT DISTINCT company_id, window_days FROM pop) g
+LEFT JOIN lists l USING (company_id, window_days)
+"""
