@@ -1,0 +1,20 @@
+"""Partitioning helpers for CPU-heavy row-wise stages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer
+    partitions than there are cores.
+
+    A small table stored as one file with one row group is read by a single
+    task; text parsing and skill matching on it would then run on one core.
+    Large inputs already arrive in many splits and are returned unchanged, so
+    no shuffle is added where the scan itself is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

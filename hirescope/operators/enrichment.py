@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.functions.partitioning import spread_small_input
 from hirescope.functions.rules import (MAX_RULES, family_expr, family_rules,
                                        seniority_expr, seniority_rules)
 from hirescope.functions.text import WS, clean_title
@@ -112,25 +113,39 @@ def skill_matches(postings: DataFrame, skill_aliases: DataFrame,
 
     Columns: job_id, skill_name, skill_category, skill_raw, match_pos and,
     with ``with_labels``, is_required and confidence_score.
+
+    Candidates come from intersecting each text's ``[a-z]+`` tokens with the
+    aliases' join tokens (a literal set read from the size-checked alias
+    table), so only a handful of rows per posting reach the join. The first
+    occurrence of the alias is found with a plain substring search; only when
+    that occurrence touches a letter does a regular expression look further.
     """
     aliases = alias_candidates(skill_aliases)
-    n_aliases = aliases.limit(MAX_RULES * 10 + 1).count()
-    if n_aliases > MAX_RULES * 10:
+    keys = [r["token"] for r in aliases.select("token").distinct()
+            .limit(MAX_RULES * 10 + 1).collect()]
+    if len(keys) > MAX_RULES * 10:
         raise ValueError("skill taxonomy too large to broadcast")
     aliases = F.broadcast(aliases.withColumn("pattern", _quoted_alias_pattern(F.col("alias"))))
 
     text = F.lower(F.col(text_col))
-    tokens = (postings
-              .select("job_id", text.alias("text"))
-              .where(F.col("text").isNotNull() & (F.length("text") > 0))
-              .withColumn("token", F.explode(F.array_union(
-                  F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit("[a-z]+"), 0)),
-                  F.array(F.lit(""))))))
+    found = F.array_intersect(F.regexp_extract_all(F.col("text"), F.lit("[a-z]+"), 0),
+                              F.array(*[F.lit(k) for k in sorted(keys) if k]))
+    if "" in keys:
+        found = F.array_union(found, F.array(F.lit("")))
+    texts = spread_small_input(postings.select("job_id", text.alias("text"))
+                               .where(F.col("text").isNotNull() & (F.length("text") > 0)))
+    tokens = texts.withColumn("token", F.explode(found))
     cand = tokens.join(aliases, "token")
-    cand = (cand
-            .withColumn("hit", F.expr("regexp_extract(text, pattern, 0)"))
-            .where(F.length("hit") > 0)
-            .withColumn("match_pos", (F.length("hit") - F.length("alias")).cast("int")))
+    first = F.instr(F.col("text"), F.col("alias"))
+    before = F.substring(F.col("text"), first - 1, 1)
+    after = F.substring(F.col("text"), first + F.length("alias"), 1)
+    clean_edges = ((first == 1) | ~before.rlike("[a-z]")) & ~after.rlike("[a-z]")
+    regex_pos = F.expr("length(regexp_extract(text, pattern, 0)) - length(alias)")
+    pos = (F.when(first == 0, F.lit(-1))
+           .when(clean_edges, first - 1)
+           .otherwise(F.when(regex_pos >= 0, regex_pos).otherwise(F.lit(-1))))
+    cand = (cand.withColumn("match_pos", pos.cast("int"))
+            .where(F.col("match_pos") >= 0))
     value_cols = ["skill_category", F.col("alias").alias("skill_raw"), "match_pos"]
     if with_labels:
         start = F.greatest(F.col("match_pos") - CUE_WINDOW, F.lit(0))

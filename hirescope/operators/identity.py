@@ -106,11 +106,19 @@ def resolve_companies(raw: DataFrame, companies: DataFrame, curated: DataFrame,
                   .otherwise(company_id_for_name(F.col("_folded"))))
     rows = (rows.withColumn("resolved_by", resolved_by)
             .withColumn("company_id", company_id)
-            .drop("domain_company_id", "name_company_id"))
-    new = (rows.where(F.col("resolved_by") == "new")
-           .groupBy("company_id")
-           .agg(F.min_by(strip_ws(F.col("company_name")), arrival_col(arrival)).alias("company_name")))
-    return rows.drop("_folded"), new
+            .drop("domain_company_id", "name_company_id", "_folded"))
+    return rows, new_companies(rows, arrival)
+
+
+def new_companies(resolved: DataFrame,
+                  arrival: list[str] | tuple[str, ...] = tuple(ARRIVAL)) -> DataFrame:
+    """One row per new employer: its id and the trimmed spelling of its
+    earliest row in arrival order (a grouped ``min_by``, partially aggregated
+    before the shuffle, so a hot employer costs one row per task)."""
+    return (resolved.where(F.col("resolved_by") == "new")
+            .groupBy("company_id")
+            .agg(F.min_by(strip_ws(F.col("company_name")), arrival_col(arrival))
+                 .alias("company_name")))
 
 
 def content_hash(company_id: Column, title_normalized: Column, city: Column,
@@ -135,7 +143,8 @@ def fingerprint_postings(postings: DataFrame) -> DataFrame:
 
 def dedup_postings(candidates: DataFrame, postings: DataFrame,
                    arrival: list[str] | tuple[str, ...] = tuple(ARRIVAL),
-                   checkpoint: bool = True, max_rounds: int = 10_000) -> DataFrame:
+                   checkpoint: bool = True, materialized: bool = False,
+                   max_rounds: int = 10_000) -> DataFrame:
     """First-come deduplication by key and by content hash.
 
     In arrival order, a row is kept when neither its key
@@ -148,7 +157,9 @@ def dedup_postings(candidates: DataFrame, postings: DataFrame,
     kept row are dropped; repeat until no row remains. Each round is two
     grouped minimums (partially aggregated, so hot keys stay cheap) and
     anti-joins against the kept keys; the remaining set is checkpointed
-    between rounds to cut lineage. Returns the kept rows, all columns.
+    between rounds to cut lineage (``materialized`` says the candidates are
+    already a stored table, so the first round reads them directly). Returns
+    the kept rows, all columns.
     """
     arr = arrival_col(arrival)
     key = ["source_platform", "source_id"]
@@ -157,12 +168,11 @@ def dedup_postings(candidates: DataFrame, postings: DataFrame,
             .dropDuplicates(["_arrival"])
             .join(postings.select(*key), key, "left_anti")
             .join(stored_hashes, "content_hash", "left_anti"))
-    spark = candidates.sparkSession
-    from hirescope.session import checkpoint_root
     if checkpoint:
-        checkpoint_root(spark)
+        from hirescope.session import checkpoint_root
+        checkpoint_root(candidates.sparkSession)
     remaining = rows.select("_arrival", *key, "content_hash")
-    if checkpoint:
+    if checkpoint and not materialized:
         remaining = remaining.checkpoint()
     kept_parts = []
     for _ in range(max_rounds):
@@ -172,8 +182,6 @@ def dedup_postings(candidates: DataFrame, postings: DataFrame,
                     .join(first_by_hash.select("_arrival"), "_arrival", "left_semi"))
         if checkpoint:
             accepted = accepted.checkpoint()
-        if accepted.isEmpty():
-            break
         kept_parts.append(accepted.select("_arrival"))
         remaining = (remaining.join(accepted.select(*key), key, "left_anti")
                      .join(accepted.select("content_hash"), "content_hash", "left_anti"))

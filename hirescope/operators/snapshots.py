@@ -55,18 +55,23 @@ def _share_change(trends: DataFrame, current: DataFrame, band: tuple[int, int, i
     hist = trends.select(
         F.col("skill_name").alias("h_skill"), F.col("title_family").alias("h_family"),
         F.col("location_country").alias("h_country"), F.col("window_days").alias("h_window"),
-        F.col("period").alias("h_period"), F.col("posting_share").alias("h_share"))
+        F.col("period").alias("h_period"), F.col("posting_share").alias("h_share"),
+        (F.col("trend_id") if "trend_id" in trends.columns else F.lit(None).cast("string"))
+        .alias("h_id"))
     days_back = F.datediff(F.col("period"), F.col("h_period"))
     cond = ((F.col("skill_name") == F.col("h_skill"))
             & (F.col("window_days") == F.col("h_window"))
             & F.col("title_family").eqNullSafe(F.col("h_family"))
             & F.col("location_country").eqNullSafe(F.col("h_country"))
             & days_back.between(lo, hi))
-    cur = current.select(*TREND_KEY, "period", "posting_share")
+    # One output row per current row: a stored row id keeps repeated keys apart.
+    row_id = [c for c in ("trend_id",) if c in current.columns]
+    cur = current.select(*row_id, *TREND_KEY, "period", "posting_share")
     joined = cur.join(hist, cond, "left").withColumn("days_back", days_back)
     pick = F.min_by(F.col("h_share"),
-                    F.struct(F.abs(F.col("days_back") - target), F.col("days_back")))
-    return (joined.groupBy(*TREND_KEY, "period")
+                    F.struct(F.abs(F.col("days_back") - target), F.col("days_back"),
+                             F.col("h_id")))
+    return (joined.groupBy(*row_id, *TREND_KEY, "period")
             .agg(F.first("posting_share").alias("posting_share"), pick.alias("prev_share"))
             .select("skill_name", "title_family", "location_country", "window_days", "period",
                     (F.col("posting_share") - F.col("prev_share")).alias(out_col)))
@@ -192,7 +197,8 @@ WITH cur AS (SELECT * FROM skill_trends WHERE period = (SELECT max(period) FROM
 cand AS (
   SELECT c.trend_id, c.posting_share - h.posting_share AS d,
          row_number() OVER (PARTITION BY c.trend_id
-                            ORDER BY abs((c.period - h.period) - {target}), c.period - h.period) AS r
+                            ORDER BY abs((c.period - h.period) - {target}), c.period - h.period,
+                                     h.trend_id) AS r
   FROM cur c JOIN skill_trends h
     ON h.skill_name = c.skill_name AND h.window_days = c.window_days
    AND h.title_family IS NOT DISTINCT FROM c.title_family

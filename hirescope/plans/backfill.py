@@ -100,6 +100,6 @@ def keyword_classifier(rules: list[tuple[str, str]]) -> TitleClassifier:
 
 def backfill_title_families_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relabel a copy of the folder's postings with the keyword classifier."""
-    store = new_store(spark, tables_dir, "backfill")
+    store = new_store(spark, tables_dir, "backfill", ("job_postings", "title_rules"))
     classifier = keyword_classifier(family_rules(store.read("title_rules")))
     return store.stage(backfill_title_families(store, classifier))

@@ -43,15 +43,22 @@ def prepare(raw: DataFrame, postings: DataFrame, companies: DataFrame, curated:
     title fields, date and content hash.
     """
     valid, rejected = CL.split_valid(raw)
+    candidates = enrich_valid(valid, postings, companies, curated, title_rules, arrival)
+    return candidates, rejected, I.new_companies(candidates, arrival)
+
+
+def enrich_valid(valid: DataFrame, postings: DataFrame, companies: DataFrame,
+                 curated: DataFrame, title_rules: DataFrame, arrival=tuple(ARRIVAL)) -> DataFrame:
+    """Steps 2-4 on validated rows: unknown keys only, employer, title fields,
+    date fallback and content hash."""
     fresh = I.drop_known_keys(valid, postings)
-    resolved, new_companies = I.resolve_companies(fresh, companies, curated, arrival)
-    enriched = (resolved
+    resolved, _new = I.resolve_companies(fresh, companies, curated, arrival)
+    return (resolved
                 .withColumn("title_normalized", clean_title(F.col("title_raw")))
                 .withColumn("title_family", E.title_family_column(title_rules))
                 .withColumn("seniority_level", E.seniority_column(title_rules))
                 .transform(CL.normalize_posted_at)
                 .transform(I.fingerprint_postings))
-    return enriched, rejected, new_companies
 
 
 def posting_rows(kept: DataFrame, as_of) -> DataFrame:
@@ -108,21 +115,23 @@ def ingest_batch(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
     rejected, inserted, skipped (processed - rejected - inserted) and skills.
     """
     spark = raw.sparkSession
-    raw = store.stage(raw)
     postings, companies = store.read("job_postings"), store.read("companies")
     curated, rules = store.read("curated_companies"), store.read("title_rules")
     store.append_new("companies", bootstrap_rows(curated, companies, as_of))
     companies = store.read("companies")
-    candidates, rejected, new_companies = prepare(raw, postings, companies, curated, rules,
-                                                  arrival)
+    checked = CL.validate_postings(raw)
+    valid = checked.where(F.col("is_valid")).drop("reasons", "is_valid")
+    rejected = checked.where(~F.col("is_valid")).drop("is_valid")
+    candidates = store.stage(enrich_valid(valid, postings, companies, curated, rules, arrival))
+    new_companies = I.new_companies(candidates, arrival)
     store.append("quarantine", rejected.withColumn("quarantined_at", ts_lit(as_of)))
-    kept = store.stage(I.dedup_postings(candidates, postings, arrival))
+    kept = store.stage(I.dedup_postings(candidates, postings, arrival, materialized=True))
     new_rows = posting_rows(kept, as_of)
     skills = store.stage(skill_rows(new_rows, store.read("skill_aliases")))
     store.append_new("companies", company_rows(new_companies, as_of))
     store.append_new("job_skills", skills)
     store.append_new("job_postings", new_rows)
-    return _statistics(spark, raw, rejected, kept, skills, new_rows)
+    return _statistics(spark, checked, rejected, kept, skills, new_rows)
 
 
 def _statistics(spark: SparkSession, raw: DataFrame, rejected: DataFrame, kept: DataFrame,
@@ -146,9 +155,15 @@ def _statistics(spark: SparkSession, raw: DataFrame, rejected: DataFrame, kept:
         F.col("skills").cast("long").alias("skills"))
 
 
-def new_store(spark: SparkSession, tables_dir: str, purpose: str) -> TableStore:
-    """A fresh warehouse under the checkpoint root, seeded from ``tables_dir``."""
-    return TableStore.seeded_from(spark, tables_dir, new_work_dir(spark, purpose))
+# Stored tables an ingestion reads or writes.
+INGEST_TABLES = ("companies", "job_postings", "job_skills")
+
+
+def new_store(spark: SparkSession, tables_dir: str, purpose: str,
+              tables=INGEST_TABLES) -> TableStore:
+    """A fresh warehouse under the checkpoint root: ``tables`` are copied from
+    ``tables_dir``, every other table is read from there in place."""
+    return TableStore.seeded_from(spark, tables_dir, new_work_dir(spark, purpose), tables)
 
 
 def ingest_raw_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,16 +29,24 @@ SEEDED_TABLES = ("companies", "job_postings", "job_skills", "company_signals", "
 
 
 class TableStore:
-    """Stored tables of one warehouse root."""
+    """Stored tables of one warehouse root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables that a job only reads (rule tables, curated employers) may stay in
+    a ``reference_dir`` instead of being copied; reads fall back to it for
+    any table the store does not hold.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, reference_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.reference_dir = reference_dir
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
     def read(self, name: str) -> DataFrame:
+        if self.reference_dir and not self.exists(name):
+            return read_table(self.spark, self.reference_dir, name)
         return read_table(self.spark, self.root, name)
 
     def exists(self, name: str) -> bool:
@@ -50,8 +58,9 @@ class TableStore:
     @classmethod
     def seeded_from(cls, spark: SparkSession, source_dir: str, root: str,
                     tables=SEEDED_TABLES) -> "TableStore":
-        """A new store whose tables start as copies of ``source_dir``'s."""
-        store = cls(spark, root)
+        """A new store whose ``tables`` start as copies of ``source_dir``'s;
+        other tables are read from ``source_dir`` in place."""
+        store = cls(spark, root, reference_dir=source_dir)
         for name in tables:
             df = read_table(spark, source_dir, name)
             writer = df.write.mode("overwrite")
@@ -60,16 +69,14 @@ class TableStore:
             writer.parquet(store.path(name))
         return store
 
-    def append_new(self, name: str, rows: DataFrame, key: list[str] | None = None) -> int:
-        """Append rows whose key is not stored yet; returns the rows written."""
+    def append_new(self, name: str, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+        """Append rows whose key is not stored yet (an anti-join on the key,
+        planned against the files present before the write)."""
         key = key or TABLE_KEYS[name]
-        stored = self.read(name).select(*key)
-        fresh = rows.join(stored, key, "left_anti")
-        staged = self.stage(fresh)
-        n = staged.count()
-        if n:
-            staged.select(*self.read(name).columns).write.mode("append").parquet(self.path(name))
-        return n
+        current = self.read(name)
+        fresh = rows.join(current.select(*key), key, "left_anti")
+        fresh.select(*current.columns).write.mode("append").parquet(self.path(name))
+        return fresh
 
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))

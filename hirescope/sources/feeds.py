@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.functions.partitioning import spread_small_input
 from hirescope.functions.text import clean_html, first_nonempty, strip_ws
 from hirescope.operators import cleaning as CL
 
@@ -122,9 +123,9 @@ def _exploded(payloads: DataFrame, feed: str, id_of) -> DataFrame:
     occurrence of its id in the request's item array is its own position.
     """
     items = parsed_items(payloads, feed)
-    rows = (payloads.where(F.col("feed") == feed)
-            .select("request_seq", "fetched_at", "request_query", "request_location",
-                    "request_country", items.alias("items"))
+    bodies = spread_small_input(payloads.where(F.col("feed") == feed))
+    rows = (bodies.select("request_seq", "fetched_at", "request_query", "request_location",
+                          "request_country", items.alias("items"))
             .where(F.col("items").isNotNull())
             .withColumn("ids", F.transform("items", id_of)))
     rows = rows.select("*", F.posexplode("items").alias("item_pos", "it")).drop("items")
@@ -476,6 +477,7 @@ def parse_feed(payloads: DataFrame, location_hints: DataFrame, feed: str) -> Dat
 def union_feeds(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     """All ten feeds as one raw-posting set (a multiset union; nothing is
     deduplicated across feeds). Arrival is (feed_rank, request_seq, item_pos)."""
+    payloads = spread_small_input(payloads)
     out = None
     for feed in FEED_RANK:
         part = parse_feed(payloads, location_hints, feed)
