@@ -12,7 +12,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     A small table stored as one file with one row group is read by a single
     task; text parsing and skill matching on it would then run on one core.
     Large inputs already arrive in many splits and are returned unchanged, so
-    no shuffle is added where the scan itself is parallel.
+    no shuffle is added where the scan itself is parallel. Call it on a plan
+    without a shuffle (a scan with projections and filters): counting the
+    partitions of a plan with an exchange would run that exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

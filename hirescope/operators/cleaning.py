@@ -116,16 +116,17 @@ def feed_of(platform: Column, source_id: Column) -> Column:
     return expr.otherwise(platform)
 
 
-def resolve_country(df: DataFrame, location_hints: DataFrame,
+def resolve_country(df: DataFrame, location_hints: DataFrame | dict,
                     feeds: tuple[str, ...] | None = None) -> DataFrame:
     """Country of each posting by its feed's ordered hint list.
 
     remoteok, remotive, arbeitnow, weworkremotely: substring of the
     lower-cased location; themuse: per location piece; himalayas and jobicy:
     exact match (himalayas on the city). No hit gives US; rows of feeds
-    without hints keep their country.
+    without hints keep their country. ``location_hints`` is the hint table or
+    its rules as read by :func:`location_rules`.
     """
-    rules = location_rules(location_hints)
+    rules = location_hints if isinstance(location_hints, dict) else location_rules(location_hints)
     feed = feed_of(F.col("source_platform"), F.col("source_id"))
     expr = None
     for name, (mode, pairs) in sorted(rules.items()):

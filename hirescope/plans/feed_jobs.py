@@ -126,6 +126,6 @@ def ingest_feed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = G.new_store(spark, tables_dir, "ingest-feeds")
     store.append("unparseable_bodies", FD.unparseable_bodies(t.feed_payloads))
-    raw = FD.union_feeds(t.feed_payloads, t.location_hints)
+    raw = store.stage(FD.union_feeds(t.feed_payloads, t.location_hints))
     stats = G.ingest_batch(raw, store, arrival=FD.FEED_ARRIVAL)
     return store.stage(stats)

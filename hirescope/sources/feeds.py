@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.partitioning import spread_small_input
+from hirescope.functions.rules import location_rules
 from hirescope.functions.text import clean_html, first_nonempty, strip_ws
 from hirescope.operators import cleaning as CL
 
@@ -123,9 +124,9 @@ def _exploded(payloads: DataFrame, feed: str, id_of) -> DataFrame:
     occurrence of its id in the request's item array is its own position.
     """
     items = parsed_items(payloads, feed)
-    bodies = spread_small_input(payloads.where(F.col("feed") == feed))
-    rows = (bodies.select("request_seq", "fetched_at", "request_query", "request_location",
-                          "request_country", items.alias("items"))
+    rows = (payloads.where(F.col("feed") == feed)
+            .select("request_seq", "fetched_at", "request_query", "request_location",
+                    "request_country", items.alias("items"))
             .where(F.col("items").isNotNull())
             .withColumn("ids", F.transform("items", id_of)))
     rows = rows.select("*", F.posexplode("items").alias("item_pos", "it")).drop("items")
@@ -458,7 +459,14 @@ def parse_serpapi(payloads: DataFrame) -> DataFrame:
                    posted_at=iso_timestamp(F.col("it.detected_extensions.posted_at")))
 
 
-def parse_feed(payloads: DataFrame, location_hints: DataFrame, feed: str) -> DataFrame:
+def parse_feed(payloads: DataFrame, location_hints: DataFrame, feed: str,
+               spread: bool = True) -> DataFrame:
+    """Raw-posting rows of one feed; the landed responses are first spread
+    over the cores when they arrive in fewer splits (parsing is CPU-bound)."""
+    if spread:
+        payloads = spread_small_input(payloads)
+    if not isinstance(location_hints, dict):
+        location_hints = location_rules(location_hints)
     parsers = {
         "remoteok": lambda: parse_remoteok(payloads, location_hints),
         "remotive": lambda: parse_remotive(payloads, location_hints),
@@ -478,9 +486,10 @@ def union_feeds(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     """All ten feeds as one raw-posting set (a multiset union; nothing is
     deduplicated across feeds). Arrival is (feed_rank, request_seq, item_pos)."""
     payloads = spread_small_input(payloads)
+    location_hints = location_rules(location_hints)
     out = None
     for feed in FEED_RANK:
-        part = parse_feed(payloads, location_hints, feed)
+        part = parse_feed(payloads, location_hints, feed, spread=False)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -64,7 +64,7 @@ def ingest_feed_stream(spark: SparkSession, landing: str, store: TableStore, che
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append("unparseable_bodies", FD.unparseable_bodies(batch)
                      .withColumn("batch_id", F.lit(batch_id)))
-        raw = FD.union_feeds(batch, hints)
+        raw = store.stage(FD.union_feeds(batch, hints))
         kwargs = {"arrival": STREAM_FEED_ARRIVAL}
         if as_of is not None:
             kwargs["as_of"] = as_of
