@@ -72,7 +72,7 @@ def sanitize_salary_columns(lo: Column, hi: Column, dialect: str = "generic") ->
 def sanitize_salaries(df: DataFrame, dialect: str = "generic") -> DataFrame:
     """Null implausible salary bounds; ``salary_source`` passes unchanged."""
     lo, hi = sanitize_salary_columns(F.col("salary_min"), F.col("salary_max"), dialect)
-    return df.withColumn("salary_min", lo.cast("int")).withColumn("salary_max", hi.cast("int"))
+    return df.withColumns({"salary_min": lo.cast("int"), "salary_max": hi.cast("int")})
 
 
 def salary_range(text: Column, dialect: str) -> Column:
