@@ -232,3 +232,58 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = validate_postings(raw)
     return (checked.where(F.col("is_valid")).drop("reasons", "is_valid"),
             checked.where(~F.col("is_valid")).drop("is_valid"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+_ARRIVAL_SQL = "feed_rank, request_seq, item_pos"
+
+NORMALIZE_POSTED_AT_SQL = f"""
+SELECT {_ARRIVAL_SQL}, COALESCE(posted_at, fetched_at) AS posted_at FROM raw_postings
+"""
+
+SANITIZE_SALARIES_SQL = f"""
+SELECT {_ARRIVAL_SQL},
+       CASE WHEN salary_min BETWEEN 10000 AND 2000000 THEN salary_min END AS salary_min,
+       CASE WHEN salary_max BETWEEN 10000 AND 2000000 THEN salary_max END AS salary_max,
+       salary_source
+FROM raw_postings
+"""
+
+CLASSIFY_WORK_MODALITY_SQL = f"""
+SELECT {_ARRIVAL_SQL},
+       CASE WHEN contains(t, 'remote') THEN 'remote' WHEN contains(t, 'hybrid') THEN 'hybrid'
+            ELSE 'onsite' END AS work_modality
+FROM (SELECT *, lower(COALESCE(title_raw, '') || ' ' || COALESCE(description_raw, '')) AS t
+      FROM raw_postings)
+"""
+
+# Whitespace as Python's str.isspace() sees it, for the blank-text checks.
+_BLANK_SQL = ("^[\\s\\x{{0b}}\\x{{1c}}-\\x{{1f}}\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}"
+              "\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]*$")
+
+
+def _validation_sql() -> str:
+    checks = []
+    for c in REQUIRED:
+        checks.append(f"CASE WHEN {c} IS NULL OR regexp_matches({c}, '{_BLANK_SQL.format()}') "
+                      f"THEN 'missing_{c}' END")
+    for c, values in ENUMS.items():
+        allowed = ", ".join(f"'{v}'" for v in values)
+        checks.append(f"CASE WHEN {c} IS NOT NULL AND {c} NOT IN ({allowed}) THEN 'bad_{c}' END")
+    for c, limit in MAX_LENGTH.items():
+        checks.append(f"CASE WHEN length({c}) > {limit} THEN 'too_long_{c}' END")
+    return f"""
+WITH d AS (
+  SELECT * REPLACE (COALESCE(work_modality, 'unspecified') AS work_modality,
+                    COALESCE(employment_type, 'full_time') AS employment_type,
+                    COALESCE(location_country, 'US') AS location_country,
+                    COALESCE(salary_currency, 'USD') AS salary_currency)
+  FROM raw_postings),
+r AS (SELECT *, list_sort(list_distinct(list_filter([{", ".join(checks)}], lambda x: x IS NOT NULL)))
+                AS reasons FROM d)
+SELECT {_ARRIVAL_SQL}, source_platform, source_id, len(reasons) = 0 AS is_valid, reasons FROM r
+"""
+
+
+VALIDATE_POSTINGS_SQL = _validation_sql()

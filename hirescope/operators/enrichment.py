@@ -196,3 +196,40 @@ def skill_taxonomy(skill_aliases: DataFrame) -> DataFrame:
     return (skill_aliases.groupBy("skill_name")
             .agg(F.min("skill_category").alias("skill_category"), ordered.alias("aliases"))
             .withColumn("alias_count", F.size("aliases").cast("long")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+SKILL_TAXONOMY_SQL = """
+WITH a AS (SELECT skill_name, alias, MIN(alias_rank) AS r FROM skill_aliases GROUP BY ALL),
+c AS (SELECT skill_name, MIN(skill_category) AS skill_category FROM skill_aliases GROUP BY 1),
+l AS (SELECT skill_name, list(alias ORDER BY r, alias) AS aliases FROM a GROUP BY 1)
+SELECT skill_name, skill_category, aliases, CAST(len(aliases) AS BIGINT) AS alias_count
+FROM c JOIN l USING (skill_name)
+"""
+
+_CLEAN_TITLE_SQL = ("regexp_replace(regexp_replace(title_raw, "
+                    "'(?i)\\b(remote|hybrid|onsite|contract|part.time|full.time|usa|us|ny|sf|nyc)\\b', "
+                    "'', 'g'), '^[ ,/-]+|[ ,/-]+$', '', 'g')")
+
+CLEAN_TITLES_SQL = f"SELECT job_id, {_CLEAN_TITLE_SQL} AS title_normalized FROM job_postings"
+
+CLASSIFY_TITLE_FAMILY_SQL = f"""
+WITH t AS (SELECT job_id, lower({_CLEAN_TITLE_SQL}) AS title FROM job_postings),
+hits AS (
+  SELECT t.job_id, r.label, r.label_rank, r.keyword_rank, r.keyword
+  FROM t JOIN title_rules r ON r.rule_kind = 'family' AND contains(t.title, r.keyword)),
+best AS (SELECT job_id, arg_min(label, (label_rank, keyword_rank, label, keyword)) AS fam
+         FROM hits GROUP BY 1)
+SELECT t.job_id, COALESCE(best.fam, 'Other') AS title_family FROM t LEFT JOIN best USING (job_id)
+"""
+
+INFER_SENIORITY_SQL = """
+WITH hits AS (
+  SELECT p.job_id, r.label, r.label_rank, r.keyword_rank
+  FROM job_postings p JOIN title_rules r ON r.rule_kind = 'seniority'
+   AND regexp_matches(lower(p.title_raw), '\\b' || r.keyword || '\\b')),
+best AS (SELECT job_id, arg_min(label, (label_rank, keyword_rank)) AS level FROM hits GROUP BY 1)
+SELECT p.job_id, COALESCE(p.seniority_level, best.level, 'mid') AS seniority_level
+FROM job_postings p LEFT JOIN best USING (job_id)
+"""

@@ -195,3 +195,32 @@ def dedup_postings(candidates: DataFrame, postings: DataFrame,
     for part in kept_parts[1:]:
         kept = kept.unionByName(part)
     return rows.join(kept, "_arrival", "left_semi").drop("_arrival")
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+DEDUP_WITHIN_FEED_SQL = """
+SELECT feed_rank, request_seq, MIN(item_pos) AS item_pos, source_platform, source_id
+FROM raw_postings GROUP BY feed_rank, request_seq, source_platform, source_id
+"""
+
+DROP_KNOWN_KEYS_SQL = """
+SELECT r.feed_rank, r.request_seq, r.item_pos, r.source_platform, r.source_id
+FROM raw_postings r
+WHERE NOT EXISTS (SELECT 1 FROM job_postings p WHERE p.source_platform = r.source_platform
+                  AND p.source_id = r.source_id)
+"""
+
+BOOTSTRAP_COMPANIES_SQL = """
+SELECT md5('domain|' || domain) AS company_id, company_name, domain, industry, company_stage,
+       employee_count_range, COALESCE(hq_country, 'US') AS hq_country
+FROM (SELECT DISTINCT * FROM curated_companies WHERE domain IS NOT NULL) c
+WHERE domain NOT IN (SELECT domain FROM companies WHERE domain IS NOT NULL)
+"""
+
+FINGERPRINT_POSTINGS_SQL = """
+SELECT job_id, sha256(COALESCE(company_id, 'unknown') || '|' || lower(COALESCE(title_normalized, ''))
+                      || '|' || lower(COALESCE(location_city, '')) || '|'
+                      || COALESCE(strftime(posted_at, '%Y-%m-%d'), '2026-01-01')) AS content_hash
+FROM job_postings
+"""

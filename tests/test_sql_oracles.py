@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same
-from hirescope.operators import companies, market, salaries, search, skills, snapshots
+from hirescope.operators import (cleaning, companies, enrichment, identity, market, salaries,
+                                 search, skills, snapshots)
+from hirescope.plans import raw_jobs as J
 from hirescope.plans import reports as R
 from hirescope.streaming import weekly
 
@@ -44,6 +46,18 @@ CASES = {
     "company_top_skills": (R.company_top_skills_report, snapshots.COMPANY_TOP_SKILLS_SQL),
     "company_top_roles": (R.company_top_roles_report, snapshots.COMPANY_TOP_ROLES_SQL),
     "stream_weekly_volume": (weekly.stream_weekly_volume_job, market.STREAM_WEEKLY_VOLUME_SQL),
+    "normalize_posted_at": (J.normalize_posted_at_job, cleaning.NORMALIZE_POSTED_AT_SQL),
+    "sanitize_salaries": (J.sanitize_salaries_job, cleaning.SANITIZE_SALARIES_SQL),
+    "classify_work_modality": (J.classify_work_modality_job, cleaning.CLASSIFY_WORK_MODALITY_SQL),
+    "validate_postings": (J.validate_postings_job, cleaning.VALIDATE_POSTINGS_SQL),
+    "dedup_within_feed": (J.dedup_within_feed_job, identity.DEDUP_WITHIN_FEED_SQL),
+    "drop_known_keys": (J.drop_known_keys_job, identity.DROP_KNOWN_KEYS_SQL),
+    "bootstrap_companies": (J.bootstrap_companies_job, identity.BOOTSTRAP_COMPANIES_SQL),
+    "fingerprint_postings": (J.fingerprint_postings_job, identity.FINGERPRINT_POSTINGS_SQL),
+    "skill_taxonomy": (R.skill_taxonomy_report, enrichment.SKILL_TAXONOMY_SQL),
+    "clean_titles": (R.clean_titles_report, enrichment.CLEAN_TITLES_SQL),
+    "classify_title_family": (R.classify_title_family_report, enrichment.CLASSIFY_TITLE_FAMILY_SQL),
+    "infer_seniority": (R.infer_seniority_report, enrichment.INFER_SENIORITY_SQL),
 }
 
 
