@@ -77,6 +77,13 @@ def windows_column(posted_at: Column, period, windows, bounded: bool = False) ->
     return F.filter(arr, lambda w: F.coalesce(inside(w), F.lit(False)))
 
 
+def earliest_window_start(period, windows) -> Column:
+    """``posted_at`` lower bound of the widest window, as a plain comparison
+    that Spark pushes to the Parquet scan (row groups of older postings are
+    skipped); the per-window test stays in :func:`windows_column`."""
+    return F.col("posted_at") >= F.to_timestamp(F.date_sub(date_lit(period), max(windows)))
+
+
 def ranked(df: DataFrame, partition: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     from pyspark.sql import Window
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)

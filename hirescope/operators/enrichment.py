@@ -108,11 +108,13 @@ def _quoted_alias_pattern(alias: Column) -> Column:
 
 
 def skill_matches(postings: DataFrame, skill_aliases: DataFrame,
-                  text_col: str = "description_raw", with_labels: bool = True) -> DataFrame:
+                  text_col: str = "description_raw", with_labels: bool = True,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (job_id, skill_name) with the winning alias and its offset.
 
-    Columns: job_id, skill_name, skill_category, skill_raw, match_pos and,
-    with ``with_labels``, is_required and confidence_score.
+    Columns: job_id, ``keep`` (posting columns carried along, such as the
+    country), skill_name, skill_category, skill_raw, match_pos and, with
+    ``with_labels``, is_required and confidence_score.
 
     Candidates come from intersecting each text's ``[a-z]+`` tokens with the
     aliases' join tokens (a literal set read from the size-checked alias
@@ -132,7 +134,7 @@ def skill_matches(postings: DataFrame, skill_aliases: DataFrame,
                               F.array(*[F.lit(k) for k in sorted(keys) if k]))
     if "" in keys:
         found = F.array_union(found, F.array(F.lit("")))
-    texts = spread_small_input(postings.select("job_id", text.alias("text"))
+    texts = spread_small_input(postings.select("job_id", *keep, text.alias("text"))
                                .where(F.col("text").isNotNull() & (F.length("text") > 0)))
     tokens = texts.withColumn("token", F.explode(found))
     cand = tokens.join(aliases, "token")
@@ -161,8 +163,8 @@ def skill_matches(postings: DataFrame, skill_aliases: DataFrame,
                       .otherwise(F.lit(DEFAULT_LABEL[1])))
         value_cols += [is_required.alias("is_required"), confidence.alias("confidence_score")]
     best = F.min_by(F.struct(*value_cols), F.col("alias_rank")).alias("best")
-    return (cand.groupBy("job_id", "skill_name").agg(best)
-            .select("job_id", "skill_name", "best.*"))
+    return (cand.groupBy("job_id", *keep, "skill_name").agg(best)
+            .select("job_id", *keep, "skill_name", "best.*"))
 
 
 def _cue_end(context: Column, cues: tuple[str, ...]) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.numeric import ratio_half_up
-from hirescope.operators.common import (DEFAULT_PERIOD, date_lit, is_live, not_seed,
-                                        windows_column)
+from hirescope.operators.common import (DEFAULT_PERIOD, date_lit, earliest_window_start,
+                                        is_live, not_seed, windows_column)
 
 TREND_WINDOWS = (7, 30, 90, 365)
 SIGNAL_WINDOWS = (30, 90, 365)
@@ -33,7 +33,7 @@ def skill_trends_snapshot(postings: DataFrame, skills: DataFrame, period=DEFAULT
     ``bounded`` it must also be before the day after ``period`` (for history
     rebuilds). NULL family or country form their own groups.
     """
-    live = (postings.where(is_live())
+    live = (postings.where(is_live() & earliest_window_start(period, windows))
             .select("job_id", "title_family", "location_country",
                     F.explode(windows_column(F.col("posted_at"), period, windows, bounded))
                     .alias("window_days")))
@@ -100,7 +100,8 @@ def skill_yoy_change(trends: DataFrame, period=None) -> DataFrame:
 
 
 def _signal_population(postings: DataFrame, period, windows) -> DataFrame:
-    return (postings.where(F.col("company_id").isNotNull() & not_seed())
+    return (postings.where(F.col("company_id").isNotNull() & not_seed()
+                           & earliest_window_start(period, windows))
             .select("job_id", "company_id", "is_active", "salary_min", "salary_max",
                     "title_family",
                     F.explode(windows_column(F.col("posted_at"), period, windows))

@@ -21,7 +21,7 @@ from hirescope.operators import salaries as S
 from hirescope.operators import search as Q
 from hirescope.operators import skills as K
 from hirescope.operators import snapshots as N
-from hirescope.operators.common import DEFAULT_PERIOD, is_live, ranked, windows_column
+from hirescope.operators.common import DEFAULT_PERIOD, earliest_window_start, is_live, ranked
 from hirescope.sources.tables import Tables
 
 
@@ -37,16 +37,14 @@ def family_skill_demand(postings: DataFrame, title_rules: DataFrame, skill_alias
     all live postings of the window, half-up to 6 places; the first ``limit``
     skills of each country by share, then name.
     """
-    live = (postings.where(is_live())
-            .where(F.size(windows_column(F.col("posted_at"), period, [window])) > 0)
+    live = (postings.where(is_live() & earliest_window_start(period, [window]))
             .select("job_id", "title_raw", "description_raw", "location_country"))
     total = live.agg(F.count(F.lit(1))).scalar()
     fam = (live.where(F.col("location_country").isNotNull())
            .withColumn("family", E.title_family_column(title_rules))
            .where(F.col("family") == family))
-    found = E.extract_skills(fam, skill_aliases).select("job_id", "skill_name")
-    counts = (found.join(fam.select("job_id", "location_country"), "job_id")
-              .groupBy("location_country", "skill_name")
+    found = E.skill_matches(fam, skill_aliases, with_labels=False, keep=("location_country",))
+    counts = (found.groupBy("location_country", "skill_name")
               .agg(F.countDistinct("job_id").alias("posting_count"))
               .withColumn("denominator", total)
               .withColumn("posting_share", ratio_half_up("posting_count", "denominator", 6)))

@@ -81,3 +81,40 @@ def test_taxonomy(spark, tables_dir):
     assert tax["Apache Spark"].aliases == ["apache spark", "pyspark", "spark"]
     assert tax["Go"].aliases[0] == " go " and tax["Go"].alias_count == 2
     assert tax["FP&A"].skill_category == "domain"
+
+
+def test_family_skill_demand_report_model(spark, tables_dir):
+    import datetime as dt
+    from hirescope.plans import reports
+    t = Tables(spark, tables_dir)
+    rules = sorted(t.title_rules.where("rule_kind = 'family'").collect(),
+                   key=lambda r: (r.label_rank, r.keyword_rank))
+    noise = re.compile(r"\b(remote|hybrid|onsite|contract|part.time|full.time|usa|us|ny|sf|nyc)\b",
+                       re.I)
+
+    def family(title):
+        if title is None:
+            return "Other"
+        low = noise.sub("", title).strip(" ,/-").lower()
+        return next((r.label for r in rules if r.keyword in low), "Other")
+
+    start = dt.datetime(2026, 6, 1)
+    live = [p for p in t.job_postings.collect()
+            if p.is_active and p.source_platform != "seed" and p.posted_at is not None
+            and p.posted_at >= start]
+    total = len(live)
+    fam = [p for p in live if p.location_country is not None
+           and family(p.title_raw) == "Data Engineering"]
+    found = brute_force([(p.job_id, p.description_raw) for p in fam], t.skill_aliases.collect())
+    country = {p.job_id: p.location_country for p in fam}
+    counts = {}
+    for job, skill in found:
+        counts.setdefault((country[job], skill), set()).add(job)
+    want = []
+    for c in sorted({k[0] for k in counts}):
+        rows = sorted(((s, len(j)) for (cc, s), j in counts.items() if cc == c),
+                      key=lambda x: (-x[1], x[0]))[:25]
+        for rank, (skill, n) in enumerate(rows, 1):
+            want.append((c, rank, skill, n, ((2 * n * 10**6 + total) // (2 * total)) / 10**6))
+    got = sorted(tuple(r) for r in reports.family_skill_demand_report(spark, tables_dir).collect())
+    assert got == sorted(want)
