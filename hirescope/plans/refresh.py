@@ -239,3 +239,53 @@ def refresh_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skill_trends_history_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_store(spark, tables_dir, "history", ("job_postings", "job_skills", "skill_trends"))
     return rebuild_trend_history(store)
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+def _history_change_sql(lo: int, hi: int, target: int) -> str:
+    return f"""
+  SELECT r.skill_name, r.title_family, r.location_country, r.window_days, r.period,
+         r.share - h.share AS d,
+         row_number() OVER (PARTITION BY r.skill_name, r.title_family, r.location_country,
+                                         r.window_days, r.period
+                            ORDER BY abs((r.period - h.period) - {target}), r.period - h.period) AS k
+  FROM rebuilt r JOIN rebuilt h
+    ON h.skill_name = r.skill_name AND h.window_days = r.window_days
+   AND h.title_family IS NOT DISTINCT FROM r.title_family
+   AND h.location_country IS NOT DISTINCT FROM r.location_country
+   AND (r.period - h.period) BETWEEN {lo} AND {hi}"""
+
+
+SKILL_TRENDS_HISTORY_BACKFILL_SQL = f"""
+WITH periods AS (
+  SELECT CAST(d AS DATE) AS period
+  FROM generate_series(TIMESTAMP '2025-02-01', TIMESTAMP '2026-07-01', INTERVAL 1 MONTH) t(d)),
+w AS (SELECT unnest([7, 30, 90, 365]) AS window_days),
+live AS (
+  SELECT p.job_id, p.title_family, p.location_country, pe.period, w.window_days
+  FROM job_postings p CROSS JOIN periods pe CROSS JOIN w
+  WHERE p.is_active AND p.source_platform <> 'seed'
+    AND p.posted_at >= CAST(pe.period - w.window_days AS TIMESTAMP)
+    AND p.posted_at < CAST(pe.period + 1 AS TIMESTAMP)),
+tot AS (SELECT period, window_days, COUNT(*) AS n FROM live GROUP BY ALL),
+c AS (SELECT s.skill_name, l.title_family, l.location_country, l.period, l.window_days,
+             COUNT(DISTINCT l.job_id) AS c
+      FROM live l JOIN job_skills s ON s.job_id = l.job_id GROUP BY ALL),
+rebuilt AS (SELECT c.*, CAST((c * 2000000 + n) // (2 * n) AS DOUBLE) / 1000000 AS share
+            FROM c JOIN tot USING (period, window_days)),
+mom AS ({_history_change_sql(20, 40, 30)}),
+yoy AS ({_history_change_sql(335, 395, 365)})
+SELECT r.skill_name, r.title_family, r.location_country, r.period,
+       CAST(r.window_days AS INTEGER) AS window_days, CAST(r.c AS BIGINT) AS posting_count,
+       r.share AS posting_share, m.d AS mom_change, y.d AS yoy_change
+FROM rebuilt r
+LEFT JOIN (SELECT * FROM mom WHERE k = 1) m
+  ON m.skill_name = r.skill_name AND m.window_days = r.window_days AND m.period = r.period
+ AND m.title_family IS NOT DISTINCT FROM r.title_family
+ AND m.location_country IS NOT DISTINCT FROM r.location_country
+LEFT JOIN (SELECT * FROM yoy WHERE k = 1) y
+  ON y.skill_name = r.skill_name AND y.window_days = r.window_days AND y.period = r.period
+ AND y.title_family IS NOT DISTINCT FROM r.title_family
+ AND y.location_country IS NOT DISTINCT FROM r.location_country
+"""

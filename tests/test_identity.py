@@ -102,3 +102,32 @@ def test_bootstrap_is_idempotent(spark, tables_dir):
     both = t.companies.limit(0).unionByName(
         first.select("company_id", "company_name", "domain"), allowMissingColumns=True)
     assert I.bootstrap_companies(t.curated_companies, both).count() == 0
+
+
+def test_resolve_companies_model(spark, tables_dir):
+    """The folder's raw postings against a straightforward Python reading of
+    the resolution rules."""
+    t = Tables(spark, tables_dir)
+    curated = {r.domain for r in t.curated_companies.collect() if r.domain}
+    stored = t.companies.collect()
+    by_domain = {}
+    for c in stored:
+        if c.domain in curated:
+            by_domain[c.domain] = min(by_domain.get(c.domain, c.company_id), c.company_id)
+    by_name = {}
+    for c in sorted(stored, key=lambda c: (c.company_name, c.company_id)):
+        by_name.setdefault(c.company_name.strip().lower(), c.company_id)
+    out, _new = I.resolve_companies(t.raw_postings, t.companies, t.curated_companies)
+    for r in out.collect():
+        folded = (r.company_name or "").strip().lower()
+        if folded in ("", "unknown"):
+            want = ("none", None)
+        elif r.company_domain in curated:
+            want = ("domain", by_domain.get(r.company_domain))
+        elif folded in by_name:
+            want = ("name", by_name[folded])
+        else:
+            want = ("new", hashlib.md5(f"name|{folded}".encode()).hexdigest())
+        if want[0] == "domain" and want[1] is None:
+            want = ("domain", hashlib.md5(f"domain|{r.company_domain}".encode()).hexdigest())
+        assert (r.resolved_by, r.company_id) == want

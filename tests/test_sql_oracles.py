@@ -8,6 +8,7 @@ from conftest import assert_same
 from hirescope.operators import (cleaning, companies, enrichment, identity, market, salaries,
                                  search, skills, snapshots)
 from hirescope.plans import raw_jobs as J
+from hirescope.plans import refresh as RF
 from hirescope.plans import reports as R
 from hirescope.streaming import weekly
 
@@ -58,6 +59,8 @@ CASES = {
     "clean_titles": (R.clean_titles_report, enrichment.CLEAN_TITLES_SQL),
     "classify_title_family": (R.classify_title_family_report, enrichment.CLASSIFY_TITLE_FAMILY_SQL),
     "infer_seniority": (R.infer_seniority_report, enrichment.INFER_SENIORITY_SQL),
+    "skill_trends_history_backfill": (RF.skill_trends_history_backfill_job,
+                                      RF.SKILL_TRENDS_HISTORY_BACKFILL_SQL),
 }
 
 

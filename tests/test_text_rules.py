@@ -128,3 +128,42 @@ def test_validation_reasons(spark):
     assert out[2].reasons == ["bad_salary_source", "missing_company_name",
                               "missing_description_raw", "missing_source_id", "too_long_title_raw"]
     assert out[2].work_modality == "unspecified"
+
+
+def test_resolve_country_model(spark, tables_dir):
+    """Every raw posting against a Python reading of the hint rules."""
+    t = Tables(spark, tables_dir)
+    hints = {}
+    for h in sorted(t.location_hints.collect(), key=lambda h: (h.feed, h.hint_rank)):
+        hints.setdefault(h.feed, (h.match_mode, []))[1].append((h.hint, h.country_code))
+    prefixes = {"himalayas_": "himalayas", "jobicy_": "jobicy", "muse_": "themuse",
+                "wwr_": "weworkremotely", "serp_": "serpapi"}
+
+    def feed_of(r):
+        if r.source_platform == "other" and r.source_id:
+            return next((f for p, f in prefixes.items() if r.source_id.startswith(p)), "other")
+        return r.source_platform
+
+    def country(r):
+        feed = feed_of(r)
+        if feed not in hints:
+            return r.location_country
+        mode, pairs = hints[feed]
+        text = r.location_city if feed == "himalayas" else r.location_raw
+        if text is None:
+            return "US"
+        low = text.lower()
+        if mode == "substring":
+            return next((c for h, c in pairs if h in low), "US")
+        if mode == "exact":
+            return next((c for h, c in pairs if low.strip() == h), "US")
+        for piece in low.split(", "):
+            hit = next((c for h, c in pairs if h in piece), None)
+            if hit:
+                return hit
+        return "US"
+
+    rows = t.raw_postings.collect()
+    got = [r[0] for r in CL.resolve_country(t.raw_postings, t.location_hints)
+           .select("location_country").collect()]
+    assert got == [country(r) for r in rows]
