@@ -18,12 +18,19 @@ MAX_RULES = 2000
 
 
 def collect_rules(rules: DataFrame, columns: list[str], order: list[str]) -> list:
-    """Read a rule table to the driver in rule order, refusing oversized ones."""
-    rows = rules.select(*columns).distinct().orderBy(*order).limit(MAX_RULES + 1).collect()
+    """Read a rule table to the driver in rule order, refusing oversized ones.
+
+    At most ``MAX_RULES`` + 1 rows ever leave the executors; repeated rows are
+    dropped and the order applied on the driver (NULL keys sort first).
+    """
+    rows = rules.select(*columns).limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise ValueError(f"rule table has more than {MAX_RULES} rows; "
                          "it is compiled into an expression and must stay small")
-    return rows
+    unique = list(dict.fromkeys(tuple(r) for r in rows))
+    unique.sort(key=lambda r: tuple((v is not None, v) for v in
+                                    (r[columns.index(c)] for c in order)))
+    return [dict(zip(columns, r)) for r in unique]
 
 
 def first_match(pairs: list[tuple[Column, str]], default: str | None) -> Column:

@@ -83,6 +83,14 @@ def infer_seniority(postings: DataFrame, title_rules: DataFrame,
     return postings.withColumn("seniority_level", seniority_column(title_rules, title_col))
 
 
+def _join_token(alias: Column) -> Column:
+    """The longest ``[a-z]+`` run of an alias (the first on ties; empty when
+    the alias has no letters)."""
+    runs = F.regexp_extract_all(alias, F.lit("[a-z]+"), 0)
+    return F.aggregate(runs, F.lit(""),
+                       lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
+
+
 def alias_candidates(skill_aliases: DataFrame) -> DataFrame:
     """The alias table prepared for matching, size-checked for broadcast.
 
@@ -90,9 +98,7 @@ def alias_candidates(skill_aliases: DataFrame) -> DataFrame:
     the alias (the join token; empty for aliases without letters) and the
     regular expression that confirms a match and measures its offset.
     """
-    runs = F.regexp_extract_all(F.col("alias"), F.lit("[a-z]+"), 0)
-    token = F.aggregate(runs, F.lit(""),
-                        lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
+    token = _join_token(F.col("alias"))
     aliases = (skill_aliases
                .groupBy("skill_name", "alias")
                .agg(F.min("alias_rank").alias("alias_rank"),
@@ -123,8 +129,8 @@ def skill_matches(postings: DataFrame, skill_aliases: DataFrame,
     that occurrence touches a letter does a regular expression look further.
     """
     aliases = alias_candidates(skill_aliases)
-    keys = [r["token"] for r in aliases.select("token").distinct()
-            .limit(MAX_RULES * 10 + 1).collect()]
+    keys = {r["token"] for r in skill_aliases.select(_join_token(F.col("alias")).alias("token"))
+            .limit(MAX_RULES * 10 + 1).collect()}
     if len(keys) > MAX_RULES * 10:
         raise ValueError("skill taxonomy too large to broadcast")
     aliases = F.broadcast(aliases.withColumn("pattern", _quoted_alias_pattern(F.col("alias"))))
