@@ -51,10 +51,24 @@ def dedup_within_feed(raw: DataFrame) -> DataFrame:
             .select(*ARRIVAL, "source_platform", "source_id"))
 
 
+def without_stored(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` whose ``key`` does not occur in ``stored`` (a left anti-join).
+
+    Semi-join reduction: the stored keys are first narrowed to those the
+    incoming rows mention. When the incoming batch is small, adaptive
+    execution broadcasts its keys, so the stored table is only scanned, never
+    shuffled; the anti-join then runs against that small set.
+    """
+    wanted = rows.select(*key).where(
+        F.greatest(*[F.col(k).isNotNull() for k in key]) if len(key) > 1
+        else F.col(key[0]).isNotNull()).distinct()
+    known = stored.select(*key).join(wanted, key, "left_semi")
+    return rows.join(known, key, "left_anti")
+
+
 def drop_known_keys(raw: DataFrame, postings: DataFrame) -> DataFrame:
     """Rows whose (platform, source id) is not stored; NULL ids stay."""
-    known = postings.select("source_platform", "source_id")
-    return raw.join(known, ["source_platform", "source_id"], "left_anti")
+    return without_stored(raw, postings, ["source_platform", "source_id"])
 
 
 def bootstrap_companies(curated: DataFrame, companies: DataFrame) -> DataFrame:
@@ -164,10 +178,9 @@ def dedup_postings(candidates: DataFrame, postings: DataFrame,
     arr = arrival_col(arrival)
     key = ["source_platform", "source_id"]
     stored_hashes = postings.where(F.col("content_hash").isNotNull()).select("content_hash")
-    rows = (candidates.withColumn("_arrival", arr)
-            .dropDuplicates(["_arrival"])
-            .join(postings.select(*key), key, "left_anti")
-            .join(stored_hashes, "content_hash", "left_anti"))
+    rows = without_stored(candidates.withColumn("_arrival", arr).dropDuplicates(["_arrival"]),
+                          postings, key)
+    rows = without_stored(rows, stored_hashes, ["content_hash"])
     if checkpoint:
         from hirescope.session import checkpoint_root
         checkpoint_root(candidates.sparkSession)

@@ -72,9 +72,10 @@ class TableStore:
     def append_new(self, name: str, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
         """Append rows whose key is not stored yet (an anti-join on the key,
         planned against the files present before the write)."""
+        from hirescope.operators.identity import without_stored
         key = key or TABLE_KEYS[name]
         current = self.read(name)
-        fresh = rows.join(current.select(*key), key, "left_anti")
+        fresh = without_stored(rows, current, key)
         fresh.select(*current.columns).write.mode("append").parquet(self.path(name))
         return fresh
 
