@@ -66,6 +66,12 @@ def union_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.union_feeds(t.feed_payloads, t.location_hints).select(*FD.RAW_COLUMNS)
 
 
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the landed items of each feed go, from response to valid row."""
+    t = Tables(spark, tables_dir)
+    return FD.feed_quality(t.feed_payloads, t.location_hints)
+
+
 def unparseable_bodies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.unparseable_bodies(Tables(spark, tables_dir).feed_payloads)
 

@@ -203,10 +203,7 @@ def parse_remoteok(payloads: DataFrame, location_hints: DataFrame, min_tags: int
     """remoteok: a top-level array whose items without id or position (the
     legal notice) are skipped; numeric salaries, kept above 10,000 and
     swapped when inverted; optional minimum of technology tags."""
-    def id_of(x):
-        return F.when(first_nonempty(x["id"]).isNotNull() & first_nonempty(x["position"]).isNotNull(),
-                      x["id"])
-    rows = _exploded(payloads, "remoteok", id_of).where(id_of(F.col("it")).isNotNull())
+    rows = _exploded(payloads, "remoteok", ITEM_ID["remoteok"])
     if min_tags > 0:
         rows = rows.where(CL.matching_tags(F.col("it.tags")) >= min_tags)
     lo = F.col("it.salary_min").try_cast("double").cast("bigint")
@@ -229,7 +226,7 @@ def parse_remoteok(payloads: DataFrame, location_hints: DataFrame, min_tags: int
 
 def parse_remotive(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     """remotive: ``jobs[]``; free-text salary; exact job-type lookup."""
-    rows = _exploded(payloads, "remotive", lambda x: x["id"])
+    rows = _exploded(payloads, "remotive", ITEM_ID["remotive"])
     rng = CL.salary_range(F.col("it.salary"), "remotive")
     lo, hi = CL.sanitize_salary_columns(rng["salary_min"], rng["salary_max"], "generic")
     rows = rows.withColumn("lo", lo).withColumn("hi", hi)
@@ -256,7 +253,7 @@ def _truthy(text: Column) -> Column:
 
 def parse_arbeitnow(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     """arbeitnow: ``data[]``; remote flag; job-type array; epoch dates."""
-    rows = _exploded(payloads, "arbeitnow", lambda x: x["slug"])
+    rows = _exploded(payloads, "arbeitnow", ITEM_ID["arbeitnow"])
     remote = _truthy(F.col("it.remote"))
     loc = F.col("it.location")
     city = first_nonempty(before_comma(loc), F.lit("Unknown"))
@@ -282,7 +279,7 @@ def _himalayas_id(x: Column) -> Column:
 
 def parse_himalayas(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     """himalayas: ``jobs[]``; nested company; id fallback chain; built URL."""
-    rows = _exploded(payloads, "himalayas", _himalayas_id)
+    rows = _exploded(payloads, "himalayas", ITEM_ID["himalayas"])
     inner = _himalayas_id(F.col("it"))
     out = _finish(rows, "himalayas", "other",
                   source_id=F.concat(F.lit("himalayas_"), inner),
@@ -299,7 +296,7 @@ def parse_himalayas(payloads: DataFrame, location_hints: DataFrame) -> DataFrame
 
 def parse_jobicy(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     """jobicy: ``jobs[]``; alternative field names; carries a company domain."""
-    rows = _exploded(payloads, "jobicy", lambda x: x["id"])
+    rows = _exploded(payloads, "jobicy", ITEM_ID["jobicy"])
     geo = first_nonempty(F.col("it.jobGeo"), F.lit("Remote"))
     out = _finish(rows, "jobicy", "other",
                   source_id=F.concat(F.lit("jobicy_"), F.col("it.id")),
@@ -316,7 +313,7 @@ def parse_jobicy(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
 
 def parse_themuse(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     """themuse: ``results[]``; a list of locations flattened to text."""
-    rows = _exploded(payloads, "themuse", lambda x: x["id"])
+    rows = _exploded(payloads, "themuse", ITEM_ID["themuse"])
     names = F.transform(F.coalesce(F.col("it.locations"),
                                    F.array().cast("array<struct<name:string>>")),
                         lambda l: F.coalesce(l["name"], F.lit("")))
@@ -342,7 +339,7 @@ def _wwr_id(x: Column) -> Column:
 def parse_weworkremotely(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     """weworkremotely RSS: namespaced company and region; "Company: Title"
     item titles; ids hashed from the guid."""
-    rows = _exploded(payloads, "weworkremotely", _wwr_id)
+    rows = _exploded(payloads, "weworkremotely", ITEM_ID["weworkremotely"])
     raw_title = clean_html(F.col("it.title"), "rss")
     has_sep = F.coalesce(raw_title.contains(": "), F.lit(False))
     prefix = strip_ws(F.substring_index(raw_title, ": ", 1))
@@ -376,7 +373,7 @@ def _request_currency(mapping: dict[str, str], key: Column) -> Column:
 def parse_adzuna(payloads: DataFrame) -> DataFrame:
     """adzuna: ``results[]``; city is the last area; country and currency
     come from the request."""
-    rows = _exploded(payloads, "adzuna", lambda x: first_nonempty(x["id"]))
+    rows = _exploded(payloads, "adzuna", ITEM_ID["adzuna"])
     rows = rows.withColumn("title", strip_ws(F.col("it.title"))).where(
         F.col("title").isNotNull() & (F.col("title") != ""))
     given_min = F.col("it.salary_min").try_cast("double")
@@ -408,7 +405,7 @@ def parse_adzuna(payloads: DataFrame) -> DataFrame:
 
 def parse_jooble(payloads: DataFrame) -> DataFrame:
     """jooble: ``jobs[]``; the snippet is the description; dated at fetch time."""
-    rows = _exploded(payloads, "jooble", lambda x: first_nonempty(x["id"]))
+    rows = _exploded(payloads, "jooble", ITEM_ID["jooble"])
     rows = rows.withColumn("title", strip_ws(F.col("it.title"))).where(
         F.col("title").isNotNull() & (F.col("title") != ""))
     rng = CL.salary_range(F.col("it.salary"), "jooble")
@@ -441,7 +438,7 @@ def _serp_id(x: Column) -> Column:
 def parse_serpapi(payloads: DataFrame) -> DataFrame:
     """serpapi: ``jobs_results[]``; ids hashed from title, company and the
     searched location; relative dates fall back to the fetch time."""
-    rows = _exploded(payloads, "serpapi", _serp_id)
+    rows = _exploded(payloads, "serpapi", ITEM_ID["serpapi"])
     country = F.upper(F.col("request_country"))
     location = first_nonempty(F.col("it.location"), F.col("request_location"))
     return _finish(rows, "serpapi", "other",
@@ -459,6 +456,27 @@ def parse_serpapi(payloads: DataFrame) -> DataFrame:
                    posted_at=iso_timestamp(F.col("it.detected_extensions.posted_at")))
 
 
+def _remoteok_id(x: Column) -> Column:
+    """The id of a remoteok item that has both an id and a position."""
+    return F.when(first_nonempty(x["id"]).isNotNull()
+                  & first_nonempty(x["position"]).isNotNull(), x["id"])
+
+
+# The id that decides repeats within a request, per feed.
+ITEM_ID = {
+    "remoteok": _remoteok_id,
+    "remotive": lambda x: x["id"],
+    "arbeitnow": lambda x: x["slug"],
+    "himalayas": _himalayas_id,
+    "jobicy": lambda x: x["id"],
+    "themuse": lambda x: x["id"],
+    "weworkremotely": _wwr_id,
+    "adzuna": lambda x: first_nonempty(x["id"]),
+    "jooble": lambda x: first_nonempty(x["id"]),
+    "serpapi": _serp_id,
+}
+
+
 def parse_feed(payloads: DataFrame, location_hints: DataFrame, feed: str,
                spread: bool = True) -> DataFrame:
     """Raw-posting rows of one feed; the landed responses are first spread
@@ -503,3 +521,41 @@ def unparseable_bodies(payloads: DataFrame) -> DataFrame:
             else items.when(F.col("feed") == feed, value.isNull())
     return (payloads.select("feed", items.otherwise(F.lit(True)).alias("bad"))
             .groupBy("feed").agg(F.count_if("bad").alias("unparseable")))
+
+
+def feed_quality(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
+    """Per feed, where landed items go: requests, unparseable bodies, items,
+    items repeating an earlier id of their request, items dropped by the
+    parser (no id, blank title or empty description), rows produced, and
+    those rows that fail validation.
+
+    Body-level counts come from one aggregate per feed over its responses;
+    row-level counts from one grouped pass over the parsed union.
+    """
+    from hirescope.operators.cleaning import validate_postings
+    payloads = spread_small_input(payloads)
+    bodies = None
+    for feed in FEED_RANK:
+        items = parsed_items(payloads, feed)
+        ids = F.filter(F.transform(items, ITEM_ID[feed]), lambda i: i.isNotNull())
+        part = (payloads.where(F.col("feed") == feed)
+                .select(F.lit(feed).alias("feed"), items.alias("items"), ids.alias("ids"))
+                .groupBy("feed")
+                .agg(F.count(F.lit(1)).alias("requests"),
+                     F.count_if(F.col("items").isNull()).alias("unparseable"),
+                     F.sum(F.coalesce(F.size("items"), F.lit(0))).alias("items"),
+                     F.sum(F.coalesce(F.size("ids") - F.size(F.array_distinct("ids")), F.lit(0)))
+                     .alias("repeated_in_request")))
+        bodies = part if bodies is None else bodies.unionByName(part)
+    rank_to_feed = F.create_map(*[F.lit(x) for f, r in FEED_RANK.items() for x in (r, f)])
+    parsed = (validate_postings(union_feeds(payloads, location_hints))
+              .groupBy(F.element_at(rank_to_feed, F.col("feed_rank")).alias("feed"))
+              .agg(F.count(F.lit(1)).alias("parsed"),
+                   F.count_if(~F.col("is_valid")).alias("rejected")))
+    out = bodies.join(parsed, "feed", "left").fillna(0, ["parsed", "rejected"])
+    return out.select(
+        "feed", F.col("requests").cast("long"), F.col("unparseable").cast("long"),
+        F.col("items").cast("long"), F.col("repeated_in_request").cast("long"),
+        (F.col("items") - F.col("repeated_in_request") - F.col("parsed")).cast("long")
+        .alias("dropped"),
+        F.col("parsed").cast("long"), F.col("rejected").cast("long"))

@@ -170,3 +170,13 @@ def test_union_and_unparseable(spark, tables_dir):
                    (2, "jobicy", '{"jobs": []}', None, None, None))
     counts = {r.feed: r.unparseable for r in FD.unparseable_bodies(bad).collect()}
     assert counts == {"jobicy": 1}
+
+
+def test_feed_quality_accounts_for_every_item(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    report = {r.feed: r for r in FD.feed_quality(t.feed_payloads, t.location_hints).collect()}
+    assert set(report) == {r.feed for r in t.feed_payloads.select("feed").distinct().collect()}
+    for feed, r in report.items():
+        assert r.items == r.repeated_in_request + r.dropped + r.parsed
+        assert r.parsed == FD.parse_feed(t.feed_payloads, t.location_hints, feed).count()
+        assert 0 <= r.rejected <= r.parsed and r.unparseable <= r.requests
