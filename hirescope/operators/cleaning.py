@@ -89,9 +89,9 @@ def salary_range(text: Column, dialect: str) -> Column:
         nums = F.regexp_extract_all(s, F.lit(pattern), 1)
         ks = F.regexp_extract_all(s, F.lit(pattern), 2)
         values = F.zip_with(nums, ks, lambda n, k: F.when(
-            k == "k", n.cast("double") * 1000).otherwise(n.cast("double")))
+            k == "k", n.try_cast("double") * 1000).otherwise(n.try_cast("double")))
         kept = F.filter(values, lambda v: v >= SALARY_FLOOR)
-        kept = F.transform(kept, lambda v: v.cast("bigint"))
+        kept = F.transform(kept, lambda v: v.try_cast("bigint"))
     elif dialect == "jooble":
         s = F.replace(text, F.lit(","), F.lit(""))
         nums = F.regexp_extract_all(s, F.lit(r"[0-9]+"), 0)

@@ -92,8 +92,8 @@ def extract_salary_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame
                 .withColumn("salary_text", F.col("it.salary"))
                 .withColumn("r", CL.salary_range(F.col("salary_text"), feed))
                 .select("feed", "request_seq", "item_pos", "salary_text",
-                        F.col("r.salary_min").cast("int").alias("salary_min"),
-                        F.col("r.salary_max").cast("int").alias("salary_max")))
+                        F.col("r.salary_min").try_cast("int").alias("salary_min"),
+                        F.col("r.salary_max").try_cast("int").alias("salary_max")))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -135,3 +135,82 @@ def ingest_feed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = store.stage(FD.union_feeds(t.feed_payloads, t.location_hints))
     stats = G.ingest_batch(raw, store, arrival=FD.FEED_ARRIVAL)
     return store.stage(stats)
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+def _items_sql(feeds: tuple[str, ...], path: str, prefix: str = "") -> str:
+    """CTEs ``{prefix}p`` (bodies that parse) and ``{prefix}i`` (one row per
+    item subscript) for the given feeds' item arrays."""
+    names = ", ".join(f"'{f}'" for f in feeds)
+    source = "json(body)" if path == "$" else f"json_extract(body, '{path}')"
+    return f"""
+{prefix}p AS (SELECT feed, request_seq, CAST({source} AS JSON[]) AS items FROM feed_payloads
+      WHERE feed IN ({names}) AND json_valid(body)),
+{prefix}i AS (SELECT feed, request_seq, generate_subscripts(items, 1) AS k, items
+      FROM {prefix}p WHERE items IS NOT NULL)"""
+
+
+_NUM = r"\$?(\d+(?:\.\d+)?)(k?)"
+_JOB_TYPE = "replace(replace(lower(x), '-', '_'), ' ', '_')"
+
+EXTRACT_SALARY_RANGES_SQL = f"""
+WITH {_items_sql(("remotive", "jooble"), "$.jobs")},
+t AS (SELECT feed, request_seq, CAST(k - 1 AS INTEGER) AS item_pos,
+             items[k] ->> 'salary' AS salary_text FROM i),
+s AS (SELECT *, CASE WHEN feed = 'remotive'
+                     THEN replace(replace(lower(salary_text), ',', ''), ' ', '')
+                     ELSE replace(salary_text, ',', '') END AS s FROM t),
+v AS (SELECT *, CASE WHEN feed = 'remotive' THEN
+        list_transform(list_filter(list_transform(
+          range(1, len(regexp_extract_all(s, '{_NUM}', 1)) + 1),
+          lambda j: CAST(regexp_extract_all(s, '{_NUM}', 1)[j] AS DOUBLE)
+                    * CASE WHEN regexp_extract_all(s, '{_NUM}', 2)[j] = 'k' THEN 1000 ELSE 1 END),
+          lambda x: x >= 10000), lambda x: TRY_CAST(trunc(x) AS BIGINT))
+      ELSE list_filter(list_transform(regexp_extract_all(s, '[0-9]+', 0),
+                                      lambda x: TRY_CAST(x AS BIGINT)), lambda x: x > 1000)
+      END AS vals FROM s)
+SELECT feed, request_seq, item_pos, salary_text,
+       TRY_CAST(CASE WHEN len(vals) = 1 THEN vals[1]
+                     WHEN len(vals) > 1 THEN least(vals[1], vals[2]) END AS INTEGER) AS salary_min,
+       TRY_CAST(CASE WHEN len(vals) > 1 THEN greatest(vals[1], vals[2]) END AS INTEGER)
+         AS salary_max
+FROM v
+"""
+
+CLASSIFY_EMPLOYMENT_TYPE_SQL = f"""
+WITH {_items_sql(("arbeitnow",), "$.data", "a")},
+{_items_sql(("remotive",), "$.jobs", "r")},
+a AS (SELECT feed, request_seq, CAST(k - 1 AS INTEGER) AS item_pos,
+             CAST(json_extract(items[k], '$.job_types') AS VARCHAR[]) AS types FROM ai),
+e AS (SELECT *, list_filter(list_transform(COALESCE(types, []::VARCHAR[]), lambda x:
+        CASE WHEN contains({_JOB_TYPE}, 'part') THEN 'part_time'
+             WHEN contains({_JOB_TYPE}, 'contract') OR contains({_JOB_TYPE}, 'freelance')
+             THEN 'contract'
+             WHEN contains({_JOB_TYPE}, 'intern') THEN 'internship' END),
+        lambda y: y IS NOT NULL) AS hits FROM a)
+SELECT feed, request_seq, item_pos,
+       CASE WHEN len(hits) = 0 THEN 'full_time' ELSE hits[-1] END AS employment_type FROM e
+UNION ALL
+SELECT feed, request_seq, CAST(k - 1 AS INTEGER),
+       CASE items[k] ->> 'job_type' WHEN 'full_time' THEN 'full_time'
+            WHEN 'part_time' THEN 'part_time' WHEN 'contract' THEN 'contract'
+            WHEN 'internship' THEN 'internship' WHEN 'freelance' THEN 'contract'
+            ELSE 'full_time' END
+FROM ri
+"""
+
+FILTER_BY_TAGS_SQL = f"""
+WITH {_items_sql(("remoteok",), "$")},
+t AS (SELECT request_seq, CAST(k - 1 AS INTEGER) AS item_pos, items[k] ->> 'id' AS source_id,
+             items[k] ->> 'position' AS position,
+             CAST(json_extract(items[k], '$.tags') AS VARCHAR[]) AS tags FROM i)
+SELECT request_seq, item_pos, source_id,
+       CAST(len(list_filter(COALESCE(tags, []::VARCHAR[]), lambda g: """ + " OR ".join(
+    f"contains(lower(g), '{k}')" for k in (
+        "data engineer", "data engineering", "data science", "machine learning", "ml", "ai",
+        "backend", "frontend", "devops", "python", "software engineer", "product manager", "pm",
+        "analyst", "analytics")) + """)) AS BIGINT) AS matching_tags
+FROM t
+WHERE COALESCE(source_id, '') <> '' AND COALESCE(position, '') <> '' AND matching_tags >= 1
+"""

@@ -206,8 +206,8 @@ def parse_remoteok(payloads: DataFrame, location_hints: DataFrame, min_tags: int
     rows = _exploded(payloads, "remoteok", ITEM_ID["remoteok"])
     if min_tags > 0:
         rows = rows.where(CL.matching_tags(F.col("it.tags")) >= min_tags)
-    lo = F.col("it.salary_min").try_cast("double").cast("bigint")
-    hi = F.col("it.salary_max").try_cast("double").cast("bigint")
+    lo = F.col("it.salary_min").try_cast("double").try_cast("bigint")
+    hi = F.col("it.salary_max").try_cast("double").try_cast("bigint")
     lo, hi = CL.sanitize_salary_columns(lo, hi, "remoteok")
     lo, hi = CL.sanitize_salary_columns(lo, hi, "generic")
     rows = rows.withColumn("lo", lo).withColumn("hi", hi)
@@ -377,8 +377,8 @@ def parse_adzuna(payloads: DataFrame) -> DataFrame:
     rows = rows.withColumn("title", strip_ws(F.col("it.title"))).where(
         F.col("title").isNotNull() & (F.col("title") != ""))
     given_min = F.col("it.salary_min").try_cast("double")
-    lo = given_min.cast("bigint")
-    hi = F.col("it.salary_max").try_cast("double").cast("bigint")
+    lo = given_min.try_cast("bigint")
+    hi = F.col("it.salary_max").try_cast("double").try_cast("bigint")
     lo = F.when(lo != 0, lo)
     hi = F.when(hi != 0, hi)
     lo, hi = CL.sanitize_salary_columns(lo, hi, "generic")

@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same
 from hirescope.operators import (cleaning, companies, enrichment, identity, market, salaries,
                                  search, skills, snapshots)
+from hirescope.plans import feed_jobs as FJ
 from hirescope.plans import raw_jobs as J
 from hirescope.plans import refresh as RF
 from hirescope.plans import reports as R
@@ -61,6 +62,10 @@ CASES = {
     "infer_seniority": (R.infer_seniority_report, enrichment.INFER_SENIORITY_SQL),
     "skill_trends_history_backfill": (RF.skill_trends_history_backfill_job,
                                       RF.SKILL_TRENDS_HISTORY_BACKFILL_SQL),
+    "extract_salary_ranges": (FJ.extract_salary_ranges_job, FJ.EXTRACT_SALARY_RANGES_SQL),
+    "classify_employment_type": (FJ.classify_employment_type_job,
+                                 FJ.CLASSIFY_EMPLOYMENT_TYPE_SQL),
+    "filter_by_tags": (FJ.filter_by_tags_job, FJ.FILTER_BY_TAGS_SQL),
 }
 
 
