@@ -48,6 +48,7 @@ CASES = {
     "company_top_skills": (R.company_top_skills_report, snapshots.COMPANY_TOP_SKILLS_SQL),
     "company_top_roles": (R.company_top_roles_report, snapshots.COMPANY_TOP_ROLES_SQL),
     "stream_weekly_volume": (weekly.stream_weekly_volume_job, market.STREAM_WEEKLY_VOLUME_SQL),
+    "clean_descriptions": (J.clean_descriptions_job, cleaning.CLEAN_DESCRIPTIONS_SQL),
     "normalize_posted_at": (J.normalize_posted_at_job, cleaning.NORMALIZE_POSTED_AT_SQL),
     "sanitize_salaries": (J.sanitize_salaries_job, cleaning.SANITIZE_SALARIES_SQL),
     "classify_work_modality": (J.classify_work_modality_job, cleaning.CLASSIFY_WORK_MODALITY_SQL),
