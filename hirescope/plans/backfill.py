@@ -5,8 +5,9 @@ distinct titles (the normalized title, else the raw one) go through the
 classifier in Arrow batches with ``mapInPandas``, so each distinct title is
 classified once however many postings share it. Labels outside the family
 list, missing labels and failed batches become 'Other'. The new labels are
-joined back, the posting table is rewritten through a staged copy, and the
-labels are tallied.
+joined back, only the posting months holding relabelled rows are rewritten
+(through a staged copy, as a dynamic partition overwrite), and the labels are
+tallied.
 """
 
 from __future__ import annotations
@@ -75,14 +76,17 @@ def backfill_title_families(store: TableStore, classifier: TitleClassifier,
     """Relabel, rewrite the posting table (unless ``dry_run``) and return the
     tally ``(title_family, postings)`` of the new labels."""
     postings = store.read("job_postings")
-    new = store.stage(relabel_families(postings, classifier, batch_size, limit))
+    new = store.stage(relabel_families(postings, classifier, batch_size, limit)
+                      .join(postings.select("job_id", "posted_month"), "job_id"))
     if not dry_run:
-        columns = postings.columns
-        updated = (postings.join(new.withColumnRenamed("title_family", "_new"), "job_id", "left")
+        months = new.select("posted_month").distinct()
+        affected = postings.join(months, postings["posted_month"].eqNullSafe(
+            months["posted_month"]), "left_semi")
+        updated = (affected.join(new.select("job_id", F.col("title_family").alias("_new")),
+                                 "job_id", "left")
                    .withColumn("title_family", F.coalesce("_new", "title_family"))
-                   .select(*columns))
-        staged = store.stage(updated)
-        staged.write.mode("overwrite").parquet(store.path("job_postings"))
+                   .select(*postings.columns))
+        store.replace_partition("job_postings", updated)
     return new.groupBy("title_family").agg(F.count(F.lit(1)).alias("postings"))
 
 

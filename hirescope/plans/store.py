@@ -2,10 +2,10 @@
 
 Appends are insert-if-absent (an anti-join on the table key before the
 write), so repeating a write after a failure completes it without
-duplicates. Snapshot tables are partitioned by ``period``; replacing one
-period stages the merged rows in a separate folder first and then overwrites
-only that partition (dynamic partition overwrite), never the folder that is
-being read.
+duplicates. Snapshot tables are partitioned by ``period`` and postings by
+posting month; replacing a partition stages the new rows in a separate folder
+first and then overwrites only the partitions they cover (dynamic partition
+overwrite), never the folder that is being read.
 """
 
 from __future__ import annotations
@@ -23,7 +23,20 @@ TABLE_KEYS = {
     "job_skills": ["job_id", "skill_name"],
     "companies": ["company_id"],
 }
-PARTITIONED = {"skill_trends": "period", "company_signals": "period"}
+PARTITIONED = {"skill_trends": "period", "company_signals": "period",
+               "job_postings": "posted_month"}
+
+
+def derived_partitions(name: str, df: DataFrame) -> DataFrame:
+    """Add a partition column that is derived from the data, when missing.
+
+    Postings are stored by UTC posting month (``yyyy-MM``; undated postings
+    form their own partition), so a rewrite touches only affected months and
+    date filters prune whole folders.
+    """
+    if name == "job_postings" and "posted_month" not in df.columns:
+        return df.withColumn("posted_month", F.date_format("posted_at", "yyyy-MM"))
+    return df
 SEEDED_TABLES = ("companies", "job_postings", "job_skills", "company_signals", "skill_trends",
                  "curated_companies", "skill_aliases", "title_rules", "location_hints")
 
@@ -62,7 +75,7 @@ class TableStore:
         other tables are read from ``source_dir`` in place."""
         store = cls(spark, root, reference_dir=source_dir)
         for name in tables:
-            df = read_table(spark, source_dir, name)
+            df = derived_partitions(name, read_table(spark, source_dir, name))
             writer = df.write.mode("overwrite")
             if name in PARTITIONED:
                 writer = writer.partitionBy(PARTITIONED[name])
@@ -75,8 +88,11 @@ class TableStore:
         from hirescope.operators.identity import without_stored
         key = key or TABLE_KEYS[name]
         current = self.read(name)
-        fresh = without_stored(rows, current, key)
-        fresh.select(*current.columns).write.mode("append").parquet(self.path(name))
+        fresh = derived_partitions(name, without_stored(rows, current, key))
+        writer = fresh.select(*current.columns).write.mode("append")
+        if name in PARTITIONED:
+            writer = writer.partitionBy(PARTITIONED[name])
+        writer.parquet(self.path(name))
         return fresh
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -91,7 +107,7 @@ class TableStore:
     def replace_partition(self, name: str, period_rows: DataFrame) -> None:
         """Overwrite the partitions present in ``period_rows`` only."""
         column = PARTITIONED[name]
-        staged = self.stage(period_rows)
+        staged = self.stage(derived_partitions(name, period_rows))
         columns = [c for c in self.read(name).columns if c != column] + [column]
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

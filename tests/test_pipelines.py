@@ -138,3 +138,34 @@ def test_approximate_queries_within_bounds(spark, tables_dir):
     assert {(r.skill_name, r.location_country) for r in reach} == set(exact)
     assert all(abs(r.approx_postings - exact[(r.skill_name, r.location_country)])
                <= 0.05 * exact[(r.skill_name, r.location_country)] for r in reach)
+
+
+def test_backfill_relabels_only_candidates(spark, tables_dir):
+    from hirescope.plans import backfill as B
+    store = G.new_store(spark, tables_dir, "test-backfill", ("job_postings",))
+    before = {r.job_id: r for r in store.read("job_postings").collect()}
+
+    def classifier(titles):
+        # a made-up model: engineers are Software Engineering, one label is invalid
+        return ["Software Engineering" if "engineer" in (t or "").lower() else "Astronaut"
+                for t in titles]
+    tally = {r.title_family: r.postings for r in B.backfill_title_families(store, classifier).collect()}
+    after = {r.job_id: r for r in store.read("job_postings").collect()}
+    assert set(after) == set(before)
+    candidates = [j for j, r in before.items() if r.source_platform != "seed"
+                  and (r.title_family is None or r.title_family == "Other")]
+    assert sum(tally.values()) == len(candidates)
+    assert set(tally) <= {"Software Engineering", "Other"}
+    for j, r in after.items():
+        if j not in candidates:
+            assert r.title_family == before[j].title_family
+        else:
+            title = before[j].title_normalized or before[j].title_raw
+            want = "Software Engineering" if "engineer" in (title or "").lower() else "Other"
+            assert r.title_family == want
+
+    def broken(titles):
+        raise RuntimeError("model unavailable")
+    dry = {r.title_family: r.postings for r in
+           B.backfill_title_families(store, broken, dry_run=True).collect()}
+    assert set(dry) <= {"Other"}
