@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Inputs read in more splits than this are never reshuffled: they are large
+# enough that the scan itself spreads the work.
+SMALL_INPUT_SPLITS = 64
+
 
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it has fewer
@@ -17,6 +21,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     partitions of a plan with an exchange would run that exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores or splits > SMALL_INPUT_SPLITS:
         return df
     return df.repartition(cores)

@@ -1,0 +1,30 @@
+"""The synthetic load generator: deterministic, valid rows, stated shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from hirescope.operators import cleaning as CL
+from hirescope.sources.generator import generate_postings
+from hirescope.sources.tables import Tables
+
+
+def test_generator(spark, tables_dir):
+    employers = Tables(spark, tables_dir).curated_companies
+    df = generate_postings(spark, 20_000, employers, seed=7, partitions=4).cache()
+    assert df.count() == 20_000
+    assert df.select("source_id").distinct().count() == 20_000
+    again = generate_postings(spark, 50, employers, seed=7)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, df.where("item_pos < 50").collect()))
+    assert CL.validate_postings(df).where(~F.col("is_valid")).count() == 0
+    stats = df.agg(F.avg(F.col("salary_min").isNotNull().cast("double")).alias("salary"),
+                   F.avg((F.col("seniority_level") == "mid").cast("double")).alias("mid"),
+                   F.avg((F.col("work_modality") == "remote").cast("double")).alias("remote"),
+                   F.min("posted_at").alias("first"), F.max("posted_at").alias("last")).first()
+    assert abs(stats.salary - 0.70) < 0.02 and abs(stats.mid - 0.35) < 0.02
+    assert abs(stats.remote - 0.45) < 0.02
+    assert (stats.last - stats.first).days <= 90
+    gap = df.where("salary_min is not null").select(
+        (F.col("salary_max") - F.col("salary_min")).alias("gap")).agg(F.min("gap"), F.max("gap")).first()
+    assert 20_000 <= gap[0] and gap[1] <= 60_000
+    df.unpersist()
