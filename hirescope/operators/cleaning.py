@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.functions.partitioning import spread_small_input
 from hirescope.functions.rules import country_expr, location_rules
 from hirescope.functions.text import clean_html, strip_ws
 
@@ -43,7 +44,7 @@ OTHER_FEED_PREFIXES = (("himalayas_", "himalayas"), ("jobicy_", "jobicy"), ("mus
 def clean_descriptions(df: DataFrame, dialect: str = "entities", col: str = "description_raw",
                        out: str = "description_cleaned") -> DataFrame:
     """Add the cleaned description and drop rows left empty (or NULL)."""
-    cleaned = df.withColumn(out, clean_html(F.col(col), dialect))
+    cleaned = spread_small_input(df).withColumn(out, clean_html(F.col(col), dialect))
     return cleaned.where(F.col(out).isNotNull() & (F.col(out) != ""))
 
 

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.session import ensure_utc
 from hirescope.sources.tables import read_table, table_path
 
 # Key of each appendable table.
@@ -50,6 +51,7 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, reference_dir: str | None = None):
+        ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.reference_dir = reference_dir

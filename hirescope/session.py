@@ -33,6 +33,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Posting days, weeks and months, and every date window, are defined on UTC
+    instants; Spark evaluates date functions in the session time zone.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirescope.session import ensure_utc
+
 TABLE_NAMES = (
     "feed_payloads", "raw_postings", "companies", "job_postings", "job_skills",
     "company_signals", "skill_trends", "skill_aliases", "title_rules",
@@ -36,6 +38,7 @@ class Tables:
     """Lazy accessors for the tables of one warehouse folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        ensure_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
 

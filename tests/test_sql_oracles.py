@@ -74,3 +74,12 @@ CASES = {
 def test_report_matches_sql(name, spark, duck, tables_dir):
     job, sql = CASES[name]
     assert_same(job(spark, tables_dir), duck, sql)
+
+
+def test_session_time_zone_does_not_matter(spark, duck, tables_dir):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(R.company_monthly_trend_report(spark, tables_dir), duck,
+                    companies.COMPANY_MONTHLY_TREND_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
