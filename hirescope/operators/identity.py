@@ -198,10 +198,10 @@ def dedup_postings(candidates: DataFrame, postings: DataFrame,
         kept_parts.append(accepted.select("_arrival"))
         remaining = (remaining.join(accepted.select(*key), key, "left_anti")
                      .join(accepted.select("content_hash"), "content_hash", "left_anti"))
-        if checkpoint:
-            remaining = remaining.checkpoint()
         if remaining.isEmpty():
             break
+        if checkpoint:
+            remaining = remaining.checkpoint()
     if not kept_parts:
         return rows.limit(0).drop("_arrival")
     kept = kept_parts[0]

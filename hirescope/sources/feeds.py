@@ -534,19 +534,20 @@ def feed_quality(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     """
     from hirescope.operators.cleaning import validate_postings
     payloads = spread_small_input(payloads)
-    bodies = None
+    per_body = None
     for feed in FEED_RANK:
         items = parsed_items(payloads, feed)
         ids = F.filter(F.transform(items, ITEM_ID[feed]), lambda i: i.isNotNull())
         part = (payloads.where(F.col("feed") == feed)
-                .select(F.lit(feed).alias("feed"), items.alias("items"), ids.alias("ids"))
-                .groupBy("feed")
-                .agg(F.count(F.lit(1)).alias("requests"),
-                     F.count_if(F.col("items").isNull()).alias("unparseable"),
-                     F.sum(F.coalesce(F.size("items"), F.lit(0))).alias("items"),
-                     F.sum(F.coalesce(F.size("ids") - F.size(F.array_distinct("ids")), F.lit(0)))
-                     .alias("repeated_in_request")))
-        bodies = part if bodies is None else bodies.unionByName(part)
+                .select(F.lit(feed).alias("feed"), items.isNull().alias("bad"),
+                        F.coalesce(F.size(items), F.lit(0)).alias("n"),
+                        F.coalesce(F.size(ids) - F.size(F.array_distinct(ids)), F.lit(0))
+                        .alias("repeats")))
+        per_body = part if per_body is None else per_body.unionByName(part)
+    bodies = (per_body.groupBy("feed")
+              .agg(F.count(F.lit(1)).alias("requests"),
+                   F.count_if(F.col("bad")).alias("unparseable"),
+                   F.sum("n").alias("items"), F.sum("repeats").alias("repeated_in_request")))
     rank_to_feed = F.create_map(*[F.lit(x) for f, r in FEED_RANK.items() for x in (r, f)])
     parsed = (validate_postings(union_feeds(payloads, location_hints))
               .groupBy(F.element_at(rank_to_feed, F.col("feed_rank")).alias("feed"))
