@@ -32,7 +32,6 @@ from hirescope.session import new_work_dir
 from hirescope.sources.tables import Tables
 
 DATASET_VERSION = "1.0.0"
-STAT_COLUMNS = ["source_platform", "processed", "rejected", "inserted", "skipped", "skills"]
 
 
 def prepare(raw: DataFrame, postings: DataFrame, companies: DataFrame, curated: DataFrame,
