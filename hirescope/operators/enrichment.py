@@ -40,6 +40,8 @@ PREFERRED_CUES = (
     "nice to have", "nice-to-have", "preferred", "bonus", "plus", "familiarity",
     "exposure to", "ideally", "experience with [^\n]{0,30} is a (plus|bonus)",
 )
+# Largest alias table that is broadcast and compiled into the token set.
+MAX_ALIASES = 20_000
 # Characters of description text looked at before a skill mention.
 CUE_WINDOW = 200
 # Labels: (is_required, confidence) for each outcome of the cue comparison.
@@ -129,10 +131,12 @@ def skill_matches(postings: DataFrame, skill_aliases: DataFrame,
     that occurrence touches a letter does a regular expression look further.
     """
     aliases = alias_candidates(skill_aliases)
-    keys = {r["token"] for r in skill_aliases.select(_join_token(F.col("alias")).alias("token"))
-            .limit(MAX_RULES * 10 + 1).collect()}
-    if len(keys) > MAX_RULES * 10:
-        raise ValueError("skill taxonomy too large to broadcast")
+    rows = (skill_aliases.select(_join_token(F.col("alias")).alias("token"))
+            .limit(MAX_ALIASES + 1).collect())
+    if len(rows) > MAX_ALIASES:
+        raise ValueError(f"skill taxonomy has more than {MAX_ALIASES} aliases; "
+                         "it is broadcast to every task and must stay small")
+    keys = {r["token"] for r in rows}
     aliases = F.broadcast(aliases.withColumn("pattern", _quoted_alias_pattern(F.col("alias"))))
 
     text = F.lower(F.col(text_col))

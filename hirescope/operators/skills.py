@@ -46,7 +46,7 @@ def top_skills_in_family(trends: DataFrame, skill_aliases: DataFrame,
     out = ranked(rows, ["location_country"],
                  [F.col(order_by).desc_nulls_last(), F.col("skill_name")])
     return (out.where(F.col("rank") <= limit)
-            .join(F.broadcast(_categories(skill_aliases)), "skill_name", "left")
+            .join(_categories(skill_aliases), "skill_name", "left")
             .select("location_country", "rank", "skill_name", "skill_category",
                     "posting_count",
                     half_up(F.col("posting_share"), 4).alias("posting_share"),
@@ -75,7 +75,7 @@ def top_skills_overall(trends: DataFrame, postings: DataFrame, skill_aliases: Da
     out = ranked(sums, [], [F.col("posting_count").desc(), F.col("skill_name")])
     return (out.where(F.col("rank") <= limit)
             .withColumn("denominator", active)
-            .join(F.broadcast(_categories(skill_aliases)), "skill_name", "left")
+            .join(_categories(skill_aliases), "skill_name", "left")
             .select("rank", "skill_name", "skill_category", "posting_count",
                     ratio_half_up("posting_count", "denominator", 4).alias("posting_share"),
                     F.lit(None).cast("double").alias("mom_change"),
@@ -92,7 +92,7 @@ def skill_demand(trends: DataFrame, postings: DataFrame, skill_aliases: DataFram
     postings of the country. Unknown categories read "other".
     """
     limit = min(limit, MAX_DEMAND_LIMIT)
-    cats = F.broadcast(_categories(skill_aliases))
+    cats = _categories(skill_aliases)
     if family:
         fam = top_skills_in_family(trends, skill_aliases, family, country, window, limit,
                                    "posting_share")
