@@ -130,8 +130,35 @@ def company_lookup(companies: DataFrame, signals: DataFrame, postings: DataFrame
                     .alias("top_roles")))
 
 
+def hiring_velocity_trend(signals: DataFrame) -> DataFrame:
+    """Each stored company snapshot with the previous snapshot of the same
+    company and window: its period, its velocity score and the change.
+
+    The window over (company, window size) holds one row per stored period,
+    so its size follows the snapshot cadence, not the posting volume.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy("company_id", "window_days").orderBy("period")
+    return (signals.select("company_id", "window_days", "period", "hiring_velocity_score")
+            .withColumn("previous_period", F.lag("period").over(w))
+            .withColumn("previous_score", F.lag("hiring_velocity_score").over(w))
+            .withColumn("score_change",
+                        F.round(F.col("hiring_velocity_score") - F.col("previous_score"), 1)))
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) ---------------
 
+COMPANY_HIRING_VELOCITY_TREND_SQL = """
+SELECT company_id, window_days, period, hiring_velocity_score,
+       lag(period) OVER w AS previous_period,
+       lag(hiring_velocity_score) OVER w AS previous_score,
+       round(CAST(hiring_velocity_score - lag(hiring_velocity_score) OVER w AS DECIMAL(38, 18)), 1)
+         ::DOUBLE AS score_change
+FROM company_signals
+WINDOW w AS (PARTITION BY company_id, window_days ORDER BY period)
+"""
+
+
 _LATEST_SIGNALS_SQL = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY period DESC) AS r

@@ -171,6 +171,11 @@ def company_monthly_trend_report(spark: SparkSession, tables_dir: str) -> DataFr
     return C.company_monthly_trend(Tables(spark, tables_dir).job_postings)
 
 
+def company_hiring_velocity_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each company's hiring velocity moved between stored snapshots."""
+    return C.hiring_velocity_trend(Tables(spark, tables_dir).company_signals)
+
+
 def company_lookup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return C.company_lookup(t.companies, t.company_signals, t.job_postings)

@@ -25,6 +25,8 @@ CASES = {
     "company_directory": (R.company_directory_report, companies.COMPANY_DIRECTORY_SQL),
     "company_profile": (R.company_profile_report, companies.COMPANY_PROFILE_SQL),
     "company_lookup": (R.company_lookup_report, companies.COMPANY_LOOKUP_SQL),
+    "company_hiring_velocity_trend": (R.company_hiring_velocity_trend_report,
+                                      companies.COMPANY_HIRING_VELOCITY_TREND_SQL),
     "salary_benchmark": (R.salary_benchmark_report, salaries.SALARY_BENCHMARK_SQL),
     "salary_by_seniority": (R.salary_by_seniority_report, salaries.SALARY_BY_SENIORITY_SQL),
     "salary_benchmark_grid": (R.salary_benchmark_grid_report, salaries.SALARY_BENCHMARK_GRID_SQL),
