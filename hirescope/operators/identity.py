@@ -155,10 +155,15 @@ def fingerprint_postings(postings: DataFrame) -> DataFrame:
         F.col("posted_at")))
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    from hirescope.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def dedup_postings(candidates: DataFrame, postings: DataFrame,
                    arrival: list[str] | tuple[str, ...] = tuple(ARRIVAL),
-                   checkpoint: bool = True, materialized: bool = False,
-                   max_rounds: int = 10_000) -> DataFrame:
+                   materialize=None, max_rounds: int = 10_000) -> DataFrame:
     """First-come deduplication by key and by content hash.
 
     In arrival order, a row is kept when neither its key
@@ -170,40 +175,33 @@ def dedup_postings(candidates: DataFrame, postings: DataFrame,
     also the earliest of its hash is kept; rows sharing a key or hash with a
     kept row are dropped; repeat until no row remains. Each round is two
     grouped minimums (partially aggregated, so hot keys stay cheap) and
-    anti-joins against the kept keys; the remaining set is checkpointed
-    between rounds to cut lineage (``materialized`` says the candidates are
-    already a stored table, so the first round reads them directly). Returns
-    the kept rows, all columns.
+    anti-joins against the kept keys. The candidates, each round's accepted
+    rows and the rows still undecided are materialized with ``materialize``
+    (a function writing a DataFrame to shared storage and reading it back;
+    reliable checkpoints by default), which cuts lineage between rounds and
+    computes each of them once. Returns the kept rows, all columns.
     """
+    materialize = materialize or _checkpointed
     arr = arrival_col(arrival)
     key = ["source_platform", "source_id"]
     stored_hashes = postings.where(F.col("content_hash").isNotNull()).select("content_hash")
     rows = without_stored(candidates.withColumn("_arrival", arr).dropDuplicates(["_arrival"]),
                           postings, key)
-    rows = without_stored(rows, stored_hashes, ["content_hash"])
-    if checkpoint:
-        from hirescope.session import checkpoint_root
-        checkpoint_root(candidates.sparkSession)
+    rows = materialize(without_stored(rows, stored_hashes, ["content_hash"]))
     remaining = rows.select("_arrival", *key, "content_hash")
-    if checkpoint and not materialized:
-        remaining = remaining.checkpoint()
     kept_parts = []
     for _ in range(max_rounds):
         first_by_key = remaining.groupBy(*key).agg(F.min("_arrival").alias("_arrival"))
         first_by_hash = remaining.groupBy("content_hash").agg(F.min("_arrival").alias("_arrival"))
-        accepted = (remaining.join(first_by_key.select("_arrival"), "_arrival", "left_semi")
-                    .join(first_by_hash.select("_arrival"), "_arrival", "left_semi"))
-        if checkpoint:
-            accepted = accepted.checkpoint()
+        accepted = materialize(
+            remaining.join(first_by_key.select("_arrival"), "_arrival", "left_semi")
+            .join(first_by_hash.select("_arrival"), "_arrival", "left_semi"))
         kept_parts.append(accepted.select("_arrival"))
         remaining = (remaining.join(accepted.select(*key), key, "left_anti")
                      .join(accepted.select("content_hash"), "content_hash", "left_anti"))
         if remaining.isEmpty():
             break
-        if checkpoint:
-            remaining = remaining.checkpoint()
-    if not kept_parts:
-        return rows.limit(0).drop("_arrival")
+        remaining = materialize(remaining)
     kept = kept_parts[0]
     for part in kept_parts[1:]:
         kept = kept.unionByName(part)

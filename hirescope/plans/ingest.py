@@ -18,6 +18,8 @@ without duplicates. Re-running the same input inserts nothing.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +108,16 @@ def bootstrap_rows(curated: DataFrame, companies: DataFrame, as_of) -> DataFrame
         now.alias("created_at"), now.alias("updated_at"))
 
 
+@dataclass
+class IngestResult:
+    """What one ingestion run did: its statistics (one row per platform plus
+    ``ALL``), the posting and skill rows it appended, and its rejects."""
+    statistics: DataFrame
+    postings: DataFrame
+    skills: DataFrame
+    rejected: DataFrame
+
+
 def ingest_batch(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
                  arrival=tuple(ARRIVAL)) -> DataFrame:
     """Ingest one batch of raw postings into ``store``; returns statistics.
@@ -113,6 +125,12 @@ def ingest_batch(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
     One row per source_platform of the input plus ``ALL``: processed,
     rejected, inserted, skipped (processed - rejected - inserted) and skills.
     """
+    return ingest(raw, store, as_of, arrival).statistics
+
+
+def ingest(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
+           arrival=tuple(ARRIVAL)) -> IngestResult:
+    """Ingest one batch of raw postings into ``store`` (see the module notes)."""
     spark = raw.sparkSession
     postings, companies = store.read("job_postings"), store.read("companies")
     curated, rules = store.read("curated_companies"), store.read("title_rules")
@@ -124,13 +142,14 @@ def ingest_batch(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
     candidates = store.stage(enrich_valid(valid, postings, companies, curated, rules, arrival))
     new_companies = I.new_companies(candidates, arrival)
     store.append("quarantine", rejected.withColumn("quarantined_at", ts_lit(as_of)))
-    kept = store.stage(I.dedup_postings(candidates, postings, arrival, materialized=True))
+    kept = store.stage(I.dedup_postings(candidates, postings, arrival, store.stage))
     new_rows = posting_rows(kept, as_of)
     skills = store.stage(skill_rows(new_rows, store.read("skill_aliases")))
     store.append_new("companies", company_rows(new_companies, as_of))
     store.append_new("job_skills", skills)
     store.append_new("job_postings", new_rows)
-    return _statistics(spark, checked, rejected, kept, skills, new_rows)
+    return IngestResult(_statistics(spark, checked, rejected, kept, skills, new_rows),
+                        new_rows, skills, rejected)
 
 
 def _statistics(spark: SparkSession, raw: DataFrame, rejected: DataFrame, kept: DataFrame,

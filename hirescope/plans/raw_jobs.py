@@ -91,9 +91,7 @@ def append_new_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     written in that order)."""
     t = Tables(spark, tables_dir)
     store = G.new_store(spark, tables_dir, "append-new")
-    G.ingest_batch(t.raw_postings, store, DEFAULT_AS_OF).collect()
-    rows = store.read("job_postings").join(t.job_postings.select("source_platform", "source_id"),
-                                           ["source_platform", "source_id"], "left_anti")
+    rows = G.ingest(t.raw_postings, store, DEFAULT_AS_OF).postings
     return rows.select("job_id", "source_platform", "source_id", "title_raw", "title_normalized",
                        "title_family", "company_id", "seniority_level", "posted_at",
                        "ingested_at", "is_active", "dataset_version")
