@@ -45,13 +45,15 @@ def _benchmark_columns() -> list:
 def salary_benchmark(postings: DataFrame, companies: DataFrame, as_of=DEFAULT_AS_OF,
                      family: str = "Software Engineering", seniority: str | None = None,
                      country: str | None = "GLOBAL", stage: str | None = None,
-                     window: int = 90) -> DataFrame:
+                     window: int = 90, currency: str | None = None) -> DataFrame:
     """p10, p25, p50 of salary_min and p75, p90 of salary_max for a family.
 
     Population: postings of the family with a salary minimum, posted since
     ``date(as_of) - window`` (seed and inactive included), optionally of one
     seniority, country (``GLOBAL`` or none means all) and company stage. No
-    row below 10 postings. Values are labelled USD.
+    row below 10 postings. Salaries are not converted between currencies: the
+    result is labelled USD, or ``currency`` when given, which then also keeps
+    only postings paid in it.
     """
     _check_family(family)
     pop = postings.where((F.col("title_family") == family)
@@ -64,9 +66,12 @@ def salary_benchmark(postings: DataFrame, companies: DataFrame, as_of=DEFAULT_AS
     if stage:
         staged = companies.where(F.col("company_stage") == stage).select("company_id")
         pop = pop.join(staged, "company_id", "left_semi")
+    if currency:
+        pop = pop.where(F.col("salary_currency") == currency.upper())
     return (pop.groupBy("title_family").agg(*_benchmark_aggs())
             .where(F.col("sample_size") >= MIN_BENCHMARK_SAMPLE)
-            .select("title_family", *_benchmark_columns(), F.lit("USD").alias("currency")))
+            .select("title_family", *_benchmark_columns(),
+                    F.lit((currency or "USD").upper()).alias("currency")))
 
 
 def salary_benchmark_grid(postings: DataFrame, as_of=DEFAULT_AS_OF, window: int = 90) -> DataFrame:

@@ -167,3 +167,16 @@ def test_resolve_country_model(spark, tables_dir):
     got = [r[0] for r in CL.resolve_country(t.raw_postings, t.location_hints)
            .select("location_country").collect()]
     assert got == [country(r) for r in rows]
+
+
+def test_salary_benchmark_arguments(spark, tables_dir):
+    from hirescope.operators import salaries as S
+    t = Tables(spark, tables_dir)
+    with pytest.raises(ValueError):
+        S.salary_benchmark(t.job_postings, t.companies, family="Design")
+    usd = S.salary_benchmark(t.job_postings, t.companies, family="Software Engineering",
+                             currency="usd").collect()
+    every = S.salary_benchmark(t.job_postings, t.companies, family="Software Engineering").collect()
+    assert all(r.currency == "USD" for r in usd + every)
+    if usd and every:
+        assert usd[0].sample_size <= every[0].sample_size
