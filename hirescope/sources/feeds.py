@@ -123,16 +123,17 @@ def _exploded(payloads: DataFrame, feed: str, id_of) -> DataFrame:
     ``id_of`` maps an item struct to its id; an item is kept when the first
     occurrence of its id in the request's item array is its own position.
     """
+    request = ["request_seq", "fetched_at", "request_query", "request_location",
+               "request_country"]
     items = parsed_items(payloads, feed)
     rows = (payloads.where(F.col("feed") == feed)
-            .select("request_seq", "fetched_at", "request_query", "request_location",
-                    "request_country", items.alias("items"))
+            .select(*request, items.alias("items"))
             .where(F.col("items").isNotNull())
-            .withColumn("ids", F.transform("items", id_of)))
-    rows = rows.select("*", F.posexplode("items").alias("item_pos", "it")).drop("items")
+            .select(*request, F.transform("items", id_of).alias("ids"),
+                    F.posexplode("items").alias("item_pos", "it")))
     first = F.array_position(F.col("ids"), id_of(F.col("it"))) == F.col("item_pos") + 1
-    return (rows.where(F.coalesce(first, F.lit(False))).drop("ids")
-            .withColumn("item_pos", F.col("item_pos").cast("int")))
+    return (rows.where(F.coalesce(first, F.lit(False)))
+            .select(*request, F.col("item_pos").cast("int").alias("item_pos"), "it"))
 
 
 def _finish(rows: DataFrame, feed: str, platform: str, **cols: Column) -> DataFrame:
@@ -210,7 +211,7 @@ def parse_remoteok(payloads: DataFrame, location_hints: DataFrame, min_tags: int
     hi = F.col("it.salary_max").try_cast("double").try_cast("bigint")
     lo, hi = CL.sanitize_salary_columns(lo, hi, "remoteok")
     lo, hi = CL.sanitize_salary_columns(lo, hi, "generic")
-    rows = rows.withColumn("lo", lo).withColumn("hi", hi)
+    rows = rows.withColumns({"lo": lo, "hi": hi})
     location = first_nonempty(F.col("it.location"), F.lit("Remote"))
     out = _finish(rows, "remoteok", "remoteok",
                   source_id=F.col("it.id"), title_raw=F.col("it.position"),
@@ -229,7 +230,7 @@ def parse_remotive(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     rows = _exploded(payloads, "remotive", ITEM_ID["remotive"])
     rng = CL.salary_range(F.col("it.salary"), "remotive")
     lo, hi = CL.sanitize_salary_columns(rng["salary_min"], rng["salary_max"], "generic")
-    rows = rows.withColumn("lo", lo).withColumn("hi", hi)
+    rows = rows.withColumns({"lo": lo, "hi": hi})
     out = _finish(rows, "remotive", "remotive",
                   source_id=F.col("it.id"), title_raw=F.col("it.title"),
                   company_name=_company(F.col("it.company_name"), trim=True),
@@ -410,7 +411,7 @@ def parse_jooble(payloads: DataFrame) -> DataFrame:
         F.col("title").isNotNull() & (F.col("title") != ""))
     rng = CL.salary_range(F.col("it.salary"), "jooble")
     lo, hi = CL.sanitize_salary_columns(rng["salary_min"], rng["salary_max"], "generic")
-    rows = rows.withColumn("lo", lo).withColumn("hi", hi)
+    rows = rows.withColumns({"lo": lo, "hi": hi})
     desc = clean_html(first_nonempty(F.col("it.snippet"), F.col("it.description")), "entities")
     location = strip_ws(first_nonempty(F.col("it.location"), F.col("request_location")))
     country = F.upper(F.col("request_country"))
