@@ -134,7 +134,8 @@ def ingest(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
     spark = raw.sparkSession
     postings, companies = store.read("job_postings"), store.read("companies")
     curated, rules = store.read("curated_companies"), store.read("title_rules")
-    store.append_new("companies", bootstrap_rows(curated, companies, as_of))
+    # bootstrap_rows already leaves out domains that are stored
+    store.append("companies", bootstrap_rows(curated, companies, as_of))
     companies = store.read("companies")
     checked = CL.validate_postings(raw)
     valid = checked.where(F.col("is_valid")).drop("reasons", "is_valid")
@@ -145,9 +146,14 @@ def ingest(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
     kept = store.stage(I.dedup_postings(candidates, postings, arrival, store.stage))
     new_rows = posting_rows(kept, as_of)
     skills = store.stage(skill_rows(new_rows, store.read("skill_aliases")))
-    store.append_new("companies", company_rows(new_companies, as_of))
+    # New employers are names no stored company has, and kept postings have
+    # keys the store lacks (deduplication checked both against the store as
+    # this run read it), so both are plain appends; a retry recomputes them
+    # from the store it finds. Skills are checked by key, since a retry after
+    # they were written but before the postings were would produce them again.
+    store.append("companies", company_rows(new_companies, as_of))
     store.append_new("job_skills", skills)
-    store.append_new("job_postings", new_rows)
+    store.append("job_postings", new_rows)
     return IngestResult(_statistics(spark, checked, rejected, kept, skills, new_rows),
                         new_rows, skills, rejected)
 

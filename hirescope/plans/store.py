@@ -98,7 +98,14 @@ class TableStore:
         return fresh
 
     def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(name))
+        """Append rows as they are (the caller knows their keys are new)."""
+        rows = derived_partitions(name, rows)
+        if self.exists(name):
+            rows = rows.select(*self.read(name).columns)
+        writer = rows.write.mode("append")
+        if name in PARTITIONED:
+            writer = writer.partitionBy(PARTITIONED[name])
+        writer.parquet(self.path(name))
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialize ``df`` under the store's staging folder and read it back."""
