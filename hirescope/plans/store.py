@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.operators.identity import without_stored
 from hirescope.session import ensure_utc
 from hirescope.sources.tables import read_table, table_path
 
@@ -84,10 +85,9 @@ class TableStore:
             writer.parquet(store.path(name))
         return store
 
-    def append_new(self, name: str, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+    def append_new(self, name: str, rows: DataFrame, key: list[str] | None = None) -> None:
         """Append rows whose key is not stored yet (an anti-join on the key,
         planned against the files present before the write)."""
-        from hirescope.operators.identity import without_stored
         key = key or TABLE_KEYS[name]
         current = self.read(name)
         fresh = derived_partitions(name, without_stored(rows, current, key))
@@ -95,7 +95,6 @@ class TableStore:
         if name in PARTITIONED:
             writer = writer.partitionBy(PARTITIONED[name])
         writer.parquet(self.path(name))
-        return fresh
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows as they are (the caller knows their keys are new)."""
