@@ -214,3 +214,58 @@ SELECT request_seq, item_pos, source_id,
 FROM t
 WHERE COALESCE(source_id, '') <> '' AND COALESCE(position, '') <> '' AND matching_tags >= 1
 """
+
+_ISO_SQL = "^\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}.*)?$"
+
+
+def _entities_sql(expr: str) -> str:
+    """The 'entities' description dialect as a DuckDB expression."""
+    from hirescope.operators.cleaning import _WS_RUN_SQL
+    return ("trim(regexp_replace(replace(replace(replace(replace(replace(replace("
+            f"regexp_replace({expr}, '<[^>]+>', ' ', 'g'), '&amp;', '&'), '&lt;', '<'), "
+            "'&gt;', '>'), '&nbsp;', ' '), '&#39;', ''''), '&quot;', '\"'), "
+            f"'{_WS_RUN_SQL}', ' ', 'g'))")
+
+
+PARSE_ADZUNA_FEED_SQL = f"""
+WITH {_items_sql(("adzuna",), "$.results")},
+x AS (SELECT request_seq, CAST(k - 1 AS INTEGER) AS item_pos, items[k] AS it FROM i),
+q AS (SELECT x.*, f.fetched_at, f.request_country,
+             NULLIF(x.it ->> 'id', '') AS id,
+             trim(regexp_replace(x.it ->> 'title', '^\\s+|\\s+$', '', 'g')) AS title,
+             {_entities_sql("x.it ->> 'description'")} AS description,
+             CAST(json_extract(x.it, '$.location.area') AS VARCHAR[]) AS area,
+             TRY_CAST(x.it ->> 'salary_min' AS DOUBLE) AS given_min,
+             TRY_CAST(TRY_CAST(x.it ->> 'salary_max' AS DOUBLE) AS BIGINT) AS raw_max,
+             x.it ->> 'created' AS created
+      FROM x JOIN feed_payloads f USING (request_seq)),
+d AS (SELECT *, row_number() OVER (PARTITION BY request_seq, id ORDER BY item_pos) AS nth
+      FROM q WHERE id IS NOT NULL),
+m AS (SELECT *, CASE WHEN len(area) > 0 THEN area[-1] END AS city,
+             NULLIF(TRY_CAST(given_min AS BIGINT), 0) AS lo, NULLIF(raw_max, 0) AS hi
+      FROM d WHERE nth = 1 AND title IS NOT NULL AND title <> ''
+        AND description IS NOT NULL AND description <> '')
+SELECT id AS source_id, 'adzuna' AS source_platform, it ->> 'redirect_url' AS source_url,
+       title AS title_raw,
+       trim(COALESCE(NULLIF(it ->> '$.company.display_name', ''), 'Unknown')) AS company_name,
+       CAST(NULL AS VARCHAR) AS company_domain,
+       COALESCE(NULLIF(it ->> '$.location.display_name', ''), NULLIF(city, ''), 'Unknown')
+         AS location_raw,
+       city AS location_city, upper(request_country) AS location_country,
+       CASE WHEN contains(lower(title || ' ' || description), 'remote') THEN 'remote'
+            WHEN contains(lower(title || ' ' || description), 'hybrid') THEN 'hybrid'
+            ELSE 'onsite' END AS work_modality,
+       'full_time' AS employment_type, CAST(NULL AS VARCHAR) AS seniority_level,
+       description AS description_raw,
+       CAST(CASE WHEN lo BETWEEN 10000 AND 2000000 THEN lo END AS INTEGER) AS salary_min,
+       CAST(CASE WHEN hi BETWEEN 10000 AND 2000000 THEN hi END AS INTEGER) AS salary_max,
+       CASE lower(request_country) WHEN 'us' THEN 'USD' WHEN 'gb' THEN 'GBP'
+            WHEN 'ca' THEN 'CAD' WHEN 'au' THEN 'AUD' WHEN 'de' THEN 'EUR' WHEN 'fr' THEN 'EUR'
+            WHEN 'nl' THEN 'EUR' WHEN 'in' THEN 'INR' WHEN 'sg' THEN 'SGD' WHEN 'nz' THEN 'NZD'
+            ELSE 'USD' END AS salary_currency,
+       CASE WHEN COALESCE(given_min <> 0, false) THEN 'posted' END AS salary_source,
+       COALESCE(CASE WHEN regexp_full_match(trim(created), '{_ISO_SQL}')
+                     THEN TRY_CAST(trim(created) AS TIMESTAMPTZ) END, fetched_at) AS posted_at,
+       8 AS feed_rank, request_seq, item_pos
+FROM m
+"""

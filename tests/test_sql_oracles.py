@@ -69,6 +69,7 @@ CASES = {
     "classify_employment_type": (FJ.classify_employment_type_job,
                                  FJ.CLASSIFY_EMPLOYMENT_TYPE_SQL),
     "filter_by_tags": (FJ.filter_by_tags_job, FJ.FILTER_BY_TAGS_SQL),
+    "parse_adzuna_feed": (FJ.parse_adzuna_feed, FJ.PARSE_ADZUNA_FEED_SQL),
 }
 
 
