@@ -269,3 +269,52 @@ SELECT id AS source_id, 'adzuna' AS source_platform, it ->> 'redirect_url' AS so
        8 AS feed_rank, request_seq, item_pos
 FROM m
 """
+
+
+def _strip_sql(expr: str) -> str:
+    from hirescope.operators.cleaning import _WS_RUN_SQL
+    return f"regexp_replace({expr}, '^{_WS_RUN_SQL}|{_WS_RUN_SQL}$', '', 'g')"
+
+
+PARSE_JOOBLE_FEED_SQL = f"""
+WITH {_items_sql(("jooble",), "$.jobs")},
+x AS (SELECT request_seq, CAST(k - 1 AS INTEGER) AS item_pos, items[k] AS it FROM i),
+q AS (SELECT x.*, f.fetched_at, f.request_country, f.request_location,
+             NULLIF(x.it ->> 'id', '') AS id,
+             {_strip_sql("x.it ->> 'title'")} AS title,
+             {_entities_sql("COALESCE(NULLIF(x.it ->> 'snippet', ''), x.it ->> 'description')")}
+               AS description,
+             {_strip_sql("COALESCE(NULLIF(x.it ->> 'location', ''), f.request_location)")}
+               AS location,
+             list_filter(list_transform(
+               regexp_extract_all(replace(x.it ->> 'salary', ',', ''), '[0-9]+', 0),
+               lambda v: TRY_CAST(v AS BIGINT)), lambda v: v > 1000) AS vals
+      FROM x JOIN feed_payloads f USING (request_seq)),
+d AS (SELECT *, row_number() OVER (PARTITION BY request_seq, id ORDER BY item_pos) AS nth
+      FROM q WHERE id IS NOT NULL),
+m AS (SELECT *,
+             CASE WHEN len(vals) = 1 THEN vals[1] WHEN len(vals) > 1 THEN least(vals[1], vals[2])
+             END AS lo0,
+             CASE WHEN len(vals) > 1 THEN greatest(vals[1], vals[2]) END AS hi0
+      FROM d WHERE nth = 1 AND title IS NOT NULL AND title <> ''
+        AND description IS NOT NULL AND description <> ''),
+s AS (SELECT *, CASE WHEN lo0 BETWEEN 10000 AND 2000000 THEN lo0 END AS lo,
+                CASE WHEN hi0 BETWEEN 10000 AND 2000000 THEN hi0 END AS hi FROM m)
+SELECT id AS source_id, 'jooble' AS source_platform, it ->> 'link' AS source_url,
+       title AS title_raw,
+       {_strip_sql("COALESCE(NULLIF(it ->> 'company', ''), 'Unknown')")} AS company_name,
+       CAST(NULL AS VARCHAR) AS company_domain, location AS location_raw,
+       {_strip_sql("split_part(location, ',', 1)")} AS location_city,
+       upper(request_country) AS location_country,
+       CASE WHEN contains(lower(title || ' ' || description), 'remote') THEN 'remote'
+            WHEN contains(lower(title || ' ' || description), 'hybrid') THEN 'hybrid'
+            ELSE 'onsite' END AS work_modality,
+       'full_time' AS employment_type, CAST(NULL AS VARCHAR) AS seniority_level,
+       description AS description_raw,
+       CAST(lo AS INTEGER) AS salary_min, CAST(hi AS INTEGER) AS salary_max,
+       CASE upper(request_country) WHEN 'US' THEN 'USD' WHEN 'GB' THEN 'GBP'
+            WHEN 'DE' THEN 'EUR' WHEN 'IN' THEN 'INR' ELSE 'USD' END AS salary_currency,
+       CASE WHEN lo IS NOT NULL OR hi IS NOT NULL THEN 'posted' END AS salary_source,
+       fetched_at AS posted_at, 9 AS feed_rank, request_seq, item_pos
+FROM s
+"""
