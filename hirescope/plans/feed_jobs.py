@@ -318,3 +318,51 @@ SELECT id AS source_id, 'jooble' AS source_platform, it ->> 'link' AS source_url
        fetched_at AS posted_at, 9 AS feed_rank, request_seq, item_pos
 FROM s
 """
+
+
+PARSE_REMOTIVE_FEED_SQL = f"""
+WITH {_items_sql(("remotive",), "$.jobs")},
+x AS (SELECT request_seq, CAST(k - 1 AS INTEGER) AS item_pos, items[k] AS it FROM i),
+q AS (SELECT x.*, f.fetched_at, x.it ->> 'id' AS id,
+             {_entities_sql("x.it ->> 'description'")} AS description,
+             COALESCE(NULLIF(x.it ->> 'candidate_required_location', ''), 'Remote') AS location,
+             replace(replace(lower(x.it ->> 'salary'), ',', ''), ' ', '') AS s,
+             x.it ->> 'publication_date' AS published
+      FROM x JOIN feed_payloads f USING (request_seq)),
+d AS (SELECT *, row_number() OVER (PARTITION BY request_seq, id ORDER BY item_pos) AS nth
+      FROM q WHERE id IS NOT NULL),
+v AS (SELECT *, list_transform(list_filter(list_transform(
+          range(1, len(regexp_extract_all(s, '{_NUM}', 1)) + 1),
+          lambda j: CAST(regexp_extract_all(s, '{_NUM}', 1)[j] AS DOUBLE)
+                    * CASE WHEN regexp_extract_all(s, '{_NUM}', 2)[j] = 'k' THEN 1000 ELSE 1 END),
+          lambda x: x >= 10000), lambda x: TRY_CAST(trunc(x) AS BIGINT)) AS vals
+      FROM d WHERE nth = 1 AND description IS NOT NULL AND description <> ''),
+m AS (SELECT *,
+             CASE WHEN len(vals) = 1 THEN vals[1] WHEN len(vals) > 1 THEN least(vals[1], vals[2])
+             END AS lo0,
+             CASE WHEN len(vals) > 1 THEN greatest(vals[1], vals[2]) END AS hi0 FROM v),
+c AS (SELECT m.item_pos, m.request_seq, arg_min(h.country_code, h.hint_rank) AS country
+      FROM m JOIN location_hints h ON h.feed = 'remotive' AND contains(lower(m.location), h.hint)
+      GROUP BY ALL),
+s AS (SELECT m.*, c.country, CASE WHEN lo0 BETWEEN 10000 AND 2000000 THEN lo0 END AS lo,
+             CASE WHEN hi0 BETWEEN 10000 AND 2000000 THEN hi0 END AS hi
+      FROM m LEFT JOIN c USING (request_seq, item_pos))
+SELECT id AS source_id, 'remotive' AS source_platform, it ->> 'url' AS source_url,
+       it ->> 'title' AS title_raw,
+       {_strip_sql("COALESCE(NULLIF(it ->> 'company_name', ''), 'Unknown')")} AS company_name,
+       CAST(NULL AS VARCHAR) AS company_domain, location AS location_raw,
+       'Remote' AS location_city, COALESCE(country, 'US') AS location_country,
+       'remote' AS work_modality,
+       CASE it ->> 'job_type' WHEN 'full_time' THEN 'full_time' WHEN 'part_time' THEN 'part_time'
+            WHEN 'contract' THEN 'contract' WHEN 'internship' THEN 'internship'
+            WHEN 'freelance' THEN 'contract' ELSE 'full_time' END AS employment_type,
+       CAST(NULL AS VARCHAR) AS seniority_level, description AS description_raw,
+       CAST(lo AS INTEGER) AS salary_min, CAST(hi AS INTEGER) AS salary_max,
+       'USD' AS salary_currency,
+       CASE WHEN lo IS NOT NULL OR hi IS NOT NULL THEN 'posted' END AS salary_source,
+       COALESCE(CASE WHEN regexp_full_match({_strip_sql("published")}, '{_ISO_SQL}')
+                     THEN TRY_CAST({_strip_sql("published")} AS TIMESTAMPTZ) END, fetched_at)
+         AS posted_at,
+       2 AS feed_rank, request_seq, item_pos
+FROM s
+"""

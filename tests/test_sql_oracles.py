@@ -71,6 +71,7 @@ CASES = {
     "filter_by_tags": (FJ.filter_by_tags_job, FJ.FILTER_BY_TAGS_SQL),
     "parse_adzuna_feed": (FJ.parse_adzuna_feed, FJ.PARSE_ADZUNA_FEED_SQL),
     "parse_jooble_feed": (FJ.parse_jooble_feed, FJ.PARSE_JOOBLE_FEED_SQL),
+    "parse_remotive_feed": (FJ.parse_remotive_feed, FJ.PARSE_REMOTIVE_FEED_SQL),
 }
 
 
