@@ -366,3 +366,51 @@ SELECT id AS source_id, 'remotive' AS source_platform, it ->> 'url' AS source_ur
        2 AS feed_rank, request_seq, item_pos
 FROM s
 """
+
+
+PARSE_ARBEITNOW_FEED_SQL = f"""
+WITH {_items_sql(("arbeitnow",), "$.data")},
+x AS (SELECT request_seq, CAST(k - 1 AS INTEGER) AS item_pos, items[k] AS it FROM i),
+q AS (SELECT x.*, f.fetched_at, x.it ->> 'slug' AS id,
+             {_entities_sql("x.it ->> 'description'")} AS description,
+             COALESCE(lower({_strip_sql("x.it ->> 'remote'")})
+                      NOT IN ('', 'false', '0', '0.0', 'null', '[]', '{{}}'), false) AS remote,
+             NULLIF(x.it ->> 'location', '') AS loc,
+             {_strip_sql("x.it ->> 'created_at'")} AS created,
+             CAST(json_extract(x.it, '$.job_types') AS VARCHAR[]) AS types
+      FROM x JOIN feed_payloads f USING (request_seq)),
+d AS (SELECT *, row_number() OVER (PARTITION BY request_seq, id ORDER BY item_pos) AS nth
+      FROM q WHERE id IS NOT NULL),
+m AS (SELECT *,
+             CASE WHEN remote THEN COALESCE(loc, 'Remote') ELSE COALESCE(loc, 'Unknown') END
+               AS location_raw,
+             list_filter(list_transform(COALESCE(types, []::VARCHAR[]), lambda x:
+               CASE WHEN contains({_JOB_TYPE}, 'part') THEN 'part_time'
+                    WHEN contains({_JOB_TYPE}, 'contract') OR contains({_JOB_TYPE}, 'freelance')
+                    THEN 'contract'
+                    WHEN contains({_JOB_TYPE}, 'intern') THEN 'internship' END),
+               lambda y: y IS NOT NULL) AS hits
+      FROM d WHERE nth = 1 AND description IS NOT NULL AND description <> ''),
+c AS (SELECT m.item_pos, m.request_seq, arg_min(h.country_code, h.hint_rank) AS country
+      FROM m JOIN location_hints h ON h.feed = 'arbeitnow'
+       AND contains(lower(m.location_raw), h.hint)
+      GROUP BY ALL)
+SELECT id AS source_id, 'arbeitnow' AS source_platform, it ->> 'url' AS source_url,
+       it ->> 'title' AS title_raw,
+       {_strip_sql("COALESCE(NULLIF(it ->> 'company_name', ''), 'Unknown')")} AS company_name,
+       CAST(NULL AS VARCHAR) AS company_domain, location_raw,
+       CASE WHEN remote THEN 'Remote'
+            ELSE COALESCE(NULLIF({_strip_sql("split_part(loc, ',', 1)")}, ''), 'Unknown') END
+         AS location_city,
+       COALESCE(c.country, 'US') AS location_country,
+       CASE WHEN remote THEN 'remote' ELSE 'onsite' END AS work_modality,
+       CASE WHEN len(hits) = 0 THEN 'full_time' ELSE hits[-1] END AS employment_type,
+       CAST(NULL AS VARCHAR) AS seniority_level, description AS description_raw,
+       CAST(NULL AS INTEGER) AS salary_min, CAST(NULL AS INTEGER) AS salary_max,
+       'USD' AS salary_currency, CAST(NULL AS VARCHAR) AS salary_source,
+       COALESCE(to_timestamp(TRY_CAST(created AS DOUBLE)),
+                CASE WHEN regexp_full_match(created, '{_ISO_SQL}')
+                     THEN TRY_CAST(created AS TIMESTAMPTZ) END, fetched_at) AS posted_at,
+       3 AS feed_rank, m.request_seq, m.item_pos
+FROM m LEFT JOIN c USING (request_seq, item_pos)
+"""
