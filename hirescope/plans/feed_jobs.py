@@ -218,13 +218,15 @@ WHERE COALESCE(source_id, '') <> '' AND COALESCE(position, '') <> '' AND matchin
 _ISO_SQL = "^\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}.*)?$"
 
 
-def _entities_sql(expr: str) -> str:
-    """The 'entities' description dialect as a DuckDB expression."""
+def _entities_sql(expr: str, extra: bool = True) -> str:
+    """The 'entities' description dialect (``extra=False``: 'base') in DuckDB."""
     from hirescope.operators.cleaning import _WS_RUN_SQL
-    return ("trim(regexp_replace(replace(replace(replace(replace(replace(replace("
+    text = ("replace(replace(replace(replace("
             f"regexp_replace({expr}, '<[^>]+>', ' ', 'g'), '&amp;', '&'), '&lt;', '<'), "
-            "'&gt;', '>'), '&nbsp;', ' '), '&#39;', ''''), '&quot;', '\"'), "
-            f"'{_WS_RUN_SQL}', ' ', 'g'))")
+            "'&gt;', '>'), '&nbsp;', ' ')")
+    if extra:
+        text = f"replace(replace({text}, '&#39;', ''''), '&quot;', '\"')"
+    return f"trim(regexp_replace({text}, '{_WS_RUN_SQL}', ' ', 'g'))"
 
 
 PARSE_ADZUNA_FEED_SQL = f"""
@@ -414,3 +416,42 @@ SELECT id AS source_id, 'arbeitnow' AS source_platform, it ->> 'url' AS source_u
        3 AS feed_rank, m.request_seq, m.item_pos
 FROM m LEFT JOIN c USING (request_seq, item_pos)
 """
+
+
+PARSE_THEMUSE_FEED_SQL = f"""
+WITH {_items_sql(("themuse",), "$.results")},
+x AS (SELECT request_seq, CAST(k - 1 AS INTEGER) AS item_pos, items[k] AS it FROM i),
+q AS (SELECT x.*, f.fetched_at, x.it ->> 'id' AS id,
+             {_entities_sql("x.it ->> 'contents'", extra=False)} AS description,
+             list_transform(COALESCE(CAST(json_extract(x.it, '$.locations') AS JSON[]),
+                                     []::JSON[]), lambda l: COALESCE(l ->> 'name', '')) AS names
+      FROM x JOIN feed_payloads f USING (request_seq)),
+d AS (SELECT *, row_number() OVER (PARTITION BY request_seq, id ORDER BY item_pos) AS nth
+      FROM q WHERE id IS NOT NULL),
+m AS (SELECT *, COALESCE(NULLIF(array_to_string(names, ', '), ''), 'Remote') AS location
+      FROM d WHERE nth = 1 AND description IS NOT NULL AND description <> ''),
+pieces AS (SELECT request_seq, item_pos, string_split(lower(location), ', ') AS parts FROM m),
+numbered AS (SELECT request_seq, item_pos, parts, generate_subscripts(parts, 1) AS n
+             FROM pieces),
+c AS (SELECT p.request_seq, p.item_pos, arg_min(h.country_code, (p.n, h.hint_rank)) AS country
+      FROM numbered p JOIN location_hints h ON h.feed = 'themuse'
+       AND contains(p.parts[p.n], h.hint)
+      GROUP BY ALL)
+SELECT 'muse_' || id AS source_id, 'other' AS source_platform,
+       it ->> '$.refs.landing_page' AS source_url, it ->> 'name' AS title_raw,
+       COALESCE(NULLIF(it ->> '$.company.name', ''), 'Unknown') AS company_name,
+       CAST(NULL AS VARCHAR) AS company_domain, location AS location_raw,
+       COALESCE(names[1], 'Remote') AS location_city,
+       COALESCE(c.country, 'US') AS location_country,
+       CASE WHEN contains(lower(location), 'remote') THEN 'remote' ELSE 'onsite' END
+         AS work_modality,
+       'full_time' AS employment_type, CAST(NULL AS VARCHAR) AS seniority_level,
+       description AS description_raw, CAST(NULL AS INTEGER) AS salary_min,
+       CAST(NULL AS INTEGER) AS salary_max, 'USD' AS salary_currency,
+       CAST(NULL AS VARCHAR) AS salary_source,
+       COALESCE(CASE WHEN regexp_full_match({_strip_sql("it ->> 'publication_date'")}, '{_ISO_SQL}')
+                     THEN TRY_CAST({_strip_sql("it ->> 'publication_date'")} AS TIMESTAMPTZ) END,
+                fetched_at) AS posted_at,
+       6 AS feed_rank, m.request_seq, m.item_pos
+FROM m LEFT JOIN c USING (request_seq, item_pos)
+"""

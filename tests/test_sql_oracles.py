@@ -73,6 +73,7 @@ CASES = {
     "parse_jooble_feed": (FJ.parse_jooble_feed, FJ.PARSE_JOOBLE_FEED_SQL),
     "parse_remotive_feed": (FJ.parse_remotive_feed, FJ.PARSE_REMOTIVE_FEED_SQL),
     "parse_arbeitnow_feed": (FJ.parse_arbeitnow_feed, FJ.PARSE_ARBEITNOW_FEED_SQL),
+    "parse_themuse_feed": (FJ.parse_themuse_feed, FJ.PARSE_THEMUSE_FEED_SQL),
 }
 
 
