@@ -290,7 +290,7 @@ SELECT {_ARRIVAL_SQL}, source_platform, source_id, len(reasons) = 0 AS is_valid,
 VALIDATE_POSTINGS_SQL = _validation_sql()
 
 # Runs of whitespace as Python's str.isspace() sees them, for the SQL below.
-_WS_RUN_SQL = ("[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+WS_RUN_SQL = ("[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
                "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+")
 
 CLEAN_DESCRIPTIONS_SQL = f"""
@@ -300,7 +300,7 @@ SELECT {_ARRIVAL_SQL}, d AS description_cleaned FROM (
              regexp_replace(description_raw, '<[^>]+>', ' ', 'g'),
              '&amp;', '&'), '&lt;', '<'), '&gt;', '>'), '&nbsp;', ' '), '&#39;', ''''),
              '&quot;', '"'),
-           '{_WS_RUN_SQL}', ' ', 'g')) AS d
+           '{WS_RUN_SQL}', ' ', 'g')) AS d
   FROM raw_postings)
 WHERE d IS NOT NULL AND d <> ''
 """

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators import cleaning as CL
+from hirescope.operators.cleaning import WS_RUN_SQL
 from hirescope.plans import ingest as G
 from hirescope.sources import feeds as FD
 from hirescope.sources.tables import Tables
@@ -220,13 +221,12 @@ _ISO_SQL = "^\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}.*)?$"
 
 def _entities_sql(expr: str, extra: bool = True) -> str:
     """The 'entities' description dialect (``extra=False``: 'base') in DuckDB."""
-    from hirescope.operators.cleaning import _WS_RUN_SQL
     text = ("replace(replace(replace(replace("
             f"regexp_replace({expr}, '<[^>]+>', ' ', 'g'), '&amp;', '&'), '&lt;', '<'), "
             "'&gt;', '>'), '&nbsp;', ' ')")
     if extra:
         text = f"replace(replace({text}, '&#39;', ''''), '&quot;', '\"')"
-    return f"trim(regexp_replace({text}, '{_WS_RUN_SQL}', ' ', 'g'))"
+    return f"trim(regexp_replace({text}, '{WS_RUN_SQL}', ' ', 'g'))"
 
 
 PARSE_ADZUNA_FEED_SQL = f"""
@@ -274,8 +274,7 @@ FROM m
 
 
 def _strip_sql(expr: str) -> str:
-    from hirescope.operators.cleaning import _WS_RUN_SQL
-    return f"regexp_replace({expr}, '^{_WS_RUN_SQL}|{_WS_RUN_SQL}$', '', 'g')"
+    return f"regexp_replace({expr}, '^{WS_RUN_SQL}|{WS_RUN_SQL}$', '', 'g')"
 
 
 PARSE_JOOBLE_FEED_SQL = f"""
@@ -455,3 +454,72 @@ SELECT 'muse_' || id AS source_id, 'other' AS source_platform,
        6 AS feed_rank, m.request_seq, m.item_pos
 FROM m LEFT JOIN c USING (request_seq, item_pos)
 """
+
+
+def _exact_country_sql(feed: str, text: str) -> str:
+    """Country of an exact hint match on the trimmed, lower-cased text."""
+    return (f"COALESCE((SELECT arg_min(h.country_code, h.hint_rank) FROM location_hints h "
+            f"WHERE h.feed = '{feed}' AND h.hint = lower({_strip_sql(text)})), 'US')")
+
+
+def _iso_sql(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({_strip_sql(text)}, '{_ISO_SQL}') "
+            f"THEN TRY_CAST({_strip_sql(text)} AS TIMESTAMPTZ) END")
+
+
+PARSE_JOBICY_FEED_SQL = f"""
+WITH {_items_sql(("jobicy",), "$.jobs")},
+x AS (SELECT request_seq, CAST(k - 1 AS INTEGER) AS item_pos, items[k] AS it FROM i),
+q AS (SELECT x.*, f.fetched_at, x.it ->> 'id' AS id,
+             {_entities_sql("COALESCE(NULLIF(x.it ->> 'jobDescription', ''), x.it ->> 'description')",
+                            extra=False)} AS description,
+             COALESCE(NULLIF(x.it ->> 'jobGeo', ''), 'Remote') AS geo
+      FROM x JOIN feed_payloads f USING (request_seq)),
+d AS (SELECT *, row_number() OVER (PARTITION BY request_seq, id ORDER BY item_pos) AS nth
+      FROM q WHERE id IS NOT NULL)
+SELECT 'jobicy_' || id AS source_id, 'other' AS source_platform,
+       COALESCE(NULLIF(it ->> 'url', ''), it ->> 'jobUri') AS source_url,
+       it ->> 'jobTitle' AS title_raw,
+       COALESCE(NULLIF(it ->> 'companyName', ''), 'Unknown') AS company_name,
+       it ->> 'companyUrl' AS company_domain, geo AS location_raw, geo AS location_city,
+       {_exact_country_sql("jobicy", "geo")} AS location_country,
+       'remote' AS work_modality, 'full_time' AS employment_type,
+       CAST(NULL AS VARCHAR) AS seniority_level, description AS description_raw,
+       CAST(NULL AS INTEGER) AS salary_min, CAST(NULL AS INTEGER) AS salary_max,
+       'USD' AS salary_currency, CAST(NULL AS VARCHAR) AS salary_source,
+       COALESCE({_iso_sql("it ->> 'pubDate'")}, fetched_at) AS posted_at,
+       5 AS feed_rank, request_seq, item_pos
+FROM d WHERE nth = 1 AND description IS NOT NULL AND description <> ''
+"""
+
+PARSE_HIMALAYAS_FEED_SQL = f"""
+WITH {_items_sql(("himalayas",), "$.jobs")},
+x AS (SELECT request_seq, CAST(k - 1 AS INTEGER) AS item_pos, items[k] AS it FROM i),
+q AS (SELECT x.*, f.fetched_at,
+             COALESCE(NULLIF(x.it ->> 'id', ''), NULLIF(x.it ->> 'slug', ''),
+                      'him_' || substr(COALESCE(x.it ->> 'title', ''), 1, 20)) AS id,
+             trim(regexp_replace(regexp_replace(replace(replace(replace(replace(
+               regexp_replace(x.it ->> 'description', '<[^>]+>', ' ', 'g'), '&amp;', '&'),
+               '&lt;', '<'), '&gt;', '>'), '&nbsp;', ' '), '&#[0-9]+;', '', 'g'),
+               '{WS_RUN_SQL}', ' ', 'g'))
+               AS description,
+             COALESCE(NULLIF(x.it ->> '$.company.headquarters', ''), 'Remote') AS city
+      FROM x JOIN feed_payloads f USING (request_seq)),
+d AS (SELECT *, row_number() OVER (PARTITION BY request_seq, id ORDER BY item_pos) AS nth
+      FROM q)
+SELECT 'himalayas_' || id AS source_id, 'other' AS source_platform,
+       '{FD.HIMALAYAS_URL}'
+         || COALESCE(it ->> 'slug', id) AS source_url,
+       COALESCE(it ->> 'title', '') AS title_raw,
+       COALESCE(NULLIF(it ->> '$.company.name', ''), 'Unknown') AS company_name,
+       CAST(NULL AS VARCHAR) AS company_domain, 'Remote' AS location_raw, city AS location_city,
+       {_exact_country_sql("himalayas", "city")} AS location_country,
+       'remote' AS work_modality, 'full_time' AS employment_type,
+       CAST(NULL AS VARCHAR) AS seniority_level, description AS description_raw,
+       CAST(NULL AS INTEGER) AS salary_min, CAST(NULL AS INTEGER) AS salary_max,
+       'USD' AS salary_currency, CAST(NULL AS VARCHAR) AS salary_source,
+       COALESCE({_iso_sql("COALESCE(NULLIF(it ->> 'createdAt', ''), it ->> 'publishedAt')")},
+                fetched_at) AS posted_at,
+       4 AS feed_rank, request_seq, item_pos
+FROM d WHERE nth = 1 AND description IS NOT NULL AND description <> ''
+"""

@@ -74,6 +74,8 @@ CASES = {
     "parse_remotive_feed": (FJ.parse_remotive_feed, FJ.PARSE_REMOTIVE_FEED_SQL),
     "parse_arbeitnow_feed": (FJ.parse_arbeitnow_feed, FJ.PARSE_ARBEITNOW_FEED_SQL),
     "parse_themuse_feed": (FJ.parse_themuse_feed, FJ.PARSE_THEMUSE_FEED_SQL),
+    "parse_jobicy_feed": (FJ.parse_jobicy_feed, FJ.PARSE_JOBICY_FEED_SQL),
+    "parse_himalayas_feed": (FJ.parse_himalayas_feed, FJ.PARSE_HIMALAYAS_FEED_SQL),
 }
 
 
