@@ -238,13 +238,13 @@ q AS (SELECT x.*, f.fetched_at, f.request_country,
              {_entities_sql("x.it ->> 'description'")} AS description,
              CAST(json_extract(x.it, '$.location.area') AS VARCHAR[]) AS area,
              TRY_CAST(x.it ->> 'salary_min' AS DOUBLE) AS given_min,
-             TRY_CAST(TRY_CAST(x.it ->> 'salary_max' AS DOUBLE) AS BIGINT) AS raw_max,
+             TRY_CAST(trunc(TRY_CAST(x.it ->> 'salary_max' AS DOUBLE)) AS BIGINT) AS raw_max,
              x.it ->> 'created' AS created
       FROM x JOIN feed_payloads f USING (request_seq)),
 d AS (SELECT *, row_number() OVER (PARTITION BY request_seq, id ORDER BY item_pos) AS nth
       FROM q WHERE id IS NOT NULL),
 m AS (SELECT *, CASE WHEN len(area) > 0 THEN area[-1] END AS city,
-             NULLIF(TRY_CAST(given_min AS BIGINT), 0) AS lo, NULLIF(raw_max, 0) AS hi
+             NULLIF(TRY_CAST(trunc(given_min) AS BIGINT), 0) AS lo, NULLIF(raw_max, 0) AS hi
       FROM d WHERE nth = 1 AND title IS NOT NULL AND title <> ''
         AND description IS NOT NULL AND description <> '')
 SELECT id AS source_id, 'adzuna' AS source_platform, it ->> 'redirect_url' AS source_url,
@@ -523,3 +523,76 @@ SELECT 'himalayas_' || id AS source_id, 'other' AS source_platform,
        4 AS feed_rank, request_seq, item_pos
 FROM d WHERE nth = 1 AND description IS NOT NULL AND description <> ''
 """
+
+
+PARSE_SERPAPI_FEED_SQL = f"""
+WITH {_items_sql(("serpapi",), "$.jobs_results")},
+x AS (SELECT request_seq, CAST(k - 1 AS INTEGER) AS item_pos, items[k] AS it FROM i),
+q AS (SELECT x.*, f.fetched_at, f.request_query, f.request_location, f.request_country,
+             'serp_' || substr(md5(COALESCE(x.it ->> 'title', '') || COALESCE(x.it ->> 'company_name', '')
+                                  || COALESCE(f.request_location, '')), 1, 12) AS id,
+             trim(regexp_replace(regexp_replace(
+               COALESCE(NULLIF(x.it ->> 'description', ''), x.it ->> 'snippet'),
+               '<[^>]+>', ' ', 'g'), '{WS_RUN_SQL}', ' ', 'g')) AS description
+      FROM x JOIN feed_payloads f USING (request_seq)),
+d AS (SELECT *, row_number() OVER (PARTITION BY request_seq, id ORDER BY item_pos) AS nth FROM q)
+SELECT id AS source_id, 'other' AS source_platform,
+       NULLIF(it ->> '$.apply_options[0].link', '') AS source_url,
+       COALESCE(NULLIF(it ->> 'title', ''), request_query) AS title_raw,
+       COALESCE(NULLIF(it ->> 'company_name', ''), 'Unknown') AS company_name,
+       CAST(NULL AS VARCHAR) AS company_domain,
+       COALESCE(NULLIF(it ->> 'location', ''), request_location) AS location_raw,
+       {_strip_sql("split_part(request_location, ',', 1)")} AS location_city,
+       upper(request_country) AS location_country,
+       CASE WHEN contains(lower(COALESCE(it ->> 'location', '')), 'remote') THEN 'remote'
+            WHEN contains(lower(COALESCE(it ->> 'location', '')), 'hybrid') THEN 'hybrid'
+            ELSE 'onsite' END AS work_modality,
+       'full_time' AS employment_type, CAST(NULL AS VARCHAR) AS seniority_level,
+       description AS description_raw, CAST(NULL AS INTEGER) AS salary_min,
+       CAST(NULL AS INTEGER) AS salary_max,
+       CASE WHEN upper(request_country) = 'IN' THEN 'INR' ELSE 'USD' END AS salary_currency,
+       CAST(NULL AS VARCHAR) AS salary_source,
+       COALESCE({_iso_sql("it ->> '$.detected_extensions.posted_at'")}, fetched_at) AS posted_at,
+       10 AS feed_rank, request_seq, item_pos
+FROM d WHERE nth = 1 AND description IS NOT NULL AND description <> ''
+"""
+
+PARSE_REMOTEOK_FEED_SQL = f"""
+WITH {_items_sql(("remoteok",), "$")},
+x AS (SELECT request_seq, CAST(k - 1 AS INTEGER) AS item_pos, items[k] AS it FROM i),
+q AS (SELECT x.*, f.fetched_at, x.it ->> 'id' AS id,
+             trim(regexp_replace(regexp_replace(replace(replace(replace(replace(
+               regexp_replace(x.it ->> 'description', '<[^>]+>', ' ', 'g'), '&amp;', '&'),
+               '&lt;', '<'), '&gt;', '>'), '&nbsp;', ' '), '&#[0-9]+;', ' ', 'g'),
+               '{WS_RUN_SQL}', ' ', 'g')) AS description,
+             COALESCE(NULLIF(x.it ->> 'location', ''), 'Remote') AS location,
+             TRY_CAST(trunc(TRY_CAST(x.it ->> 'salary_min' AS DOUBLE)) AS BIGINT) AS raw_min,
+             TRY_CAST(trunc(TRY_CAST(x.it ->> 'salary_max' AS DOUBLE)) AS BIGINT) AS raw_max
+      FROM x JOIN feed_payloads f USING (request_seq)
+      WHERE COALESCE(x.it ->> 'id', '') <> '' AND COALESCE(x.it ->> 'position', '') <> ''),
+d AS (SELECT *, row_number() OVER (PARTITION BY request_seq, id ORDER BY item_pos) AS nth FROM q),
+m AS (SELECT *, CASE WHEN raw_min > 10000 THEN raw_min END AS a,
+                CASE WHEN raw_max > 10000 THEN raw_max END AS b
+      FROM d WHERE nth = 1 AND description IS NOT NULL AND description <> ''),
+w AS (SELECT *, CASE WHEN a > b THEN b ELSE a END AS lo0, CASE WHEN a > b THEN a ELSE b END AS hi0
+      FROM m),
+s AS (SELECT *, CASE WHEN lo0 BETWEEN 10000 AND 2000000 THEN lo0 END AS lo,
+                CASE WHEN hi0 BETWEEN 10000 AND 2000000 THEN hi0 END AS hi FROM w),
+c AS (SELECT s.request_seq, s.item_pos, arg_min(h.country_code, h.hint_rank) AS country
+      FROM s JOIN location_hints h ON h.feed = 'remoteok' AND contains(lower(s.location), h.hint)
+      GROUP BY ALL)
+SELECT id AS source_id, 'remoteok' AS source_platform,
+       COALESCE(NULLIF(it ->> 'url', ''), it ->> 'apply_url') AS source_url,
+       it ->> 'position' AS title_raw,
+       COALESCE(NULLIF(it ->> 'company', ''), 'Unknown') AS company_name,
+       CAST(NULL AS VARCHAR) AS company_domain, location AS location_raw,
+       location AS location_city, COALESCE(c.country, 'US') AS location_country,
+       'remote' AS work_modality, 'full_time' AS employment_type,
+       CAST(NULL AS VARCHAR) AS seniority_level, description AS description_raw,
+       CAST(lo AS INTEGER) AS salary_min, CAST(hi AS INTEGER) AS salary_max,
+       'USD' AS salary_currency,
+       CASE WHEN lo IS NOT NULL OR hi IS NOT NULL THEN 'posted' END AS salary_source,
+       COALESCE({_iso_sql("it ->> 'date'")}, fetched_at) AS posted_at,
+       1 AS feed_rank, s.request_seq, s.item_pos
+FROM s LEFT JOIN c USING (request_seq, item_pos)
+"""

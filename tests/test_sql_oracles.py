@@ -76,6 +76,8 @@ CASES = {
     "parse_themuse_feed": (FJ.parse_themuse_feed, FJ.PARSE_THEMUSE_FEED_SQL),
     "parse_jobicy_feed": (FJ.parse_jobicy_feed, FJ.PARSE_JOBICY_FEED_SQL),
     "parse_himalayas_feed": (FJ.parse_himalayas_feed, FJ.PARSE_HIMALAYAS_FEED_SQL),
+    "parse_serpapi_feed": (FJ.parse_serpapi_feed, FJ.PARSE_SERPAPI_FEED_SQL),
+    "parse_remoteok_feed": (FJ.parse_remoteok_feed, FJ.PARSE_REMOTEOK_FEED_SQL),
 }
 
 
