@@ -180,3 +180,33 @@ def test_feed_quality_accounts_for_every_item(spark, tables_dir):
         assert r.items == r.repeated_in_request + r.dropped + r.parsed
         assert r.parsed == FD.parse_feed(t.feed_payloads, t.location_hints, feed).count()
         assert 0 <= r.rejected <= r.parsed and r.unparseable <= r.requests
+
+
+PARSER_SQL = ["remoteok", "remotive", "arbeitnow", "himalayas", "jobicy", "themuse", "adzuna",
+              "jooble", "serpapi"]
+
+
+@pytest.fixture(scope="module")
+def larger(spark):
+    """The sf0.1 tables, where every feed has landed responses."""
+    import os
+
+    import duckdb
+
+    from hirescope.sources.tables import TABLE_NAMES
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    yield folder, con
+    con.close()
+
+
+@pytest.mark.parametrize("feed", PARSER_SQL)
+def test_parsers_match_sql_on_every_feed(spark, larger, feed):
+    from conftest import assert_same
+    from hirescope.plans import feed_jobs
+    folder, con = larger
+    job = getattr(feed_jobs, f"parse_{feed}_feed")
+    assert_same(job(spark, folder), con, getattr(feed_jobs, f"PARSE_{feed.upper()}_FEED_SQL"))
