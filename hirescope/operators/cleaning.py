@@ -304,3 +304,35 @@ SELECT {_ARRIVAL_SQL}, d AS description_cleaned FROM (
   FROM raw_postings)
 WHERE d IS NOT NULL AND d <> ''
 """
+
+RESOLVE_COUNTRY_SQL = f"""
+WITH r AS (
+  SELECT row_number() OVER () AS rid, *,
+         CASE WHEN source_platform = 'other' AND starts_with(source_id, 'himalayas_') THEN 'himalayas'
+              WHEN source_platform = 'other' AND starts_with(source_id, 'jobicy_') THEN 'jobicy'
+              WHEN source_platform = 'other' AND starts_with(source_id, 'muse_') THEN 'themuse'
+              WHEN source_platform = 'other' AND starts_with(source_id, 'wwr_')
+                THEN 'weworkremotely'
+              WHEN source_platform = 'other' AND starts_with(source_id, 'serp_') THEN 'serpapi'
+              ELSE source_platform END AS feed
+  FROM raw_postings),
+t AS (SELECT r.*, lower(CASE WHEN feed = 'himalayas' THEN location_city ELSE location_raw END)
+                  AS txt,
+             (SELECT any_value(match_mode) FROM location_hints h WHERE h.feed = r.feed) AS mode
+      FROM r),
+sub AS (SELECT t.rid, arg_min(h.country_code, h.hint_rank) AS c
+        FROM t JOIN location_hints h ON h.feed = t.feed AND t.mode = 'substring'
+         AND contains(t.txt, h.hint) GROUP BY 1),
+ex AS (SELECT t.rid, arg_min(h.country_code, h.hint_rank) AS c
+       FROM t JOIN location_hints h ON h.feed = t.feed AND t.mode = 'exact'
+        AND regexp_replace(t.txt, '^{WS_RUN_SQL}|{WS_RUN_SQL}$', '', 'g') = h.hint GROUP BY 1),
+pieces AS (SELECT rid, feed, string_split(txt, ', ') AS parts FROM t WHERE mode = 'per_location'),
+numbered AS (SELECT rid, feed, parts, generate_subscripts(parts, 1) AS n FROM pieces),
+per AS (SELECT p.rid, arg_min(h.country_code, (p.n, h.hint_rank)) AS c
+        FROM numbered p JOIN location_hints h ON h.feed = p.feed AND contains(p.parts[p.n], h.hint)
+        GROUP BY 1)
+SELECT feed_rank, request_seq, item_pos,
+       CASE WHEN mode IS NULL THEN location_country
+            ELSE COALESCE(sub.c, ex.c, per.c, 'US') END AS location_country
+FROM t LEFT JOIN sub USING (rid) LEFT JOIN ex USING (rid) LEFT JOIN per USING (rid)
+"""

@@ -53,6 +53,7 @@ CASES = {
     "clean_descriptions": (J.clean_descriptions_job, cleaning.CLEAN_DESCRIPTIONS_SQL),
     "normalize_posted_at": (J.normalize_posted_at_job, cleaning.NORMALIZE_POSTED_AT_SQL),
     "sanitize_salaries": (J.sanitize_salaries_job, cleaning.SANITIZE_SALARIES_SQL),
+    "resolve_country": (J.resolve_country_job, cleaning.RESOLVE_COUNTRY_SQL),
     "classify_work_modality": (J.classify_work_modality_job, cleaning.CLASSIFY_WORK_MODALITY_SQL),
     "validate_postings": (J.validate_postings_job, cleaning.VALIDATE_POSTINGS_SQL),
     "dedup_within_feed": (J.dedup_within_feed_job, identity.DEDUP_WITHIN_FEED_SQL),
