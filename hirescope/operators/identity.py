@@ -235,3 +235,31 @@ SELECT job_id, sha256(COALESCE(company_id, 'unknown') || '|' || lower(COALESCE(t
                       || COALESCE(strftime(posted_at, '%Y-%m-%d'), '2026-01-01')) AS content_hash
 FROM job_postings
 """
+
+
+def _strip_sql(expr: str) -> str:
+    from hirescope.operators.cleaning import WS_RUN_SQL
+    return f"regexp_replace({expr}, '^{WS_RUN_SQL}|{WS_RUN_SQL}$', '', 'g')"
+
+
+RESOLVE_COMPANIES_SQL = f"""
+WITH cur AS (SELECT DISTINCT domain FROM curated_companies WHERE domain IS NOT NULL),
+boot AS (SELECT md5('domain|' || domain) AS company_id, domain FROM cur
+         WHERE domain NOT IN (SELECT domain FROM companies WHERE domain IS NOT NULL)),
+dom AS (SELECT domain, min(company_id) AS cid
+        FROM (SELECT company_id, domain FROM companies WHERE domain IS NOT NULL
+              UNION ALL SELECT company_id, domain FROM boot)
+        WHERE domain IN (SELECT domain FROM cur) GROUP BY 1),
+nm AS (SELECT lower({_strip_sql("company_name")}) AS folded,
+              arg_min(company_id, (company_name, company_id)) AS cid
+       FROM companies GROUP BY 1),
+r AS (SELECT *, lower({_strip_sql("company_name")}) AS folded FROM raw_postings)
+SELECT feed_rank, request_seq, item_pos,
+       CASE WHEN r.folded IS NULL OR r.folded IN ('', 'unknown') THEN NULL
+            WHEN dom.cid IS NOT NULL THEN dom.cid WHEN nm.cid IS NOT NULL THEN nm.cid
+            ELSE md5('name|' || r.folded) END AS company_id,
+       CASE WHEN r.folded IS NULL OR r.folded IN ('', 'unknown') THEN 'none'
+            WHEN dom.cid IS NOT NULL THEN 'domain' WHEN nm.cid IS NOT NULL THEN 'name'
+            ELSE 'new' END AS resolved_by
+FROM r LEFT JOIN dom ON r.company_domain = dom.domain LEFT JOIN nm ON r.folded = nm.folded
+"""

@@ -58,6 +58,7 @@ CASES = {
     "validate_postings": (J.validate_postings_job, cleaning.VALIDATE_POSTINGS_SQL),
     "dedup_within_feed": (J.dedup_within_feed_job, identity.DEDUP_WITHIN_FEED_SQL),
     "drop_known_keys": (J.drop_known_keys_job, identity.DROP_KNOWN_KEYS_SQL),
+    "resolve_companies": (J.resolve_companies_job, identity.RESOLVE_COMPANIES_SQL),
     "bootstrap_companies": (J.bootstrap_companies_job, identity.BOOTSTRAP_COMPANIES_SQL),
     "fingerprint_postings": (J.fingerprint_postings_job, identity.FINGERPRINT_POSTINGS_SQL),
     "skill_taxonomy": (R.skill_taxonomy_report, enrichment.SKILL_TAXONOMY_SQL),
