@@ -245,3 +245,27 @@ best AS (SELECT job_id, arg_min(label, (label_rank, keyword_rank)) AS level FROM
 SELECT p.job_id, COALESCE(p.seniority_level, best.level, 'mid') AS seniority_level
 FROM job_postings p LEFT JOIN best USING (job_id)
 """
+
+
+def _re2_quote(expr: str) -> str:
+    """Quote a DuckDB string expression as a literal inside an RE2 pattern."""
+    return f"'\\Q' || {expr} || '\\E'"
+
+
+EXTRACT_SKILLS_SQL = f"""
+WITH t AS (SELECT job_id, lower(description_raw) AS text FROM job_postings
+           WHERE description_raw IS NOT NULL AND description_raw <> ''),
+a AS (SELECT skill_name, alias, min(alias_rank) AS alias_rank, min(skill_category) AS skill_category
+      FROM skill_aliases GROUP BY 1, 2),
+hit AS (
+  SELECT t.job_id, a.skill_name, a.skill_category, a.alias, a.alias_rank,
+         regexp_extract(t.text, '^((?s).*?[^a-z])?' || {_re2_quote("a.alias")} || '([^a-z]|$)', 0)
+           AS whole,
+         regexp_extract(t.text, '^((?s).*?[^a-z])?' || {_re2_quote("a.alias")} || '([^a-z]|$)', 1)
+           AS prefix
+  FROM t JOIN a ON contains(t.text, a.alias))
+SELECT job_id, skill_name, arg_min(skill_category, alias_rank) AS skill_category,
+       arg_min(alias, alias_rank) AS skill_raw,
+       CAST(arg_min(length(prefix), alias_rank) AS INTEGER) AS match_pos
+FROM hit WHERE whole <> '' GROUP BY 1, 2
+"""
