@@ -260,3 +260,37 @@ def posting_details_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def job_search_page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return Q.job_search_page(t.job_postings, t.companies, t.job_skills)
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+FAMILY_SKILL_DEMAND_REPORT_SQL = f"""
+WITH live AS (SELECT * FROM job_postings
+              WHERE is_active AND source_platform <> 'seed'
+                AND posted_at >= TIMESTAMP '2026-06-01 00:00:00'),
+tot AS (SELECT COUNT(*) AS n FROM live),
+t AS (SELECT job_id, location_country, lower(description_raw) AS text,
+             lower({E._CLEAN_TITLE_SQL}) AS title
+      FROM live WHERE location_country IS NOT NULL),
+fam AS (SELECT t.job_id, arg_min(r.label, (r.label_rank, r.keyword_rank, r.label, r.keyword))
+                 AS family
+        FROM t JOIN title_rules r ON r.rule_kind = 'family' AND contains(t.title, r.keyword)
+        GROUP BY 1),
+de AS (SELECT t.* FROM t JOIN fam USING (job_id)
+       WHERE fam.family = 'Data Engineering' AND t.text IS NOT NULL AND t.text <> ''),
+a AS (SELECT DISTINCT skill_name, alias FROM skill_aliases),
+hit AS (SELECT de.job_id, de.location_country, a.skill_name,
+               regexp_extract(de.text, '^((?s).*?[^a-z])?' || {E._re2_quote("a.alias")}
+                                       || '([^a-z]|$)', 0) AS whole
+        FROM de JOIN a ON contains(de.text, a.alias)),
+c AS (SELECT location_country, skill_name, COUNT(DISTINCT job_id) AS c FROM hit
+      WHERE whole <> '' GROUP BY ALL),
+rk AS (SELECT c.*, CAST((c * 2000000 + tot.n) // (2 * tot.n) AS DOUBLE) / 1000000 AS share,
+              row_number() OVER (PARTITION BY location_country
+                                 ORDER BY (c * 2000000 + tot.n) // (2 * tot.n) DESC, skill_name)
+                AS rank
+       FROM c CROSS JOIN tot)
+SELECT location_country, CAST(rank AS INTEGER) AS rank, skill_name,
+       CAST(c AS BIGINT) AS posting_count, share AS posting_share
+FROM rk WHERE rank <= 25
+"""

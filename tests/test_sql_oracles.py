@@ -14,6 +14,8 @@ from hirescope.plans import reports as R
 from hirescope.streaming import weekly
 
 CASES = {
+    "family_skill_demand_report": (R.family_skill_demand_report,
+                                   R.FAMILY_SKILL_DEMAND_REPORT_SQL),
     "weekly_volume": (R.weekly_volume_report, market.WEEKLY_VOLUME_SQL),
     "market_stats": (R.market_stats_report, market.MARKET_STATS_SQL),
     "market_overview": (R.market_overview_report, market.MARKET_OVERVIEW_SQL),
