@@ -269,3 +269,30 @@ SELECT job_id, skill_name, arg_min(skill_category, alias_rank) AS skill_category
        CAST(arg_min(length(prefix), alias_rank) AS INTEGER) AS match_pos
 FROM hit WHERE whole <> '' GROUP BY 1, 2
 """
+
+
+def _cue_sql(cues: tuple[str, ...]) -> str:
+    from hirescope.operators.cleaning import WS_RUN_SQL
+    body = "|".join(c.replace(" ", WS_RUN_SQL).replace("\n", "\\n") for c in cues)
+    return "^(?s).*?(?:" + body + ")"
+
+
+LABEL_SKILL_REQUIREMENTS_SQL = f"""
+WITH x AS ({EXTRACT_SKILLS_SQL}),
+ctx AS (SELECT x.job_id, x.skill_name,
+               substring(lower(p.description_raw), greatest(x.match_pos - {CUE_WINDOW}, 0) + 1,
+                         x.match_pos - greatest(x.match_pos - {CUE_WINDOW}, 0)) AS c
+        FROM x JOIN job_postings p USING (job_id)),
+e AS (SELECT job_id, skill_name,
+             CASE WHEN length(regexp_extract(c, '{_cue_sql(REQUIRED_CUES)}', 0)) > 0
+                  THEN length(regexp_extract(c, '{_cue_sql(REQUIRED_CUES)}', 0)) ELSE -1 END AS req,
+             CASE WHEN length(regexp_extract(c, '{_cue_sql(PREFERRED_CUES)}', 0)) > 0
+                  THEN length(regexp_extract(c, '{_cue_sql(PREFERRED_CUES)}', 0)) ELSE -1 END
+               AS pref
+      FROM ctx)
+SELECT job_id, skill_name,
+       CASE WHEN pref > req THEN false ELSE true END AS is_required,
+       CAST(CASE WHEN pref > req THEN 0.85 WHEN req > pref THEN 0.95 ELSE 0.80 END AS DOUBLE)
+         AS confidence_score
+FROM e
+"""

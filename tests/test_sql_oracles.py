@@ -65,6 +65,8 @@ CASES = {
     "fingerprint_postings": (J.fingerprint_postings_job, identity.FINGERPRINT_POSTINGS_SQL),
     "skill_taxonomy": (R.skill_taxonomy_report, enrichment.SKILL_TAXONOMY_SQL),
     "extract_skills": (R.extract_skills_report, enrichment.EXTRACT_SKILLS_SQL),
+    "label_skill_requirements": (R.label_skill_requirements_report,
+                                 enrichment.LABEL_SKILL_REQUIREMENTS_SQL),
     "clean_titles": (R.clean_titles_report, enrichment.CLEAN_TITLES_SQL),
     "classify_title_family": (R.classify_title_family_report, enrichment.CLASSIFY_TITLE_FAMILY_SQL),
     "infer_seniority": (R.infer_seniority_report, enrichment.INFER_SENIORITY_SQL),
