@@ -49,6 +49,8 @@ def stream_weekly_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly counts of the folder's posting table, maintained as a stream."""
     work = new_work_dir(spark, "weekly-stream")
     result = f"{work}/weekly_volume"
+    # An empty result first, so a stream with nothing to read still has an answer.
+    spark.createDataFrame([], "week_start date, postings bigint").write.parquet(result)
     weekly_volume_stream(spark, stream_path(tables_dir, "job_postings"), result,
                          f"{work}/_checkpoint")
     return spark.read.parquet(result)
