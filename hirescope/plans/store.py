@@ -1,8 +1,9 @@
 """A warehouse of stored tables as Parquet datasets under one root folder.
 
-Appends are insert-if-absent (an anti-join on the table key before the
+``append_new`` is insert-if-absent (an anti-join on the table key before the
 write), so repeating a write after a failure completes it without
-duplicates. Snapshot tables are partitioned by ``period`` and postings by
+duplicates; ``append`` is for rows whose keys the caller already knows to
+be new. Snapshot tables are partitioned by ``period`` and postings by
 posting month; replacing a partition stages the new rows in a separate folder
 first and then overwrites only the partitions they cover (dynamic partition
 overwrite), never the folder that is being read.
