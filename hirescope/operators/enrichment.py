@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.partitioning import spread_small_input
-from hirescope.functions.rules import (MAX_RULES, family_expr, family_rules,
-                                       seniority_expr, seniority_rules)
+from hirescope.functions.rules import (family_expr, family_rules, seniority_expr,
+                                       seniority_rules)
 from hirescope.functions.text import WS, clean_title
 
 # Cue phrases that mark a skill as required; a space stands for one or more
