@@ -27,6 +27,8 @@ from hirescope.session import new_work_dir
 ROWS_PER_INDEX = 1_000
 STRIPE_BYTES = 32 << 20
 CHARS_PER_FILE = 64 << 20
+# However large the corpus, a table of one row a file stays small enough to broadcast.
+MOST_FILES = 50_000
 TEXTS_PER_STEP = 500
 
 ORC_OPTIONS = {
@@ -45,7 +47,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ``docs`` needs ``doc_id, text``; other columns are left out. A null or empty
     text is the end id alone. Null document ids come first; rows that repeat an
     id stay side by side. An empty table gives files without rows. The number
-    of files follows the amount of text.
+    of files follows the amount of text, up to ``MOST_FILES``.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -68,7 +70,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.col("text").cast("string").alias("text"))
-    ordered = (texts.repartitionByRange(int(chars // CHARS_PER_FILE) + 6, "doc_id")
+    files = min(MOST_FILES, int(chars // CHARS_PER_FILE) + 6)
+    ordered = (texts.repartitionByRange(files, "doc_id")
                .sortWithinPartitions("doc_id"))
     ordered.mapInArrow(
         encode, "doc_id long, file_part int, file_start long, n_tokens long, ids array<int>"
@@ -87,7 +90,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("file_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file_part", F.coalesce(F.sum("_file_tokens").over(before), F.lit(0))
                           .alias("_before"))
-    return rows.join(starts, "file_part").select(
+    return rows.join(F.broadcast(starts), "file_part").select(
         "doc_id", (F.col("_before") + F.col("file_start")).alias("start"), "n_tokens", "ids")
 
 
