@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,23 +46,26 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
     end = np.array([end_id], dtype="<u4").tobytes()
     step = 4 * capacity
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["doc_id", "piece", "start", "length", "ids"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_all = encoder(tokenizer_path).encode_all
         for batch in batches:
-            for first in range(0, len(batch), TEXTS_PER_STEP):
-                part = batch.iloc[first:first + TEXTS_PER_STEP]
+            for first in range(0, batch.num_rows, TEXTS_PER_STEP):
+                doc_ids, texts = (column.to_pylist()
+                                  for column in batch.slice(first, TEXTS_PER_STEP).columns)
                 rows = []
-                for doc_id, ids in zip(part["doc_id"], encode_all(part["text"])):
+                for doc_id, ids in zip(doc_ids, encode_all(texts)):
                     ids += end
                     rows += [(doc_id, at // step, at // 4, len(ids[at:at + step]) // 4,
                               ids[at:at + step]) for at in range(0, len(ids), step)]
-                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-                out["doc_id"] = out["doc_id"].astype("Int64")
-                yield out
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
 
     whole = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text"))
-    return whole.mapInPandas(
+    return whole.mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 import numpy as np
 
 # Words that each Python worker remembers for good; about 150 bytes each.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 400_000
 
 # Words encoded in one call to the library.
 WORDS_PER_CALL = 64
