@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.partitioning import spread_small_input
 from hirescope.functions.rules import (family_expr, family_rules, seniority_expr,
                                        seniority_rules)
 from hirescope.functions.text import WS, clean_title
@@ -144,7 +143,7 @@ def skill_matches(postings: DataFrame, skill_aliases: DataFrame,
                               F.array(*[F.lit(k) for k in sorted(keys) if k]))
     if "" in keys:
         found = F.array_union(found, F.array(F.lit("")))
-    texts = spread_small_input(postings.select("job_id", *keep, text.alias("text"))
+    texts = (postings.select("job_id", *keep, text.alias("text"))
                                .where(F.col("text").isNotNull() & (F.length("text") > 0)))
     tokens = texts.withColumn("token", F.explode(found))
     cand = tokens.join(aliases, "token")

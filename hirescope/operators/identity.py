@@ -163,7 +163,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 def dedup_postings(candidates: DataFrame, postings: DataFrame,
                    arrival: list[str] | tuple[str, ...] = tuple(ARRIVAL),
-                   materialize=None, max_rounds: int = 10_000) -> DataFrame:
+                   materialize=None) -> DataFrame:
     """First-come deduplication by key and by content hash.
 
     In arrival order, a row is kept when neither its key
@@ -190,7 +190,7 @@ def dedup_postings(candidates: DataFrame, postings: DataFrame,
     rows = materialize(without_stored(rows, stored_hashes, ["content_hash"]))
     remaining = rows.select("_arrival", *key, "content_hash")
     kept_parts = []
-    for _ in range(max_rounds):
+    while True:
         first_by_key = remaining.groupBy(*key).agg(F.min("_arrival").alias("_arrival"))
         first_by_hash = remaining.groupBy("content_hash").agg(F.min("_arrival").alias("_arrival"))
         accepted = materialize(

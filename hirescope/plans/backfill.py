@@ -50,6 +50,10 @@ def _classify_partitions(classifier: TitleClassifier, batch_size: int):
     return run
 
 
+# Tasks that call the classifier side by side.
+CLASSIFIER_TASKS = 32
+
+
 def relabel_families(postings: DataFrame, classifier: TitleClassifier, batch_size: int = 25,
                      limit: int = 0) -> DataFrame:
     """(job_id, new title_family) for the postings to relabel.
@@ -63,7 +67,10 @@ def relabel_families(postings: DataFrame, classifier: TitleClassifier, batch_siz
                     .alias("title")))
     if limit > 0:
         cand = cand.orderBy(F.col("ingested_at").desc_nulls_last(), "job_id").limit(limit)
-    titles = cand.select("title").where(F.col("title").isNotNull()).distinct()
+    # An explicit count: adaptive execution would merge the few distinct titles
+    # into one task, which would then make every classifier call.
+    titles = (cand.select("title").where(F.col("title").isNotNull()).distinct()
+              .repartition(CLASSIFIER_TASKS, "title"))
     labels = titles.mapInPandas(_classify_partitions(classifier, batch_size),
                                 "title string, label string")
     return (cand.join(labels, "title", "left")

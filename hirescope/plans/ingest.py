@@ -142,7 +142,8 @@ def ingest(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
     rejected = checked.where(~F.col("is_valid")).drop("is_valid")
     candidates = store.stage(enrich_valid(valid, postings, companies, curated, rules, arrival))
     new_companies = I.new_companies(candidates, arrival)
-    store.append("quarantine", rejected.withColumn("quarantined_at", ts_lit(as_of)))
+    store.append_new("quarantine", rejected.withColumn("quarantined_at", ts_lit(as_of)),
+                     [*arrival])
     kept = store.stage(I.dedup_postings(candidates, postings, arrival, store.stage))
     new_rows = posting_rows(kept, as_of)
     skills = store.stage(skill_rows(new_rows, store.read("skill_aliases")))
@@ -179,14 +180,12 @@ def _statistics(spark: SparkSession, raw: DataFrame, rejected: DataFrame, kept:
         F.col("skills").cast("long").alias("skills"))
 
 
-# Stored tables an ingestion reads or writes.
-INGEST_TABLES = ("companies", "job_postings", "job_skills")
-
-
 def new_store(spark: SparkSession, tables_dir: str, purpose: str,
-              tables=INGEST_TABLES) -> TableStore:
-    """A fresh warehouse under the checkpoint root: ``tables`` are copied from
-    ``tables_dir``, every other table is read from there in place."""
+              tables: tuple[str, ...] = ()) -> TableStore:
+    """A fresh warehouse under the checkpoint root that builds on ``tables_dir``.
+
+    Only ``tables``, of which a job rewrites partitions, are copied; all others
+    are read in place, and appended rows are kept in the new warehouse."""
     return TableStore.seeded_from(spark, tables_dir, new_work_dir(spark, purpose), tables)
 
 

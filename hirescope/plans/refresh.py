@@ -17,8 +17,8 @@ from hirescope.operators import snapshots as N
 from hirescope.operators.common import DEFAULT_PERIOD, date_lit, is_live, ts_lit
 from hirescope.plans.ingest import new_store
 
-# Stored tables a snapshot job reads or writes.
-SNAPSHOT_TABLES = ("job_postings", "job_skills", "skill_trends", "company_signals")
+# Stored tables that a snapshot refresh rewrites partitions of.
+SNAPSHOT_TABLES = ("skill_trends", "company_signals")
 from hirescope.plans.store import TableStore
 
 TREND_COLUMNS = ["trend_id", "skill_name", "title_family", "location_country", "period",
@@ -214,7 +214,7 @@ def rebuild_trend_history(store: TableStore, first: dt.date = HISTORY_FIRST,
 # ---- jobs over a folder -------------------------------------------------------
 
 def upsert_skill_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = new_store(spark, tables_dir, "upsert-trends", ("job_postings", "job_skills", "skill_trends"))
+    store = new_store(spark, tables_dir, "upsert-trends", ("skill_trends",))
     period = dt.date(2026, 6, 1)
     rows = trend_rows(store.read("job_postings"), store.read("job_skills"), period,
                       dt.datetime(2026, 7, 1))
@@ -223,7 +223,7 @@ def upsert_skill_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_company_signals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = new_store(spark, tables_dir, "upsert-signals", ("job_postings", "job_skills", "company_signals"))
+    store = new_store(spark, tables_dir, "upsert-signals", ("company_signals",))
     period = dt.date(2026, 6, 1)
     rows = signal_rows(store.read("job_postings"), store.read("job_skills"), period,
                        dt.datetime(2026, 7, 1))
@@ -237,7 +237,7 @@ def refresh_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skill_trends_history_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = new_store(spark, tables_dir, "history", ("job_postings", "job_skills", "skill_trends"))
+    store = new_store(spark, tables_dir, "history", ("skill_trends",))
     return rebuild_trend_history(store)
 
 

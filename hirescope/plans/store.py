@@ -34,8 +34,7 @@ def derived_partitions(name: str, df: DataFrame) -> DataFrame:
     """Add a partition column that is derived from the data, when missing.
 
     Postings are stored by UTC posting month (``yyyy-MM``; undated postings
-    form their own partition), so a rewrite touches only affected months and
-    date filters prune whole folders.
+    form their own partition), so a rewrite touches only affected months.
     """
     if name == "job_postings" and "posted_month" not in df.columns:
         return df.withColumn("posted_month", F.date_format("posted_at", "yyyy-MM"))
@@ -48,27 +47,45 @@ class TableStore:
     """Stored tables of one warehouse root.
 
     Tables that a job only reads (rule tables, curated employers) may stay in
-    a ``reference_dir`` instead of being copied; reads fall back to it for
-    any table the store does not hold.
+    a ``reference_dir`` instead of being copied. A table that is only ever
+    appended to is read as the rows there and the store's own, so ingestion
+    writes no more than its new rows; only ``copied`` tables, of which a job
+    rewrites partitions, are the store's alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str, reference_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, reference_dir: str | None = None,
+                 copied: tuple[str, ...] = ()):
         ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.reference_dir = reference_dir
+        self.copied = tuple(copied)
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
     def read(self, name: str) -> DataFrame:
-        if self.reference_dir and not self.exists(name):
-            return read_table(self.spark, self.reference_dir, name)
-        return read_table(self.spark, self.root, name)
+        if not self.reference_dir or name in self.copied:
+            return read_table(self.spark, self.root, name)
+        own = self._is_path(self.path(name))
+        if own and not self._is_path(table_path(self.reference_dir, name)):
+            return read_table(self.spark, self.root, name)
+        stored = read_table(self.spark, self.reference_dir, name)
+        if not own:
+            return stored
+        stored = derived_partitions(name, stored)
+        added = read_table(self.spark, self.root, name)
+        return stored.union(added.select(*[F.col(f.name).cast(f.dataType)
+                                           for f in stored.schema.fields]))
 
     def exists(self, name: str) -> bool:
+        """Whether the store or the folder it builds on has the table."""
+        return self._is_path(self.path(name)) or bool(
+            self.reference_dir and self._is_path(table_path(self.reference_dir, name)))
+
+    def _is_path(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
@@ -77,7 +94,7 @@ class TableStore:
                     tables=SEEDED_TABLES) -> "TableStore":
         """A new store whose ``tables`` start as copies of ``source_dir``'s;
         other tables are read from ``source_dir`` in place."""
-        store = cls(spark, root, reference_dir=source_dir)
+        store = cls(spark, root, reference_dir=source_dir, copied=tuple(tables))
         for name in tables:
             df = derived_partitions(name, read_table(spark, source_dir, name))
             writer = df.write.mode("overwrite")
@@ -90,9 +107,12 @@ class TableStore:
         """Append rows whose key is not stored yet (an anti-join on the key,
         planned against the files present before the write)."""
         key = key or TABLE_KEYS[name]
+        if not self.exists(name):
+            self.append(name, rows)
+            return
         current = self.read(name)
         fresh = derived_partitions(name, without_stored(rows, current, key))
-        writer = fresh.select(*current.columns).write.mode("append")
+        writer = derived_partitions(name, fresh.select(*current.columns)).write.mode("append")
         if name in PARTITIONED:
             writer = writer.partitionBy(PARTITIONED[name])
         writer.parquet(self.path(name))
@@ -101,7 +121,7 @@ class TableStore:
         """Append rows as they are (the caller knows their keys are new)."""
         rows = derived_partitions(name, rows)
         if self.exists(name):
-            rows = rows.select(*self.read(name).columns)
+            rows = derived_partitions(name, rows.select(*self.read(name).columns))
         writer = rows.write.mode("append")
         if name in PARTITIONED:
             writer = writer.partitionBy(PARTITIONED[name])

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.partitioning import spread_small_input
 from hirescope.functions.rules import location_rules
 from hirescope.functions.text import clean_html, first_nonempty, strip_ws
 from hirescope.operators import cleaning as CL
@@ -36,7 +35,7 @@ FEED_RANK = {"remoteok": 1, "remotive": 2, "arbeitnow": 3, "himalayas": 4, "jobi
 ADZUNA_COUNTRY_ORDER = ("us", "gb", "in", "au", "de", "ca")
 # Salary currency of adzuna requests by requested country.
 ADZUNA_CURRENCY = {"us": "USD", "gb": "GBP", "ca": "CAD", "au": "AUD", "de": "EUR",
-                   "fr": "EUR", "nl": "EUR", "in": "INR", "sg": "SGD", "nz": "NZD"}
+                   "in": "INR"}
 # Salary currency of jooble requests by requested country.
 JOOBLE_CURRENCY = {"US": "USD", "GB": "GBP", "DE": "EUR", "IN": "INR"}
 # Link prefix of himalayas postings.
@@ -478,12 +477,8 @@ ITEM_ID = {
 }
 
 
-def parse_feed(payloads: DataFrame, location_hints: DataFrame, feed: str,
-               spread: bool = True) -> DataFrame:
-    """Raw-posting rows of one feed; the landed responses are first spread
-    over the cores when they arrive in fewer splits (parsing is CPU-bound)."""
-    if spread:
-        payloads = spread_small_input(payloads)
+def parse_feed(payloads: DataFrame, location_hints: DataFrame, feed: str) -> DataFrame:
+    """Raw-posting rows of one feed."""
     if not isinstance(location_hints, dict):
         location_hints = location_rules(location_hints)
     parsers = {
@@ -504,11 +499,10 @@ def parse_feed(payloads: DataFrame, location_hints: DataFrame, feed: str,
 def union_feeds(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     """All ten feeds as one raw-posting set (a multiset union; nothing is
     deduplicated across feeds). Arrival is (feed_rank, request_seq, item_pos)."""
-    payloads = spread_small_input(payloads)
     location_hints = location_rules(location_hints)
     out = None
     for feed in FEED_RANK:
-        part = parse_feed(payloads, location_hints, feed, spread=False)
+        part = parse_feed(payloads, location_hints, feed)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -534,7 +528,6 @@ def feed_quality(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     row-level counts from one grouped pass over the parsed union.
     """
     from hirescope.operators.cleaning import validate_postings
-    payloads = spread_small_input(payloads)
     per_body = None
     for feed in FEED_RANK:
         items = parsed_items(payloads, feed)

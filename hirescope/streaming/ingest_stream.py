@@ -39,9 +39,11 @@ def _run(stream: DataFrame, handle, checkpoint: str, max_files: int | None) -> N
 
 
 def _stats_writer(store: TableStore, name: str):
+    # A replayed batch finds its rows stored and would count none as new, so
+    # the statistics of its first run stay.
     def write(stats: DataFrame, batch_id: int) -> None:
         (stats.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite")
+         .write.mode("ignore")
          .parquet(f"{store.root}/{name}/batch_id={batch_id}"))
     return write
 
@@ -62,8 +64,8 @@ def ingest_feed_stream(spark: SparkSession, landing: str, store: TableStore, che
     write_stats = _stats_writer(store, "stream_statistics")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append("unparseable_bodies", FD.unparseable_bodies(batch)
-                     .withColumn("batch_id", F.lit(batch_id)))
+        store.append_new("unparseable_bodies", FD.unparseable_bodies(batch)
+                         .withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
         raw = store.stage(FD.union_feeds(batch, hints))
         kwargs = {"arrival": STREAM_FEED_ARRIVAL}
         if as_of is not None:

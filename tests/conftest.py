@@ -6,8 +6,6 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
@@ -45,32 +43,3 @@ def duck(tables_dir):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     yield con
     con.close()
-
-
-def _norm(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_sql(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, con, sql):
-    got, want = rows_of_spark(df), rows_of_sql(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

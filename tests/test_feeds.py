@@ -205,7 +205,7 @@ def larger(spark):
 
 @pytest.mark.parametrize("feed", PARSER_SQL)
 def test_parsers_match_sql_on_every_feed(spark, larger, feed):
-    from conftest import assert_same
+    from sql_compare import assert_same
     from hirescope.plans import feed_jobs
     folder, con = larger
     job = getattr(feed_jobs, f"parse_{feed}_feed")

@@ -1,10 +1,10 @@
-"""Size guards and partition spreading."""
+"""Size guards of tables that are compiled into expressions."""
 
 from __future__ import annotations
 
 import pytest
 
-from hirescope.functions import partitioning, rules
+from hirescope.functions import rules
 from hirescope.operators import enrichment as E
 
 
@@ -26,13 +26,3 @@ def test_alias_tables_over_the_limit_are_refused(spark, monkeypatch):
     postings = spark.createDataFrame([("1", "a1 a2")], "job_id string, description_raw string")
     with pytest.raises(ValueError):
         E.extract_skills(postings, aliases)
-
-
-def test_spread_only_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(10, numPartitions=1)
-    assert partitioning.spread_small_input(small).rdd.getNumPartitions() == cores
-    wide = spark.range(10, numPartitions=max(cores, 2))
-    assert partitioning.spread_small_input(wide) is wide
-    many = spark.range(1000, numPartitions=partitioning.SMALL_INPUT_SPLITS + 1)
-    assert partitioning.spread_small_input(many) is many

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same
+from sql_compare import assert_same
 from hirescope.sources.tables import TABLE_NAMES
 from test_sql_oracles import CASES
 

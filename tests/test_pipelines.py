@@ -30,7 +30,31 @@ def test_ingest_twice_inserts_nothing(spark, tables_dir):
     assert all(r.inserted == 0 and r.skills == 0 for r in second.values())
     postings = store.read("job_postings")
     assert postings.count() == postings.select("source_platform", "source_id").distinct().count()
-    assert store.read("quarantine").count() == 2 * first["ALL"].rejected
+    assert store.read("quarantine").count() == first["ALL"].rejected > 0
+
+
+def test_a_replayed_batch_changes_nothing(spark, tables_dir):
+    landing = tempfile.mkdtemp(prefix="hirescope-landing-")
+    Tables(spark, tables_dir).raw_postings.write.mode("append").parquet(landing)
+    store = G.new_store(spark, tables_dir, "test-replay")
+
+    def state():
+        statistics = spark.read.parquet(f"{store.root}/stream_statistics").collect()
+        return sorted(map(str, statistics)), store.read("quarantine").count()
+
+    ST.ingest_raw_stream(spark, landing, store, f"{store.root}/_ckpt_first")
+    before = state()
+    # Without the first checkpoint the stream takes its first batch again.
+    ST.ingest_raw_stream(spark, landing, store, f"{store.root}/_ckpt_lost")
+    assert state() == before and "inserted=0" not in before[0][0]
+
+
+def test_jobs_write_only_what_they_change(spark, tables_dir):
+    store = G.new_store(spark, tables_dir, "test-in-place")
+    stored = store.read("job_postings").count()
+    G.ingest_batch(Tables(spark, tables_dir).raw_postings, store).collect()
+    own = spark.read.parquet(store.path("job_postings")).count()
+    assert 0 < own == store.read("job_postings").count() - stored
 
 
 def _land(spark, df, folder, order, parts):

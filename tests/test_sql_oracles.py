@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same
+from sql_compare import assert_same
 from hirescope.operators import (cleaning, companies, enrichment, identity, market, salaries,
                                  search, skills, snapshots)
 from hirescope.plans import feed_jobs as FJ
