@@ -136,6 +136,22 @@ def weekly_volume(postings: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90,
     return weekly_counts(pop)
 
 
+def remote_share_by_family(postings: DataFrame) -> DataFrame:
+    """Share of remote, hybrid and onsite live postings per family and month.
+
+    Postings without a date or with any other modality are left out of counts
+    and shares; a null family is a group of its own.
+    """
+    modalities = ("remote", "hybrid", "onsite")
+    known = postings.where(is_live() & F.col("posted_at").isNotNull()
+                           & F.col("work_modality").isin(*modalities))
+    shares = [F.avg((F.col("work_modality") == m).cast("double")).alias(f"{m}_share")
+              for m in modalities]
+    return (known.groupBy("title_family", F.to_date(F.date_trunc("month", "posted_at"))
+                          .alias("month"))
+            .agg(F.count(F.lit(1)).alias("postings"), *shares))
+
+
 def weekly_counts(postings: DataFrame) -> DataFrame:
     """Count of rows per Monday-based UTC week of ``posted_at``."""
     return (postings.where(F.col("posted_at").isNotNull())
@@ -287,3 +303,14 @@ SELECT dimension, rank, label, CAST(postings AS BIGINT) AS postings FROM ranked
 WHERE dimension IN ('total', 'modality') OR (dimension = 'seniority' AND rank <= 6)
    OR (dimension = 'family' AND rank <= 8) OR (dimension = 'company' AND rank <= 10)
 """
+
+REMOTE_SHARE_BY_FAMILY_SQL = """
+SELECT title_family, CAST(date_trunc('month', posted_at) AS DATE) AS month,
+       COUNT(*) AS postings, avg((work_modality = 'remote')::INT) AS remote_share,
+       avg((work_modality = 'hybrid')::INT) AS hybrid_share,
+       avg((work_modality = 'onsite')::INT) AS onsite_share
+FROM job_postings
+WHERE is_active AND source_platform <> 'seed' AND posted_at IS NOT NULL
+  AND work_modality IN ('remote', 'hybrid', 'onsite')
+GROUP BY ALL
+"""

@@ -136,6 +136,22 @@ def approx_salary_percentiles(postings: DataFrame, accuracy: int = 10000) -> Dat
                     F.col("q")[2].cast("int").alias("p90")))
 
 
+def salary_by_currency(postings: DataFrame, as_of=DEFAULT_AS_OF, window: int = 90) -> DataFrame:
+    """The benchmark percentiles per role family and posting currency.
+
+    Amounts stay in the currency they were posted in, whose case and outer
+    spaces do not matter; an unknown currency is null, a group of its own.
+    Groups of fewer than 10 postings are left out.
+    """
+    currency = F.nullif(F.upper(F.trim("salary_currency")), F.lit(""))
+    pop = postings.where(F.col("title_family").isin(*BENCHMARK_FAMILIES)
+                         & F.col("salary_min").isNotNull()
+                         & (F.col("posted_at") >= instant_minus(as_of, window)))
+    return (pop.groupBy("title_family", currency.alias("currency")).agg(*_benchmark_aggs())
+            .where(F.col("sample_size") >= MIN_BENCHMARK_SAMPLE)
+            .select("title_family", "currency", *_benchmark_columns()))
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) ---------------
 
 def _pct(expr: str) -> str:
@@ -193,3 +209,19 @@ SELECT title_family, seniority, country, CAST(COUNT(*) AS BIGINT) AS sample_size
        {_pct("quantile_cont(salary_max, 0.9)")} AS p90
 FROM levels GROUP BY ALL HAVING COUNT(*) >= 10
 """
+
+SALARY_BY_CURRENCY_SQL = f"""
+WITH g AS (
+  SELECT title_family, NULLIF(upper(trim(salary_currency)), '') AS currency, COUNT(*) AS n,
+         quantile_cont(salary_min, 0.1) AS q10, quantile_cont(salary_min, 0.25) AS q25,
+         quantile_cont(salary_min, 0.5) AS q50, quantile_cont(salary_max, 0.75) AS q75,
+         quantile_cont(salary_max, 0.9) AS q90
+  FROM job_postings
+  WHERE title_family IN ('Data Engineering', 'Data Science', 'ML Engineering',
+                         'Software Engineering', 'Product Management')
+    AND salary_min IS NOT NULL AND posted_at >= TIMESTAMP '2026-04-02 00:00:00'
+  GROUP BY ALL HAVING COUNT(*) >= 10)
+SELECT title_family, currency, CAST(n AS BIGINT) AS sample_size, {_pct("q10")} AS p10,
+       {_pct("q25")} AS p25, {_pct("q50")} AS p50, {_pct("q75")} AS p75, {_pct("q90")} AS p90
+FROM g
+"""

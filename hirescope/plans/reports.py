@@ -192,6 +192,14 @@ def salary_by_seniority_report(spark: SparkSession, tables_dir: str) -> DataFram
     return S.salary_by_seniority(Tables(spark, tables_dir).job_postings)
 
 
+def salary_by_currency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.salary_by_currency(Tables(spark, tables_dir).job_postings)
+
+
+def remote_share_by_family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.remote_share_by_family(Tables(spark, tables_dir).job_postings)
+
+
 def salary_benchmark_grid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.salary_benchmark_grid(Tables(spark, tables_dir).job_postings)
 

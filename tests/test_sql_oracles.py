@@ -29,6 +29,9 @@ CASES = {
     "company_lookup": (R.company_lookup_report, companies.COMPANY_LOOKUP_SQL),
     "company_hiring_velocity_trend": (R.company_hiring_velocity_trend_report,
                                       companies.COMPANY_HIRING_VELOCITY_TREND_SQL),
+    "salary_by_currency": (R.salary_by_currency_report, salaries.SALARY_BY_CURRENCY_SQL),
+    "remote_share_by_family": (R.remote_share_by_family_report,
+                               market.REMOTE_SHARE_BY_FAMILY_SQL),
     "salary_benchmark": (R.salary_benchmark_report, salaries.SALARY_BENCHMARK_SQL),
     "salary_by_seniority": (R.salary_by_seniority_report, salaries.SALARY_BY_SENIORITY_SQL),
     "salary_benchmark_grid": (R.salary_benchmark_grid_report, salaries.SALARY_BENCHMARK_GRID_SQL),
