@@ -152,6 +152,39 @@ def salary_by_currency(postings: DataFrame, as_of=DEFAULT_AS_OF, window: int = 9
             .select("title_family", "currency", *_benchmark_columns()))
 
 
+def skill_salary_premium(postings: DataFrame, skills: DataFrame, as_of=DEFAULT_AS_OF,
+                         window: int = 365) -> DataFrame:
+    """Median salary of postings asking for a skill against their peers without it.
+
+    Peers share role family and currency. Both medians come from counts per
+    distinct salary: those of the skill, and those of the peer group less the
+    skill's. So no group's postings are gathered in one task, and the second
+    median needs no pass over the postings that lack the skill. Skills that
+    fewer than 10 of a group's postings ask for are left out.
+    """
+    peers = ["title_family", "currency"]
+    pop = (postings.where(F.col("salary_min").isNotNull() & F.col("title_family").isNotNull()
+                          & (F.col("posted_at") >= instant_minus(as_of, window)))
+           .select("job_id", "title_family", "salary_min",
+                   F.upper(F.trim("salary_currency")).alias("currency"))
+           .where(F.col("currency") != ""))
+    salaries = pop.groupBy(*peers, "salary_min").agg(F.count(F.lit(1)).alias("n"))
+    having = (pop.join(skills.select("job_id", "skill_name").distinct(), "job_id")
+              .groupBy(*peers, "skill_name", "salary_min").agg(F.count(F.lit(1)).alias("n_with")))
+    common = (having.groupBy(*peers, "skill_name").agg(F.sum("n_with").alias("postings"))
+              .where(F.col("postings") >= MIN_BENCHMARK_SAMPLE))
+    n_with = F.coalesce("n_with", F.lit(0))
+    medians = (common.join(salaries, peers)
+               .join(having, [*peers, "skill_name", "salary_min"], "left")
+               .groupBy(*peers, "skill_name", "postings")
+               .agg(F.percentile("salary_min", F.lit(0.5), n_with).alias("median_with"),
+                    F.percentile("salary_min", F.lit(0.5), F.col("n") - n_with)
+                    .alias("median_without")))
+    premium = F.col("median_with") / F.nullif("median_without", F.lit(0.0)) - 1
+    return medians.select(*peers, "skill_name", "postings", "median_with", "median_without",
+                          premium.alias("premium"))
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) ---------------
 
 def _pct(expr: str) -> str:
@@ -225,3 +258,23 @@ SELECT title_family, currency, CAST(n AS BIGINT) AS sample_size, {_pct("q10")} A
        {_pct("q25")} AS p25, {_pct("q50")} AS p50, {_pct("q75")} AS p75, {_pct("q90")} AS p90
 FROM g
 """
+
+SKILL_SALARY_PREMIUM_SQL = """
+WITH p AS (
+  SELECT job_id, title_family, upper(trim(salary_currency)) AS currency, salary_min
+  FROM job_postings
+  WHERE salary_min IS NOT NULL AND title_family IS NOT NULL AND trim(salary_currency) <> ''
+    AND posted_at >= TIMESTAMP '2025-07-01 00:00:00'),
+s AS (SELECT DISTINCT job_id, skill_name FROM job_skills),
+g AS (SELECT title_family, currency, skill_name, count(*) AS postings,
+             quantile_cont(salary_min, 0.5) AS median_with
+      FROM p JOIN s USING (job_id) GROUP BY ALL HAVING count(*) >= 10),
+o AS (SELECT g.title_family, g.currency, g.skill_name,
+             quantile_cont(p.salary_min, 0.5) AS median_without
+      FROM g JOIN p USING (title_family, currency)
+      WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.job_id = p.job_id AND s.skill_name = g.skill_name)
+      GROUP BY ALL)
+SELECT title_family, currency, skill_name, postings, median_with, median_without,
+       median_with / nullif(median_without, 0) - 1 AS premium
+FROM g LEFT JOIN o USING (title_family, currency, skill_name)
+"""

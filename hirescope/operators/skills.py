@@ -171,6 +171,34 @@ def skill_movers(momentum: DataFrame, limit: int = 8) -> DataFrame:
             .select("direction", "rank", "skill_name", "momentum"))
 
 
+def skill_pairs(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """Every two skills that a live posting asks for together, with their lift.
+
+    ``lift`` is how many times more postings have both than chance would give.
+    The skills of one posting are paired within its own row, so the work grows
+    with postings and with the few skills each has, never with the postings
+    that share a skill.
+    """
+    live = postings.where(is_live())
+    total = live.agg(F.count(F.lit(1))).scalar()
+    asked = (live.select("job_id").join(skills.select("job_id", "skill_name"), "job_id")
+             .where(F.col("skill_name").isNotNull())
+             .groupBy("job_id").agg(F.array_sort(F.collect_set("skill_name")).alias("names")))
+    # A skill paired with itself counts its own postings.
+    pairs = (asked.select("names", F.posexplode("names").alias("at", "skill_a"))
+             .select("skill_a", F.explode(F.slice("names", F.col("at") + 1, F.size("names")))
+                     .alias("skill_b"))
+             .groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("postings_both")))
+    single = pairs.where("skill_a = skill_b")
+    of_a = single.select("skill_a", F.col("postings_both").alias("postings_a"))
+    of_b = single.select("skill_b", F.col("postings_both").alias("postings_b"))
+    lift = (F.col("postings_both").cast("double") * total
+            / (F.col("postings_a").cast("double") * F.col("postings_b")))
+    return (pairs.where("skill_a < skill_b").join(of_a, "skill_a").join(of_b, "skill_b")
+            .select("skill_a", "skill_b", "postings_a", "postings_b", "postings_both",
+                    lift.alias("lift")))
+
+
 def approx_skill_reach(postings: DataFrame, skills: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct live postings per (skill, country), all time.
 
@@ -276,3 +304,14 @@ WHERE r <= 8 AND (SELECT least(COUNT(*), 8) FROM ds) >= 3
 UNION ALL SELECT 'declining', CAST(r AS INTEGER), skill_name, momentum FROM da
 WHERE r <= 8 AND (SELECT least(COUNT(*), 8) FROM ds) < 3
 """
+
+SKILL_PAIRS_SQL = """
+WITH live AS (SELECT job_id FROM job_postings WHERE is_active AND source_platform <> 'seed'),
+s AS (SELECT DISTINCT job_id, skill_name FROM job_skills JOIN live USING (job_id)),
+n AS (SELECT skill_name, count(*) AS c FROM s GROUP BY 1),
+b AS (SELECT x.skill_name AS skill_a, y.skill_name AS skill_b, count(*) AS c
+      FROM s x JOIN s y ON x.job_id = y.job_id AND x.skill_name < y.skill_name GROUP BY ALL)
+SELECT skill_a, skill_b, na.c AS postings_a, nb.c AS postings_b, b.c AS postings_both,
+       b.c * (SELECT count(*) FROM live) / (na.c * nb.c) AS lift
+FROM b JOIN n na ON na.skill_name = skill_a JOIN n nb ON nb.skill_name = skill_b
+"""

@@ -142,6 +142,12 @@ def skill_demand_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.skill_demand(t.skill_trends, t.job_postings, t.skill_aliases)
 
 
+def skill_pairs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which skills employers ask for together."""
+    t = Tables(spark, tables_dir)
+    return K.skill_pairs(t.job_postings, t.job_skills)
+
+
 def skill_momentum_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.skill_momentum(Tables(spark, tables_dir).skill_trends)
 
@@ -196,6 +202,12 @@ def salary_by_currency_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.salary_by_currency(Tables(spark, tables_dir).job_postings)
 
 
+def skill_salary_premium_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which skills pay, within each role family and currency."""
+    t = Tables(spark, tables_dir)
+    return S.skill_salary_premium(t.job_postings, t.job_skills)
+
+
 def remote_share_by_family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.remote_share_by_family(Tables(spark, tables_dir).job_postings)
 

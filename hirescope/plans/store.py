@@ -133,6 +133,15 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_version(self, name: str, rows: DataFrame) -> None:
+        """Write ``rows`` as the store's own version of a table that it has so
+        far read in place; the folder it builds on keeps the former one."""
+        writer = derived_partitions(name, rows).write.mode("errorifexists")
+        if name in PARTITIONED:
+            writer = writer.partitionBy(PARTITIONED[name])
+        writer.parquet(self.path(name))
+        self.copied += (name,)
+
     def replace_partition(self, name: str, period_rows: DataFrame) -> None:
         """Overwrite the partitions present in ``period_rows`` only."""
         column = PARTITIONED[name]

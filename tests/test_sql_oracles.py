@@ -6,11 +6,12 @@ import pytest
 
 from sql_compare import assert_same
 from hirescope.operators import (cleaning, companies, enrichment, identity, market, salaries,
-                                 search, skills, snapshots)
+                                 search, skills, snapshots, upkeep)
 from hirescope.plans import feed_jobs as FJ
 from hirescope.plans import raw_jobs as J
 from hirescope.plans import refresh as RF
 from hirescope.plans import reports as R
+from hirescope.plans import upkeep as UP
 from hirescope.streaming import weekly
 
 CASES = {
@@ -32,6 +33,11 @@ CASES = {
     "salary_by_currency": (R.salary_by_currency_report, salaries.SALARY_BY_CURRENCY_SQL),
     "remote_share_by_family": (R.remote_share_by_family_report,
                                market.REMOTE_SHARE_BY_FAMILY_SQL),
+    "skill_pairs": (R.skill_pairs_report, skills.SKILL_PAIRS_SQL),
+    "skill_salary_premium": (R.skill_salary_premium_report, salaries.SKILL_SALARY_PREMIUM_SQL),
+    "refresh_posting_activity": (UP.refresh_posting_activity_job, upkeep.POSTING_ACTIVITY_SQL),
+    "consolidate_companies": (UP.consolidate_companies_job, upkeep.EMPLOYER_GROUPS_SQL),
+    "rebuild_job_skills": (UP.rebuild_job_skills_job, UP.REBUILD_JOB_SKILLS_SQL),
     "salary_benchmark": (R.salary_benchmark_report, salaries.SALARY_BENCHMARK_SQL),
     "salary_by_seniority": (R.salary_by_seniority_report, salaries.SALARY_BY_SENIORITY_SQL),
     "salary_benchmark_grid": (R.salary_benchmark_grid_report, salaries.SALARY_BENCHMARK_GRID_SQL),
