@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hirescope.operators import cleaning as CL
 from hirescope.operators.cleaning import WS_RUN_SQL
 from hirescope.plans import ingest as G
+from hirescope.plans.store import TableStore
 from hirescope.sources import feeds as FD
 from hirescope.sources.tables import Tables
 
@@ -62,25 +63,27 @@ def parse_serpapi_feed(spark, tables_dir):
     return _parsed(spark, tables_dir, "serpapi")
 
 
+def parsed_once(store: TableStore, payloads: DataFrame) -> DataFrame:
+    """Parsed bodies written by feed, so that each feed's parser reads its own only."""
+    return store.stage(FD.parse_bodies(payloads), "feed")
+
+
 def union_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return FD.union_feeds(t.feed_payloads, t.location_hints).select(*FD.RAW_COLUMNS)
+    bodies = parsed_once(G.new_store(spark, tables_dir, "union-feeds"), t.feed_payloads)
+    return FD.union_parsed(bodies, t.location_hints).select(*FD.RAW_COLUMNS)
 
 
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the landed items of each feed go, from response to valid row."""
     t = Tables(spark, tables_dir)
-    return FD.feed_quality(t.feed_payloads, t.location_hints)
-
-
-def unparseable_bodies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FD.unparseable_bodies(Tables(spark, tables_dir).feed_payloads)
+    bodies = parsed_once(G.new_store(spark, tables_dir, "feed-quality"), t.feed_payloads)
+    return FD.feed_quality(bodies, t.location_hints)
 
 
 def _items(payloads: DataFrame, feed: str) -> DataFrame:
-    return (payloads.where(F.col("feed") == feed)
-            .select("feed", "request_seq", F.posexplode(FD.parsed_items(payloads, feed))
-                    .alias("item_pos", "it"))
+    return (FD.parse_bodies(payloads, (feed,))
+            .select("feed", "request_seq", F.posexplode(feed).alias("item_pos", "it"))
             .withColumn("item_pos", F.col("item_pos").cast("int")))
 
 
@@ -128,12 +131,16 @@ def filter_by_tags_job(spark: SparkSession, tables_dir: str, min_tags: int = 1)
 def ingest_feed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every landed response, union the feeds and ingest the rows into a
     copy of the folder's stored tables; returns per-platform statistics.
-    Unparseable bodies are counted per feed in the store's
-    ``unparseable_bodies`` table."""
+    Bodies that do not parse are kept in the store's ``unparseable_bodies``
+    table and counted per feed in ``unparseable_counts``."""
     t = Tables(spark, tables_dir)
     store = G.new_store(spark, tables_dir, "ingest-feeds")
-    store.append("unparseable_bodies", FD.unparseable_bodies(t.feed_payloads))
-    raw = store.stage(FD.union_feeds(t.feed_payloads, t.location_hints))
+    bodies = parsed_once(store, t.feed_payloads)
+    bad = FD.unparseable_bodies(bodies)
+    store.append_new("unparseable_bodies", bad, ["request_seq"])
+    store.append("unparseable_counts", bad.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("unparseable")))
+    raw = store.stage(FD.union_parsed(bodies, t.location_hints))
     stats = G.ingest_batch(raw, store, arrival=FD.FEED_ARRIVAL)
     return store.stage(stats)
 
@@ -394,7 +401,7 @@ m AS (SELECT *,
       FROM d WHERE nth = 1 AND description IS NOT NULL AND description <> ''),
 c AS (SELECT m.item_pos, m.request_seq, arg_min(h.country_code, h.hint_rank) AS country
       FROM m JOIN location_hints h ON h.feed = 'arbeitnow'
-       AND contains(lower(m.location_raw), h.hint)
+       AND contains(lower(m.loc), h.hint)
       GROUP BY ALL)
 SELECT id AS source_id, 'arbeitnow' AS source_platform, it ->> 'url' AS source_url,
        it ->> 'title' AS title_raw,

@@ -127,11 +127,11 @@ class TableStore:
             writer = writer.partitionBy(PARTITIONED[name])
         writer.parquet(self.path(name))
 
-    def stage(self, df: DataFrame) -> DataFrame:
+    def stage(self, df: DataFrame, *partition_by: str) -> DataFrame:
         """Materialize ``df`` under the store's staging folder and read it back."""
         path = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_version(self, name: str, rows: DataFrame) -> None:
         """Write ``rows`` as the store's own version of a table that it has so

@@ -2,8 +2,7 @@
 
 Input: a DataFrame of landed responses, one row per request, with columns
 ``request_seq, feed, body, fetched_at, request_query, request_location,
-request_country``. Each parser reads the bodies of its feed with an explicit
-item schema (``from_json`` / ``from_xml``; loose fields are read as text so a
+request_country``. Bodies are parsed with an explicit schema per feed (``from_json`` / ``from_xml``; loose fields are read as text so a
 quoted number never turns into NULL), explodes the item array with its
 position, keeps the first item per id within each request, drops items whose
 cleaned description is empty and maps the rest to raw-posting rows.
@@ -15,10 +14,10 @@ item with the ids earlier in its own array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hirescope.functions.rules import location_rules
+from hirescope.functions.rules import country_expr, location_rules
 from hirescope.functions.text import clean_html, first_nonempty, strip_ws
 from hirescope.operators import cleaning as CL
 
@@ -80,16 +79,46 @@ ITEM_FIELD = {"remoteok": None, "remotive": "jobs", "arbeitnow": "data", "himala
               "jooble": "jobs", "serpapi": "jobs_results"}
 
 
+# Where the parsers put a body that does not parse.
+CORRUPT = "_corrupt_record"
+REQUEST = ("feed", "request_seq", "fetched_at", "request_query", "request_location",
+           "request_country")
+
+
 # ---- shared helpers ---------------------------------------------------------
 
-def parsed_items(payloads: DataFrame, feed: str) -> Column:
-    """The item array of each body of ``feed``; NULL when the body does not parse."""
+def _parsed_body(feed: str) -> Column:
+    schema = BODY_SCHEMAS[feed]
     if feed == "weworkremotely":
-        parsed = F.from_xml(F.col("body"), BODY_SCHEMAS[feed])
-        return parsed["channel"]["item"]
-    parsed = F.from_json(F.col("body"), BODY_SCHEMAS[feed])
-    field = ITEM_FIELD[feed]
-    return parsed if field is None else parsed[field]
+        return F.from_xml(F.col("body"), f"{schema}, {CORRUPT} string")
+    if ITEM_FIELD[feed]:
+        schema = f"{schema[:-1]},{CORRUPT}:string>"
+    return F.from_json(F.col("body"), schema)
+
+
+def parse_bodies(payloads: DataFrame, feeds: tuple[str, ...] = tuple(FEED_RANK)) -> DataFrame:
+    """Each response of ``feeds`` parsed once.
+
+    One row per response: its request, one column per feed with the item array
+    of that feed's responses, and ``bad_body``, the text of a body that does
+    not parse. A body that parses but has no item array is not bad.
+    """
+    of_feed = {f: F.col("feed") == f for f in feeds}
+    parsed = (payloads.where(F.col("feed").isin(*feeds))
+              .select(*REQUEST, "body", *[F.when(of_feed[f], _parsed_body(f)).alias(f)
+                                          for f in feeds]))
+    items, bad = {}, F.lit(False)
+    for f in feeds:
+        body, corrupt = F.col(f), F.lit(False)
+        if f == "weworkremotely":
+            items[f] = body["channel"]["item"]
+        else:
+            items[f] = body[ITEM_FIELD[f]] if ITEM_FIELD[f] else body
+        if items[f] is not body:
+            corrupt = body[CORRUPT].isNotNull()
+        bad = bad | (of_feed[f] & items[f].isNull() & (body.isNull() | corrupt))
+    return parsed.select(*REQUEST, *[items[f].alias(f) for f in feeds],
+                         F.when(bad, F.col("body")).alias("bad_body"))
 
 
 def iso_timestamp(text: Column) -> Column:
@@ -116,23 +145,19 @@ def before_comma(text: Column) -> Column:
     return strip_ws(F.substring_index(text, ",", 1))
 
 
-def _exploded(payloads: DataFrame, feed: str, id_of) -> DataFrame:
-    """One row per item of ``feed``'s parseable bodies, first per id in a request.
+def _exploded(bodies: DataFrame, feed: str) -> DataFrame:
+    """One row per item of ``feed``'s parsed bodies, first per id in a request.
 
-    ``id_of`` maps an item struct to its id; an item is kept when the first
-    occurrence of its id in the request's item array is its own position.
+    An item is kept when the first occurrence of its id in the request's item
+    array is its own position.
     """
-    request = ["request_seq", "fetched_at", "request_query", "request_location",
-               "request_country"]
-    items = parsed_items(payloads, feed)
-    rows = (payloads.where(F.col("feed") == feed)
-            .select(*request, items.alias("items"))
-            .where(F.col("items").isNotNull())
-            .select(*request, F.transform("items", id_of).alias("ids"),
-                    F.posexplode("items").alias("item_pos", "it")))
+    id_of = ITEM_ID[feed]
+    rows = (bodies.where((F.col("feed") == feed) & F.col(feed).isNotNull())
+            .select(*REQUEST[1:], F.transform(feed, id_of).alias("ids"),
+                    F.posexplode(feed).alias("item_pos", "it")))
     first = F.array_position(F.col("ids"), id_of(F.col("it"))) == F.col("item_pos") + 1
     return (rows.where(F.coalesce(first, F.lit(False)))
-            .select(*request, F.col("item_pos").cast("int").alias("item_pos"), "it"))
+            .select(*REQUEST[1:], F.col("item_pos").cast("int").alias("item_pos"), "it"))
 
 
 def _finish(rows: DataFrame, feed: str, platform: str, **cols: Column) -> DataFrame:
@@ -199,11 +224,11 @@ def _with_country(df: DataFrame, location_hints: DataFrame, feed: str) -> DataFr
 
 # ---- the ten feeds ----------------------------------------------------------
 
-def parse_remoteok(payloads: DataFrame, location_hints: DataFrame, min_tags: int = 0) -> DataFrame:
+def parse_remoteok(bodies: DataFrame, location_hints: DataFrame, min_tags: int = 0) -> DataFrame:
     """remoteok: a top-level array whose items without id or position (the
     legal notice) are skipped; numeric salaries, kept above 10,000 and
     swapped when inverted; optional minimum of technology tags."""
-    rows = _exploded(payloads, "remoteok", ITEM_ID["remoteok"])
+    rows = _exploded(bodies, "remoteok")
     if min_tags > 0:
         rows = rows.where(CL.matching_tags(F.col("it.tags")) >= min_tags)
     lo = F.col("it.salary_min").try_cast("double").try_cast("bigint")
@@ -224,9 +249,9 @@ def parse_remoteok(payloads: DataFrame, location_hints: DataFrame, min_tags: int
     return _with_country(out, location_hints, "remoteok")
 
 
-def parse_remotive(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
+def parse_remotive(bodies: DataFrame, location_hints: DataFrame) -> DataFrame:
     """remotive: ``jobs[]``; free-text salary; exact job-type lookup."""
-    rows = _exploded(payloads, "remotive", ITEM_ID["remotive"])
+    rows = _exploded(bodies, "remotive")
     rng = CL.salary_range(F.col("it.salary"), "remotive")
     lo, hi = CL.sanitize_salary_columns(rng["salary_min"], rng["salary_max"], "generic")
     rows = rows.withColumns({"lo": lo, "hi": hi})
@@ -251,9 +276,10 @@ def _truthy(text: Column) -> Column:
                       F.lit(False))
 
 
-def parse_arbeitnow(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
-    """arbeitnow: ``data[]``; remote flag; job-type array; epoch dates."""
-    rows = _exploded(payloads, "arbeitnow", ITEM_ID["arbeitnow"])
+def parse_arbeitnow(bodies: DataFrame, location_hints: DataFrame) -> DataFrame:
+    """arbeitnow: ``data[]``; remote flag; job-type array; epoch dates. The
+    country is that of the item's own location, not of its stand-in."""
+    rows = _exploded(bodies, "arbeitnow")
     remote = _truthy(F.col("it.remote"))
     loc = F.col("it.location")
     city = first_nonempty(before_comma(loc), F.lit("Unknown"))
@@ -268,8 +294,10 @@ def parse_arbeitnow(payloads: DataFrame, location_hints: DataFrame) -> DataFrame
                   source_url=F.col("it.url"),
                   posted_at=F.coalesce(epoch_timestamp(F.col("it.created_at")),
                                        iso_timestamp(F.col("it.created_at"))),
-                  employment_type=CL.employment_from_types(F.col("it.job_types")))
-    return _with_country(out, location_hints, "arbeitnow")
+                  employment_type=CL.employment_from_types(F.col("it.job_types")),
+                  location_country=country_expr(loc, *location_hints["arbeitnow"])
+                  if "arbeitnow" in location_hints else F.lit("US"))
+    return out
 
 
 def _himalayas_id(x: Column) -> Column:
@@ -277,9 +305,9 @@ def _himalayas_id(x: Column) -> Column:
     return first_nonempty(x["id"], x["slug"], F.concat(F.lit("him_"), title20))
 
 
-def parse_himalayas(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
+def parse_himalayas(bodies: DataFrame, location_hints: DataFrame) -> DataFrame:
     """himalayas: ``jobs[]``; nested company; id fallback chain; built URL."""
-    rows = _exploded(payloads, "himalayas", ITEM_ID["himalayas"])
+    rows = _exploded(bodies, "himalayas")
     inner = _himalayas_id(F.col("it"))
     out = _finish(rows, "himalayas", "other",
                   source_id=F.concat(F.lit("himalayas_"), inner),
@@ -294,9 +322,9 @@ def parse_himalayas(payloads: DataFrame, location_hints: DataFrame) -> DataFrame
     return _with_country(out, location_hints, "himalayas")
 
 
-def parse_jobicy(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
+def parse_jobicy(bodies: DataFrame, location_hints: DataFrame) -> DataFrame:
     """jobicy: ``jobs[]``; alternative field names; carries a company domain."""
-    rows = _exploded(payloads, "jobicy", ITEM_ID["jobicy"])
+    rows = _exploded(bodies, "jobicy")
     geo = first_nonempty(F.col("it.jobGeo"), F.lit("Remote"))
     out = _finish(rows, "jobicy", "other",
                   source_id=F.concat(F.lit("jobicy_"), F.col("it.id")),
@@ -311,9 +339,9 @@ def parse_jobicy(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
     return _with_country(out, location_hints, "jobicy")
 
 
-def parse_themuse(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
+def parse_themuse(bodies: DataFrame, location_hints: DataFrame) -> DataFrame:
     """themuse: ``results[]``; a list of locations flattened to text."""
-    rows = _exploded(payloads, "themuse", ITEM_ID["themuse"])
+    rows = _exploded(bodies, "themuse")
     names = F.transform(F.coalesce(F.col("it.locations"),
                                    F.array().cast("array<struct<name:string>>")),
                         lambda l: F.coalesce(l["name"], F.lit("")))
@@ -336,10 +364,10 @@ def _wwr_id(x: Column) -> Column:
     return F.concat(F.lit("wwr_"), F.substring(F.md5(guid), 1, 12))
 
 
-def parse_weworkremotely(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
+def parse_weworkremotely(bodies: DataFrame, location_hints: DataFrame) -> DataFrame:
     """weworkremotely RSS: namespaced company and region; "Company: Title"
     item titles; ids hashed from the guid."""
-    rows = _exploded(payloads, "weworkremotely", ITEM_ID["weworkremotely"])
+    rows = _exploded(bodies, "weworkremotely")
     raw_title = clean_html(F.col("it.title"), "rss")
     has_sep = F.coalesce(raw_title.contains(": "), F.lit(False))
     prefix = strip_ws(F.substring_index(raw_title, ": ", 1))
@@ -370,10 +398,10 @@ def _request_currency(mapping: dict[str, str], key: Column) -> Column:
     return F.coalesce(F.try_element_at(m, key), F.lit("USD"))
 
 
-def parse_adzuna(payloads: DataFrame) -> DataFrame:
+def parse_adzuna(bodies: DataFrame) -> DataFrame:
     """adzuna: ``results[]``; city is the last area; country and currency
     come from the request."""
-    rows = _exploded(payloads, "adzuna", ITEM_ID["adzuna"])
+    rows = _exploded(bodies, "adzuna")
     rows = rows.withColumn("title", strip_ws(F.col("it.title"))).where(
         F.col("title").isNotNull() & (F.col("title") != ""))
     given_min = F.col("it.salary_min").try_cast("double")
@@ -403,9 +431,9 @@ def parse_adzuna(payloads: DataFrame) -> DataFrame:
                    posted_at=iso_timestamp(F.col("it.created")))
 
 
-def parse_jooble(payloads: DataFrame) -> DataFrame:
+def parse_jooble(bodies: DataFrame) -> DataFrame:
     """jooble: ``jobs[]``; the snippet is the description; dated at fetch time."""
-    rows = _exploded(payloads, "jooble", ITEM_ID["jooble"])
+    rows = _exploded(bodies, "jooble")
     rows = rows.withColumn("title", strip_ws(F.col("it.title"))).where(
         F.col("title").isNotNull() & (F.col("title") != ""))
     rng = CL.salary_range(F.col("it.salary"), "jooble")
@@ -435,10 +463,10 @@ def _serp_id(x: Column) -> Column:
     return F.concat(F.lit("serp_"), F.substring(F.md5(raw), 1, 12))
 
 
-def parse_serpapi(payloads: DataFrame) -> DataFrame:
+def parse_serpapi(bodies: DataFrame) -> DataFrame:
     """serpapi: ``jobs_results[]``; ids hashed from title, company and the
     searched location; relative dates fall back to the fetch time."""
-    rows = _exploded(payloads, "serpapi", ITEM_ID["serpapi"])
+    rows = _exploded(bodies, "serpapi")
     country = F.upper(F.col("request_country"))
     location = first_nonempty(F.col("it.location"), F.col("request_location"))
     return _finish(rows, "serpapi", "other",
@@ -477,80 +505,84 @@ ITEM_ID = {
 }
 
 
-def parse_feed(payloads: DataFrame, location_hints: DataFrame, feed: str) -> DataFrame:
-    """Raw-posting rows of one feed."""
-    if not isinstance(location_hints, dict):
-        location_hints = location_rules(location_hints)
-    parsers = {
-        "remoteok": lambda: parse_remoteok(payloads, location_hints),
-        "remotive": lambda: parse_remotive(payloads, location_hints),
-        "arbeitnow": lambda: parse_arbeitnow(payloads, location_hints),
-        "himalayas": lambda: parse_himalayas(payloads, location_hints),
-        "jobicy": lambda: parse_jobicy(payloads, location_hints),
-        "themuse": lambda: parse_themuse(payloads, location_hints),
-        "weworkremotely": lambda: parse_weworkremotely(payloads, location_hints),
-        "adzuna": lambda: parse_adzuna(payloads),
-        "jooble": lambda: parse_jooble(payloads),
-        "serpapi": lambda: parse_serpapi(payloads),
-    }
-    return parsers[feed]()
+PARSERS = {
+    "remoteok": parse_remoteok, "remotive": parse_remotive, "arbeitnow": parse_arbeitnow,
+    "himalayas": parse_himalayas, "jobicy": parse_jobicy, "themuse": parse_themuse,
+    "weworkremotely": parse_weworkremotely,
+    "adzuna": lambda bodies, _hints: parse_adzuna(bodies),
+    "jooble": lambda bodies, _hints: parse_jooble(bodies),
+    "serpapi": lambda bodies, _hints: parse_serpapi(bodies),
+}
 
 
-def union_feeds(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
-    """All ten feeds as one raw-posting set (a multiset union; nothing is
-    deduplicated across feeds). Arrival is (feed_rank, request_seq, item_pos)."""
-    location_hints = location_rules(location_hints)
+def parse_feed(payloads: DataFrame, location_hints: DataFrame, feed: str,
+               count: Observation | None = None) -> DataFrame:
+    """Raw-posting rows of one feed.
+
+    The number of its bodies that do not parse is observed as ``unparseable``
+    while the rows are computed, by ``count`` or else under the metric name
+    ``<feed>_bodies``.
+    """
+    bodies = parse_bodies(payloads, (feed,)).observe(
+        count or f"{feed}_bodies", F.count("bad_body").alias("unparseable"))
+    return PARSERS[feed](bodies, location_rules(location_hints))
+
+
+def union_parsed(bodies: DataFrame, location_hints: DataFrame) -> DataFrame:
+    """All feeds of :func:`parse_bodies` as one raw-posting set (a multiset
+    union; nothing is deduplicated across feeds). Arrival is (feed_rank,
+    request_seq, item_pos).
+
+    Every feed reads ``bodies`` for itself: write them first, partitioned by
+    feed, to read and parse each response once.
+    """
+    hints = location_rules(location_hints)
     out = None
     for feed in FEED_RANK:
-        part = parse_feed(payloads, location_hints, feed)
+        part = PARSERS[feed](bodies, hints)
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def unparseable_bodies(payloads: DataFrame) -> DataFrame:
-    """Per feed, the number of bodies that do not parse (side output)."""
-    items = None
-    for feed in FEED_RANK:
-        value = parsed_items(payloads, feed)
-        items = F.when(F.col("feed") == feed, value.isNull()) if items is None \
-            else items.when(F.col("feed") == feed, value.isNull())
-    return (payloads.select("feed", items.otherwise(F.lit(True)).alias("bad"))
-            .groupBy("feed").agg(F.count_if("bad").alias("unparseable")))
+def union_feeds(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
+    """The raw-posting set of all landed responses."""
+    return union_parsed(parse_bodies(payloads), location_hints)
+
+
+def unparseable_bodies(bodies: DataFrame) -> DataFrame:
+    """The responses among parsed ``bodies`` that did not parse, with their text."""
+    return (bodies.where(F.col("bad_body").isNotNull())
+            .select("feed", "request_seq", "fetched_at", F.col("bad_body").alias("body")))
 
 
-def feed_quality(payloads: DataFrame, location_hints: DataFrame) -> DataFrame:
+def feed_quality(bodies: DataFrame, location_hints: DataFrame) -> DataFrame:
     """Per feed, where landed items go: requests, unparseable bodies, items,
     items repeating an earlier id of their request, items dropped by the
     parser (no id, blank title or empty description), rows produced, and
     those rows that fail validation.
 
-    Body-level counts come from one aggregate per feed over its responses;
-    row-level counts from one grouped pass over the parsed union.
+    ``bodies`` come from :func:`parse_bodies`. Body-level counts come from one
+    grouped pass over them, row-level counts from one over the parsed union.
     """
-    from hirescope.operators.cleaning import validate_postings
-    per_body = None
+    sizes, repeats = [], []
     for feed in FEED_RANK:
-        items = parsed_items(payloads, feed)
-        ids = F.filter(F.transform(items, ITEM_ID[feed]), lambda i: i.isNotNull())
-        part = (payloads.where(F.col("feed") == feed)
-                .select(F.lit(feed).alias("feed"), items.isNull().alias("bad"),
-                        F.coalesce(F.size(items), F.lit(0)).alias("n"),
-                        F.coalesce(F.size(ids) - F.size(F.array_distinct(ids)), F.lit(0))
-                        .alias("repeats")))
-        per_body = part if per_body is None else per_body.unionByName(part)
-    bodies = (per_body.groupBy("feed")
-              .agg(F.count(F.lit(1)).alias("requests"),
-                   F.count_if(F.col("bad")).alias("unparseable"),
+        ids = F.filter(F.transform(feed, ITEM_ID[feed]), lambda i: i.isNotNull())
+        sizes.append(F.size(feed))
+        repeats.append(F.size(ids) - F.size(F.array_distinct(ids)))
+    per_body = bodies.select("feed", "bad_body", *[
+        F.coalesce(*[F.when(F.col(f).isNotNull(), v) for f, v in zip(FEED_RANK, values)],
+                   F.lit(0)).alias(name)
+        for name, values in (("n", sizes), ("repeats", repeats))])
+    counts = (per_body.groupBy("feed")
+              .agg(F.count(F.lit(1)).alias("requests"), F.count("bad_body").alias("unparseable"),
                    F.sum("n").alias("items"), F.sum("repeats").alias("repeated_in_request")))
     rank_to_feed = F.create_map(*[F.lit(x) for f, r in FEED_RANK.items() for x in (r, f)])
-    parsed = (validate_postings(union_feeds(payloads, location_hints))
+    parsed = (CL.validate_postings(union_parsed(bodies, location_hints))
               .groupBy(F.element_at(rank_to_feed, F.col("feed_rank")).alias("feed"))
               .agg(F.count(F.lit(1)).alias("parsed"),
                    F.count_if(~F.col("is_valid")).alias("rejected")))
-    out = bodies.join(parsed, "feed", "left").fillna(0, ["parsed", "rejected"])
+    out = counts.join(parsed, "feed", "left").fillna(0, ["parsed", "rejected"])
     return out.select(
-        "feed", F.col("requests").cast("long"), F.col("unparseable").cast("long"),
-        F.col("items").cast("long"), F.col("repeated_in_request").cast("long"),
-        (F.col("items") - F.col("repeated_in_request") - F.col("parsed")).cast("long")
-        .alias("dropped"),
-        F.col("parsed").cast("long"), F.col("rejected").cast("long"))
+        "feed", "requests", "unparseable", "items", "repeated_in_request",
+        (F.col("items") - F.col("repeated_in_request") - F.col("parsed")).alias("dropped"),
+        "parsed", "rejected")

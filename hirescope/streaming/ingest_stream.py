@@ -64,9 +64,10 @@ def ingest_feed_stream(spark: SparkSession, landing: str, store: TableStore, che
     write_stats = _stats_writer(store, "stream_statistics")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append_new("unparseable_bodies", FD.unparseable_bodies(batch)
-                         .withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
-        raw = store.stage(FD.union_feeds(batch, hints))
+        bodies = store.stage(FD.parse_bodies(batch), "feed")
+        store.append_new("unparseable_bodies", FD.unparseable_bodies(bodies)
+                         .withColumn("batch_id", F.lit(batch_id)), ["request_seq"])
+        raw = store.stage(FD.union_parsed(bodies, hints))
         kwargs = {"arrival": STREAM_FEED_ARRIVAL}
         if as_of is not None:
             kwargs["as_of"] = as_of

@@ -7,7 +7,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import Observation
 
+from hirescope.plans import feed_jobs as FJ
 from hirescope.sources import feeds as FD
 from hirescope.sources.tables import Tables
 
@@ -167,14 +169,33 @@ def test_union_and_unparseable(spark, tables_dir):
     parts = sum(FD.parse_feed(t.feed_payloads, t.location_hints, f).count() for f in FD.FEED_RANK)
     assert union.count() == parts
     bad = payloads(spark, (1, "jobicy", '{"jobs": [', None, None, None),
-                   (2, "jobicy", '{"jobs": []}', None, None, None))
-    counts = {r.feed: r.unparseable for r in FD.unparseable_bodies(bad).collect()}
-    assert counts == {"jobicy": 1}
+                   (2, "jobicy", '{"jobs": []}', None, None, None),
+                   (3, "jobicy", '{"count": 0}', None, None, None),
+                   (4, "weworkremotely", "<rss><channel></channel></rss>", None, None, None),
+                   (5, "weworkremotely", "<rss><channel><item>", None, None, None),
+                   (6, "remoteok", "", None, None, None), (7, "remoteok", "[]", None, None, None))
+    kept = {r.request_seq: r.body for r in FD.unparseable_bodies(FD.parse_bodies(bad)).collect()}
+    assert kept == {1: '{"jobs": [', 5: "<rss><channel><item>", 6: ""}
+    count = Observation()
+    FD.parse_feed(bad, t.location_hints, "jobicy", count).collect()
+    assert count.get == {"unparseable": 1}
+
+
+def test_remote_item_without_location_is_in_the_default_country(spark, hints):
+    body = json.dumps({"data": [{"slug": "a", "title": "t", "description": "d", "remote": True}]})
+    row = parse(spark, hints, "arbeitnow", (1, "arbeitnow", body, None, None, None))[0]
+    assert (row.location_raw, row.location_country) == ("Remote", "US")
+
+
+def test_union_reads_the_responses_once(spark, tables_dir):
+    plan = FJ.union_feeds_job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "feed_payloads" not in plan and plan.count("PartitionFilters: [isnotnull(feed") == 10
 
 
 def test_feed_quality_accounts_for_every_item(spark, tables_dir):
     t = Tables(spark, tables_dir)
-    report = {r.feed: r for r in FD.feed_quality(t.feed_payloads, t.location_hints).collect()}
+    report = {r.feed: r for r in FD.feed_quality(
+        FD.parse_bodies(t.feed_payloads), t.location_hints).collect()}
     assert set(report) == {r.feed for r in t.feed_payloads.select("feed").distinct().collect()}
     for feed, r in report.items():
         assert r.items == r.repeated_in_request + r.dropped + r.parsed
