@@ -165,38 +165,46 @@ def job_summary(postings: DataFrame, companies: DataFrame, as_of=DEFAULT_AS_OF,
     """Live postings since ``as_of - window`` broken down by modality, top 6
     seniorities, top 8 families (no 'Other') and top 10 employers by name.
 
-    Long form: (dimension, rank, label, postings). Each posting contributes
-    one row per dimension; one grouped count covers all dimensions, then each
-    dimension keeps its top k with a distributed top-k.
+    Long form: (dimension, rank, label, postings). One grouped count covers all
+    dimensions; employers are counted by id and only then get their names, so
+    one with very many postings joins as a single row. The total is there, as
+    0, when there are no such postings.
     """
     pop = postings.where(is_live() & (F.col("posted_at") >= instant_minus(as_of, window)))
     if family:
         pop = pop.where(F.col("title_family") == family)
     if country:
         pop = pop.where(F.col("location_country") == country.upper())
-    named = (pop.select("company_id", "work_modality", "seniority_level", "title_family")
-             .join(companies.select("company_id", "company_name"), "company_id", "left"))
-    fam_ok = F.col("title_family").isNotNull() & (F.col("title_family") != "Other")
-    pairs = F.array(
-        F.struct(F.lit("total").alias("d"), F.lit("all").alias("l")),
-        F.struct(F.lit("modality").alias("d"), F.col("work_modality").alias("l")),
-        F.struct(F.lit("seniority").alias("d"),
-                 F.coalesce("seniority_level", F.lit("unspecified")).alias("l")),
-        F.struct(F.lit("family").alias("d"), F.when(fam_ok, F.col("title_family")).alias("l")),
-        F.struct(F.lit("company").alias("d"), F.col("company_name").alias("l")))
-    long = (named.select(F.explode(pairs).alias("p"))
-            .where(F.col("p.l").isNotNull() | F.col("p.d").isin("modality"))
-            .groupBy(F.col("p.d").alias("dimension"), F.col("p.l").alias("label"))
-            .agg(F.count(F.lit(1)).alias("postings")))
+    labels = {"total": F.lit("all"), "modality": F.col("work_modality"),
+              "seniority": F.coalesce("seniority_level", F.lit("unspecified")),
+              "family": F.nullif("title_family", F.lit("Other")), "company": F.col("company_id")}
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), label.alias("label"))
+                      for d, label in labels.items()])
+    counts = (pop.select(F.inline(pairs)).groupBy("dimension", "label")
+              .agg(F.count(F.lit(1)).alias("postings")))
+    names = companies.select(F.lit("company").alias("dimension"), F.col("company_id").alias("label"),
+                             F.col("company_name").alias("name"))
+    named = (counts.join(names, ["dimension", "label"], "left")
+             .select("dimension", F.when(F.col("dimension") == "company", F.col("name"))
+                     .otherwise(F.col("label")).alias("label"), "postings")
+             .where(F.col("label").isNotNull() | (F.col("dimension") == "modality")))
+    nothing = postings.sparkSession.range(1).select(
+        F.lit("total").alias("dimension"), F.lit("all").alias("label"),
+        F.lit(0).cast("long").alias("postings"))
+    merged = (named.unionByName(nothing).groupBy("dimension", "label")
+              .agg(F.sum("postings").alias("postings")))
+    # Each modality is a group of its own here, so none is cut; the constant
+    # limit lets every task drop all but its own largest labels before the shuffle.
     order = [F.col("postings").desc(), F.col("label")]
-    parts = [long.where(F.col("dimension").isin("total", "modality"))]
-    for dim, k in SUMMARY_TOP.items():
-        parts.append(long.where(F.col("dimension") == dim).orderBy(*order).limit(k))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (ranked(out, ["dimension"], order)
-            .select("dimension", "rank", "label", F.col("postings").cast("long").alias("postings")))
+    own = F.when(F.col("dimension") == "modality", F.coalesce("label", F.lit("")))
+    largest = (ranked(merged.withColumn("_own", own), ["dimension", "_own"], order, "_first")
+               .where(F.col("_first") <= max(SUMMARY_TOP.values())))
+    limit = F.lit(None).cast("int")
+    for dimension, k in SUMMARY_TOP.items():
+        limit = F.when(F.col("dimension") == dimension, k).otherwise(limit)
+    return (ranked(largest, ["dimension"], order)
+            .where(limit.isNull() | (F.col("rank") <= limit))
+            .select("dimension", "rank", "label", "postings"))
 
 
 # ---- reference SQL (DuckDB, tables as views under their names) ---------------

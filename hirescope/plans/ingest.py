@@ -99,15 +99,22 @@ def company_rows(new_companies: DataFrame, as_of) -> DataFrame:
         now.alias("created_at"), now.alias("updated_at"))
 
 
-def bootstrap_rows(curated: DataFrame, companies: DataFrame, as_of) -> DataFrame:
+def curated_rows(new: DataFrame, as_of) -> DataFrame:
+    """Curated employers as stored company rows."""
     now = ts_lit(as_of)
-    return I.bootstrap_companies(curated, companies).select(
+    return new.select(
         "company_id", "company_name", F.array().cast("array<string>").alias("company_aliases"),
         "domain", "industry", "company_stage", "employee_count_range", "hq_country",
         F.lit(None).cast("string").alias("crunchbase_id"),
         now.alias("created_at"), now.alias("updated_at"))
 
 
+def quarantine(store: TableStore, rejected: DataFrame, as_of, arrival=tuple(ARRIVAL)) -> None:
+    """Keep rejected rows with their reasons; rows that are there already stay as they are."""
+    store.append_new("quarantine", rejected.withColumn("quarantined_at", ts_lit(as_of)),
+                     [*arrival])
+
+
 @dataclass
 class IngestResult:
     """What one ingestion run did: its statistics (one row per platform plus
@@ -134,16 +141,15 @@ def ingest(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
     spark = raw.sparkSession
     postings, companies = store.read("job_postings"), store.read("companies")
     curated, rules = store.read("curated_companies"), store.read("title_rules")
-    # bootstrap_rows already leaves out domains that are stored
-    store.append("companies", bootstrap_rows(curated, companies, as_of))
+    # bootstrap_companies already leaves out domains that are stored
+    store.append("companies", curated_rows(I.bootstrap_companies(curated, companies), as_of))
     companies = store.read("companies")
     checked = CL.validate_postings(raw)
     valid = checked.where(F.col("is_valid")).drop("reasons", "is_valid")
     rejected = checked.where(~F.col("is_valid")).drop("is_valid")
     candidates = store.stage(enrich_valid(valid, postings, companies, curated, rules, arrival))
     new_companies = I.new_companies(candidates, arrival)
-    store.append_new("quarantine", rejected.withColumn("quarantined_at", ts_lit(as_of)),
-                     [*arrival])
+    quarantine(store, rejected, as_of, arrival)
     kept = store.stage(I.dedup_postings(candidates, postings, arrival, store.stage))
     new_rows = posting_rows(kept, as_of)
     skills = store.stage(skill_rows(new_rows, store.read("skill_aliases")))

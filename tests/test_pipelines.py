@@ -12,6 +12,7 @@ from hirescope.operators import market as M
 from hirescope.operators import salaries as S
 from hirescope.operators import skills as K
 from hirescope.plans import ingest as G
+from hirescope.plans import raw_jobs as J
 from hirescope.plans import refresh as RF
 from hirescope.sources import feeds as FD
 from hirescope.sources.tables import Tables
@@ -49,6 +50,38 @@ def test_a_replayed_batch_changes_nothing(spark, tables_dir):
     assert state() == before and "inserted=0" not in before[0][0]
 
 
+def test_steps_write_their_side_outputs(spark, tables_dir):
+    store = G.new_store(spark, tables_dir, "test-steps")
+    raw = store.read("raw_postings")
+    verdicts, valid = J.validate_postings(store, raw)
+    kept = store.read("quarantine")
+    assert kept.count() == verdicts.where("not is_valid").count() > 0
+    assert kept.where("size(reasons) = 0").isEmpty()
+    assert valid.count() == verdicts.where("is_valid").count()
+    assert valid.where("salary_currency is null or location_country is null").isEmpty()
+
+    resolved = J.resolve_companies(store, raw)
+    new = {r.company_id for r in resolved.where("resolved_by = 'new'").collect()}
+    written = store.read("new_companies").collect()
+    assert {r.company_id for r in written} == new and len(written) == len(new) > 0
+    assert all(r.company_name == r.company_name.strip() != "" for r in written)
+
+    # Without its curated employers, the stored table gets them all again.
+    curated = store.read("curated_companies")
+    store.write_version("companies", store.read("companies").join(
+        curated.select("domain"), "domain", "left_anti").select(store.read("companies").columns))
+    added = J.bootstrap_companies(store)
+    assert added.count() == curated.count()
+    assert store.read("companies").join(added, "company_id", "left_semi").count() == added.count()
+    assert J.bootstrap_companies(store).isEmpty()
+
+
+def test_summary_of_no_postings_has_a_total(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    rows = M.job_summary(t.job_postings.limit(0), t.companies).collect()
+    assert [tuple(r) for r in rows] == [("total", 1, "all", 0)]
+
+
 def test_jobs_write_only_what_they_change(spark, tables_dir):
     store = G.new_store(spark, tables_dir, "test-in-place")
     stored = store.read("job_postings").count()
