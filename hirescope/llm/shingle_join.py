@@ -88,7 +88,11 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = chars // CHARS_PER_PART + 12
     # A chunk's head row has its documents' ids, set sizes and fingerprints; the
-    # others its shingles of one part, with the places of their documents.
+    # others its shingles of one part, with the places of their documents. A
+    # shingle that several documents of the chunk hold is counted as one entry,
+    # with their number above CHUNK_DOCS as its place, so a passage found
+    # everywhere costs its part one entry a chunk; the documents' places stay
+    # with the head row.
     columns = ["chunk", "head", "docs", "keys", "marks"]
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,8 +114,19 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 of_doc = np.repeat(np.arange(len(piece), dtype="<u2"), sizes)
                 usable = known[of_doc]
                 grams, of_doc = grams[usable] & np.uint64(2**48 - 1), of_doc[usable]
+                order = np.argsort(grams, kind="stable")
+                grams, of_doc = grams[order], of_doc[order]
+                first = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
+                times = np.diff(first, append=len(grams))
+                several = np.repeat(times > 1, times)
+                if several.any():
+                    rows.append((-1 - chunk % parts, chunk, False, of_doc[several].tobytes(),
+                                 _keys(grams[several]), None))
+                grams = grams[first]
+                of_doc = np.where(times > 1, CHUNK_DOCS + times, of_doc[first]).astype("<u2")
                 part = (grams % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
+                # Places in ascending order take far less room once compressed.
+                order = np.lexsort((of_doc, part))
                 cuts = np.searchsorted(part[order], np.arange(parts + 1))
                 for p in np.flatnonzero(np.diff(cuts)):
                     own = order[cuts[p]:cuts[p + 1]]
@@ -126,9 +141,10 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
         docs = np.frombuffer(b"".join(rows["docs"]), "<u2")
         order = np.argsort(grams)
         new = np.flatnonzero(np.diff(grams[order], prepend=grams[order[0]] + np.uint64(1)))
-        times = np.diff(new, append=len(grams))
+        holders = np.maximum(docs.astype(np.int32) - CHUNK_DOCS, 1)
+        times = np.add.reduceat(holders[order], new, dtype=np.int64)
         found = np.empty(len(grams), "<u4")
-        found[order] = np.repeat(times, times)
+        found[order] = np.repeat(times, np.diff(new, append=len(grams)))
         ends = np.cumsum(rows["docs"].str.len() // 2)
         out = []
         for chunk, start, end in zip(rows["chunk"], [0, *ends], ends):
@@ -141,10 +157,21 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
         head = rows[rows["head"]].iloc[0]
         ids, sizes = np.frombuffer(head["docs"], np.int64), np.frombuffer(head["keys"], np.int64)
         known = np.frombuffer(head["marks"][16 * len(ids):], bool)
-        rest = rows[~rows["head"]]
-        of_doc = np.frombuffer(b"".join(rest["docs"]), "<u2")
-        grams = _grams(b"".join(rest["keys"]))
-        order = np.lexsort((grams, np.frombuffer(b"".join(rest["marks"]), "<u4"), of_doc))
+        counted = rows[~rows["head"] & rows["marks"].notna()]
+        of_doc = np.frombuffer(b"".join(counted["docs"]), "<u2")
+        grams = _grams(b"".join(counted["keys"]))
+        found = np.frombuffer(b"".join(counted["marks"]), "<u4")
+        several = np.flatnonzero(of_doc >= CHUNK_DOCS)
+        if len(several):
+            held = rows[~rows["head"] & rows["marks"].isna()].iloc[0]
+            own = _grams(held["keys"])
+            several = several[np.argsort(grams[several])]
+            times = found[several[np.searchsorted(grams[several], own)]]
+            alone = of_doc < CHUNK_DOCS
+            of_doc = np.concatenate([of_doc[alone], np.frombuffer(held["docs"], "<u2")])
+            grams = np.concatenate([grams[alone], own])
+            found = np.concatenate([found[alone], times])
+        order = np.lexsort((grams, found, of_doc))
         grams, cuts = grams[order], np.searchsorted(of_doc[order], np.arange(len(ids) + 1))
         out = []
         for i, (doc_id, size) in enumerate(zip(ids.tolist(), sizes.tolist())):
