@@ -5,6 +5,7 @@ a page, the text length and the punctuation per occurrence say how likely it
 carries prose; both are smoothed in page order, multiplied, and held against
 their mean. The element around the paths above it is the article, of which
 every block is kept but those of menus, adverts, forms, comments and the like.
+Names of elements only hint at these: what holds the article is none of them.
 """
 
 from __future__ import annotations
@@ -21,15 +22,21 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
-# Elements that never hold article text.
-APART = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object "
-                  "script select style svg template textarea title".split())
+# Elements whose text is no part of what a page says.
+SILENT = frozenset("button canvas iframe noscript object script select style svg template textarea "
+                   "title".split())
+# Elements that stand beside an article, unless they are wrapped around it.
+APART = frozenset("aside dialog footer form menu nav".split())
 # Words in a class, id or role that mark page furniture.
 FURNITURE = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie "
     "cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice "
     "notices popup promo promoted related respond share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
+# Names and elements whose text may well be longer than the article it goes with.
+BESIDE = frozenset("aside comment comments consent cookie cookies dialog disqus footer menu nav "
+                   "related respond".split())
+ARTICLES = ("article", "main")
 CONTAINERS = frozenset("article body div html main section td".split())
 PROSE_MARKS = re.compile(r"[.,;:!?]")
 HINTS = re.compile(r"[a-z]+")
@@ -40,7 +47,11 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags, self.apart = [-1], ["#page"], [False]
+        self.parents, self.tags, self.silent = [-1], ["#page"], [False]
+        # Elements under the same tags have the same path number.
+        self.paths, self.path_numbers = [0], {}
+        # The words that mark an element as furniture, and whether it is one of BESIDE.
+        self.marks, self.beside = [frozenset()], [False]
         self.open, self.block, self.leaves = [0], 0, []
 
     def handle_starttag(self, tag, attrs):
@@ -54,13 +65,17 @@ class _Page(HTMLParser):
             self._close_before(tag)
         parent = self.open[-1]
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        inner = any(self.tags[n] in ("article", "main") for n in self.open)
+        inner = any(self.tags[n] in ARTICLES for n in self.open)
+        marks = FURNITURE.intersection(HINTS.findall(named))
+        if tag in APART or tag == "header" and not inner:
+            marks |= {tag}
         self.parents.append(parent)
         self.tags.append(tag)
-        self.apart.append(
-            self.apart[parent] or tag in APART or tag == "header" and not inner
-            or tag not in ("html", "body", "article", "main")
-            and not FURNITURE.isdisjoint(HINTS.findall(named)))
+        self.paths.append(self.path_numbers.setdefault((self.paths[parent], tag),
+                                                       len(self.path_numbers) + 1))
+        self.silent.append(self.silent[parent] or tag in SILENT)
+        self.marks.append(frozenset() if tag in ("html", "body", *ARTICLES) else marks)
+        self.beside.append(not BESIDE.isdisjoint([tag, *named.split()]))
         self.open.append(len(self.tags) - 1)
 
     def _close_before(self, tag):
@@ -83,7 +98,7 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not self.apart[self.open[-1]]:
+        if not self.silent[self.open[-1]]:
             self.leaves.append((self.open[-1], self.block, data))
 
 
@@ -91,18 +106,55 @@ def _smoothed(values: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(values, 1, mode="edge"), [0.25, 0.5, 0.25], "valid")
 
 
+def _inherited(page: _Page, own: list[bool]) -> list[bool]:
+    """Whether each element or one around it is in ``own``."""
+    found = own[:1]
+    for parent, value in zip(page.parents[1:], own[1:]):
+        found.append(value or found[parent])
+    return found
+
+
+def _drop_furniture(page: _Page) -> None:
+    """Leave out the leaves of menus, adverts, comments and the like.
+
+    An element marked as such stays if it holds an article, or if most of the
+    prose is in elements of its path and marks. Comments, footers and others that
+    can outgrow an article stay only if they hold every article, or if no
+    sentence is left without them.
+    """
+    if not any(page.marks):
+        return
+    prose, nodes = _prose(page), range(len(page.tags))
+    articles = [n for n in nodes if page.tags[n] in ARTICLES and not page.beside[n]]
+    articles = [n for n in articles if n in prose] or articles
+    held, alike = [0] * len(nodes), defaultdict(int)
+    for node in articles:
+        held[node] = 1
+    for node in reversed(nodes[1:]):
+        held[page.parents[node]] += held[node]
+    for node in nodes:
+        alike[page.paths[node], page.marks[node]] += prose.get(node, 0)
+    large = [2 * alike[page.paths[n], page.marks[n]] > prose.get(0, 0) for n in nodes]
+    wraps = [held[n] > 0 and (not page.beside[n] or held[n] == len(articles)) for n in nodes]
+    for spared in (False, True):
+        apart = _inherited(page, [
+            bool(page.marks[n]) and not wraps[n] and not (large[n] and (spared or not page.beside[n]))
+            for n in nodes])
+        kept = [leaf for leaf in page.leaves if not apart[leaf[0]]]
+        if any(PROSE_MARKS.search(text) for _, _, text in kept):
+            break
+    page.leaves = kept
+
+
 def _prose(page: _Page) -> dict[int, int]:
     """Text length by element, of the leaves whose path is likely to carry prose."""
-    path_of = [()]
-    for parent, tag in zip(page.parents[1:], page.tags[1:]):
-        path_of.append((*path_of[parent], tag))
     leaves = [(node, text) for node, _, text in page.leaves if text.strip()]
     sums = defaultdict(lambda: np.zeros(3))
     for node, text in leaves:
-        sums[path_of[node]] += (1, len(text.strip()), len(PROSE_MARKS.findall(text)))
+        sums[page.paths[node]] += (1, len(text.strip()), len(PROSE_MARKS.findall(text)))
     if not leaves:
         return {}
-    ratios = np.array([sums[path_of[node]] for node, _ in leaves])
+    ratios = np.array([sums[page.paths[node]] for node, _ in leaves])
     length, marks = ratios[:, 1] / ratios[:, 0], 1 + ratios[:, 2] / ratios[:, 0]
     fused = _smoothed(length) * _smoothed(marks)
     found: dict[int, int] = defaultdict(int)
@@ -129,12 +181,13 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    _drop_furniture(page)
     prose = _prose(page)
     if not prose:
         return ""
     # The outermost article with most of the prose, else the smallest container with nearly all.
     articles = [n for n, size in prose.items()
-                if page.tags[n] in ("article", "main") and 2 * size > prose[0]]
+                if page.tags[n] in ARTICLES and 2 * size > prose[0]]
     around = [n for n, size in prose.items() if page.tags[n] in CONTAINERS and size > 0.9 * prose[0]]
     article = min(articles) if articles else max(around, default=0)
     inside = [n == article for n in range(len(page.tags))]

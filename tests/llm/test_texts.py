@@ -57,6 +57,25 @@ def test_main_text_of_small_pages(html, text):
     assert main_text.main_text(html) == text
 
 
+# Made-up pages, whose article stands inside elements with names of page furniture.
+PROSE = "<p>A long line, with commas, that goes on for a while.</p>" * 3
+LINES = ["A long line, with commas, that goes on for a while."] * 3
+
+
+@pytest.mark.parametrize("html", [
+    f"<div class='content has-sidebar'><article>{PROSE}</article><div class=sidebar>Also, this."
+    "</div></div>",
+    f"<div class=elementor-widget-text-editor>{PROSE}</div>",
+    "".join(f"<div class=widget-text>{part}</p></div>" for part in PROSE.split("</p>")[:3]),
+    f"<form><nav><a>Home</a></nav><div>{PROSE}</div></form>",
+    f"<div class=comments-open><div>{PROSE}</div><div class=comments>{PROSE}</div></div>",
+    f"<head><meta charset=utf-8><title>Title</title><body><article>{PROSE}</article>",
+])
+def test_an_article_inside_marked_elements_is_kept(html):
+    page = f"<nav><a>Home</a></nav>{html}<footer>Notes, and more.</footer>"
+    assert main_text.main_text(page).split("\n") == LINES
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x", "old"), (1, "<p>x", "old"), (None, None, None)],
                                   "page_id long, html string, text string")
