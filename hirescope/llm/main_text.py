@@ -3,9 +3,10 @@
 Text of one kind stands under one path of tags. For every root-to-leaf path of
 a page, the text length and the punctuation per occurrence say how likely it
 carries prose; both are smoothed in page order, multiplied, and held against
-their mean. The element around the paths above it is the article, of which
-every block is kept but those of menus, adverts, forms, comments and the like.
-Names of elements only hint at these: what holds the article is none of them.
+their mean. The element around the paths above it, with the heading and text
+next to it, is the article, of which every block is kept but those of menus,
+adverts, forms, comments and the like. Names of elements only hint at these:
+what holds the article is none of them.
 """
 
 from __future__ import annotations
@@ -37,9 +38,11 @@ FURNITURE = frozenset(
 BESIDE = frozenset("aside comment comments consent cookie cookies dialog disqus footer menu nav "
                    "related respond".split())
 ARTICLES = ("article", "main")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article body div html main section td".split())
 PROSE_MARKS = re.compile(r"[.,;:!?]")
 HINTS = re.compile(r"[a-z]+")
+WORD = re.compile(r"\w")
 
 
 class _Page(HTMLParser):
@@ -138,8 +141,8 @@ def _drop_furniture(page: _Page) -> None:
     wraps = [held[n] > 0 and (not page.beside[n] or held[n] == len(articles)) for n in nodes]
     for spared in (False, True):
         apart = _inherited(page, [
-            bool(page.marks[n]) and not wraps[n] and not (large[n] and (spared or not page.beside[n]))
-            for n in nodes])
+            bool(page.marks[n]) and not wraps[n]
+            and not (large[n] and (spared or not page.beside[n])) for n in nodes])
         kept = [leaf for leaf in page.leaves if not apart[leaf[0]]]
         if any(PROSE_MARKS.search(text) for _, _, text in kept):
             break
@@ -167,6 +170,35 @@ def _prose(page: _Page) -> dict[int, int]:
     return found
 
 
+def _around(page: _Page, core: int) -> list[tuple[int, int, str]]:
+    """The leaves of the element ``core``, and of the headings and text next to it.
+
+    Next to it is what shares the closest element that has other text and a
+    heading of the page's highest level. Blocks of nothing but links are left out.
+    """
+    linked, headed = (_inherited(page, [tag in tags for tag in page.tags])
+                      for tags in (("a",), HEADINGS))
+    texts, titles = [0] * len(page.tags), [0] * len(page.tags)
+    said = set()
+    for node, block, text in page.leaves:
+        if (headed[node] or not linked[node]) and WORD.search(text):
+            said.add(block)
+            texts[node] += 1
+    for node in range(len(page.tags) - 1, 0, -1):
+        texts[page.parents[node]] += texts[node]
+    top = min((tag for tag, size in zip(page.tags, texts) if size and tag in HEADINGS), default="")
+    for node in range(len(page.tags) - 1, 0, -1):
+        titles[node] += page.tags[node] == top and texts[node] > 0
+        titles[page.parents[node]] += titles[node]
+    whole = core
+    while whole > 0 and (texts[whole] == texts[core] or titles[0] and not titles[whole]):
+        whole = page.parents[whole]
+    inside, kept = (_inherited(page, [n == around for n in range(len(page.tags))])
+                    for around in (whole, core))
+    return [leaf for leaf in page.leaves
+            if kept[leaf[0]] or inside[leaf[0]] and leaf[1] in said]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty for a page without text, or null.
 
@@ -185,18 +217,17 @@ def main_text(html: str | None) -> str:
     prose = _prose(page)
     if not prose:
         return ""
-    # The outermost article with most of the prose, else the smallest container with nearly all.
-    articles = [n for n, size in prose.items()
-                if page.tags[n] in ARTICLES and 2 * size > prose[0]]
-    around = [n for n, size in prose.items() if page.tags[n] in CONTAINERS and size > 0.9 * prose[0]]
-    article = min(articles) if articles else max(around, default=0)
-    inside = [n == article for n in range(len(page.tags))]
-    for node in range(article + 1, len(page.tags)):
-        inside[node] = inside[page.parents[node]]
+    # The outermost article with most of the prose, else what is around all of it.
+    articles = [n for n, size in prose.items() if page.tags[n] in ARTICLES and 2 * size > prose[0]]
+    if articles:
+        inside = _inherited(page, [n == min(articles) for n in range(len(page.tags))])
+        leaves = [leaf for leaf in page.leaves if inside[leaf[0]]]
+    else:
+        leaves = _around(page, max((n for n, size in prose.items() if page.tags[n] in CONTAINERS
+                                    and size == prose[0]), default=0))
     blocks: dict[int, list[str]] = defaultdict(list)
-    for node, block, text in page.leaves:
-        if inside[node]:
-            blocks[block].append(text)
+    for _, block, text in leaves:
+        blocks[block].append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
 

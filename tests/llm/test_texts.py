@@ -76,6 +76,19 @@ def test_an_article_inside_marked_elements_is_kept(html):
     assert main_text.main_text(page).split("\n") == LINES
 
 
+# Made-up pages without an article element.
+@pytest.mark.parametrize("html", [
+    f"<div class=post><h1>Title</h1><p>Lead</p><div class=entry>{PROSE * 9}</div><p>Closing</p>"
+    "</div>",
+    f"<h1><a>Title</a></h1><p>Lead</p><div><div>{PROSE * 9}</div></div><div><p>Closing</p>"
+    "<ul><li><a>Another page</a></ul></div><div class=share>Share this.</div>",
+    f"<div><h2>Title</h2><div><p>Lead</p><div>{PROSE * 9}</div></div><div>Closing</div></div>",
+])
+def test_text_around_a_long_body_is_kept(html):
+    page = f"<nav><a>Home</a></nav>{html}<footer>Notes, and more.</footer>"
+    assert main_text.main_text(page).split("\n") == ["Title", "Lead", *LINES * 9, "Closing"]
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x", "old"), (1, "<p>x", "old"), (None, None, None)],
                                   "page_id long, html string, text string")
