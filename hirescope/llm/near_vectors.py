@@ -78,33 +78,12 @@ def _packed(vectors: DataFrame, id_col: str, vector_col: str, dtype: str) -> Dat
                           ).mapInPandas(pack, "vec_id long, vector binary")
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id",
-                 vector_col: str = "embedding", seed: int = 0) -> DataFrame:
-    """Links and components of vectors whose cosine is at least ``cosine``.
+def _linked(texts: DataFrame, rows: int, cosine: float, dtype: str, seed: int) -> DataFrame:
+    """``first_id, links, component`` of those of the distinct vectors that have links.
 
-    Returns one row per input row: ``vec_id, n_links`` (other rows linked
-    directly), ``component_id`` (smallest id reachable by links, itself
-    included) and ``kept`` (it is that smallest one). Vectors that are null,
-    empty, zero or hold null or non-finite components link with nothing, nor do
-    those of another length than most. Equal vectors are linked and compared
-    with others once. Other columns are left out; an empty table stays empty.
+    ``texts`` has ``first_id, copies, vector`` in so many rows, all of one length.
     """
-    wide = "array<double>" in vectors.select(vector_col).dtypes[0][1]
-    dtype = "<f8" if wide else "<f4"
-    packed = written_table(_packed(vectors, id_col, vector_col, dtype)
-                           .withColumn("vector_key", F.md5("vector")), "near-packed")
-    length = (packed.where("vector is not null").groupBy(F.length("vector").alias("bytes"))
-              .count().orderBy(F.desc("count"), "bytes").first())
-    alone = packed.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                          F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if length is None:
-        return alone
-    texts = written_table(
-        packed.where(F.length("vector") == length.bytes).groupBy("vector_key")
-        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"),
-             F.first("vector").alias("vector")), "near-distinct")
-
-    bits, tables = table_shape(texts.count(), cosine)
+    bits, tables = table_shape(rows, cosine)
     sample = texts.orderBy(F.xxhash64("first_id", F.lit(seed))).limit(FIT_ROWS).toPandas()
     unit, rng = _unit(sample["vector"], dtype), np.random.default_rng(seed)
     directions = learn_rotation(unit, rng)
@@ -121,7 +100,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
                                in_table=np.tile(np.arange(tables), len(batch)),
                                bucket=codes.ravel())
 
-    entries = texts.drop("vector_key").mapInPandas(
+    entries = texts.mapInPandas(
         index, "first_id long, copies long, vector binary, codes array<long>, "
                "in_table int, bucket long")
     paired = paired_blocks(entries, ["in_table", "bucket"], "first_id", BLOCK_ROWS)
@@ -153,11 +132,40 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
         .applyInPandas(compare, "first_id long, links long, root long"), "near-links")
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("first_id", "root"))
-    by_text = (texts.select("vector_key", "first_id", "copies").join(links, "first_id", "left")
-               .join(roots.withColumnRenamed("node", "first_id"), "first_id", "left")
-               .select("vector_key",
-                       (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
-                       F.coalesce("component", "first_id").alias("component")))
+    return (links.join(roots.withColumnRenamed("node", "first_id"), "first_id", "left")
+            .select("first_id", "links", "component"))
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id",
+                 vector_col: str = "embedding", seed: int = 0) -> DataFrame:
+    """Links and components of vectors whose cosine is at least ``cosine``.
+
+    Returns one row per input row: ``vec_id, n_links`` (other rows linked
+    directly), ``component_id`` (smallest id reachable by links, itself
+    included) and ``kept`` (it is that smallest one). Vectors that are null,
+    empty, zero or hold null or non-finite components link with nothing. Vectors
+    of different lengths do not link, and each length is indexed on its own. Equal
+    vectors are linked and compared with others once. Other columns are left out;
+    an empty table stays empty.
+    """
+    wide = "array<double>" in vectors.select(vector_col).dtypes[0][1]
+    dtype = "<f8" if wide else "<f4"
+    packed = written_table(_packed(vectors, id_col, vector_col, dtype)
+                           .withColumn("vector_key", F.md5("vector")), "near-packed")
+    texts = written_table(
+        packed.where("vector is not null").groupBy("vector_key")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"),
+             F.first("vector").alias("vector")).withColumn("bytes", F.length("vector")),
+        "near-distinct")
+    linked = vectors.sparkSession.createDataFrame(
+        [], "first_id long, links long, component long, bytes int")
+    for length in texts.groupBy("bytes").count().where("count > 1").orderBy("bytes").collect():
+        alike = texts.where(F.col("bytes") == length["bytes"]).drop("bytes", "vector_key")
+        linked = linked.union(_linked(alike, length["count"], cosine, dtype, seed)
+                              .withColumn("bytes", F.lit(length["bytes"])))
+    by_text = texts.join(linked, ["bytes", "first_id"], "left").select(
+        "vector_key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
+        F.coalesce("component", "first_id").alias("component"))
     component = F.coalesce("component", "vec_id")
     return packed.join(by_text, "vector_key", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),

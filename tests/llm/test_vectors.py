@@ -45,6 +45,20 @@ def test_links_match_brute_force(spark):
     assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(len(odd)))
 
 
+def test_every_length_has_its_own_links(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(40, 24)))]
+    near = rng.normal(size=16) + rng.normal(scale=0.01, size=(5, 16))
+    rows += [(i, v.tolist()) for i, v in enumerate(near, 30)]  # some ids occur in both lengths
+    rows += [(50, [1.0, 2.0]), (51, [1.0, 2.0]), (52, [3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = near_vectors.near_vectors(table, 0.95).collect()
+    want = [(i, 0, i, True) for i in [*range(40), 52]]
+    want += [(i, 4, 30, i == 30) for i in range(30, 35)]
+    want += [(50, 1, 50, True), (51, 1, 50, False)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
 def test_large_buckets_are_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(2)
