@@ -13,6 +13,9 @@ that applies it to a folder of stored tables:
 * ``mixing``        - sources mixed to target weights
 * ``quality``       - a quality score from an additive model with interactions
 * ``sharding``      - shards of near-equal bytes by differencing
+* ``prefix_tree``   - openings that conversations share, in double-array tries
+* ``line_dedup``    - lines that an earlier document holds, by levelled sorted runs
+* ``spelling``      - words grouped with their correct spelling, by Bloom-guided edits
 
 ``storage``, ``numbering``, ``components`` and ``tokens`` are shared helpers.
 """
