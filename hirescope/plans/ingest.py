@@ -18,6 +18,7 @@ without duplicates. Re-running the same input inserts nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from hirescope.operators import enrichment as E
 from hirescope.operators import identity as I
 from hirescope.operators.cleaning import ARRIVAL
 from hirescope.operators.common import DEFAULT_AS_OF, ts_lit
-from hirescope.plans.store import TableStore
+from hirescope.plans.store import TableStore, holding
 from hirescope.session import new_work_dir
 from hirescope.sources.tables import Tables
 
@@ -126,19 +127,24 @@ class IngestResult:
 
 
 def ingest_batch(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
-                 arrival=tuple(ARRIVAL)) -> DataFrame:
+                 arrival=tuple(ARRIVAL),
+                 record: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Ingest one batch of raw postings into ``store``; returns statistics.
 
     One row per source_platform of the input plus ``ALL``: processed,
     rejected, inserted, skipped (processed - rejected - inserted) and skills.
     """
-    return ingest(raw, store, as_of, arrival).statistics
+    return ingest(raw, store, as_of, arrival, record).statistics
 
 
-def ingest(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
-           arrival=tuple(ARRIVAL)) -> IngestResult:
-    """Ingest one batch of raw postings into ``store`` (see the module notes)."""
-    spark = raw.sparkSession
+def ingest(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF, arrival=tuple(ARRIVAL),
+           record: Callable[[DataFrame], None] | None = None) -> IngestResult:
+    """Ingest one batch of raw postings into ``store`` (see the module notes).
+
+    ``record`` is given the statistics before the first posting is written. A run
+    that stops at any point and starts again therefore records the same: either
+    nothing was stored yet, or the first record stands.
+    """
     postings, companies = store.read("job_postings"), store.read("companies")
     curated, rules = store.read("curated_companies"), store.read("title_rules")
     # bootstrap_companies already leaves out domains that are stored
@@ -147,12 +153,18 @@ def ingest(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
     checked = CL.validate_postings(raw)
     valid = checked.where(F.col("is_valid")).drop("reasons", "is_valid")
     rejected = checked.where(~F.col("is_valid")).drop("is_valid")
-    candidates = store.stage(enrich_valid(valid, postings, companies, curated, rules, arrival))
+    # A small batch reads only the stored files that can hold its keys or hashes.
+    candidates = store.stage(enrich_valid(valid, holding(postings, valid, "source_id"), companies,
+                                          curated, rules, arrival))
     new_companies = I.new_companies(candidates, arrival)
     quarantine(store, rejected, as_of, arrival)
-    kept = store.stage(I.dedup_postings(candidates, postings, arrival, store.stage))
+    kept = store.stage(I.dedup_postings(
+        candidates, holding(postings, candidates, "content_hash"), arrival, store.stage))
     new_rows = posting_rows(kept, as_of)
     skills = store.stage(skill_rows(new_rows, store.read("skill_aliases")))
+    statistics = store.stage(_statistics(checked, rejected, kept, skills, new_rows))
+    if record:
+        record(statistics)
     # New employers are names no stored company has, and kept postings have
     # keys the store lacks (deduplication checked both against the store as
     # this run read it), so both are plain appends; a retry recomputes them
@@ -161,11 +173,10 @@ def ingest(raw: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF,
     store.append("companies", company_rows(new_companies, as_of))
     store.append_new("job_skills", skills)
     store.append("job_postings", new_rows)
-    return IngestResult(_statistics(spark, checked, rejected, kept, skills, new_rows),
-                        new_rows, skills, rejected)
+    return IngestResult(statistics, new_rows, skills, rejected)
 
 
-def _statistics(spark: SparkSession, raw: DataFrame, rejected: DataFrame, kept: DataFrame,
+def _statistics(raw: DataFrame, rejected: DataFrame, kept: DataFrame,
                 skills: DataFrame, new_rows: DataFrame) -> DataFrame:
     skills_per = (skills.join(new_rows.select("job_id", "source_platform"), "job_id")
                   .groupBy("source_platform").agg(F.count(F.lit(1)).alias("skills")))
@@ -199,5 +210,4 @@ def ingest_raw_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every raw posting of ``tables_dir`` into a copy of its stored
     tables and report per-platform statistics."""
     store = new_store(spark, tables_dir, "ingest-raw")
-    stats = ingest_batch(Tables(spark, tables_dir).raw_postings, store)
-    return store.stage(stats)
+    return ingest_batch(Tables(spark, tables_dir).raw_postings, store)

@@ -8,8 +8,8 @@ deduplication state, so any lateness is accepted and no watermark is used.
 Exactly-once: the stream's checkpoint records which files each batch
 covered, and every write of a batch is insert-if-absent, so a batch that is
 replayed after a failure changes nothing it already wrote. Per-batch
-statistics are written to a partition named by the batch id (overwritten on
-replay).
+statistics are written to a partition named by the batch id before the batch's
+postings, so a stop at any point leaves them right.
 """
 
 from __future__ import annotations
@@ -38,14 +38,16 @@ def _run(stream: DataFrame, handle, checkpoint: str, max_files: int | None) -> N
         raise query.exception()
 
 
-def _stats_writer(store: TableStore, name: str):
-    # A replayed batch finds its rows stored and would count none as new, so
-    # the statistics of its first run stay.
-    def write(stats: DataFrame, batch_id: int) -> None:
-        (stats.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("ignore")
-         .parquet(f"{store.root}/{name}/batch_id={batch_id}"))
-    return write
+def _ingest_numbered(raw: DataFrame, batch_id: int, store: TableStore, **options) -> None:
+    """Ingest a micro-batch and keep its statistics under its number."""
+    def record(statistics: DataFrame) -> None:
+        # A replayed batch may find its rows stored and count none as new. Its
+        # first statistics were complete before any row was stored, and stay.
+        folder = f"{store.root}/stream_statistics/batch_id={batch_id}"
+        if not store.is_path(f"{folder}/_SUCCESS"):
+            statistics.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(folder)
+
+    ingest_batch(raw, store, record=record, **options)
 
 
 def ingest_feed_stream(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
@@ -61,7 +63,6 @@ def ingest_feed_stream(spark: SparkSession, landing: str, store: TableStore, che
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.parquet(landing)
-    write_stats = _stats_writer(store, "stream_statistics")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bodies = store.stage(FD.parse_bodies(batch), "feed")
@@ -71,7 +72,7 @@ def ingest_feed_stream(spark: SparkSession, landing: str, store: TableStore, che
         kwargs = {"arrival": STREAM_FEED_ARRIVAL}
         if as_of is not None:
             kwargs["as_of"] = as_of
-        write_stats(ingest_batch(raw, store, **kwargs), batch_id)
+        _ingest_numbered(raw, batch_id, store, **kwargs)
 
     _run(stream, handle, checkpoint, max_files_per_batch)
 
@@ -85,13 +86,12 @@ def ingest_raw_stream(spark: SparkSession, landing: str, store: TableStore, chec
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.parquet(landing)
-    write_stats = _stats_writer(store, "stream_statistics")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kwargs = {"arrival": tuple(ARRIVAL)}
         if as_of is not None:
             kwargs["as_of"] = as_of
-        write_stats(ingest_batch(batch, store, **kwargs), batch_id)
+        _ingest_numbered(batch, batch_id, store, **kwargs)
 
     _run(stream, handle, checkpoint, max_files_per_batch)
 
