@@ -2,7 +2,10 @@
 
 Paging uses Spark's distributed top-k (``orderBy(...).offset(...).limit(...)``
 plans as TakeOrderedAndProject), so a page never sorts the whole table in one
-task. Details for a page are joined only for the page's ids.
+task. That top-k keeps every row up to the page, so a deep page first looks for
+the row it starts with: rows are counted per range of the sort key, and only the
+range that holds the offset is divided further and at last sorted. Details for
+a page are joined only for the page's ids.
 """
 
 from __future__ import annotations
@@ -16,6 +19,12 @@ from hirescope.operators.common import is_live, ranked, ts_lit
 
 SORTS = ("newest", "oldest", "salary_desc", "salary_asc")
 MAX_PAGE_SIZE = 100
+# Offsets beyond this are found by counting ranges.
+DEEP_OFFSET = 10_000
+# Most rows that one task sorts to find where a deep page starts.
+RANGE_ROWS = 100_000
+# Ranges counted at a time.
+RANGES = 64
 SEARCH_COLUMNS = ("job_id", "title_raw", "location_country", "work_modality", "salary_min",
                   "posted_at")
 COMPANY_FIELDS = (("company_id", "company_id"), ("company_name", "company_name"),
@@ -91,14 +100,85 @@ def sort_order(sort: str) -> list[Column]:
     raise ValueError(f"sort must be one of {SORTS}")
 
 
+def sort_keys(sort: str) -> list[Column]:
+    """The order of :func:`sort_order` as whole numbers, all ascending and never
+    null, followed by ``job_id`` itself."""
+    last = F.lit(2**63 - 1)
+    posted = F.unix_micros("posted_at")
+    newest = F.coalesce(-posted, F.lit(-2**63))
+    salary = F.col("salary_min").cast("long")
+    return {"newest": [newest], "oldest": [F.coalesce(posted, last)],
+            "salary_desc": [F.coalesce(-salary, last), newest],
+            "salary_asc": [F.coalesce(salary, last), newest]}[sort] + [F.col("job_id")]
+
+
+def _id_piece(place: int) -> Column:
+    """Seven bytes of ``job_id`` from ``place`` on as a number that sorts like them."""
+    piece = F.hex(F.substring(F.col("job_id").cast("binary"), place + 1, 7))
+    return F.conv(F.rpad(piece, 14, "0"), 16, 10).cast("long")
+
+
+def row_at(matches: DataFrame, sort: str, offset: int):
+    """Sort keys of the row that ``offset`` rows precede, or None beyond the last.
+
+    Each pass over the rest counts it per range of one key and goes on with the
+    range that holds the row. A key value that many rows share becomes a range
+    of its own, and the next key divides it. Job ids are told apart by 21 bytes.
+    """
+    keys = sort_keys(sort)
+    rest = matches.select(*[k.alias(f"k{i}") for i, k in enumerate(keys)], "job_id")
+    columns = [F.col(f"k{i}") for i in range(len(keys) - 1)]
+    for key in columns + [_id_piece(place) for place in (0, 7, 14)]:
+        while True:
+            shares = [i / RANGES for i in range(1, RANGES)]
+            rows, low, high, bounds = rest.agg(F.count("*"), F.min(key), F.max(key),
+                                               F.percentile_approx(key, shares)).first()
+            if offset >= rows:
+                return None
+            if rows <= RANGE_ROWS or low == high:
+                break
+            # A bound just below each bound keeps a common value to itself.
+            bounds = sorted({b for bound in bounds for b in (bound - 1, bound) if low <= b < high})
+            place = sum(((key > b).cast("int") for b in bounds), F.lit(0))
+            counts = dict(rest.groupBy(place.alias("place")).count().collect())
+            at = 0
+            while offset >= counts.get(at, 0):
+                offset -= counts.get(at, 0)
+                at += 1
+            if at > 0:
+                rest = rest.where(key > bounds[at - 1])
+            if at < len(bounds):
+                rest = rest.where(key <= bounds[at])
+        if rows <= RANGE_ROWS:
+            break
+    order = [f"k{i}" for i in range(len(keys))]
+    return rest.select(*order).orderBy(*order).offset(offset).limit(1).first()
+
+
+def from_row(matches: DataFrame, sort: str, start) -> DataFrame:
+    """``matches`` from the row with the sort keys ``start`` on."""
+    keys = sort_keys(sort)
+    reached = keys[-1] >= F.lit(start[-1])
+    for key, value in zip(reversed(keys[:-1]), reversed(start[:-1])):
+        reached = (key > F.lit(value)) | ((key == F.lit(value)) & reached)
+    return matches.where(reached)
+
+
 def page_postings(matches: DataFrame, sort: str = "newest", page_size: int = 20,
                   offset: int = 0) -> DataFrame:
     """Rows ``offset+1 .. offset+page_size`` of ``matches`` in the sort order,
-    with ``page_rank`` within the page and the total match count."""
+    with ``page_rank`` within the page and the total match count.
+
+    An offset beyond ``DEEP_OFFSET`` runs a few counts at once, which need
+    distinct ``job_id``s."""
     order = sort_order(sort)
     page_size = max(1, min(page_size, MAX_PAGE_SIZE))
     total = matches.agg(F.count(F.lit(1))).scalar()
-    page = matches.orderBy(*order).offset(offset).limit(page_size)
+    page = matches
+    if offset > DEEP_OFFSET:
+        start = row_at(matches, sort, offset)
+        page, offset = (from_row(matches, sort, start) if start else matches.limit(0)), 0
+    page = page.orderBy(*order).offset(offset).limit(page_size)
     return (ranked(page, [], order, "page_rank")
             .withColumn("total_count", total.cast("long")))
 

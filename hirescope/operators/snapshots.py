@@ -52,6 +52,11 @@ def skill_trends_snapshot(postings: DataFrame, skills: DataFrame, period=DEFAULT
 def _share_change(trends: DataFrame, current: DataFrame, band: tuple[int, int, int],
                   out_col: str) -> DataFrame:
     lo, hi, target = band
+    # The band of all current periods, so that a scan of the history skips the others.
+    periods = current.agg(F.max("period").alias("latest"), F.min("period").alias("first"))
+    trends = trends.where(F.col("period").between(
+        F.date_sub(periods.select("first").scalar(), hi),
+        F.date_sub(periods.select("latest").scalar(), lo)))
     hist = trends.select(
         F.col("skill_name").alias("h_skill"), F.col("title_family").alias("h_family"),
         F.col("location_country").alias("h_country"), F.col("window_days").alias("h_window"),

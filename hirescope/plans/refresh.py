@@ -165,25 +165,29 @@ def history_rows(postings: DataFrame, skills: DataFrame, periods: list[dt.date],
                  windows=N.TREND_WINDOWS) -> DataFrame:
     """Bounded snapshots for many periods in one pass.
 
-    Each live posting is exploded into the (period, window) pairs whose range
-    ``[period - N days, period + 1 day)`` contains it, so every period and
-    window is one group of a single aggregation.
+    Postings are counted once per posting day; a period and window then adds up
+    the days of ``[period - N days, period]``. What is repeated per period and
+    window is a day's count, not its postings.
     """
     pairs = F.array(*[F.struct(F.lit(p).alias("period"), F.lit(int(w)).alias("window_days"))
                       for p in periods for w in windows])
-    t = F.col("posted_at")
-    inside = F.filter(pairs, lambda s: (t >= F.to_timestamp(F.date_sub(s["period"], s["window_days"])))
-                      & (t < F.to_timestamp(F.date_add(s["period"], 1))))
+    inside = F.filter(pairs, lambda s: F.col("day").between(
+        F.date_sub(s["period"], s["window_days"]), s["period"]))
+    group = ["skill_name", "title_family", "location_country"]
+
+    def summed(days: DataFrame, by: list[str], name: str) -> DataFrame:
+        return (days.select(*by, "n", F.explode(inside).alias("pw"))
+                .groupBy(*by, "pw.period", "pw.window_days").agg(F.sum("n").alias(name)))
+
     live = (postings.where(is_live() & F.col("posted_at").isNotNull())
             .select("job_id", "title_family", "location_country",
-                    F.explode(inside).alias("pw"))
-            .select("job_id", "title_family", "location_country", "pw.period", "pw.window_days"))
-    totals = live.groupBy("period", "window_days").agg(F.count(F.lit(1)).alias("window_total"))
-    counts = (live.join(skills.select("job_id", "skill_name"), "job_id")
-              .groupBy("skill_name", "title_family", "location_country", "period", "window_days")
-              .agg(F.countDistinct("job_id").alias("posting_count")))
+                    F.to_date("posted_at").alias("day")))
+    totals = summed(live.groupBy("day").agg(F.count(F.lit(1)).alias("n")), [], "window_total")
+    daily = (live.join(skills.select("job_id", "skill_name"), "job_id")
+             .groupBy(*group, "day").agg(F.countDistinct("job_id").alias("n")))
     from hirescope.functions.numeric import ratio_half_up
-    return (counts.join(F.broadcast(totals), ["period", "window_days"])
+    return (summed(daily, group, "posting_count")
+            .join(F.broadcast(totals), ["period", "window_days"])
             .select("skill_name", "title_family", "location_country", "period",
                     F.col("window_days").cast("int").alias("window_days"),
                     F.col("posting_count").cast("long").alias("posting_count"),

@@ -45,3 +45,10 @@ def test_window_bound_pushed_to_scan(spark, tables_dir):
 def test_title_rules_are_compiled_not_joined(spark, tables_dir):
     plan = plan_of(R.classify_title_family_report(spark, tables_dir))
     assert "Join" not in plan and "title_rules" not in plan
+
+
+@pytest.mark.parametrize("job", [R.skill_mom_change_report, R.skill_yoy_change_report])
+def test_history_scan_is_limited_to_the_band(spark, tables_dir, job):
+    scans = [line for line in plan_of(job(spark, tables_dir)).splitlines()
+             if "FileScan" in line and "posting_share" in line and "date_sub" in line]
+    assert scans and all("period" in line for line in scans)
