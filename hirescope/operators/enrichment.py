@@ -9,23 +9,26 @@
 
 Skill matching avoids testing every alias against every description. An alias
 can only match where each of its letter runs is a whole ``[a-z]+`` token of
-the lower-cased text (its neighbours must not be ASCII letters). So each
-description contributes its distinct tokens, those are joined to the alias
-table on each alias's longest letter run, and only the surviving candidates
-are checked with a regular expression. The join is against the small,
-size-checked alias table, so it happens in the scan stage with no shuffle;
-the only shuffle is the per-(posting, skill) choice of the winning alias,
-which is partially aggregated before it leaves the task.
+the lower-cased text (its neighbours must not be ASCII letters). So every alias
+is filed under its longest letter run in a constant table of hash slots, and a
+row looks up its own distinct tokens there; only the aliases it finds are
+searched for in the text. All of that happens inside the row: the text is
+neither copied nor joined. The only shuffle is the per-(posting, skill) choice
+of the winning alias, which is partially aggregated before it leaves the task.
 """
 
 from __future__ import annotations
 
+import json
+import re
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.rules import (family_expr, family_rules, seniority_expr,
                                        seniority_rules)
-from hirescope.functions.text import WS, clean_title
+from hirescope.functions.text import WS, clean_title, java_quote
 
 # Cue phrases that mark a skill as required; a space stands for one or more
 # whitespace characters.
@@ -39,8 +42,12 @@ PREFERRED_CUES = (
     "nice to have", "nice-to-have", "preferred", "bonus", "plus", "familiarity",
     "exposure to", "ideally", "experience with [^\n]{0,30} is a (plus|bonus)",
 )
-# Largest alias table that is broadcast and compiled into the token set.
-MAX_ALIASES = 20_000
+# Aliases that one pass over the descriptions looks for; more take more passes.
+ALIASES_PER_PASS = 50_000
+# Slots of the table that a description's tokens are looked up in.
+ALIAS_SLOTS = 4096
+ALIAS_TYPE = ("array<array<struct<token: string, alias: string, skill_name: string, "
+              "skill_category: string, alias_rank: int, pattern: string>>>")
 # Characters of description text looked at before a skill mention.
 CUE_WINDOW = 200
 # Labels: (is_required, confidence) for each outcome of the cue comparison.
@@ -84,34 +91,82 @@ def infer_seniority(postings: DataFrame, title_rules: DataFrame,
     return postings.withColumn("seniority_level", seniority_column(title_rules, title_col))
 
 
-def _join_token(alias: Column) -> Column:
-    """The longest ``[a-z]+`` run of an alias (the first on ties; empty when
-    the alias has no letters)."""
-    runs = F.regexp_extract_all(alias, F.lit("[a-z]+"), 0)
-    return F.aggregate(runs, F.lit(""),
-                       lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
+def _join_token(alias: str) -> str:
+    """The longest ``[a-z]+`` run of an alias (empty when it has no letters)."""
+    return max(re.findall("[a-z]+", alias), key=len, default="")
 
 
-def alias_candidates(skill_aliases: DataFrame) -> DataFrame:
-    """The alias table prepared for matching, size-checked for broadcast.
+def _alias_pattern(alias: str) -> str:
+    """Matches a text from its start to the end of the first mention of ``alias``."""
+    return f"(?s)^.*?(?<![a-z]){java_quote(alias)}(?![a-z])"
 
-    One row per (skill, alias) with its best rank, the longest letter run of
-    the alias (the join token; empty for aliases without letters) and the
-    regular expression that confirms a match and measures its offset.
-    """
-    token = _join_token(F.col("alias"))
-    aliases = (skill_aliases
-               .groupBy("skill_name", "alias")
-               .agg(F.min("alias_rank").alias("alias_rank"),
-                    F.min("skill_category").alias("skill_category"))
-               .withColumn("token", token))
-    return aliases
 
+def alias_tables(skill_aliases: DataFrame) -> list[Column]:
+    """The taxonomy as constant tables of ``ALIASES_PER_PASS`` aliases at most.
 
-def _quoted_alias_pattern(alias: Column) -> Column:
-    quoted = F.concat(F.lit("\\Q"), F.replace(alias, F.lit("\\E"), F.lit("\\E\\\\E\\Q")),
-                      F.lit("\\E"))
-    return F.concat(F.lit("(?s)^.*?(?<![a-z])"), quoted, F.lit("(?![a-z])"))
+    A table is an array of slots; an alias, with its best rank, lies in the slot
+    that the hash of its join token names.
+    """
+    rows = (skill_aliases.groupBy("skill_name", "alias")
+            .agg(F.min("alias_rank").alias("alias_rank"),
+                 F.min("skill_category").alias("skill_category"))
+            .orderBy("skill_name", "alias").toLocalIterator())
+    tables, slots, held = [], [[] for _ in range(ALIAS_SLOTS)], 0
+
+    def finished() -> Column:
+        return F.from_json(F.lit(json.dumps(slots)), ALIAS_TYPE)
+
+    for row in rows:
+        if held == ALIASES_PER_PASS:
+            tables.append(finished())
+            slots, held = [[] for _ in range(ALIAS_SLOTS)], 0
+        token = _join_token(row["alias"])
+        slots[zlib.crc32(token.encode()) % ALIAS_SLOTS].append(
+            {"token": token, "pattern": _alias_pattern(row["alias"]), **row.asDict()})
+        held += 1
+    return [*tables, finished()]
+
+
+def _alias_position(text: Column, found: Column) -> Column:
+    """0-based offset of the first mention without letters beside it; -1 if none.
+
+    ``found.first`` is the alias's first occurrence; only when that touches a
+    letter does its regular expression look further.
+    """
+    alias, first = found["alias"], found["first"]
+    before = F.substring(text, first - 1, F.lit(1))
+    after = F.substring(text, first + F.length(alias), F.lit(1))
+    clean = ((first == 1) | ~before.rlike("[a-z]")) & ~after.rlike("[a-z]")
+    further = F.length(F.call_function("regexp_extract", text, found["pattern"], F.lit(0))) \
+        - F.length(alias)
+    return F.when(clean, first - 1).when(further >= 0, further).otherwise(F.lit(-1))
+
+
+def _mentions(text: Column, table: Column) -> Column:
+    """Aliases of ``table`` mentioned in ``text``, each with its ``match_pos``."""
+    tokens = F.array_distinct(F.concat(F.regexp_extract_all(text, F.lit("[a-z]+"), 0),
+                                       F.array(F.lit(""))))
+
+    def filed(token: Column) -> Column:
+        slot = (F.crc32(token.cast("binary")) % ALIAS_SLOTS).cast("int")
+        return F.filter(F.get(table, slot), lambda a: a["token"] == token)
+
+    fields = ("alias", "skill_name", "skill_category", "alias_rank")
+    found = F.transform(F.flatten(F.transform(tokens, filed)), lambda a: F.struct(
+        *[a[f].alias(f) for f in (*fields, "pattern")],
+        F.instr(text, a["alias"]).alias("first")))
+    placed = F.transform(F.filter(found, lambda a: a["first"] > 0), lambda a: F.struct(
+        *[a[f].alias(f) for f in fields],
+        _alias_position(text, a).cast("int").alias("match_pos")))
+    return F.filter(placed, lambda a: a["match_pos"] >= 0)
+
+
+def _labelled(text: Column, mention: Column) -> Column:
+    """A mention with the last characters of the cues before it."""
+    start = F.greatest(mention["match_pos"] - CUE_WINDOW, F.lit(0))
+    context = F.substring(text, start + 1, mention["match_pos"] - start)
+    return F.struct(mention.alias("mention"), _cue_end(context, REQUIRED_CUES).alias("req_end"),
+                    _cue_end(context, PREFERRED_CUES).alias("pref_end"))
 
 
 def skill_matches(postings: DataFrame, skill_aliases: DataFrame,
@@ -121,56 +176,29 @@ def skill_matches(postings: DataFrame, skill_aliases: DataFrame,
 
     Columns: job_id, ``keep`` (posting columns carried along, such as the
     country), skill_name, skill_category, skill_raw, match_pos and, with
-    ``with_labels``, is_required and confidence_score.
-
-    Candidates come from intersecting each text's ``[a-z]+`` tokens with the
-    aliases' join tokens (a literal set read from the size-checked alias
-    table), so only a handful of rows per posting reach the join. The first
-    occurrence of the alias is found with a plain substring search; only when
-    that occurrence touches a letter does a regular expression look further.
+    ``with_labels``, is_required and confidence_score. The alias of lowest
+    rank wins.
     """
-    aliases = alias_candidates(skill_aliases)
-    rows = (skill_aliases.select(_join_token(F.col("alias")).alias("token"))
-            .limit(MAX_ALIASES + 1).collect())
-    if len(rows) > MAX_ALIASES:
-        raise ValueError(f"skill taxonomy has more than {MAX_ALIASES} aliases; "
-                         "it is broadcast to every task and must stay small")
-    keys = {r["token"] for r in rows}
-    aliases = F.broadcast(aliases.withColumn("pattern", _quoted_alias_pattern(F.col("alias"))))
-
-    text = F.lower(F.col(text_col))
-    found = F.array_intersect(F.regexp_extract_all(F.col("text"), F.lit("[a-z]+"), 0),
-                              F.array(*[F.lit(k) for k in sorted(keys) if k]))
-    if "" in keys:
-        found = F.array_union(found, F.array(F.lit("")))
-    texts = (postings.select("job_id", *keep, text.alias("text"))
-                               .where(F.col("text").isNotNull() & (F.length("text") > 0)))
-    tokens = texts.withColumn("token", F.explode(found))
-    cand = tokens.join(aliases, "token")
-    first = F.instr(F.col("text"), F.col("alias"))
-    before = F.substring(F.col("text"), first - 1, 1)
-    after = F.substring(F.col("text"), first + F.length("alias"), 1)
-    clean_edges = ((first == 1) | ~before.rlike("[a-z]")) & ~after.rlike("[a-z]")
-    regex_pos = F.expr("length(regexp_extract(text, pattern, 0)) - length(alias)")
-    pos = (F.when(first == 0, F.lit(-1))
-           .when(clean_edges, first - 1)
-           .otherwise(F.when(regex_pos >= 0, regex_pos).otherwise(F.lit(-1))))
-    cand = (cand.withColumn("match_pos", pos.cast("int"))
-            .where(F.col("match_pos") >= 0))
+    texts = (postings.select("job_id", *keep, F.lower(F.col(text_col)).alias("text"))
+             .where(F.col("text").isNotNull() & (F.length("text") > 0)))
+    text, found = F.col("text"), None
+    for table in alias_tables(skill_aliases):
+        mentions = _mentions(text, table)
+        if with_labels:
+            mentions = F.transform(mentions, lambda m: _labelled(text, m))
+        some = texts.select("job_id", *keep, F.explode(mentions).alias("found"))
+        found = some if found is None else found.union(some)
+    cand = found.select("job_id", *keep, "found.*")
+    if with_labels:
+        cand = cand.select("job_id", *keep, "mention.*", "req_end", "pref_end")
     value_cols = ["skill_category", F.col("alias").alias("skill_raw"), "match_pos"]
     if with_labels:
-        start = F.greatest(F.col("match_pos") - CUE_WINDOW, F.lit(0))
-        context = F.substring(F.col("text"), start + 1, F.col("match_pos") - start)
-        req_end = _cue_end(context, REQUIRED_CUES)
-        pref_end = _cue_end(context, PREFERRED_CUES)
-        cand = cand.withColumn("req_end", req_end).withColumn("pref_end", pref_end)
-        is_required = (F.when(F.col("pref_end") > F.col("req_end"), F.lit(PREFERRED_LABEL[0]))
-                       .when(F.col("req_end") > F.col("pref_end"), F.lit(REQUIRED_LABEL[0]))
-                       .otherwise(F.lit(DEFAULT_LABEL[0])))
-        confidence = (F.when(F.col("pref_end") > F.col("req_end"), F.lit(PREFERRED_LABEL[1]))
-                      .when(F.col("req_end") > F.col("pref_end"), F.lit(REQUIRED_LABEL[1]))
-                      .otherwise(F.lit(DEFAULT_LABEL[1])))
-        value_cols += [is_required.alias("is_required"), confidence.alias("confidence_score")]
+        preferred, required = (F.col("pref_end") > F.col("req_end"),
+                               F.col("req_end") > F.col("pref_end"))
+        for i, name in enumerate(("is_required", "confidence_score")):
+            value_cols.append(F.when(preferred, F.lit(PREFERRED_LABEL[i]))
+                              .when(required, F.lit(REQUIRED_LABEL[i]))
+                              .otherwise(F.lit(DEFAULT_LABEL[i])).alias(name))
     best = F.min_by(F.struct(*value_cols), F.col("alias_rank")).alias("best")
     return (cand.groupBy("job_id", *keep, "skill_name").agg(best)
             .select("job_id", *keep, "skill_name", "best.*"))
