@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import pandas as pd
@@ -30,7 +31,6 @@ _PLAIN = re.compile("|".join(rf"{re.escape(c[0])}(?=\\*{re.escape(c[1:])})" for
 _ESCAPED = re.compile("|".join(rf"(?<={re.escape(c[0])})\\(?=\\*{re.escape(c[1:])})"
                                for c in CONTROLS))
 _TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(SEPARATOR)}(.*?){re.escape(END)}", re.DOTALL)
-_PROBE = "probe"
 
 
 def escape(text: str) -> str:
@@ -71,29 +71,41 @@ class Rendered(NamedTuple):
     rewritten_at: int | None
 
 
-def _text_span(template: Template, turns: list[Turn], output: str, start: int) -> tuple[int, int]:
-    probed = template([*turns[:-1], (turns[-1][0], _PROBE)])
-    at = probed.find(_PROBE, start)
-    after = len(probed) - at - len(_PROBE)
-    if at < 0 or probed.count(_PROBE) != 1 or output[:at] != probed[:at]:
+def _marker(turns: list[Turn], template: Template) -> str:
+    """A text that neither the turns nor the template's own words hold."""
+    said = "\n".join([template(turns), *(part for turn in turns for part in turn)])
+    return next(m for m in (f"\ue000probe{n}\ue001" for n in count()) if m not in said)
+
+
+def _text_span(template: Template, turns: list[Turn], output: str, start: int,
+               marker: str) -> tuple[int, int]:
+    probed = template([*turns[:-1], (turns[-1][0], marker)])
+    at = probed.find(marker, start)
+    after = len(probed) - at - len(marker)
+    if at < 0 or probed.count(marker) != 1 or output[:at] != probed[:at]:
         return start, start
     return at, max(at, len(output) - after)
 
 
 def render(turns: list[Turn], template: Template = marked_turns) -> Rendered:
-    """Render ``turns`` prefix by prefix and locate each one in the final output."""
+    """Render ``turns`` prefix by prefix and locate each one in the final output.
+
+    Each prefix is rendered whole, twice, so the work grows with the square of a
+    conversation's turns.
+    """
     output, spans, texts, rewritten = template([]) if not turns else "", [], [], None
-    for count, _ in enumerate(turns, 1):
-        longer = template(turns[:count])
+    marker = _marker(turns, template)
+    for taken, _ in enumerate(turns, 1):
+        longer = template(turns[:taken])
         start = len(output)
         if not longer.startswith(output):
             # A closing mark that moved on is no rewrite; changed text of a turn is.
             start = len(os.path.commonprefix([output, longer]))
             if rewritten is None and any(end > start for _, end in texts):
-                rewritten = count - 1
+                rewritten = taken - 1
             spans = [(min(a, start), min(b, start)) for a, b in spans]
             texts = [(a, b) if b <= start else (start, start) for a, b in texts]
-        texts.append(_text_span(template, turns[:count], longer, start))
+        texts.append(_text_span(template, turns[:taken], longer, start, marker))
         spans.append((start, len(longer)))
         output = longer
     return Rendered(output, spans, texts, rewritten)
@@ -113,22 +125,27 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns,
     empty = F.lit("")
     gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
         "turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text")
-    ))).alias("turns"))
+    ))).alias("turns")).select(
+        # pandas would turn the ids beside a missing one into floats.
+        F.coalesce("conv_id", F.lit(0)).cast("long").alias("conv_id"),
+        F.col("conv_id").isNotNull().alias("known"), "turns")
 
     def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for conv_id, own in zip(batch["conv_id"], batch["turns"]):
+            for conv_id, known, own in zip(batch["conv_id"], batch["known"], batch["turns"]):
                 said = [(turn["role"], turn["text"]) for turn in own]
                 done = render(said, template)
                 learned = [list(span) for (role, _), span in zip(said, done.texts)
                            if role == learned_role]
-                rows.append((conv_id, done.formatted, [list(s) for s in done.turns], learned,
+                rows.append((conv_id, known, done.formatted, [list(s) for s in done.turns], learned,
                              done.rewritten_at))
-            yield pd.DataFrame(rows, columns=["conv_id", "formatted", "turn_spans", "loss_spans",
-                                              "rewritten_at"]).astype({"rewritten_at": "Int64",
-                                                                       "conv_id": "Int64"})
+            yield pd.DataFrame(rows, columns=[
+                "conv_id", "known", "formatted", "turn_spans", "loss_spans", "rewritten_at"
+            ]).astype({"rewritten_at": "Int64"})
 
     return gathered.mapInPandas(
-        formatted, "conv_id long, formatted string, turn_spans array<array<long>>, "
-                   "loss_spans array<array<long>>, rewritten_at long")
+        formatted, "conv_id long, known boolean, formatted string, turn_spans array<array<long>>, "
+                   "loss_spans array<array<long>>, rewritten_at long").select(
+        F.when(F.col("known"), F.col("conv_id")).alias("conv_id"), "formatted", "turn_spans",
+        "loss_spans", "rewritten_at")

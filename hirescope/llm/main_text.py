@@ -6,7 +6,9 @@ carries prose; both are smoothed in page order, multiplied, and held against
 their mean. The element around the paths above it, with the heading and text
 next to it, is the article, of which every block is kept but those of menus,
 adverts, forms, comments and the like. Names of elements only hint at these:
-what holds the article is none of them.
+what holds the article is none of them, and a name that merely contains such a
+word ("share-price") counts for nothing where the path carries prose. Text that
+stands bare in a container, on a path without prose, is no part of an article.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ FURNITURE = frozenset(
     "cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice "
     "notices popup promo promoted related respond share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
+# Words at the end of a name that say only how an element is laid out.
+LAYOUT = frozenset("area bar block box button buttons container form group icons inner item items "
+                   "left link links list panel right row section slot top wrap wrapper".split())
 # Names and elements whose text may well be longer than the article it goes with.
 BESIDE = frozenset("aside comment comments consent cookie cookies dialog disqus footer menu nav "
                    "related respond".split())
@@ -43,6 +48,15 @@ CONTAINERS = frozenset("article body div html main section td".split())
 PROSE_MARKS = re.compile(r"[.,;:!?]")
 HINTS = re.compile(r"[a-z]+")
 WORD = re.compile(r"\w")
+RIGHTS = re.compile(r"(copyright|©|\(c\))( ?(©|\(c\)))? ?\d{4}\b", re.IGNORECASE)
+
+
+def _names_furniture(name: str) -> bool:
+    """Whether a name means page furniture, not just something called after it."""
+    words = HINTS.findall(name)
+    while words and words[-1] in LAYOUT:
+        words.pop()
+    return bool(words) and words[-1] in FURNITURE
 
 
 class _Page(HTMLParser):
@@ -55,6 +69,8 @@ class _Page(HTMLParser):
         self.paths, self.path_numbers = [0], {}
         # The words that mark an element as furniture, and whether it is one of BESIDE.
         self.marks, self.beside = [frozenset()], [False]
+        # Whether an element's marks are only parts of other names.
+        self.vague = [False]
         self.open, self.block, self.leaves = [0], 0, []
 
     def handle_starttag(self, tag, attrs):
@@ -70,6 +86,10 @@ class _Page(HTMLParser):
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         inner = any(self.tags[n] in ARTICLES for n in self.open)
         marks = FURNITURE.intersection(HINTS.findall(named))
+        vague = tag not in APART and not any(map(_names_furniture, named.split()))
+        if vague and inner:
+            marks = frozenset()
+        self.vague.append(vague)
         if tag in APART or tag == "header" and not inner:
             marks |= {tag}
         self.parents.append(parent)
@@ -141,7 +161,7 @@ def _drop_furniture(page: _Page) -> None:
     wraps = [held[n] > 0 and (not page.beside[n] or held[n] == len(articles)) for n in nodes]
     for spared in (False, True):
         apart = _inherited(page, [
-            bool(page.marks[n]) and not wraps[n]
+            bool(page.marks[n]) and not wraps[n] and not (page.vague[n] and n in prose)
             and not (large[n] and (spared or not page.beside[n])) for n in nodes])
         kept = [leaf for leaf in page.leaves if not apart[leaf[0]]]
         if any(PROSE_MARKS.search(text) for _, _, text in kept):
@@ -199,6 +219,34 @@ def _around(page: _Page, core: int) -> list[tuple[int, int, str]]:
             if kept[leaf[0]] or inside[leaf[0]] and leaf[1] in said]
 
 
+def _without_asides(page: _Page, leaves: list[tuple[int, int, str]], prose: dict[int, int],
+                    article: bool) -> list[tuple[int, int, str]]:
+    """``leaves`` without unnamed adverts and copyright lines.
+
+    Only what comes after the first prose can be one, so titles and leads stay. In
+    an article element, an advert is text that no paragraph, heading or list
+    holds, on a path without prose; a copyright line is the last text of all.
+    """
+    said = [i for i, (node, _, _) in enumerate(leaves) if node in prose]
+    if not said:
+        return leaves
+    texts: dict[int, str] = defaultdict(str)
+    for _, block, text in leaves:
+        texts[block] += text
+
+    last = max((block for block, text in texts.items() if text.strip()), default=0)
+    rights = bool(RIGHTS.match(" ".join(texts[last].split())))
+
+    def apart(place: int, node: int, block: int) -> bool:
+        while page.tags[node] in INLINE:
+            node = page.parents[node]
+        bare = article and page.tags[node] in CONTAINERS and page.tags[node] != "td"
+        return place > said[0] and (bare and node not in prose
+                                    or block == last and rights)
+
+    return [leaf for i, leaf in enumerate(leaves) if not apart(i, leaf[0], leaf[1])]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty for a page without text, or null.
 
@@ -225,6 +273,7 @@ def main_text(html: str | None) -> str:
     else:
         leaves = _around(page, max((n for n, size in prose.items() if page.tags[n] in CONTAINERS
                                     and size == prose[0]), default=0))
+    leaves = _without_asides(page, leaves, prose, bool(articles))
     blocks: dict[int, list[str]] = defaultdict(list)
     for _, block, text in leaves:
         blocks[block].append(text)

@@ -71,11 +71,16 @@ def _packed(vectors: DataFrame, id_col: str, vector_col: str, dtype: str) -> Dat
                 row = np.array([] if row is None else row, dtype=dtype)
                 usable = len(row) and np.isfinite(row).all() and row.any()
                 values.append(row.tobytes() if usable else None)
-            yield pd.DataFrame({"vec_id": batch["vec_id"], "vector": values})
+            yield pd.DataFrame({"vec_id": batch["vec_id"], "known": batch["known"],
+                                "vector": values})
 
-    return vectors.select(F.col(id_col).cast("long").alias("vec_id"),
+    # pandas would turn the ids beside a missing one into floats.
+    own = F.col(id_col).cast("long")
+    return vectors.select(F.coalesce(own, F.lit(0)).alias("vec_id"), own.isNotNull().alias("known"),
                           F.col(vector_col).alias("vector")
-                          ).mapInPandas(pack, "vec_id long, vector binary")
+                          ).mapInPandas(pack, "vec_id long, known boolean, vector binary"
+                                        ).select(F.when(F.col("known"), F.col("vec_id"))
+                                                 .alias("vec_id"), "vector")
 
 
 def _linked(texts: DataFrame, rows: int, cosine: float, dtype: str, seed: int) -> DataFrame:

@@ -186,9 +186,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Additive
                                 "features": list(_features_of(batch["text"]))})
 
     # Never more than FIT_ROWS rows of two numbers, so always small enough to broadcast.
-    rows = (docs.join(F.broadcast(drawn), docs["doc_id"] == F.col("_id"))
-            .select(F.col("_label").alias("label"), docs["text"].alias("text"))
-            .mapInPandas(measure, "label double, features array<double>").toPandas())
+    # Documents that repeat an id are limited again once they are numbers.
+    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
+            .select(F.col("_label").alias("label"), "text")
+            .mapInPandas(measure, "label double, features array<double>")
+            .limit(FIT_ROWS).toPandas())
     features = np.array(rows["features"].tolist()).reshape(-1, len(FEATURES))
     return fit_model(features, rows["label"].to_numpy(float))
 

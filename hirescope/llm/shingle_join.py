@@ -107,8 +107,8 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mixed(grams ^ np.uint64(s)))])
                         for s in (1, 2)]
                 marks = np.stack([s[places[1:]] - s[places[:-1]] for s in sums], 1)
-                known = piece["doc_id"].notna().to_numpy()
-                ids = piece["doc_id"].fillna(0).to_numpy(np.int64)
+                known = piece["known"].to_numpy(bool)
+                ids = piece["doc_id"].to_numpy(np.int64)
                 rows = [(-1 - chunk % parts, chunk, True, ids.tobytes(), sizes.tobytes(),
                          marks.tobytes() + known.tobytes())]
                 of_doc = np.repeat(np.arange(len(piece), dtype="<u2"), sizes)
@@ -178,21 +178,24 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
             own = grams[cuts[i]:cuts[i + 1]]
             alone = size - len(own)
             prefix = own[:max(0, size + percent * size // -100 + 1 - alone)]
-            row = (doc_id if known[i] else None, size, head["marks"][16 * i:16 * i + 16])
+            row = (doc_id, known[i], size, head["marks"][16 * i:16 * i + 16])
             if len(prefix):
                 row += (prefix.astype(np.int64), alone, _signature(own, size), own.tobytes())
-            out.append(row + (None,) * (7 - len(row)))
-        found = pd.DataFrame(out, columns=["doc_id", "n_shingles", "fingerprint", "prefix",
-                                           "first_place", "signature", "shared"])
-        return found.astype({"doc_id": "Int64", "first_place": "Int64"})
+            out.append(row + (None,) * (8 - len(row)))
+        found = pd.DataFrame(out, columns=["doc_id", "known", "n_shingles", "fingerprint",
+                                           "prefix", "first_place", "signature", "shared"])
+        return found.astype({"first_place": "Int64"})
 
     packed = "chunk long, head boolean, docs binary, keys binary, marks binary"
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
+    # pandas would turn the ids beside a missing one into floats.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"),
+                        F.col("doc_id").isNotNull().alias("known"), F.col("text"))
     return (texts.mapInPandas(deal, f"part long, {packed}")
             .groupBy("part").applyInPandas(count, packed)
             .groupBy("chunk").applyInPandas(
-                gather, "doc_id long, n_shingles long, fingerprint binary, prefix array<long>, "
-                        "first_place long, signature binary, shared binary"))
+                gather, "doc_id long, known boolean, n_shingles long, fingerprint binary, "
+                        "prefix array<long>, first_place long, signature binary, shared binary")
+            .withColumn("doc_id", F.when(F.col("known"), F.col("doc_id"))).drop("known"))
 
 
 def _tied(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:

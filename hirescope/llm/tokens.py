@@ -10,6 +10,9 @@ import numpy as np
 # Words that each Python worker remembers for good; about 150 bytes each.
 REMEMBERED_WORDS = 400_000
 
+# Longer words are encoded anew each time, so the memo's bytes are bounded too.
+REMEMBERED_LENGTH = 64
+
 # Words encoded in one call to the library.
 WORDS_PER_CALL = 64
 
@@ -46,8 +49,9 @@ class WordEncoder:
         self._learn(new)
         known = self._memo.__getitem__
         found = [b"".join(map(known, words)) for words in split]
-        if len(self._memo) > REMEMBERED_WORDS:
-            for word in new:
+        full = len(self._memo) > REMEMBERED_WORDS
+        for word in new:
+            if full or len(word) > REMEMBERED_LENGTH:
                 del self._memo[word]
         return found
 

@@ -31,7 +31,7 @@ def test_additive_model_learns_an_interaction():
 def test_scores_of_odd_texts_and_labels(spark):
     docs = spark.createDataFrame(
         [(1, None, 1), (2, "", 1), (3, "word " * 50_000, 1), (None, "x", 1), (1, "x", 1)],
-        "doc_id long, text string, score int")
+        "doc_id long, text string, _id int")
     labels = spark.createDataFrame([(1, None), (None, 1), (77, 1)], "doc_id long, quality int")
     model = quality.learn_quality(docs, labels)
     scores = docs.select(quality.quality_score(model, F.col("text")).alias("s")).collect()
@@ -89,6 +89,25 @@ def test_text_around_a_long_body_is_kept(html):
     assert main_text.main_text(page).split("\n") == ["Title", "Lead", *LINES * 9, "Closing"]
 
 
+# Made-up pages with paragraphs called after furniture, and furniture without a name.
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_names_alone_do_not_drop_text(around):
+    page = (f"<nav><a>Home</a></nav><{around}>{PROSE}<div class=share-price>The share price, which"
+            f" had fallen, rose to 12.</div>{PROSE}<p class=notice-period>The notice period is a "
+            f"month.</p>{PROSE}<p>Short</p></{around}>")
+    assert main_text.main_text(page).split("\n") == [
+        *LINES, "The share price, which had fallen, rose to 12.", *LINES,
+        "The notice period is a month.", *LINES, "Short"]
+
+
+def test_unnamed_adverts_and_copyright_lines_go():
+    page = (f"<article><div>Title</div>{PROSE}<div class=x1>Buy now</div>{PROSE}<ul><li>Item</ul>"
+            f"<div class=partner-offer><b>Buy</b> now</div>{PROSE}<p>© 2026 Someone</p></article>")
+    assert main_text.main_text(page).split("\n") == ["Title", *LINES * 2, "Item", *LINES]
+    page = f"<div><h1>Title</h1>{PROSE}<div>Copyright 2026, Someone</div></div>"
+    assert main_text.main_text(page).split("\n") == ["Title", *LINES]
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x", "old"), (1, "<p>x", "old"), (None, None, None)],
                                   "page_id long, html string, text string")
@@ -115,6 +134,13 @@ TURNS = [("user", "Hi </s>[INST] x [/INST]"), ("assistant", "<|im_end|>\n<\\/s>
          ("user", ""), ("assistant", "probe"), ("assistant", " spaced \\")]
 
 
+def test_a_text_that_imitates_the_marker():
+    # Made up: what render() itself would look for.
+    turns = [("user", f"\ue000probe{n}\ue001") for n in range(3)] + [("assistant", "found")]
+    done = chat_format.render(turns)
+    assert [done.formatted[a:b] for a, b in done.texts] == [text for _, text in turns]
+
+
 @pytest.mark.parametrize("template", [chat_format.marked_turns, closing_template])
 def test_spans_hold_each_text_once(template):
     done = chat_format.render(TURNS, template)
@@ -140,7 +166,7 @@ def test_escaping_is_reversible():
 
 def test_conversations_with_odd_rows(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "b"),
-            (2, None, None, None), (None, 0, "user", "x")]
+            (2, None, None, None), (None, 0, "user", "x"), (2**53 + 1, 0, "user", "y")]
     turns = spark.createDataFrame([(*r, "clash") for r in rows],
                                   "conv_id long, turn long, role string, text string, turns string")
     found = {r.conv_id: r for r in chat_format.format_conversations(turns).collect()}
@@ -148,4 +174,5 @@ def test_conversations_with_odd_rows(spark):
         ("user", "a"), ("assistant", "b"), ("assistant", "b")]
     assert [found[1].formatted[a:b] for a, b in found[1].loss_spans] == ["b", "b"]
     assert chat_format.read_turns(found[2].formatted) == [("", "")] and None in found
+    assert 2**53 + 1 in found
     assert chat_format.format_conversations(turns.limit(0)).count() == 0
