@@ -34,12 +34,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near copies.
 
-    Documents without words, or without an id, belong to no group and stay.
+    Documents without words belong to no group and stay. If ids are missing or
+    repeated, rows are numbered, and the first row of a group stays.
     """
-    classes = similar_documents(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
-    copies = written_table(classes.where("doc_id <> component_id").select("doc_id").distinct(),
-                           "similar-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        numbered = docs.select(row, F.col("doc_id").alias("number"))
+    else:
+        numbered = written_table(docs.select(row, F.monotonically_increasing_id().alias("number")),
+                                 "numbered-documents")
+    classes = similar_documents(numbered.select(F.col("number").alias("doc_id"), "row.text"),
+                                SHINGLE_WORDS, SIMILAR_PERCENT)
+    copies = written_table(classes.where("doc_id <> component_id")
+                           .select(F.col("doc_id").alias("number")), "similar-copies")
+    return numbered.join(copies, "number", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
