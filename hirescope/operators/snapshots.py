@@ -24,6 +24,14 @@ MOM_BAND = (20, 40, 30)
 YOY_BAND = (335, 395, 365)
 
 
+def window_totals(postings: DataFrame, period, windows=TREND_WINDOWS) -> DataFrame:
+    """``window_days, window_total``: live postings per window, from two columns' scan."""
+    windowed = F.explode(windows_column(F.col("posted_at"), period, windows))
+    return (postings.where(is_live() & earliest_window_start(period, windows))
+            .select(windowed.alias("window_days"))
+            .groupBy("window_days").agg(F.count(F.lit(1)).alias("window_total")))
+
+
 def skill_trends_snapshot(postings: DataFrame, skills: DataFrame, period=DEFAULT_PERIOD,
                           windows=TREND_WINDOWS, bounded: bool = False) -> DataFrame:
     """Distinct live postings per (skill, family, country, window) with their

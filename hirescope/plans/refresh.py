@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.functions.numeric import ratio_half_up
 from hirescope.operators import snapshots as N
 from hirescope.operators.common import DEFAULT_PERIOD, date_lit, is_live, ts_lit
 from hirescope.plans.ingest import new_store
+from hirescope.plans.store import TableStore, holding
 
 # Stored tables that a snapshot refresh rewrites partitions of.
 SNAPSHOT_TABLES = ("skill_trends", "company_signals")
-from hirescope.plans.store import TableStore
 
 TREND_COLUMNS = ["trend_id", "skill_name", "title_family", "location_country", "period",
                  "window_days", "posting_count", "posting_share", "mom_change", "yoy_change",
@@ -132,11 +133,60 @@ def refresh_snapshots(store: TableStore, period=DEFAULT_PERIOD, computed_at=None
     into the store, and report the rows of that period per table."""
     computed_at = computed_at or dt.datetime.combine(_as_date(period), dt.time())
     postings, skills = store.read("job_postings"), store.read("job_skills")
-    trends_now = store.stage(trend_rows(postings, skills, period, computed_at))
+    return _store_snapshots(store, trend_rows(postings, skills, period, computed_at),
+                            signal_rows(postings, skills, period, computed_at), period)
+
+
+def refresh_touched(store: TableStore, touched: DataFrame, period, computed_at) -> DataFrame:
+    """Bring the snapshots of ``period`` up to date after some postings changed.
+
+    ``touched`` has ``company_id, title_family, location_country`` of every posting
+    added, changed or closed since the last refresh, as it was and as it is; an
+    ingestion's new rows will do. Only the postings of these companies, and of
+    these families in these countries, are counted again. The other trend rows
+    keep their counts and get new shares, as the totals have changed. The tables
+    then equal those of a full refresh, except that companies left alone keep
+    their ``computed_at``. That must be later than the last refresh's, since older
+    trend rows are taken for groups that have vanished. Without a snapshot of the
+    period, everything is computed.
+    """
+    trends = store.partition("skill_trends", _as_date(period))
+    latest = trends.agg(F.max("computed_at")).first()[0]
+    if latest is None:
+        return refresh_snapshots(store, period, computed_at)
+    postings, skills = store.read("job_postings"), store.read("job_skills")
+    touched = store.stage(touched.select("company_id", "title_family", "location_country")
+                          .distinct())
+    groups = touched.select(F.col("title_family").alias("_family"),
+                            F.col("location_country").alias("_country"))
+
+    def grouped(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(groups, F.col("title_family").eqNullSafe(F.col("_family"))
+                         & F.col("location_country").eqNullSafe(F.col("_country")), how)
+
+    counts = [*TREND_KEY, "posting_count"]
+    again = N.skill_trends_snapshot(grouped(postings, "left_semi"), skills, period).select(counts)
+    others = grouped(trends.where(F.col("computed_at") == latest), "left_anti").select(counts)
+    # One row per window.
+    rows = again.union(others).join(F.broadcast(N.window_totals(postings, period)), "window_days")
+    made = {"posting_share": ratio_half_up("posting_count", "window_total", 6),
+            "computed_at": ts_lit(computed_at), "trend_id": F.lit(None).cast("string"),
+            "mom_change": F.lit(None).cast("double"), "yoy_change": F.lit(None).cast("double")}
+    employers = touched.select("company_id").where("company_id is not null").distinct()
+    theirs = holding(postings, employers, "company_id").join(employers, "company_id", "left_semi")
+    return _store_snapshots(
+        store, rows.select(*[made[c].alias(c) if c in made else c for c in TREND_COLUMNS]),
+        signal_rows(theirs, skills, period, computed_at), period)
+
+
+def _store_snapshots(store: TableStore, trends: DataFrame, signals: DataFrame,
+                     period) -> DataFrame:
+    """Fill the share changes, merge both snapshots and count the period's rows."""
+    trends_now = store.stage(trends)
     history = store.read("skill_trends").where(F.col("period") != date_lit(period))
     trends_now = store.stage(with_changes(history, trends_now))
     upsert_skill_trends(store, trends_now, keep_changes=False)
-    upsert_company_signals(store, store.stage(signal_rows(postings, skills, period, computed_at)))
+    upsert_company_signals(store, store.stage(signals))
     spark = store.spark
     counts = []
     for name in ("skill_trends", "company_signals"):
@@ -185,7 +235,6 @@ def history_rows(postings: DataFrame, skills: DataFrame, periods: list[dt.date],
     totals = summed(live.groupBy("day").agg(F.count(F.lit(1)).alias("n")), [], "window_total")
     daily = (live.join(skills.select("job_id", "skill_name"), "job_id")
              .groupBy(*group, "day").agg(F.countDistinct("job_id").alias("n")))
-    from hirescope.functions.numeric import ratio_half_up
     return (summed(daily, group, "posting_count")
             .join(F.broadcast(totals), ["period", "window_days"])
             .select("skill_name", "title_family", "location_country", "period",

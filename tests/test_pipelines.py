@@ -151,6 +151,26 @@ def test_refresh_is_repeatable_and_keeps_other_rows(spark, tables_dir):
     assert store.read("skill_trends").where(F.col("period") != dt.date(2026, 7, 1)).count() == before
 
 
+def test_refresh_of_touched_groups_equals_a_full_refresh(spark, tables_dir):
+    store = G.new_store(spark, tables_dir, "test-touched", RF.SNAPSHOT_TABLES)
+    period, day = dt.date(2026, 7, 1), dt.datetime(2026, 7, 1)
+
+    def tables():
+        return [sorted(map(str, store.partition(name, period).drop("computed_at").collect()))
+                for name in RF.SNAPSHOT_TABLES]
+
+    RF.refresh_snapshots(store, period, day)
+    before = tables()
+    new = G.ingest(store.read("raw_postings").limit(60), store).postings
+    RF.refresh_touched(store, new, period, day + dt.timedelta(hours=1))
+    touched = tables()
+    signals = store.partition("company_signals", period)
+    assert 0 < signals.where(F.col("computed_at") > F.lit(day)).count() < signals.count() / 2
+    RF.refresh_snapshots(store, period, day + dt.timedelta(hours=2))
+    full = tables()
+    assert touched == full and touched[0] != before[0] and touched[1] != before[1]
+
+
 def test_upsert_keeps_vanished_groups(spark, tables_dir):
     store = G.new_store(spark, tables_dir, "test-upsert", ("skill_trends",))
     period = dt.date(2026, 6, 1)
