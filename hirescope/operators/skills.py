@@ -211,6 +211,27 @@ def approx_skill_reach(postings: DataFrame, skills: DataFrame, rsd: float = 0.01
             .agg(F.approx_count_distinct("job_id", rsd).cast("double").alias("approx_postings")))
 
 
+def next_skill_to_learn(postings: DataFrame, skills: DataFrame, known: tuple[str, ...]
+                        ) -> DataFrame:
+    """Which one further skill opens most live postings to someone with ``known`` skills.
+
+    Counts the postings that require exactly one other skill. Known skills are
+    filtered out at the scan; of the others a posting's smallest and largest name
+    tell whether there is only one, so no task holds a posting's skills. The
+    ranking runs over skills, not postings.
+    """
+    other = skills.where(F.col("is_required") & ~F.col("skill_name").isin(
+        *{name.strip() for name in known}))
+    missing = (other.groupBy("job_id")
+               .agg(F.min("skill_name").alias("skill_name"), F.max("skill_name").alias("_last"))
+               .where(F.col("skill_name") == F.col("_last")).drop("_last"))
+    opened = (postings.where(is_live()).select("job_id", "company_id").join(missing, "job_id")
+              .groupBy("skill_name").agg(F.count(F.lit(1)).alias("postings"),
+                                         F.countDistinct("company_id").alias("companies")))
+    return (ranked(opened, [], [F.desc("postings"), F.col("skill_name")])
+            .select("rank", "skill_name", "postings", "companies"))
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) ---------------
 
 _CATEGORY_SQL = "SELECT skill_name, min(skill_category) AS skill_category FROM skill_aliases GROUP BY 1"
@@ -315,3 +336,14 @@ SELECT skill_a, skill_b, na.c AS postings_a, nb.c AS postings_b, b.c AS postings
        b.c * (SELECT count(*) FROM live) / (na.c * nb.c) AS lift
 FROM b JOIN n na ON na.skill_name = skill_a JOIN n nb ON nb.skill_name = skill_b
 """
+
+NEXT_SKILL_TO_LEARN_SQL = """
+WITH m AS (SELECT job_id, min(skill_name) AS skill_name FROM job_skills
+           WHERE is_required
+             AND skill_name NOT IN ('SQL', 'Python', 'AWS', 'Docker', 'Communication')
+           GROUP BY 1 HAVING count(DISTINCT skill_name) = 1)
+SELECT row_number() OVER (ORDER BY count(*) DESC, skill_name) AS rank, skill_name,
+       count(*) AS postings, count(DISTINCT company_id) AS companies
+FROM m JOIN job_postings USING (job_id)
+WHERE is_active AND source_platform <> 'seed' GROUP BY skill_name
+"""

@@ -87,6 +87,47 @@ def skill_row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         F.count_if(F.col("new") > F.col("old")).alias("added"), F.count_if(F.col("old") > F.col("new")).alias("removed"))
 
 
+# Per table: its row id, the columns that no two rows may share, and the id columns
+# that must occur in another table.
+INTEGRITY_RULES = {
+    "companies": ("company_id", ["domain"], {}),
+    "job_postings": ("job_id", ["source_platform", "source_id"], {"company_id": "companies"}),
+    "job_skills": ("skill_id", ["job_id", "skill_name"], {"job_id": "job_postings"}),
+    "company_signals": ("signal_id", ["company_id", "period", "window_days"],
+                        {"company_id": "companies"}),
+    "skill_trends": ("trend_id", ["skill_name", "title_family", "location_country", "period",
+                                  "window_days"], {}),
+}
+# Tables in whose keys two nulls are equal; elsewhere a null repeats nothing.
+NULLS_REPEAT = ("skill_trends",)
+
+
+def integrity_violations(read: Callable[[str], DataFrame]) -> DataFrame:
+    """``table_name, rule, row_id`` of every row that breaks a rule.
+
+    ``read`` gives a stored table by name. Rule ``unique`` finds all rows of a
+    repeated key, rule ``parent`` those whose id the other table lacks. Keys are
+    counted before the rows meet the few repeated ones, so a key on very many
+    rows is no hot spot.
+    """
+    found = None
+    for name, (row_id, key, parents) in INTEGRITY_RULES.items():
+        table = read(name)
+        rows = table if name in NULLS_REPEAT else table.dropna(subset=key)
+        repeated = rows.groupBy(*key).count().where("count > 1").select(
+            *[F.col(k).alias(f"_{k}") for k in key])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+        broken = [("unique", rows.join(repeated, same, "left_semi"))]
+        broken += [("parent", table.where(F.col(column).isNotNull())
+                    .join(read(parent).select(column), column, "left_anti"))
+                   for column, parent in parents.items()]
+        for rule, bad in broken:
+            bad = bad.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
+                             F.col(row_id).alias("row_id"))
+            found = bad if found is None else found.union(bad)
+    return found
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) ---------------
 
 POSTING_ACTIVITY_SQL = """
@@ -125,3 +166,42 @@ SELECT g.company_id, CASE WHEN domains > 1 THEN g.company_id ELSE best END AS su
             ELSE 'merged' END AS status, coalesce(p.n, 0) AS postings
 FROM g LEFT JOIN p USING (company_id)
 """
+
+CHECK_TABLE_INTEGRITY_SQL = """
+SELECT 'companies' AS table_name, 'unique' AS rule, (SELECT count(*) FROM companies) AS rows_checked,
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM companies
+        GROUP BY domain
+        HAVING count(*) > 1 AND domain IS NOT NULL)) AS violations
+UNION ALL
+SELECT 'job_postings' AS table_name, 'unique' AS rule, (SELECT count(*) FROM job_postings) AS rows_checked,
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM job_postings
+        GROUP BY source_platform, source_id
+        HAVING count(*) > 1 AND source_platform IS NOT NULL AND source_id IS NOT NULL)) AS violations
+UNION ALL
+SELECT 'job_postings', 'parent', count(*),
+       count(*) FILTER (WHERE company_id IS NOT NULL AND company_id NOT IN (SELECT company_id FROM companies))
+FROM job_postings
+UNION ALL
+SELECT 'job_skills' AS table_name, 'unique' AS rule, (SELECT count(*) FROM job_skills) AS rows_checked,
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM job_skills
+        GROUP BY job_id, skill_name
+        HAVING count(*) > 1 AND job_id IS NOT NULL AND skill_name IS NOT NULL)) AS violations
+UNION ALL
+SELECT 'job_skills', 'parent', count(*),
+       count(*) FILTER (WHERE job_id IS NOT NULL AND job_id NOT IN (SELECT job_id FROM job_postings))
+FROM job_skills
+UNION ALL
+SELECT 'company_signals' AS table_name, 'unique' AS rule, (SELECT count(*) FROM company_signals) AS rows_checked,
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM company_signals
+        GROUP BY company_id, period, window_days
+        HAVING count(*) > 1 AND company_id IS NOT NULL AND period IS NOT NULL AND window_days IS NOT NULL)) AS violations
+UNION ALL
+SELECT 'company_signals', 'parent', count(*),
+       count(*) FILTER (WHERE company_id IS NOT NULL AND company_id NOT IN (SELECT company_id FROM companies))
+FROM company_signals
+UNION ALL
+SELECT 'skill_trends' AS table_name, 'unique' AS rule, (SELECT count(*) FROM skill_trends) AS rows_checked,
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM skill_trends
+        GROUP BY skill_name, title_family, location_country, period, window_days
+        HAVING count(*) > 1)) AS violations
+"""

@@ -22,6 +22,7 @@ from hirescope.operators import search as Q
 from hirescope.operators import skills as K
 from hirescope.operators import snapshots as N
 from hirescope.operators.common import DEFAULT_PERIOD, earliest_window_start, is_live, ranked
+from hirescope.operators.lifetimes import posting_lifetimes
 from hirescope.sources.tables import Tables
 
 
@@ -148,6 +149,19 @@ def skill_pairs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.skill_pairs(t.job_postings, t.job_skills)
 
 
+def next_skill_to_learn_report(spark: SparkSession, tables_dir: str,
+                               known: tuple[str, ...] = ("SQL", "Python", "AWS", "Docker",
+                                                         "Communication")) -> DataFrame:
+    """Skills that open most postings to someone who has the ``known`` ones."""
+    t = Tables(spark, tables_dir)
+    return K.next_skill_to_learn(t.job_postings, t.job_skills, known)
+
+
+def posting_lifetimes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long postings of each family stay open."""
+    return posting_lifetimes(Tables(spark, tables_dir).job_postings)
+
+
 def skill_momentum_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.skill_momentum(Tables(spark, tables_dir).skill_trends)
 

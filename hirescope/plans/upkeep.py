@@ -78,6 +78,25 @@ def rebuild_job_skills(store: TableStore) -> DataFrame:
     return U.skill_row_changes(stored, store.read("job_skills"))
 
 
+def check_table_integrity(store: TableStore) -> DataFrame:
+    """Count the rows that break each key or reference, and keep their ids.
+
+    The ids go to the store's ``integrity_violations``, one row per broken rule,
+    with the time of the check.
+    """
+    broken = store.stage(U.integrity_violations(store.read))
+    store.append("integrity_violations", broken.withColumn("checked_at", F.current_timestamp()))
+    counts = broken.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    checked = None
+    for name, (_, _, parents) in U.INTEGRITY_RULES.items():
+        rules = F.array(F.lit("unique"), *[F.lit("parent") for _ in parents])
+        rows = (store.read(name).agg(F.count(F.lit(1)).alias("rows_checked"))
+                .select(F.lit(name).alias("table_name"), F.explode(rules).alias("rule"),
+                        "rows_checked"))
+        checked = rows if checked is None else checked.union(rows)
+    return checked.join(counts, ["table_name", "rule"], "left").fillna(0, ["violations"])
+
+
 # ---- jobs over a folder -------------------------------------------------------
 
 def refresh_posting_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,6 +115,11 @@ def rebuild_job_skills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild_job_skills(new_store(spark, tables_dir, "skills"))
 
 
+def check_table_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and references of the folder's tables."""
+    return check_table_integrity(new_store(spark, tables_dir, "integrity"))
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) ---------------
 
 REBUILD_JOB_SKILLS_SQL = f"""

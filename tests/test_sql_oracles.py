@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from sql_compare import assert_same
-from hirescope.operators import (cleaning, companies, enrichment, identity, market, salaries,
-                                 search, skills, snapshots, upkeep)
+from hirescope.operators import (cleaning, companies, enrichment, identity, lifetimes, market,
+                                 salaries, search, skills, snapshots, upkeep)
 from hirescope.plans import feed_jobs as FJ
 from hirescope.plans import raw_jobs as J
 from hirescope.plans import refresh as RF
@@ -38,6 +38,9 @@ CASES = {
     "refresh_posting_activity": (UP.refresh_posting_activity_job, upkeep.POSTING_ACTIVITY_SQL),
     "consolidate_companies": (UP.consolidate_companies_job, upkeep.EMPLOYER_GROUPS_SQL),
     "rebuild_job_skills": (UP.rebuild_job_skills_job, UP.REBUILD_JOB_SKILLS_SQL),
+    "check_table_integrity": (UP.check_table_integrity_job, upkeep.CHECK_TABLE_INTEGRITY_SQL),
+    "next_skill_to_learn": (R.next_skill_to_learn_report, skills.NEXT_SKILL_TO_LEARN_SQL),
+    "posting_lifetimes": (R.posting_lifetimes_report, lifetimes.POSTING_LIFETIMES_SQL),
     "salary_benchmark": (R.salary_benchmark_report, salaries.SALARY_BENCHMARK_SQL),
     "salary_by_seniority": (R.salary_by_seniority_report, salaries.SALARY_BY_SENIORITY_SQL),
     "salary_benchmark_grid": (R.salary_benchmark_grid_report, salaries.SALARY_BENCHMARK_GRID_SQL),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from hirescope.operators import upkeep as U
@@ -80,3 +82,12 @@ def test_rebuilt_skills_keep_rows_of_other_methods(spark, tables_dir):
     assert rebuilt.where(other).exceptAll(stored.where(other)).isEmpty()
     assert rebuilt.where(other).count() == stored.where(other).count()
     assert rebuilt.groupBy("job_id", "skill_name").count().where("count > 1").isEmpty()
+
+
+def test_integrity_check_lists_the_broken_rows(spark):
+    store = G.new_store(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "test-integrity")
+    counts = {(r.table_name, r.rule): r for r in UP.check_table_integrity(store).collect()}
+    listed = store.read("integrity_violations").groupBy("table_name", "rule").count().collect()
+    assert len(counts) == 8
+    assert {(r.table_name, r.rule): r["count"] for r in listed} == {
+        key: r.violations for key, r in counts.items() if r.violations}
