@@ -10,8 +10,8 @@ import numpy as np
 # Words that each Python worker remembers for good; about 150 bytes each.
 REMEMBERED_WORDS = 400_000
 
-# Longer words are encoded anew each time, so the memo's bytes are bounded too.
-REMEMBERED_LENGTH = 64
+# Characters of all remembered words; texts without spaces are very long words.
+REMEMBERED_CHARS = 16_000_000
 
 # Words encoded in one call to the library.
 WORDS_PER_CALL = 64
@@ -41,6 +41,7 @@ class WordEncoder:
         self._mark, self._mark_id = next(iter(special.items()))
         self._specials = tuple(special)
         self._memo: dict[str, bytes] = {"": b""}
+        self._chars = 0
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each whole text as little-endian 32-bit integers; none for null."""
@@ -49,10 +50,12 @@ class WordEncoder:
         self._learn(new)
         known = self._memo.__getitem__
         found = [b"".join(map(known, words)) for words in split]
-        full = len(self._memo) > REMEMBERED_WORDS
-        for word in new:
-            if full or len(word) > REMEMBERED_LENGTH:
+        chars = sum(map(len, new))
+        if len(self._memo) > REMEMBERED_WORDS or self._chars + chars > REMEMBERED_CHARS:
+            for word in new:
                 del self._memo[word]
+        else:
+            self._chars += chars
         return found
 
     def _learn(self, words: set[str]) -> None:

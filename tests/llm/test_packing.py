@@ -80,3 +80,12 @@ def test_report_places_every_document(spark):
     sequences = check_layout(rows, 2048)
     assert len({r.doc_id for r in rows}) == spark.read.parquet(f"{folder}/documents.parquet").count()
     assert sequences <= 1.02 * sum(r.length for r in rows) / 2048 + 1
+
+
+def test_remembered_words_are_bounded_by_their_length(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_CHARS", 10_000)
+    encoder = tokens.WordEncoder(tokens.tokenizer_file())
+    texts = [str(n) * 3_000 for n in range(1, 9)] + ["short words", None]
+    once = encoder.encode_all(texts)
+    assert [encoder.encode_all([text])[0] for text in texts] == once
+    assert sum(map(len, encoder._memo)) <= 10_000
