@@ -1,11 +1,11 @@
 """Exact top-k inner products of integer vectors, by Voronoi groups.
 
-One more coordinate gives all data vectors the same length, which turns the
-highest inner products into the nearest neighbours. Vectors are then grouped by
-their nearest pivot. From each data group's smallest distances to its pivot,
-and the widest query of a query group, the triangle inequality bounds how far
-the group's k-th neighbours can be; a data vector is sent only to the query
-groups within whose bound it can lie, and each group is solved on its own.
+Data vectors are grouped by their nearest pivot. A query is first solved within
+its own group, which gives it a true k-th score. A vector ``x`` at distance ``d``
+from its pivot ``p`` cannot score above ``q.p + |q| d`` against a query ``q``, so
+that score tells which other groups the query still has to see, and how far from
+their pivots vectors must lie to matter. Only those vectors are sent on to the
+queries, which travel in groups of nearby ones.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from hirescope.llm.storage import written_table
 
-PIVOTS = 8
+# Pivots grow with the data up to a number whose pairs are small enough to broadcast.
+ROWS_PER_PIVOT = 8_192
+MIN_PIVOTS, MAX_PIVOTS = 8, 500
 # Pivots are picked from at most this many vectors; all vectors are searched.
-PIVOT_SAMPLE = 2_000
+PIVOT_SAMPLE = 4_000
 QUERIES_PER_TASK = 2_048
 ROWS_PER_TASK = 8_192
 
@@ -30,13 +32,25 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.array(vectors.tolist(), dtype=np.int64)
 
 
-def _distances(vectors: np.ndarray, pivots: np.ndarray, square: float) -> np.ndarray:
-    """From each vector, lengthened to ``square`` where that is not 0, to each pivot."""
-    exact = vectors.astype(float)
-    own = (exact ** 2).sum(1)
-    last = np.sqrt(np.maximum(0, square - own))[:, None] if square else np.zeros((len(own), 1))
-    gaps = np.hstack([exact, last])[:, None, :] - pivots[None]
-    return np.sqrt((gaps ** 2).sum(2))
+def _nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return ((pivots ** 2).sum(1) - 2 * vectors @ pivots.T).argmin(1)
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Exact integer products of all rows; in floating point, which is faster, if that is exact."""
+    largest = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0))
+    if largest * left.shape[1] < 2 ** 53:
+        return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
+    return left @ right.T
+
+
+def _best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` highest scores, the first ones among equals."""
+    if len(scores) > k:
+        places = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+    else:
+        places = np.arange(len(scores))
+    return places[np.argsort(-scores[places], kind="stable")[:k]]
 
 
 def spread_pivots(vectors: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
@@ -49,101 +63,159 @@ def spread_pivots(vectors: np.ndarray, count: int, rng: np.random.Generator) ->
     return vectors[picked]
 
 
+def _dealt(count: Column, *identity: str) -> Column:
+    return F.pmod(F.xxhash64(*identity, F.lit("deal")), count).cast("int")
+
+
+def _every(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def needed_rows(data: DataFrame, visits: DataFrame) -> DataFrame:
+    """``data`` once for each query group and block that can need the row.
+
+    ``visits`` has ``team, cell, least, blocks, parts``: the query group needs
+    rows of the cell that lie at least so far from its pivot.
+    """
+    return (data.join(F.broadcast(visits), "cell").where("distance >= least")
+            .select(F.col("team").alias("for_team"), F.col("cell").alias("in_cell"),
+                    _dealt(F.col("parts"), "vec_id").alias("in_part"),
+                    _every(F.col("blocks")).alias("for_block"), "vec_id", "vector"))
+
+
+def _solved(asked: DataFrame, data: DataFrame, cells: DataFrame, k: int) -> DataFrame:
+    """``query_id, version, vec_id, score``: the best ``k`` of each task for each query.
+
+    ``asked`` has a row for each query and cell that it has to see. Large cells
+    and query groups are solved in pieces: each block of queries meets each part
+    of the cell.
+    """
+    visits = (asked.groupBy("team", "cell")
+              .agg(F.min("least").alias("least"),
+                   F.ceil(F.count("*") / QUERIES_PER_TASK).cast("int").alias("blocks"))
+              .join(cells, "cell"))
+    places = F.broadcast(visits.drop("least"))
+    asked = (asked.join(places, ["team", "cell"])
+             .select("team", "cell", _every(F.col("parts")).alias("part"),
+                     _dealt(F.col("blocks"), "query_id", "version").alias("block"),
+                     "query_id", "version", "vector"))
+
+    def solve(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "version": [], "vec_id": [], "score": []},
+                              dtype=np.int64)]
+        if len(asked) and len(rows):
+            rows = rows.sort_values("vec_id", kind="stable")
+            ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
+            for start in range(0, len(asked), 256):
+                some = asked.iloc[start:start + 256]
+                scores = _products(_matrix(some["vector"]), vectors)
+                for query, version, own in zip(some["query_id"], some["version"], scores):
+                    other = np.flatnonzero(ids != query)
+                    best = other[_best(own[other], k)]
+                    found.append(pd.DataFrame({"query_id": query, "version": version,
+                                               "vec_id": ids[best], "score": own[best]}))
+        return pd.concat(found)
+
+    needed = needed_rows(data, visits).groupBy("for_team", "in_cell", "in_part", "for_block")
+    return asked.groupBy("team", "cell", "part", "block").cogroup(needed).applyInPandas(
+        solve, "query_id long, version long, vec_id long, score long")
+
+
 def nearest_products(queries: DataFrame, data: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Each query's ``k`` highest inner products with data rows of another id.
 
     Both tables have ``vec_id`` (long) and ``vector`` (array of long) and are
-    read several times. Returns ``query_id, rank`` (from 1)``, vec_id, score``;
-    equal scores go to the smaller id, and a query has fewer rows if the data
-    do. Vectors must be of one length, and scores fit a long; null vectors and
-    null ids take no part. Rows that repeat an id are found as often as they
-    occur. An empty table on either side gives no rows.
+    read several times; other columns are left out. Returns ``query_id, rank``
+    (from 1)``, vec_id, score``; equal scores go to the smaller id, and a query
+    has fewer rows if the data do. Scores must fit a long. Null vectors and null
+    ids take no part. Where lengths differ, components that a vector lacks count
+    as 0, so an empty vector scores 0 with all. Data rows that repeat an id are
+    found as often as they occur; equal query rows are answered once, and
+    different vectors under one query id each get their own ranks. An empty
+    table on either side gives no rows.
     """
     usable = F.col("vector").isNotNull() & F.col("vec_id").isNotNull()
-    queries, data = queries.where(usable), data.where(usable)
-    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2)
-    rows, square = data.agg(F.count("*"), F.max(norm)).first()
-    sample = data.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(PIVOT_SAMPLE).toPandas()
-    if not rows:
+    queries, data = (table.where(usable).select("vec_id", "vector") for table in (queries, data))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2))
+    rows, width, longest = data.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
+    asked_rows, asked_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not rows or not asked_rows:
         return queries.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id",
                               F.lit(0).cast("long").alias("score")).where(F.lit(False))
-    square = square or 1.0
-    found = _matrix(sample["vector"]).astype(float)
-    last = np.sqrt(np.maximum(0, square - (found ** 2).sum(1)))[:, None]
-    pivots = spread_pivots(np.hstack([found, last]), PIVOTS, np.random.default_rng(seed))
+    width = max(width, asked_width, 1)
+    filled = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), width - F.size("vector")))
+    queries, data = (table.withColumn("vector", filled) for table in (queries, data))
+
+    sample = data.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(PIVOT_SAMPLE).toPandas()
+    sample_ids, sampled = sample["vec_id"].to_numpy(), _matrix(sample["vector"])
+    pivots = spread_pivots(sampled.astype(float), min(MAX_PIVOTS, max(
+        MIN_PIVOTS, rows // ROWS_PER_PIVOT)), np.random.default_rng(seed))
+    # Far above the rounding errors of distances and products, far below any that matters.
+    slack = 1e-9 * (longest + 1)
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        nearest = [np.empty(0)] * len(pivots)
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            distances = _distances(_matrix(batch["vector"]), pivots, square)
-            own = distances.argmin(1)
-            for j in range(len(pivots)):
-                mine = np.concatenate([nearest[j], distances[own == j, j]])
-                nearest[j] = np.sort(mine)[:k + 1]
-        yield pd.DataFrame({"pivot": range(len(pivots)), "nearest": nearest})
-
-    # One more than k, since a query may be among the data itself.
-    summary = (data.select("vector").mapInPandas(summarise, "pivot int, nearest array<double>")
-               .groupBy("pivot").agg(F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))),
-                                             1, k + 1).alias("nearest")).collect())
-
-    def group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            vectors = _matrix(batch["vector"]).astype(float)
+            cell = _nearest_pivot(vectors, pivots)
+            yield batch.assign(cell=cell, distance=np.linalg.norm(vectors - pivots[cell], axis=1))
+
+    placed = written_table(data.mapInPandas(
+        place, "vec_id long, vector array<long>, cell int, distance double"), "nearest-data")
+    cells = placed.groupBy("cell").agg(
+        F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("parts"),
+        F.max("distance").alias("radius"))
+    radius = np.full(len(pivots), -np.inf)
+    for row in cells.collect():
+        radius[row.cell] = row.radius
+    cells = cells.drop("radius")
+    # Nearby queries travel together, in no more groups than their number needs.
+    teams = pivots[:-(-asked_rows // QUERIES_PER_TASK)]
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            distances = _distances(_matrix(batch["vector"]), pivots, 0)
-            yield batch.assign(pivot=distances.argmin(1), reach=distances.min(1))
-
-    grouped = written_table(queries.select("vec_id", "vector").mapInPandas(
-        group, "vec_id long, vector array<long>, pivot int, reach double"), "nearest-queries")
-    reaches = grouped.groupBy("pivot").agg(F.max("reach").alias("reach"),
-                                           F.count("*").alias("queries")).collect()
-    limits = {}
-    for row in reaches:
-        apart = np.linalg.norm(pivots - pivots[row.pivot], axis=1)
-        bounds = np.sort(np.concatenate(
-            [row.reach + apart[s.pivot] + np.array(s.nearest) for s in summary]))
-        kth = bounds[k] if len(bounds) > k else np.inf
-        limits[row.pivot] = (kth + row.reach) * (1 + 1e-9)
-
-    def replicate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            whole = _matrix(batch["vector"])
+            floors = []
+            for query, own in zip(batch["query_id"], _products(whole, sampled)):
+                own = own[sample_ids != query]
+                floors.append(np.partition(own, -k)[-k] if len(own) >= k else None)
+            yield batch.assign(home=_nearest_pivot(whole.astype(float), pivots),
+                               near=_nearest_pivot(whole.astype(float), teams),
+                               floor=pd.array(floors, dtype="Int64"))
+
+    asked = written_table(
+        queries.select(F.col("vec_id").alias("query_id"),
+                       F.xxhash64("vector").alias("version"), "vector")
+        .dropDuplicates(["query_id", "version"]).mapInPandas(
+            ask, "query_id long, version long, vector array<long>, home int, near int, "
+                 "floor long"), "nearest-queries")
+    order = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
+    at_home = written_table(_solved(
+        asked.select("query_id", "version", "vector", F.lit(0).alias("team"),
+                     F.col("home").alias("cell"), F.lit(0.0).alias("least")), placed, cells, k)
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "nearest-home")
+
+    def travel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            distances = _distances(_matrix(batch["vector"]), pivots, square)
-            for pivot, limit in limits.items():
-                yield batch[distances[:, pivot] <= limit].assign(pivot=pivot)
-
-    # Large groups are solved in pieces: each block of queries meets each part of the data.
-    parts = -(-rows // ROWS_PER_TASK)
-    blocks = -(-max((row.queries for row in reaches), default=1) // QUERIES_PER_TASK)
-
-    def dealt(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", F.lit("deal")), F.lit(count)).cast("int")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    candidates = (data.select("vec_id", "vector").mapInPandas(
-        replicate, "vec_id long, vector array<long>, pivot int")
-        .withColumn("part", dealt(parts)).withColumn("block", every(blocks)))
-    asked = grouped.drop("reach").withColumn("block", dealt(blocks)).withColumn("part", every(parts))
-
-    def solve(asked: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        if not len(asked) or not len(candidates):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
-        candidates = candidates.sort_values("vec_id", kind="stable")
-        ids, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"])
-        found = []
-        for query, vector in zip(asked["vec_id"], asked["vector"]):
-            other = ids != query
-            scores = vectors[other] @ np.asarray(vector, dtype=np.int64)
-            best = np.argsort(-scores, kind="stable")[:k]
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[other][best],
-                                       "score": scores[best]}))
-        return pd.concat(found)
-
-    keys = ["pivot", "part", "block"]
-    local = asked.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(
-        solve, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            vectors = _matrix(batch["vector"]).astype(float)
+            lengths = np.linalg.norm(vectors, axis=1)[:, None]
+            known = batch["known"].to_numpy(float, na_value=-np.inf)[:, None]
+            # A query of zeros scores 0 with all, and smaller ids win.
+            least = np.where(lengths > 0, (known - vectors @ pivots.T) / np.maximum(lengths, 1),
+                             -np.inf) - slack
+            away = np.arange(len(pivots)) != batch["home"].to_numpy()[:, None]
+            query, cell = np.nonzero(away & (least <= radius))
+            yield (batch[["query_id", "version", "vector", "team"]].iloc[query]
+                   .assign(cell=cell, least=least[query, cell]))
+
+    kth = at_home.where(F.col("rank") == k).select("query_id", "version", "score")
+    visits = written_table(
+        asked.join(kth, ["query_id", "version"], "left")
+        .select("query_id", "version", "vector", F.col("near").alias("team"), "home",
+                F.greatest("floor", "score").alias("known"))
+        .mapInPandas(travel, "query_id long, version long, vector array<long>, team int, "
+                             "cell int, least double"), "nearest-visits")
+    found = at_home.drop("rank").unionByName(_solved(visits, placed, cells, k))
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

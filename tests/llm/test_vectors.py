@@ -102,6 +102,43 @@ def test_fewer_rows_than_asked_for(spark):
     assert sorted(map(tuple, found)) == [(0, 1, 5, 11), (0, 2, 6, 0)]
 
 
+def test_few_vectors_leave_their_group(spark, monkeypatch):
+    """Clustered vectors: bounds keep most of them away from most query groups."""
+    monkeypatch.setattr(nearest, "QUERIES_PER_TASK", 50)
+    monkeypatch.setattr(nearest, "ROWS_PER_PIVOT", 100)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(20, 24))
+    centres *= 10 / np.linalg.norm(centres, axis=1)[:, None]
+    vectors = np.round(1024 * (centres[np.arange(2000) % 20]
+                               + rng.normal(scale=0.05, size=(2000, 24)))).astype(int)
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                 "vec_id long, vector array<long>")
+    sent, needed_rows = [], nearest.needed_rows
+
+    def counted(*tables):
+        found = needed_rows(*tables)
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(nearest, "needed_rows", counted)
+    found = nearest.nearest_products(data.where("vec_id % 5 = 0"), data, 5).collect()
+    scores = vectors @ vectors.T
+    want = [(q, rank, i, scores[q, i]) for q in range(0, 2000, 5) for rank, i in enumerate(
+        [i for i in np.lexsort((np.arange(2000), -scores[q])) if i != q][:5], 1)]
+    assert sorted(map(tuple, found)) == want
+    # 8 query groups: without bounds, 16,000 rows would travel.
+    assert len(sent) == 2 and sum(sent) < 2 * len(vectors) + 1000
+
+
+def test_vectors_of_unequal_length(spark):
+    data = spark.createDataFrame(
+        [(0, [1, 2]), (0, [1, 2]), (1, [5]), (2, []), (3, [-1, 0, 7]), (4, None), (None, [9])],
+        "vec_id long, vector array<long>")
+    found = nearest.nearest_products(data.where("vec_id < 3"), data, 2).collect()
+    assert sorted(map(tuple, found)) == [
+        (0, 1, 1, 5), (0, 2, 2, 0), (1, 1, 0, 5), (1, 2, 0, 5), (2, 1, 0, 0), (2, 2, 0, 0)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 200)] + [(7, 7)]
     found = dict(map(tuple, connected_components(
