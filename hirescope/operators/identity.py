@@ -9,9 +9,12 @@ joins on unique keys stay balanced.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
+from hirescope.functions.graphs import connected_components
 from hirescope.functions.text import strip_ws
 from hirescope.operators.cleaning import ARRIVAL
 
@@ -19,6 +22,10 @@ from hirescope.operators.cleaning import ARRIVAL
 UNKNOWN_EMPLOYERS = ("", "unknown")
 # Date used in the fingerprint when a posting has no date.
 UNDATED = "2026-01-01"
+# Deduplication rounds between two looks for long chains of undecided rows.
+ROUNDS = 3
+# Most connected rows that one task decides in order.
+CHAIN_ROWS = 50_000
 
 
 def arrival_col(order: list[str] | tuple[str, ...] = tuple(ARRIVAL)) -> Column:
@@ -161,6 +168,51 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@F.pandas_udf(ArrayType(BooleanType()))
+def _first_come(keys: pd.Series, hashes: pd.Series) -> pd.Series:
+    """Which rows of each list stay if it is read in order; missing values block nothing."""
+    kept = []
+    for own_keys, own_hashes in zip(keys, hashes):
+        seen_keys, seen_hashes, stays = {None}, {None}, []
+        for key, text in zip(own_keys, own_hashes):
+            stays.append((key is None or key not in seen_keys)
+                         and (text is None or text not in seen_hashes))
+            if stays[-1]:
+                seen_keys.add(key)
+                seen_hashes.add(text)
+        kept.append(stays)
+    return pd.Series(kept)
+
+
+def _settle_chains(remaining: DataFrame, materialize) -> tuple[DataFrame, DataFrame]:
+    """Decide all undecided rows whose connected group fits a task.
+
+    Rows are connected by equal keys or hashes. Returns the kept rows'
+    ``_arrival`` and the rows of larger groups, which stay undecided.
+    """
+    key = job_id_for(F.col("source_platform"), F.col("source_id"))
+    known = F.col("source_platform").isNotNull() & F.col("source_id").isNotNull()
+    rows = (remaining.withColumn("_key", F.when(known, key))
+            .withColumn("_node", F.coalesce(F.concat(F.lit("h"), "content_hash"),
+                                            F.concat(F.lit("k"), "_key"),
+                                            F.concat(F.lit("r"), F.to_json("_arrival")))))
+    groups = connected_components(
+        rows.where("_key is not null and content_hash is not null")
+        .select(F.concat(F.lit("k"), "_key").alias("a"), F.col("_node").alias("b")), materialize)
+    rows = (rows.join(groups.withColumnRenamed("node", "_node"), "_node", "left")
+            .withColumn("_group", F.coalesce("component", "_node")).drop("component", "_node"))
+    rows = materialize(rows)
+    large = rows.groupBy("_group").count().where(F.col("count") > CHAIN_ROWS).select("_group")
+    members = (rows.join(large, "_group", "left_anti").groupBy("_group")
+               .agg(F.sort_array(F.collect_list(F.struct("_arrival", "_key", "content_hash")))
+                    .alias("rows")))
+    stays = _first_come(F.col("rows._key"), F.col("rows.content_hash"))
+    kept = (members.select(F.explode(F.arrays_zip(F.col("rows._arrival").alias("arrival"),
+                                                  stays.alias("stays"))).alias("row"))
+            .where("row.stays").select(F.col("row.arrival").alias("_arrival")))
+    return materialize(kept), rows.join(large, "_group", "left_semi").drop("_group", "_key")
+
+
 def dedup_postings(candidates: DataFrame, postings: DataFrame,
                    arrival: list[str] | tuple[str, ...] = tuple(ARRIVAL),
                    materialize=None) -> DataFrame:
@@ -175,7 +227,10 @@ def dedup_postings(candidates: DataFrame, postings: DataFrame,
     also the earliest of its hash is kept; rows sharing a key or hash with a
     kept row are dropped; repeat until no row remains. Each round is two
     grouped minimums (partially aggregated, so hot keys stay cheap) and
-    anti-joins against the kept keys. The candidates, each round's accepted
+    anti-joins against the kept keys. Long chains of rows that block one another
+    would need a round per link, so after every ``ROUNDS`` rounds the undecided
+    rows are split into connected groups, and each group of up to ``CHAIN_ROWS``
+    rows is read in order within a task. The candidates, each round's accepted
     rows and the rows still undecided are materialized with ``materialize``
     (a function writing a DataFrame to shared storage and reading it back;
     reliable checkpoints by default), which cuts lineage between rounds and
@@ -202,6 +257,12 @@ def dedup_postings(candidates: DataFrame, postings: DataFrame,
         if remaining.isEmpty():
             break
         remaining = materialize(remaining)
+        if len(kept_parts) % ROUNDS == 0:
+            settled, remaining = _settle_chains(remaining, materialize)
+            kept_parts.append(settled)
+            if remaining.isEmpty():
+                break
+            remaining = materialize(remaining)
     kept = kept_parts[0]
     for part in kept_parts[1:]:
         kept = kept.unionByName(part)

@@ -7,7 +7,7 @@ a grouped aggregate over ``scope`` with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.numeric import ratio_half_up
@@ -35,47 +35,50 @@ def _scoped(postings: DataFrame, scopes: str, country: str | None) -> DataFrame:
     return base.withColumn("scope", scope)
 
 
-def _kpis(base: DataFrame, skills: DataFrame, with_text: bool) -> DataFrame:
-    fam_ok = F.col("title_family").isNotNull() & (F.col("title_family") != "Other")
-    main = base.groupBy("scope").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("is_active")).alias("active"),
-        F.countDistinct(F.when(F.col("is_active"), F.col("company_id"))).alias("companies"),
-        F.countDistinct(F.when(fam_ok, F.col("title_family"))).alias("families"),
-        F.max("posted_at").alias("last_posted_at"),
-        F.count("salary_min").alias("with_salary"))
-    uniq = (base.select("job_id", "scope")
-            .join(skills.select("job_id", "skill_name"), "job_id")
-            .groupBy("scope").agg(F.countDistinct("skill_name").alias("unique_skills")))
-    fam = (base.where(fam_ok).groupBy("scope", "title_family").agg(F.count(F.lit(1)).alias("n"))
-           .groupBy("scope")
-           .agg(F.min_by("title_family", F.struct(-F.col("n"), F.col("title_family")))
-                .alias("top_family")))
-    out = (main.join(uniq, "scope", "left").join(fam, "scope", "left")
-           .withColumn("unique_skills", F.coalesce("unique_skills", F.lit(0)).cast("long"))
-           .withColumn("salary_coverage_pct",
-                       F.coalesce(ratio_half_up("100 * with_salary", "total", 1), F.lit(0.0))))
-    if with_text:
-        out = (out.join(_count_text(base, "source_platform", None, "sources"), "scope", "left")
-               .join(_count_text(base, "work_modality", F.col("is_active"), "modalities"),
-                     "scope", "left")
-               .withColumn("sources", F.coalesce("sources", F.lit("")))
-               .withColumn("modalities", F.coalesce("modalities", F.lit(""))))
-    return out
-
-
-def _count_text(base: DataFrame, col: str, cond, name: str) -> DataFrame:
-    """'value=count' entries per scope, sorted by value, joined by ';'."""
-    rows = base if cond is None else base.where(cond)
-    if col == "work_modality":
-        rows = rows.where(F.col(col).isNotNull() & (F.col(col) != "unspecified"))
-    counts = rows.groupBy("scope", col).agg(F.count(F.lit(1)).alias("n"))
-    entry = F.concat(F.coalesce(F.col(col), F.lit("")), F.lit("="), F.col("n").cast("string"))
-    return (counts.groupBy("scope")
-            .agg(F.array_sort(F.collect_list(F.struct(F.col(col).alias("k"), entry.alias("e"))))
-                 .alias("entries"))
-            .select("scope", F.array_join(F.transform("entries", lambda s: s["e"]), ";")
-                    .alias(name)))
+def _kpis(base: DataFrame, skills: DataFrame) -> DataFrame:
+    """All measures per scope, from one scan of the postings and one of their ids.
+
+    A posting becomes one small row per dimension; those rows are counted per
+    label before the shuffle, so an employer or platform with very many postings
+    stays one row per task. The number of labels then gives distinct counts.
+    """
+    active = F.coalesce("is_active", F.lit(False))
+    labels = {"total": F.lit("all"), "company": F.when(active, F.col("company_id")),
+              "family": F.nullif("title_family", F.lit("Other")),
+              "source": F.coalesce("source_platform", F.lit("")),
+              "modality": F.when(active, F.nullif("work_modality", F.lit("unspecified")))}
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), label.alias("label"))
+                      for d, label in labels.items()])
+    counts = (base.select("scope", "is_active", "salary_min", "posted_at",
+                          F.inline(F.filter(pairs, lambda p: p["label"].isNotNull())))
+              .groupBy("scope", "dimension", "label")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_active").alias("active"),
+                   F.count("salary_min").alias("with_salary"),
+                   F.max("posted_at").alias("last_posted_at")))
+
+    def of(dimension: str, value: Column) -> Column:
+        return F.when(F.col("dimension") == dimension, value)
+
+    def text(dimension: str) -> Column:
+        """'label=count' entries sorted by label, joined by ';'."""
+        entry = F.struct("label", F.concat_ws("=", "label", "n").alias("entry"))
+        entries = F.array_sort(F.collect_list(of(dimension, entry)))
+        return F.array_join(F.transform(entries, lambda e: e["entry"]), ";")
+
+    main = counts.groupBy("scope").agg(
+        *[F.max(of("total", F.col(c))).alias(name) for c, name in (
+            ("n", "total"), ("active", "active"), ("with_salary", "with_salary"),
+            ("last_posted_at", "last_posted_at"))],
+        F.count_if(F.col("dimension") == "company").alias("companies"),
+        F.count_if(F.col("dimension") == "family").alias("families"),
+        F.min_by("label", of("family", F.struct(-F.col("n"), F.col("label")))).alias("top_family"),
+        text("source").alias("sources"), text("modality").alias("modalities"))
+    unique = (base.select("job_id", "scope").join(skills.select("job_id", "skill_name"), "job_id")
+              .groupBy("scope").agg(F.countDistinct("skill_name").alias("unique_skills")))
+    return (main.join(unique, "scope", "left")
+            .withColumn("unique_skills", F.coalesce("unique_skills", F.lit(0)).cast("long"))
+            .withColumn("salary_coverage_pct",
+                        F.coalesce(ratio_half_up("100 * with_salary", "total", 1), F.lit(0.0))))
 
 
 def market_stats(postings: DataFrame, skills: DataFrame, country: str | None = None) -> DataFrame:
@@ -88,7 +91,7 @@ def market_stats(postings: DataFrame, skills: DataFrame, country: str | None = N
     """
     base = _scoped(postings, "one", country)
     scope = country.upper() if country else ALL_SCOPE
-    k = _kpis(base, skills, with_text=True)
+    k = _kpis(base, skills)
     anchor = postings.sparkSession.range(1).select(F.lit(scope).alias("scope"))
     out = anchor.join(k, "scope", "left")
     return out.select(
@@ -114,7 +117,7 @@ def market_overview(postings: DataFrame, skills: DataFrame, country: str | None
 def market_stats_by_country(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """KPIs for every non-NULL country and for ALL, in one pass."""
     base = _scoped(postings, "countries", None)
-    return (_kpis(base, skills, with_text=False)
+    return (_kpis(base, skills)
             .select(F.col("scope").alias("country"),
                     F.col("total").cast("long").alias("total"),
                     F.col("active").cast("long").alias("active"),

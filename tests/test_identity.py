@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.operators import identity as I
@@ -35,6 +36,31 @@ def test_greedy_examples(spark):
                 stored=[("p", "k1", "h1")]) == [1]
 
 
+@pytest.mark.parametrize("in_task", [50_000, 30])
+def test_long_chains_take_few_rounds(spark, monkeypatch, in_task):
+    """Each row shares its hash with the one before and its key with the next."""
+    monkeypatch.setattr(I, "CHAIN_ROWS", in_task)
+    steps = []
+
+    def counted(df):
+        steps.append(1)
+        return df.checkpoint()
+
+    length = 1000 if in_task > 1000 else 40
+    rows = [(1, 1, i, "p", f"k{(i + 1) // 2}", f"h{i // 2}") for i in range(length)]
+    rows += [(1, 2, i, "p", f"c{(i + 1) // 2}", f"d{i // 2}") for i in range(9)]
+    # rows without an id or a hash are blocked by the other one alone
+    rows += [(1, 3, 0, "p", None, "x"), (1, 3, 1, "p", None, "x"), (1, 3, 2, "p", None, "y"),
+             (1, 3, 3, "p", "k", None), (1, 3, 4, "p", "k", None), (1, 3, 5, "p", "l", None),
+             (1, 3, 6, "p", None, None), (1, 3, 7, "p", None, None)]
+    found = I.dedup_postings(spark.createDataFrame(rows, CANDIDATE_SCHEMA), spark.createDataFrame(
+        [], "source_platform string, source_id string, content_hash string"), materialize=counted)
+    got = sorted((r.request_seq, r.item_pos) for r in found.collect())
+    want = [(1, i) for i in range(0, length, 2)] + [(2, i) for i in range(0, 9, 2)]
+    assert got == want + [(3, i) for i in (0, 2, 3, 5, 6, 7)]
+    assert len(steps) < 60
+
+
 def sequential(rows, stored_keys, stored_hashes):
     keys, hashes, out, seen = set(stored_keys), set(stored_hashes), set(), set()
     for r in sorted(rows, key=lambda r: (r.feed_rank, r.request_seq, r.item_pos)):
