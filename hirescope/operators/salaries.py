@@ -185,6 +185,48 @@ def skill_salary_premium(postings: DataFrame, skills: DataFrame, as_of=DEFAULT_A
                           premium.alias("premium"))
 
 
+# Columns that peers share with a posting, closest peers first.
+PEER_LEVELS = (("title_family", "_currency", "seniority_level", "location_country"),
+               ("title_family", "_currency", "seniority_level"),
+               ("title_family", "_currency"))
+
+
+def infer_missing_salaries(postings: DataFrame, least_peers: int = 10) -> DataFrame:
+    """Postings of a known family without any salary, with an estimate from their peers.
+
+    Peers state both bounds themselves and share role family, currency (USD if
+    unknown), seniority and country; with fewer than ``least_peers`` of them, the
+    country and then the seniority may differ. Adds ``level`` (1 for the closest
+    peers), ``peers`` and ``estimated_min, estimated_max`` (medians, to the nearest
+    even where halfway); without enough peers these are null and ``peers`` is 0.
+    All postings come back; those with a salary or without a family get nulls only.
+    Medians come from counts per amount, so a large group never meets in one task
+    row by row, and only one row per group joins the postings.
+    """
+    currency = F.coalesce(F.nullif(F.upper(F.trim("salary_currency")), F.lit("")), F.lit("USD"))
+    rows = postings.withColumn("_currency", currency)
+    stated = rows.where(F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull()
+                        & ~F.col("salary_source").eqNullSafe("inferred"))
+    target = (F.col("salary_min").isNull() & F.col("salary_max").isNull()
+              & (F.col("title_family") != "Other"))
+    rows = rows.withColumn("_target", F.coalesce(target, F.lit(False)))
+    for level, shared in enumerate(PEER_LEVELS, 1):
+        groups = (stated.groupBy(*[F.col(c).alias(f"_peer_{c}") for c in shared])
+                  .agg(F.struct(F.lit(level).alias("level"), F.count(F.lit(1)).alias("peers"),
+                                *[F.bround(F.percentile(f"salary_{b}", F.lit(0.5))).cast("int")
+                                  .alias(f"estimated_{b}") for b in ("min", "max")])
+                       .alias(f"_level_{level}")).where(F.col(f"_level_{level}.peers") >= least_peers))
+        same = F.col("_target")
+        for c in shared:
+            same = same & F.col(c).eqNullSafe(F.col(f"_peer_{c}"))
+        rows = rows.join(groups, same, "left").drop(*[f"_peer_{c}" for c in shared])
+    levels = [f"_level_{level}" for level in range(1, len(PEER_LEVELS) + 1)]
+    return (rows.withColumn("_found", F.coalesce(*levels))
+            .select(*postings.columns, F.col("_target").alias("is_target"), "_found.level",
+                    F.when(F.col("_target"), F.coalesce("_found.peers", F.lit(0).cast("long")))
+                    .alias("peers"), "_found.estimated_min", "_found.estimated_max"))
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) ---------------
 
 def _pct(expr: str) -> str:
@@ -278,3 +320,30 @@ SELECT title_family, currency, skill_name, postings, median_with, median_without
        median_with / nullif(median_without, 0) - 1 AS premium
 FROM g LEFT JOIN o USING (title_family, currency, skill_name)
 """
+
+INFER_MISSING_SALARIES_SQL = """
+WITH p AS (SELECT *, COALESCE(NULLIF(upper(trim(salary_currency)), ''), 'USD') AS cur
+           FROM job_postings),
+peer AS (SELECT * FROM p WHERE salary_min IS NOT NULL AND salary_max IS NOT NULL
+         AND salary_source IS DISTINCT FROM 'inferred'),
+l1 AS (SELECT title_family f, cur c, seniority_level s, location_country n, count(*) AS peers,
+              quantile_cont(salary_min, 0.5) AS lo, quantile_cont(salary_max, 0.5) AS hi
+       FROM peer GROUP BY ALL HAVING count(*) >= 10),
+l2 AS (SELECT title_family f, cur c, seniority_level s, count(*) AS peers,
+              quantile_cont(salary_min, 0.5) AS lo, quantile_cont(salary_max, 0.5) AS hi
+       FROM peer GROUP BY ALL HAVING count(*) >= 10),
+l3 AS (SELECT title_family f, cur c, count(*) AS peers,
+              quantile_cont(salary_min, 0.5) AS lo, quantile_cont(salary_max, 0.5) AS hi
+       FROM peer GROUP BY ALL HAVING count(*) >= 10)
+SELECT job_id,
+       CASE WHEN l1.peers > 0 THEN 1 WHEN l2.peers > 0 THEN 2 WHEN l3.peers > 0 THEN 3 END AS level,
+       COALESCE(l1.peers, l2.peers, l3.peers, 0) AS peers,
+       CAST(round_even(COALESCE(l1.lo, l2.lo, l3.lo), 0) AS INT) AS salary_min,
+       CAST(round_even(COALESCE(l1.hi, l2.hi, l3.hi), 0) AS INT) AS salary_max
+FROM p
+LEFT JOIN l1 ON l1.f = title_family AND l1.c = cur AND l1.s IS NOT DISTINCT FROM seniority_level
+            AND l1.n IS NOT DISTINCT FROM location_country
+LEFT JOIN l2 ON l2.f = title_family AND l2.c = cur AND l2.s IS NOT DISTINCT FROM seniority_level
+LEFT JOIN l3 ON l3.f = title_family AND l3.c = cur
+WHERE salary_min IS NULL AND salary_max IS NULL AND title_family <> 'Other'
+"""

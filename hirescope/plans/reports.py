@@ -22,6 +22,7 @@ from hirescope.operators import search as Q
 from hirescope.operators import skills as K
 from hirescope.operators import snapshots as N
 from hirescope.operators.common import DEFAULT_PERIOD, earliest_window_start, is_live, ranked
+from hirescope.operators.histories import vacancies_behind_reposts
 from hirescope.operators.lifetimes import posting_lifetimes
 from hirescope.sources.tables import Tables
 
@@ -157,6 +158,11 @@ def next_skill_to_learn_report(spark: SparkSession, tables_dir: str,
     return K.next_skill_to_learn(t.job_postings, t.job_skills, known)
 
 
+def vacancies_behind_reposts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies of all stored postings, however often each was posted."""
+    return vacancies_behind_reposts(Tables(spark, tables_dir).job_postings)
+
+
 def posting_lifetimes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long postings of each family stay open."""
     return posting_lifetimes(Tables(spark, tables_dir).job_postings)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.operators import histories as H
+from hirescope.operators import salaries as S
 from hirescope.operators import upkeep as U
 from hirescope.operators.common import DEFAULT_AS_OF
 from hirescope.operators.enrichment import LABEL_SKILL_REQUIREMENTS_SQL
@@ -97,6 +99,37 @@ def check_table_integrity(store: TableStore) -> DataFrame:
     return checked.join(counts, ["table_name", "rule"], "left").fillna(0, ["violations"])
 
 
+def infer_missing_salaries(store: TableStore) -> DataFrame:
+    """Write estimated salaries, marked as inferred, to the stored postings; report each.
+
+    Estimates are no peers of later ones, and a posting with one is no target
+    any more, so a second run adds none.
+    """
+    postings = store.read("job_postings")
+    found = store.stage(S.infer_missing_salaries(postings))
+    estimated = F.col("level").isNotNull()
+    written = {f"salary_{b}": F.coalesce(f"salary_{b}", F.when(estimated, F.col(f"estimated_{b}")))
+               for b in ("min", "max")}
+    written["salary_source"] = F.when(estimated, "inferred").otherwise(F.col("salary_source"))
+    store.write_version("job_postings", found.withColumns(written).select(*postings.columns))
+    return found.where("is_target").select(
+        "job_id", "level", "peers", F.col("estimated_min").alias("salary_min"),
+        F.col("estimated_max").alias("salary_max"))
+
+
+def posting_change_history(store: TableStore, raw: DataFrame) -> DataFrame:
+    """Add the versions of sighted postings that ``posting_versions`` lacks; return all.
+
+    The stored rows say when a version began and what changed; its end is the
+    start of the next one.
+    """
+    versions = store.stage(H.posting_versions(raw))
+    identity = F.sha2(F.to_json(F.struct("source_platform", "source_id", "version")), 256)
+    store.append_new("posting_versions", versions.drop("valid_to", "sightings")
+                     .withColumn("version_id", identity), ["version_id"])
+    return versions
+
+
 # ---- jobs over a folder -------------------------------------------------------
 
 def refresh_posting_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,6 +153,17 @@ def check_table_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return check_table_integrity(new_store(spark, tables_dir, "integrity"))
 
 
+def infer_missing_salaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimates for the folder's postings without a salary."""
+    return infer_missing_salaries(new_store(spark, tables_dir, "salaries"))
+
+
+def posting_change_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of all postings that the folder's raw postings show."""
+    store = new_store(spark, tables_dir, "versions")
+    return posting_change_history(store, store.read("raw_postings"))
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) ---------------
 
 REBUILD_JOB_SKILLS_SQL = f"""

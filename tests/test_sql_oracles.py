@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from sql_compare import assert_same
-from hirescope.operators import (cleaning, companies, enrichment, identity, lifetimes, market,
-                                 salaries, search, skills, snapshots, upkeep)
+from hirescope.operators import (cleaning, companies, enrichment, histories, identity, lifetimes,
+                                 market, salaries, search, skills, snapshots, upkeep)
 from hirescope.plans import feed_jobs as FJ
 from hirescope.plans import raw_jobs as J
 from hirescope.plans import refresh as RF
 from hirescope.plans import reports as R
+from hirescope.plans import text_index as TI
 from hirescope.plans import upkeep as UP
 from hirescope.streaming import weekly
 
@@ -41,6 +42,12 @@ CASES = {
     "check_table_integrity": (UP.check_table_integrity_job, upkeep.CHECK_TABLE_INTEGRITY_SQL),
     "next_skill_to_learn": (R.next_skill_to_learn_report, skills.NEXT_SKILL_TO_LEARN_SQL),
     "posting_lifetimes": (R.posting_lifetimes_report, lifetimes.POSTING_LIFETIMES_SQL),
+    "vacancies_behind_reposts": (R.vacancies_behind_reposts_report,
+                                 histories.VACANCIES_BEHIND_REPOSTS_SQL),
+    "posting_change_history": (UP.posting_change_history_job,
+                               histories.POSTING_CHANGE_HISTORY_SQL),
+    "infer_missing_salaries": (UP.infer_missing_salaries_job, salaries.INFER_MISSING_SALARIES_SQL),
+    "search_indexed_text": (TI.search_indexed_text_job, TI.SEARCH_INDEXED_TEXT_SQL),
     "salary_benchmark": (R.salary_benchmark_report, salaries.SALARY_BENCHMARK_SQL),
     "salary_by_seniority": (R.salary_by_seniority_report, salaries.SALARY_BY_SENIORITY_SQL),
     "salary_benchmark_grid": (R.salary_benchmark_grid_report, salaries.SALARY_BENCHMARK_GRID_SQL),
