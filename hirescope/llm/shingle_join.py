@@ -10,11 +10,11 @@ prefixes apart. The join runs in steps that each grow with the input:
    much in length, that meet too late in their order (positional filter), or
    whose signatures differ in too many bits (suffix filter) are dropped; what
    is left ties documents into small clusters.
-3. Bring each cluster's sets together and verify every pair in it once.
+3. Bring each cluster's sets together and verify its pairs.
 
-Equal sets are compared as one. Large groups of any kind are split into blocks
-that meet two by two, and tasks report which documents they tie together
-rather than all pairs.
+Equal sets are compared as one. Large groups of any kind are split into blocks;
+tasks report which documents they tie together rather than all pairs, and pairs
+of different blocks are compared only where they are not tied yet.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm.blocks import paired_blocks
 from hirescope.llm.components import connected_components, local_components
 from hirescope.llm.shingles import mixed, shingle_sets
 from hirescope.llm.storage import written_table
@@ -206,29 +205,72 @@ def _tied(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[in
     return [(a, b) for a, b in zip(ids.tolist(), roots.tolist()) if a != b]
 
 
-def _in_groups(paired: DataFrame, keys: list[str], compare, rows_each: int) -> DataFrame:
-    """Edges that ``compare`` finds in each group of ``keys, low, high``.
+def _in_groups(rows: DataFrame, keys: list[str], compare, rows_each: int) -> DataFrame:
+    """Edges that ``compare`` finds in each group of ``keys``.
 
-    Groups are mostly tiny, so a task call takes many of them.
+    Where rows are marked as visitors or not, only pairs of one of each whose
+    components differ are compared. Groups are mostly tiny, so a task call takes
+    many of them.
     """
-    keys = [*keys, "low", "high"]
-
     def every(rows: pd.DataFrame) -> pd.DataFrame:
         edges, columns = [], {name: rows[name].to_numpy() for name in rows.columns}
         for _, own in rows.groupby(keys, sort=False).indices.items():
             group = {name: column[own] for name, column in columns.items()}
             left, right = np.triu_indices(len(own), 1)
-            if group["low"][0] != group["high"][0]:
-                new = group["block"][left] != group["block"][right]
+            if "visitor" in group:
+                new = ((group["visitor"][left] != group["visitor"][right])
+                       & (group["component"][left] != group["component"][right]))
                 left, right = left[new], right[new]
-            edges += _tied(group["doc_id"], *compare(group, left, right))
+            if len(left):
+                edges += _tied(group["doc_id"], *compare(group, left, right))
         return pd.DataFrame(edges, columns=["a", "b"], dtype=np.int64)
 
-    calls = paired.count() // rows_each + 12
-    return (paired.withColumn("_call", F.pmod(F.xxhash64(*keys), F.lit(calls)))
+    calls = rows.count() // rows_each + 12
+    return (rows.withColumn("_call", F.pmod(F.xxhash64(*keys), F.lit(calls)))
             .groupBy("_call").applyInPandas(every, "a long, b long"))
 
 
+def _ties(rows: DataFrame, keys: list[str], compare, rows_each: int, purpose: str) -> DataFrame:
+    """Edges that connect the same documents as all pairs ``compare`` finds within groups.
+
+    A large group is dealt to blocks, and its smallest document visits them all.
+    That mostly ties the group together, and pairs that are tied already need no
+    look. Only documents outside the group's main component then visit every
+    other block, so a group of near-equal texts costs about its own size.
+    """
+    sizes = (rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min("doc_id").alias("_guest"))
+             .where("_rows > 1").withColumn("blocks", F.ceil(F.col("_rows") / BLOCK_ROWS).cast("int")))
+
+    def all_of(count: str):
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    home = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = written_table(
+        rows.join(sizes, keys).withColumn("home", home)
+        .withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("_guest"), all_of("blocks"))
+                                       .otherwise(F.array("home")))).drop("_rows", "_guest"), purpose)
+    edges = written_table(_in_groups(dealt.drop("home", "blocks"), [*keys, "block"], compare,
+                                     rows_each), f"{purpose}-ties")
+    large = dealt.where("blocks > 1 and block = home")
+    if large.isEmpty():
+        return edges
+    known = connected_components(edges).withColumnRenamed("node", "doc_id")
+    placed = large.join(known, "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    main = (placed.groupBy(*keys, "component").agg(F.count("*").alias("n")).groupBy(*keys)
+            .agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                 (F.sum("n") - F.max("n")).alias("rest")).where("rest > 0")
+            .withColumn("waves", F.ceil(F.col("rest") / BLOCK_ROWS).cast("int")))
+    placed = placed.join(main, keys)
+    wave = F.pmod(F.xxhash64("doc_id", F.lit("wave")), F.col("waves")).cast("int")
+    hosts = placed.withColumn("wave", F.explode(all_of("waves"))).withColumn("visitor", F.lit(False))
+    guests = (placed.where("component <> main").withColumn("wave", wave)
+              .withColumn("block", F.explode(all_of("blocks"))).withColumn("visitor", F.lit(True)))
+    left = ["home", "blocks", "main", "rest", "waves"]
+    visits = written_table(hosts.drop(*left).unionByName(guests.drop(*left)), f"{purpose}-visits")
+    return edges.union(_in_groups(visits, [*keys, "block", "wave"], compare, rows_each))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Classes of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -263,9 +305,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             left, right = left[near], right[near]
         return left, right
 
-    candidates = _in_groups(
-        written_table(paired_blocks(postings, ["gram"], "doc_id", BLOCK_ROWS), "shingle-postings"),
-        ["gram"], may_match, ROWS_PER_TASK)
+    candidates = _ties(postings, ["gram"], may_match, ROWS_PER_TASK, "shingle-postings")
     clusters = connected_components(written_table(candidates, "shingle-candidates"))
     members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     members = members.union(members.select("cluster", "cluster").distinct())
@@ -288,9 +328,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         return left[similar], right[similar]
 
     sized = distinct.select("doc_id", "n_shingles", "shared").join(members, "doc_id")
-    links = _in_groups(
-        written_table(paired_blocks(sized, ["cluster"], "doc_id", BLOCK_ROWS), "shingle-clusters"),
-        ["cluster"], match, ROWS_PER_TASK // 10)
+    links = _ties(sized, ["cluster"], match, ROWS_PER_TASK // 10, "shingle-clusters")
     linked = connected_components(written_table(links, "shingle-links"))
     classes = distinct.select("fingerprint", F.col("doc_id").alias("node")).join(
         linked, "node", "left").select("fingerprint",

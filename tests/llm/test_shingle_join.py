@@ -82,5 +82,26 @@ def test_classes_match_all_pairs(spark, monkeypatch, words, percent, block):
     assert found == {i: (len(s), root(i)) for i, s in enumerate(sets)}
 
 
+def test_near_equal_texts_are_copied_in_proportion(spark, monkeypatch):
+    """One group of near-equal texts in many blocks, with a few similar only to each other."""
+    monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 25)
+    rng, compared, in_groups = np.random.default_rng(6), [], shingle_join._in_groups
+    base = [f"hot{i}" for i in range(150)]
+    texts = [altered(rng, base, 1) for _ in range(1000)]
+    texts += [altered(rng, base[:60] + [f"own{i}" for i in range(90)], 1) for _ in range(20)]
+
+    def counted(rows, keys, *others):
+        if "cluster" in keys:
+            compared.append(rows.count())
+        return in_groups(rows, keys, *others)
+
+    monkeypatch.setattr(shingle_join, "_in_groups", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()}
+    assert found == {i: 0 if i < 1000 else 1000 for i in range(1020)}
+    # Two by two, 41 blocks would make about 42,000 rows.
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert shingle_join.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
