@@ -34,7 +34,7 @@ from hirescope.llm.storage import written_table
 # Documents whose shingles travel together; below 65,536, as places take two bytes.
 CHUNK_DOCS = 4_000
 CHUNK_CHARS = 3 << 20
-CHARS_PER_PART = 16 << 20
+CHARS_PER_PART = 8 << 20
 BLOCK_ROWS = 512
 ROWS_PER_TASK = 20_000
 
@@ -139,11 +139,14 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
         grams = _grams(b"".join(rows["keys"]))
         docs = np.frombuffer(b"".join(rows["docs"]), "<u2")
         order = np.argsort(grams)
-        new = np.flatnonzero(np.diff(grams[order], prepend=grams[order[0]] + np.uint64(1)))
+        ordered = grams[order]
+        new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        del ordered
         holders = np.maximum(docs.astype(np.int32) - CHUNK_DOCS, 1)
         times = np.add.reduceat(holders[order], new, dtype=np.int64)
         found = np.empty(len(grams), "<u4")
-        found[order] = np.repeat(times, np.diff(new, append=len(grams)))
+        found[order] = np.repeat(times.astype("<u4"), np.diff(new, append=len(grams)))
+        del order, holders
         ends = np.cumsum(rows["docs"].str.len() // 2)
         out = []
         for chunk, start, end in zip(rows["chunk"], [0, *ends], ends):
