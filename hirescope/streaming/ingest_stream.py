@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators.cleaning import ARRIVAL
+from hirescope.plans.feed_jobs import parsed_once
 from hirescope.plans.ingest import ingest_batch, new_store
 from hirescope.plans.store import TableStore
 from hirescope.sources import feeds as FD
@@ -65,7 +66,7 @@ def ingest_feed_stream(spark: SparkSession, landing: str, store: TableStore, che
     stream = reader.parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bodies = store.stage(FD.parse_bodies(batch), "feed")
+        bodies = parsed_once(store, batch)
         store.append_new("unparseable_bodies", FD.unparseable_bodies(bodies)
                          .withColumn("batch_id", F.lit(batch_id)), ["request_seq"])
         raw = store.stage(FD.union_parsed(bodies, hints))

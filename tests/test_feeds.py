@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Observation
 
 from hirescope.plans import feed_jobs as FJ
+from hirescope.plans.ingest import new_store
 from hirescope.sources import feeds as FD
 from hirescope.sources.tables import Tables
 
@@ -231,3 +232,14 @@ def test_parsers_match_sql_on_every_feed(spark, larger, feed):
     folder, con = larger
     job = getattr(feed_jobs, f"parse_{feed}_feed")
     assert_same(job(spark, folder), con, getattr(feed_jobs, f"PARSE_{feed.upper()}_FEED_SQL"))
+
+
+def test_responses_of_one_file_are_parsed_by_several_tasks(spark, tables_dir, tmp_path):
+    # Made-up responses, all in one row group of one file.
+    body = json.dumps({"jobs": [{"id": 1, "jobTitle": "t", "jobDescription": "d"}]})
+    rows = payloads(spark, *[(i, "jobicy", body, None, None, None) for i in range(1200)])
+    rows.coalesce(1).write.parquet(f"{tmp_path}/landed")
+    store = new_store(spark, tables_dir, "spread-bodies")
+    bodies = FJ.parsed_once(store, spark.read.parquet(f"{tmp_path}/landed"))
+    assert len(bodies.inputFiles()) == 3
+    assert sorted(r.request_seq for r in bodies.collect()) == list(range(1200))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from hirescope.functions.text import clean_html, clean_title
+from hirescope.functions.text import clean_html, clean_title, collapse_ws, is_blank
 from hirescope.operators import cleaning as CL
 from hirescope.operators import enrichment as E
 from hirescope.sources.tables import Tables
@@ -60,6 +60,12 @@ def test_clean_html_dialects(spark, dialect, text, expected):
     assert values(spark, lambda c: clean_html(c, dialect), [text]) == [expected]
 
 
+def test_whitespace_runs_become_one_space(spark):
+    texts = [" a  b\tc \n d e\u00a0", "\u2003 \u2003", " ", "", "a b", None]
+    assert values(spark, collapse_ws, texts) == ["a b c d e", "", "", "", "a b", None]
+    assert values(spark, is_blank, texts) == [False, True, True, True, False, None]
+
+
 def test_salary_text_examples(spark):
     remotive = values(spark, lambda c: CL.salary_range(c, "remotive"),
                       ["$80k-$120k", "$80-120k", "$40/hour", "$100,000", None, "120k - 90k"])
