@@ -26,7 +26,7 @@ from hirescope.session import new_work_dir
 
 ROWS_PER_INDEX = 1_000
 STRIPE_BYTES = 32 << 20
-CHARS_PER_FILE = 64 << 20
+BYTES_PER_FILE = 64 << 20
 # However large the corpus, a table of one row a file stays small enough to broadcast.
 MOST_FILES = 50_000
 TEXTS_PER_STEP = 500
@@ -50,7 +50,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     of files follows the amount of text, up to ``MOST_FILES``.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_all, file_part, written = encoder(tokenizer_path).encode_all, \
@@ -70,7 +70,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.col("text").cast("string").alias("text"))
-    files = min(MOST_FILES, int(chars // CHARS_PER_FILE) + 6)
+    files = min(MOST_FILES, int(size // BYTES_PER_FILE) + 6)
     ordered = (texts.repartitionByRange(files, "doc_id")
                .sortWithinPartitions("doc_id"))
     ordered.mapInArrow(

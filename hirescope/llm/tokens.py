@@ -16,6 +16,9 @@ REMEMBERED_CHARS = 16_000_000
 # Words encoded in one call to the library.
 WORDS_PER_CALL = 64
 
+# Stands alone between words that are encoded together; cheaper than a special token.
+SEPARATOR = "|"
+
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to ``TOKENIZER_DIR``."""
@@ -28,7 +31,7 @@ class WordEncoder:
     Such a vocabulary never forms a token across a space or a line break, so
     the ids of a text are those of its words in order, and each distinct word
     has to be encoded only once. New words go to the library in batches, held
-    apart by a special token, which no word's own ids can reach across.
+    apart by the word ``SEPARATOR``, whose id no word without that character has.
     """
 
     def __init__(self, path: str):
@@ -38,8 +41,12 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()
                    if t.special}
-        self._mark, self._mark_id = next(iter(special.items()))
-        self._specials = tuple(special)
+        ids = self._tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        if len(ids) == 1 and self._tokenizer.id_to_token(ids[0]).startswith(SEPARATOR):
+            self._mark, self._mark_id = f" {SEPARATOR} ", ids[0]
+        else:
+            self._mark, self._mark_id = next(iter(special.items()))
+        self._alone = (*special, SEPARATOR)
         self._memo: dict[str, bytes] = {"": b""}
         self._chars = 0
 
@@ -59,19 +66,23 @@ class WordEncoder:
         return found
 
     def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if not any(s in w for s in self._specials)]
+        together = " ".join(words)
+        apart = [s for s in self._alone if s in together]
+        alone = {w for w in words if any(s in w for s in apart)} if apart else set()
+        plain = list(words - alone)
         runs = [plain[i:i + WORDS_PER_CALL] for i in range(0, len(plain), WORDS_PER_CALL)]
-        runs += [[w] for w in words.difference(plain)]
+        runs += [[w] for w in alone]
         joined = [self._mark.join(run) for run in runs]
         for run, encoded in zip(runs, self._tokenizer.encode_batch_fast(
                 joined, add_special_tokens=False)):
             ids = np.array(encoded.ids, dtype="<u4")
+            packed = ids.tobytes()
             if len(run) == 1:
-                self._memo[run[0]] = ids.tobytes()
+                self._memo[run[0]] = packed
                 continue
-            ends = np.flatnonzero(ids == self._mark_id)
-            for word, start, end in zip(run, [0, *(ends + 1)], [*ends, len(ids)]):
-                self._memo[word] = ids[start:end].tobytes()
+            ends = (4 * np.flatnonzero(ids == self._mark_id)).tolist()
+            for word, start, end in zip(run, [0, *(e + 4 for e in ends)], [*ends, len(packed)]):
+                self._memo[word] = packed[start:end]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

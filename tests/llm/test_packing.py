@@ -89,3 +89,11 @@ def test_remembered_words_are_bounded_by_their_length(monkeypatch):
     once = encoder.encode_all(texts)
     assert [encoder.encode_all([text])[0] for text in texts] == once
     assert sum(map(len, encoder._memo)) <= 10_000
+
+
+def test_words_encoded_together_keep_their_own_ids():
+    # Made-up text with the separator and a special token inside and between words.
+    texts = ["a|b | || |x one,two <|endoftext|>three", "|", "plain words only", "tab\there \u00e9t\u00e9"]
+    encoder = tokens.WordEncoder(tokens.tokenizer_file())
+    whole = [encoder._tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(texts)] == whole
